@@ -1,0 +1,10 @@
+"""The class of every order notice, in DuckDB SQL."""
+
+from barloom.plans.executions_sql import REPLAYED
+
+EXECUTION_CLASSES = f"""WITH RECURSIVE {REPLAYED}
+SELECT event_id, e.account_id, e.stock_code,
+       CASE WHEN event_kind = '1' THEN 'balance' WHEN event_kind <> '0' THEN 'ignored'
+            WHEN coalesce(e.stock_code, '') IN ('', '0') THEN 'bad_code'
+            ELSE coalesce(event_class, 'blank_quantity') END AS event_class
+FROM (SELECT DISTINCT * FROM executions) e LEFT JOIN replayed USING (event_id)"""

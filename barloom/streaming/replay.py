@@ -1,0 +1,83 @@
+"""Playing a landed table through a live job, for backfills and for checking the job against history."""
+
+import hashlib
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from barloom.functions.clock import interval_number
+from barloom.sources.folders import Folder
+from barloom.sources.landed import feed_path, read_feed, stream_feed
+from barloom.sources.loads import current, published, publishing
+
+LEAST_BATCHES = 3
+BYTES_PER_BATCH = 256 << 30
+
+
+def _arrival(feed: str) -> Column:
+    if feed == "ticks":
+        return interval_number(F.col("received_at"), 1)
+    return F.col({"executions": "event_id", "bar_pages": "page_id"}[feed])
+
+
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    feed: str,
+    output_dir: str,
+    name: str,
+    start: Callable[[DataFrame], Sequence[StreamingQuery]],
+    ending: DataFrame | None = None,
+) -> None:
+    """Deliver a feed to the job ``name`` in arrival order, followed by the rows of ``ending``.
+
+    One pass cuts the table into waves of about equal size. Each wave is then moved into the job's inbox,
+    and the job is started from its saved progress and runs until it has caught up. A replay that stopped
+    carries on with the waves that are left.
+    """
+    source = Folder(spark, feed_path(data_dir, feed))
+    root = Folder(spark, output_dir) / "replay" / name
+    inbox = root / "inbox"
+    staging = root / f"waves-{hashlib.sha256(source.fingerprint().encode()).hexdigest()[:16]}"
+    if not any(published(staging)):
+        if inbox.exists():
+            raise ValueError(f"{root.path} holds the replay of other input; choose a new output folder.")
+        batches = max(LEAST_BATCHES, source.size() // BYTES_PER_BATCH + 1)
+        _write_waves(read_feed(spark, data_dir, feed), _arrival(feed), batches, ending, staging)
+
+    def catch_up() -> None:
+        await_all(start(stream_feed(spark, inbox.path, feed)))
+
+    inbox.create()
+    waves = current(staging)
+    waiting = sorted(waves.names("wave="), key=lambda wave: int(wave.removeprefix("wave=")))
+    for wave in waiting:
+        (waves / wave).move_to(inbox / wave)
+        catch_up()
+    if not waiting:
+        catch_up()
+
+
+def _write_waves(rows: DataFrame, arrival: Column, batches: int, ending: DataFrame | None, staging: Folder) -> None:
+    shares = [step / batches for step in range(1, batches)]
+    cuts = rows.agg(F.percentile_approx(arrival, shares, 10 * batches)).first()[0] or []
+    wave = F.array_size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < F.col("wave")))
+    if ending is not None:
+        rows = rows.unionByName(ending)
+    with publishing(staging) as load:
+        rows.withColumn("wave", arrival).withColumn("wave", wave).write.partitionBy("wave").parquet(load.path)
+        if not load.names("wave="):
+            # An empty feed still makes one batch, so that the job creates its tables.
+            rows.write.parquet((load / "wave=0").path)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for a job's queries. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()

@@ -1,0 +1,42 @@
+"""Where streams end. Each query saves its progress under ``checkpoints/<name>`` in the output folder."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from barloom.sources.tables import Table
+
+# How many batches a replaced version of a table stays readable for.
+KEPT_VERSIONS = 10
+
+
+def _start(writer: DataStreamWriter, output_dir: str, name: str, every: str | None) -> StreamingQuery:
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").start()
+
+
+def append_rows(rows: DataFrame, output_dir: str, name: str, every: str | None = None) -> StreamingQuery:
+    """Append to a Parquet table. The file sink's commit log makes a replayed batch count once."""
+    return _start(rows.writeStream.option("path", f"{output_dir}/tables/{name}").format("parquet"), output_dir, name, every)
+
+
+def read_appended(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The committed rows of a table that at least one batch was appended to."""
+    return spark.read.parquet(f"{output_dir}/tables/{name}")
+
+
+def for_each_batch(
+    rows: DataFrame, output_dir: str, name: str, handle: Callable[[DataFrame, int], None], every: str | None = None
+) -> StreamingQuery:
+    """Hand over every batch with its number. A restart may repeat the last one."""
+    return _start(rows.writeStream.foreachBatch(handle), output_dir, name, every)
+
+
+def upsert(table: Table, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge rows into the partitions they touch. ``resolve`` reduces stored and new rows to one per key.
+
+    When it keeps a least or a greatest value, neither order nor repetition of batches can change the table.
+    """
+    table.merge(resolve(rows), lambda stored, fresh: resolve(stored.unionByName(fresh)))
+    table.expire_own_loads(KEPT_VERSIONS)
