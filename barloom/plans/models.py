@@ -9,7 +9,7 @@ from barloom.operators import anomalies, forecasts, neighbours
 from barloom.operators.clusters import fit_clustering, trading_profiles
 from barloom.operators.forecasts import LinearModel
 from barloom.operators.history import DAY
-from barloom.plans.ticks import read_trades
+from barloom.operators.trades import distinct_trades
 from barloom.session import checkpointed, concurrently, output_folder
 from barloom.sources.landed import read_feed
 from barloom.sources.models import load_model, save_model
@@ -83,6 +83,6 @@ def similar_price_patterns(spark: SparkSession, data_dir: str, days: int = 20, c
 def unusual_trading_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and save each code's normal price and trade size, and score every trade against them."""
     output_dir = output_folder(spark, output_dir)
-    trades = checkpointed(read_trades(spark, data_dir))
+    trades = checkpointed(distinct_trades(read_feed(spark, data_dir, "ticks")))
     save_model(anomalies.normal_behaviour(trades, read_feed(spark, data_dir, "day_bars")), output_dir, "normal_trading")
     return anomalies.score_trades(trades, load_model(spark, output_dir, "normal_trading"))

@@ -12,7 +12,7 @@ from barloom.operators.universe import with_names
 from barloom.sources.landed import read_feed, read_feeds
 
 
-def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.distinct_trades(read_feed(spark, data_dir, "ticks"))
 
 
@@ -23,25 +23,25 @@ def decode_tick_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_bars_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named day bars built from raw trades, numbered by recency."""
-    bars = with_names(trades.day_bars(read_trades(spark, data_dir)), read_feed(spark, data_dir, "instruments"))
+    bars = with_names(trades.day_bars(_trades(spark, data_dir)), read_feed(spark, data_dir, "instruments"))
     return bars.select("stock_code", "dt", "stock_name", "day_num", *OHLCV, "value_won")
 
 
 def minute_bars_from_ticks(spark: SparkSession, data_dir: str, sizes: Sequence[int] = (5, 30)) -> DataFrame:
     """Minute bars of several sizes built from raw trades, numbered by recency."""
-    return trades.minute_bars(read_trades(spark, data_dir), sizes)
+    return trades.minute_bars(_trades(spark, data_dir), sizes)
 
 
 def tick_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's running volume, value, open, high, low and buying strength at every trade."""
-    return trades.running_totals(read_trades(spark, data_dir))
+    return trades.running_totals(_trades(spark, data_dir))
 
 
 def tick_capture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile captured trades with the broker's day bars: volume seen, and prices outside the range."""
     fields = {"broker_volume": magnitude("volume"), "high": magnitude("high_price"), "low": magnitude("low_price")}
     broker_bars = latest_day_values(read_feed(spark, data_dir, "bar_pages"), fields)
-    return trades.capture_rates(read_trades(spark, data_dir), broker_bars)
+    return trades.capture_rates(_trades(spark, data_dir), broker_bars)
 
 
 def trades_by_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def trades_by_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each code's typical and block-sized trade quantities."""
-    return sketches.size_quantiles(read_trades(spark, data_dir))
+    return sketches.size_quantiles(_trades(spark, data_dir))
 
 
 def approx_active_codes(spark: SparkSession, data_dir: str) -> DataFrame:
