@@ -5,12 +5,15 @@ tree needs Python's own parsers, which run on Arrow batches.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from html.parser import HTMLParser
 from xml.etree import ElementTree
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from barloom.session import ship_with_tasks
 
@@ -47,7 +50,7 @@ def xml_records(page: Column, tag: str, fields: Sequence[str]) -> Column:
         return [{name: element.findtext(name) or None for name in fields} for element in root.iter(tag)]
 
     schema = f"array<struct<{', '.join(f'{name} string' for name in fields)}>>"
-    return F.udf(records, schema, useArrow=True)(page)
+    return _for_each(page, records, schema)
 
 
 def table_layout(fragment: Column) -> Column:
@@ -65,7 +68,7 @@ def table_layout(fragment: Column) -> Column:
             "grid": _grid(tables[0]) if tables else [],
         }
 
-    return F.udf(layout, "label string, table_count int, grid array<array<string>>", useArrow=True)(fragment)
+    return _for_each(fragment, layout, "struct<label string, table_count int, grid array<array<string>>>")
 
 
 def row_cells(page: Column, element_id: str) -> Column:
@@ -77,7 +80,18 @@ def row_cells(page: Column, element_id: str) -> Column:
                 return [_only_text(cell) for cell in row.iter("td")]
         return None
 
-    return F.udf(cells, "array<string>", useArrow=True)(page)
+    return _for_each(page, cells, "array<string>")
+
+
+def _for_each(sources: Column, read: Callable[[str | None], object], schema: str) -> Column:
+    """Read every source of an Arrow batch into a value of the declared schema."""
+    declared = DataType.fromDDL(schema)
+    arrow_type = to_arrow_type(declared)
+
+    def read_batch(batch: pa.Array) -> pa.Array:
+        return pa.array(map(read, batch.to_pylist()), arrow_type)
+
+    return F.arrow_udf(read_batch, declared)(sources)
 
 
 class _TreeReader(HTMLParser):

@@ -88,9 +88,14 @@ def blank_as_zero(value: ColumnOrName, parsed: Column) -> Column:
     return F.coalesce(parsed, F.when(is_blank(value), 0))
 
 
+def _leading_date(value: ColumnOrName, pattern: str) -> Column:
+    parts = F.substring(value, 1, 4), F.substring(value, 5, 2), F.substring(value, 7, 2)
+    return F.when(F.rlike(value, F.lit(rf"\A{pattern}\z")), F.concat_ws("-", *parts).try_cast("date"))
+
+
 def real_date(value: ColumnOrName) -> Column:
     """The date, if the text is exactly yyyyMMdd and that day exists. Padding does not pass."""
-    return F.try_to_date(F.regexp_substr(value, F.lit(rf"\A{_DATE}\z")), "yyyyMMdd")
+    return _leading_date(value, _DATE)
 
 
 def is_real_date(value: ColumnOrName) -> Column:
@@ -99,8 +104,7 @@ def is_real_date(value: ColumnOrName) -> Column:
 
 def is_real_time(value: ColumnOrName) -> Column:
     """Whether the text is exactly yyyyMMddHHmmss and that moment exists."""
-    day = F.regexp_substr(value, F.lit(rf"\A{_DATE}(?={_TIME_OF_DAY}\z)"))
-    return F.try_to_date(day, "yyyyMMdd").isNotNull()
+    return _leading_date(value, _DATE + _TIME_OF_DAY).isNotNull()
 
 
 def length_of(items: ColumnOrName) -> Column:

@@ -1,6 +1,6 @@
 """As-of joins: match each row with the latest version at or before its time."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,31 +16,29 @@ def as_of_join(
     version_time: str,
     *,
     strictly_before: bool = False,
-    slice_of: Callable[[Column], Column] | None = None,
+    slice_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of the latest version to every row, or nulls if there is none yet.
 
     ``versions`` must have one row per key and time. Both sides are laid on one timeline per key and the
-    last version is carried forward, so the cost is a sort and never rows times versions. Where the calendar
-    does not bound a key's timeline, pass ``slice_of`` to map times to slices that are worked in parallel.
+    last version is carried forward, so the cost is a sort and never rows times versions. The calendar bounds
+    a timeline of days. For a finer one pass ``slice_like``, a cheap frame with the keys and times (named as in
+    ``rows``) of the larger side, and the timelines of hot keys are worked in slices.
     """
     added = [version_time, *(name for name in versions.columns if name not in (*on, version_time))]
-    timeline = rows.withColumns({"_time": F.col(row_time), "_asks": F.lit(True)}).unionByName(
-        versions.select(
-            *on,
-            F.col(version_time).alias("_time"),
-            F.lit(False).alias("_asks"),
-            F.struct(*added).alias("_version"),
-        ),
-        allowMissingColumns=True,
+    # At equal times a row takes its turn after the version, unless it must not see it.
+    asking = rows.withColumns({"_time": F.col(row_time), "_turn": F.lit(-1 if strictly_before else 1)})
+    offering = versions.select(
+        *on, F.col(version_time).alias("_time"), F.lit(0).alias("_turn"), F.struct(*added).alias("_version")
     )
-    order = ["_time", F.desc("_asks") if strictly_before else F.asc("_asks")]
-    if slice_of:
-        matched = running(timeline, on, order, slice_of(F.col("_time")), highs={"_match": F.col("_version")})
+    timeline, order = asking.unionByName(offering, allowMissingColumns=True), ["_time", "_turn"]
+    if slice_like is not None:
+        like = slice_like.withColumns({"_time": F.col(row_time), "_turn": F.lit(0)})
+        matched = running(timeline, on, order, highs={"_match": F.col("_version")}, like=like)
     else:
         so_far = Window.partitionBy(*on).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         matched = timeline.withColumn("_match", F.last("_version", ignorenulls=True).over(so_far))
-    return matched.where("_asks").select(*rows.columns, "_match.*")
+    return matched.where(F.col("_turn") != 0).select(*rows.columns, "_match.*")
 
 
 def as_of_lookup(
@@ -51,21 +49,13 @@ def as_of_lookup(
     version_time: str,
     *,
     strictly_before: bool = False,
-    slice_of: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """As ``as_of_join``, for many rows that ask about few distinct keys and times.
+    """As ``as_of_join``, for many rows that ask about few distinct keys and days.
 
     Each question is answered once and joined back. The rows are never sorted by key, and adaptive execution
     broadcasts the answers if they turn out small or splits a hot question's rows if they do not.
     """
     question = [*on, row_time]
-    answers = as_of_join(
-        rows.select(*question).distinct(),
-        versions,
-        on,
-        row_time,
-        version_time,
-        strictly_before=strictly_before,
-        slice_of=slice_of,
-    )
+    questions = rows.select(*question).distinct()
+    answers = as_of_join(questions, versions, on, row_time, version_time, strictly_before=strictly_before)
     return rows.join(answers, question, "left")

@@ -76,7 +76,7 @@ def cap_requests(pages: DataFrame, cap: int) -> DataFrame:
 
 def number_arrivals(bars: DataFrame) -> DataFrame:
     """Add ``arrival_no``: a bar's place from 1 in its request, across continuation pages."""
-    numbered = running(bars, ["request_id"], ARRIVAL, F.col("page_id"), sums={"arrival_no": F.lit(1)})
+    numbered = running(bars, ["request_id"], ARRIVAL, sums={"arrival_no": F.lit(1)})
     return numbered.withColumn("arrival_no", F.col("arrival_no").cast("int"))
 
 

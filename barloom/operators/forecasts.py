@@ -22,7 +22,6 @@ _LARGE_RETURN = 0.05
 _RIDGE = 1e-6
 # Distributed sums differ in their last bits from run to run; rounded weights do not.
 _WEIGHT_DECIMALS = 7
-_SCORE_SLICES = 100_000
 
 
 @dataclass(frozen=True)
@@ -107,14 +106,13 @@ def _by_predictor(scored: DataFrame, predictors: dict[str, Column]) -> DataFrame
 
 
 def areas_under_curve(scored: DataFrame, predictors: dict[str, Column]) -> DataFrame:
-    """Per predictor with scores between -1 and 1, the chance that a rise outscores a non-rise."""
+    """Per predictor, the chance that a rise outscores a non-rise."""
     counts = (
         _by_predictor(scored, predictors)
         .groupBy("predictor", "score")
         .agg(F.sum("label").alias("ups"), F.sum(1 - F.col("label")).alias("others"))
     )
-    band = F.floor(F.col("score") * _SCORE_SLICES)
-    placed = running(counts, ["predictor"], ["score"], band, sums={"others_so_far": F.col("others")})
+    placed = running(counts, ["predictor"], ["score"], sums={"others_so_far": F.col("others")})
     wins = F.sum(F.col("ups") * (F.col("others_so_far") - F.col("others") / 2))
     return placed.groupBy("predictor").agg(
         F.sum(F.col("ups") + F.col("others")).cast("long").alias("examples"),

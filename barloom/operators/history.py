@@ -136,26 +136,27 @@ def constraint_counts(day_bars: DataFrame) -> DataFrame:
     )
 
 
+def trading_days(day_bars: DataFrame) -> DataFrame:
+    """The real dates on which any code has a bar, as ``dt`` and ``day``.
+
+    There is at most one row per calendar day, so the frame may be ordered in one task and broadcast.
+    """
+    # Going through an aggregate keeps the date test after the shuffle: once per day, not once per bar.
+    return day_bars.groupBy("dt").agg(F.when(F.count("*") > 0, real_date("dt")).alias("day")).dropna()
+
+
 def missing_runs(day_bars: DataFrame) -> DataFrame:
-    """Runs of trading days that a code lacks between two days it has. A day traded if any code has it."""
-    days = day_bars.select("dt").distinct()
-    # One row per calendar day: small enough to order in one task and to broadcast. The date test goes
-    # through the aggregate so that it runs once per day instead of once per bar.
+    """Runs of trading days that a code lacks between two days it has."""
     by_day = Window.orderBy("dt")
-    calendar = (
-        days.groupBy("dt")
-        .agg(F.bool_and(is_real_date("dt")).alias("real"))
-        .where("real")
-        .select(
-            "dt",
-            F.row_number().over(by_day).alias("day_no"),
-            F.lag("dt").over(by_day).alias("day_before"),
-            F.lead("dt").over(by_day).alias("day_after"),
-        )
+    calendar = trading_days(day_bars).select(
+        "dt",
+        F.row_number().over(by_day).alias("day_no"),
+        F.lag("dt").over(by_day).alias("day_before"),
+        F.lead("dt").over(by_day).alias("day_after"),
     )
     return (
         distinct_bars(day_bars)
-        .join(calendar, "dt")
+        .join(F.broadcast(calendar), "dt")
         .select(
             "stock_code",
             previous("day_after").alias("first_missing"),

@@ -8,7 +8,7 @@ An account's position in a code is *flat*, *filling* or *held*, and each notice
 That reads like a loop over each position's notices, but it has a closed form. Every notice except a done
 sell leaves the position open, and a done sell flips it, so a position is open exactly when an even number
 of done sells has passed since its last other notice. The filling flag is whatever last set it. Both are
-found inside blocks of event ids and then carried across the blocks, so a busy account never has to pass
+found inside slices of a position's notices and then carried across the slices, so a busy account never has to pass
 through one task.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.text import is_blank, magnitude, text
-from barloom.operators.ordering import id_block
+from barloom.operators.slicing import SLICE, SPLIT, attach, sliced
 
 # Values of event_kind and of side.
 ORDER_KIND, BALANCE_KIND = "0", "1"
@@ -67,21 +67,21 @@ def _effects(was_open: Column) -> dict[str, Column]:
     }
 
 
-def _was_open(open_at_block_start: Column) -> Column:
-    return _open_after(F.col("_place") - 1, F.col("_anchor"), open_at_block_start)
+def _was_open(open_at_slice_start: Column) -> Column:
+    return _open_after(F.col("_place") - 1, F.col("_anchor"), open_at_slice_start)
 
 
-def _block_starts(placed: DataFrame) -> DataFrame:
-    """The state in which each block of a position begins.
+def _slice_starts(placed: DataFrame) -> DataFrame:
+    """The state in which each slice of a position begins.
 
-    A block is summarised for both states it might begin in; one pass over the summaries picks the true one.
+    A slice is summarised for both states it might begin in; one pass over the summaries picks the true one.
     """
     outcomes = [
         F.max_by(effect, F.when(effect.isNotNull(), F.col("_place"))).alias(f"{name}_if_{start}")
         for start, is_open in (("open", True), ("flat", False))
         for name, effect in _effects(_was_open(F.lit(is_open))).items()
     ]
-    earlier = Window.partitionBy(*POSITION).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*POSITION).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     anchor = F.max(F.col("passed") + F.col("anchor")).over(earlier)
 
     def carried(name: str) -> Column:
@@ -89,21 +89,24 @@ def _block_starts(placed: DataFrame) -> DataFrame:
         return F.last(outcome, ignorenulls=True).over(earlier).alias(f"_{name}")
 
     return (
-        placed.groupBy(*POSITION, "_block")
+        placed.groupBy(*POSITION, SLICE)
         .agg(F.count("*").alias("size"), F.max(F.when(~_done(SELL), F.col("_place"))).alias("anchor"), *outcomes)
         .withColumn("passed", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
         .withColumn("_open", _open_after(F.col("passed"), anchor, F.lit(False)))
-        .select(*POSITION, "_block", "_open", carried("filling"), carried("opened_by"))
+        .select(*POSITION, SLICE, "_open", carried("filling"), carried("opened_by"))
     )
 
 
-def replay(notices: DataFrame) -> DataFrame:
-    """Add each notice's ``event_class`` and its position after it: ``held``, ``filling`` and ``opened_by``."""
-    block = Window.partitionBy(*POSITION, "_block").orderBy("event_id")
-    before = block.rowsBetween(Window.unboundedPreceding, -1)
+def replay(notices: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Add each notice's ``event_class`` and its position after it: ``held``, ``filling`` and ``opened_by``.
+
+    ``like`` may name the raw feed, from which slices are cheaper to draw.
+    """
+    in_slice = Window.partitionBy(*POSITION, SLICE).orderBy("event_id")
+    before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     placed = (
-        notices.withColumn("_block", id_block("event_id"))
-        .withColumn("_place", F.row_number().over(block))
+        sliced(notices, POSITION, ["event_id"], like)
+        .withColumn("_place", F.row_number().over(in_slice))
         .withColumn("_anchor", F.max(F.when(~_done(SELL), F.col("_place"))).over(before))
     )
     was_open, done, side = F.col("was_open"), F.col("done"), F.col("side")
@@ -120,7 +123,7 @@ def replay(notices: DataFrame) -> DataFrame:
         .otherwise("ignored")
     )
     return (
-        placed.join(_block_starts(placed), [*POSITION, "_block"])
+        attach(placed, _slice_starts(placed.where(SPLIT)), POSITION)
         .withColumn("was_open", _was_open(F.col("_open")))
         .withColumns(earlier_values)
         .select(
@@ -134,7 +137,8 @@ def replay(notices: DataFrame) -> DataFrame:
 
 def holdings(executions: DataFrame) -> DataFrame:
     """One row per holding ever opened: how it began, whether it is still filling and how it ended."""
-    replayed = replay(position_notices(executions, "ts", "order_no", magnitude("price").alias("price")))
+    notices = position_notices(executions, "ts", "order_no", magnitude("price").alias("price"))
+    replayed = replay(notices, like=executions)
     opening, closing = F.col("event_id") == F.col("opened_by"), ~F.col("held")
     return replayed.groupBy("opened_by", *POSITION).agg(
         F.max(F.when(opening, F.col("order_no"))).alias("order_no"),

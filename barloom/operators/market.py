@@ -7,7 +7,7 @@ from pyspark.sql.window import WindowSpec
 from barloom.functions.clock import date_text
 from barloom.functions.text import real_date
 from barloom.operators.asof import as_of_join
-from barloom.operators.history import DAY, previous, priced_bars, with_returns
+from barloom.operators.history import DAY, previous, priced_bars, trading_days, with_returns
 from barloom.operators.indicators import changes
 from barloom.operators.ordering import top_rows
 
@@ -105,12 +105,12 @@ def weighted_index(day_bars: DataFrame, share_counts: DataFrame, base: float = 1
 
 def in_dollars(day_bars: DataFrame, closes: DataFrame, symbol: str) -> DataFrame:
     """Closes and trading values at the latest rate of ``symbol``, found once per day and joined back."""
-    days = day_bars.select("dt").distinct().select("dt", real_date("dt").alias("day"), F.lit(symbol).alias("symbol"))
+    days = trading_days(day_bars).withColumn("symbol", F.lit(symbol))
     rates = closes.where(F.col("symbol") == symbol).withColumnsRenamed({"series_date": "rate_date", "level": "rate"})
-    day_rates = as_of_join(days, rates, ["symbol"], "day", "rate_date").where(F.col("day").isNotNull())
+    day_rates = as_of_join(days, rates, ["symbol"], "day", "rate_date")
     return (
         priced_bars(day_bars, "trading_value")
-        .join(day_rates, "dt")
+        .join(F.broadcast(day_rates), "dt")
         .select(
             *DAY,
             "rate_date",
@@ -127,10 +127,11 @@ def betas(day_bars: DataFrame, closes: DataFrame, symbol: str, least_observation
     def varies(name: str) -> Column:
         return F.min(name) < F.max(name)
 
+    # One row per calendar day at most.
     levels = closes.where(F.col("symbol") == symbol).select(date_text(F.col("series_date")).alias("dt"), "level")
     pair = ("day_return", "index_return")
     return (
-        with_returns(priced_bars(day_bars).join(levels, "dt"))
+        with_returns(priced_bars(day_bars).join(F.broadcast(levels), "dt"))
         .withColumn("index_return", F.col("level") / previous("level") - 1)
         .where(F.col("day_return").isNotNull())
         .groupBy("stock_code")

@@ -1,8 +1,6 @@
-"""Ordered work on groups that may be too large for one task.
+"""Picking, numbering and accumulating rows in order, in groups of any size.
 
-A plain window sends a whole group to one task, which fails when a market, a poll or a busy code holds a
-large share of the rows. These operators cut each group into contiguous *slices*, work inside the slices
-in parallel, and carry one summary row per slice across the group. Group columns must not be null.
+None of these sends a whole large group to one task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,16 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.text import ColumnOrName
+from barloom.operators.slicing import SLICE, SPLIT, attach, sliced
 from barloom.session import checkpointed
 
-SLICE = "_slice"
-ID_BLOCK_BITS = 18
-
-
-def id_block(identifier: ColumnOrName) -> Column:
-    """A slice for rows ordered by a unique integer. It holds at most ``2 ** ID_BLOCK_BITS`` of them."""
-    return F.shiftright(identifier, ID_BLOCK_BITS)
-
 
 def top_rows(
     frame: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], limit: int, name: str
@@ -42,17 +33,18 @@ def last_per_key(frame: DataFrame, key: Sequence[str], arrival: Sequence[str]) -
 def running(
     frame: DataFrame,
     group: Sequence[str],
-    order: Sequence[ColumnOrName],
-    slice_of: Column,
+    order: Sequence[str],
     *,
     sums: Mapping[str, Column] | None = None,
     lows: Mapping[str, Column] | None = None,
     highs: Mapping[str, Column] | None = None,
     inclusive: bool = True,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add running sums, minima and maxima over each group, counting the row itself if ``inclusive``.
 
-    ``slice_of`` must never decrease along ``order``. Nulls are skipped, as in any aggregate.
+    Nulls are skipped, as in any aggregate. Hot groups are cut up by ``sliced``, which ``like`` is passed to;
+    a frame that is already sliced keeps its slices.
     """
     kinds = ((sums, F.sum, _add), (lows, F.min, F.least), (highs, F.max, F.greatest))
     totals = [(name, fold, merge, value) for given, fold, merge in kinds for name, value in (given or {}).items()]
@@ -61,42 +53,39 @@ def running(
     so_far = Window.partitionBy(*keys).orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
 
-    sliced = frame.withColumn(SLICE, slice_of)
+    rows = frame if SLICE in frame.columns else sliced(frame, group, order, like)
     carried = (
-        sliced.groupBy(*keys)
+        rows.where(SPLIT)
+        .groupBy(*keys)
         .agg(*(fold(value).alias(name) for name, fold, _, value in totals))
         .select(*keys, *(fold(name).over(earlier_slices).alias(f"_{name}") for name, fold, _, _ in totals))
     )
-    results = {name: merge(F.col(f"_{name}"), fold(value).over(so_far)) for name, fold, merge, value in totals}
-    return sliced.join(carried, keys, "left").withColumns(results).drop(SLICE, *(f"_{name}" for name in results))
+    results = [merge(F.col(f"_{name}"), fold(value).over(so_far)).alias(name) for name, fold, merge, value in totals]
+    return attach(rows, carried, group).select(*frame.columns, *results)
 
 
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
-def _range_slices(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Sorted slices of about equal size, whatever the values.
+def number_rows(frame: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number the rows of each group from 1, as a bigint. ``order`` must leave no ties and ``group`` no nulls.
 
-    Spark samples the rows to place the boundaries. The checkpoint pins them, so every later use and every
-    retried task sees the same slices.
+    The rows are sorted globally, and each one's place in its partition is shifted by the rows of its group
+    in earlier partitions. Spark samples to choose the partitions; the checkpoint pins them, so every later
+    use and every retried task sees the same ones.
     """
-    placed = {SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return checkpointed(frame.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(placed))
-
-
-def number_rows(frame: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number the rows of each group from 1, as a bigint. ``order`` must leave no ties."""
-    keys = [*group, SLICE]
-    sliced = _range_slices(frame, [*group, *order])
-    through_slice = F.sum("_size").over(Window.partitionBy(*group).orderBy(SLICE))
+    places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = checkpointed(frame.orderBy(*group, *order).withColumns(places))
+    keys = [*group, "_part"]
+    through_part = F.sum("_size").over(Window.partitionBy(*group).orderBy("_part"))
     shifts = (
-        sliced.groupBy(*keys)
+        placed.groupBy(*keys)
         .agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
-        .select(*keys, (through_slice - F.col("_last")).alias("_shift"))
+        .select(*keys, (through_part - F.col("_last")).alias("_shift"))
     )
     number = (F.col("_place") + F.col("_shift")).alias(name)
-    return sliced.join(shifts, keys, "left").select(*frame.columns, number)
+    return placed.join(shifts, keys, "left").select(*frame.columns, number)
 
 
 def value_ranks(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -105,8 +94,7 @@ def value_ranks(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame
     ``first_place`` is the value's competition rank: 1 plus the number of rows with a lower value.
     """
     counts = frame.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_rows"))
-    sliced = _range_slices(counts, [*group, value])
-    placed = running(sliced, group, [value], F.col(SLICE), sums={"last_place": F.col("_rows")})
+    placed = running(checkpointed(counts), group, [value], sums={"last_place": F.col("_rows")})
     first_place = F.col("last_place") - F.col("_rows") + 1
     return placed.select(*group, value, first_place.alias("first_place"), "last_place")
 

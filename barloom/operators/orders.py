@@ -7,7 +7,7 @@ from barloom.functions.clock import seconds_between
 from barloom.functions.text import integer, nonblank, nonzero_magnitude, text
 from barloom.operators.asof import as_of_join
 from barloom.operators.holdings import BUY, ORDER_KIND, SELL, has_code, is_done
-from barloom.operators.trades import CODE_DAY, time_slice
+from barloom.operators.trades import CODE_DAY, trade_messages, with_trade_date
 
 
 def resolve_codes(executions: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -56,27 +56,27 @@ def fill_summaries(executions: DataFrame) -> DataFrame:
     )
 
 
-def slippage(executions: DataFrame, trades: DataFrame) -> DataFrame:
+def slippage(executions: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each buy and sell against the day's last market trade up to it, in basis points; positive is worse.
 
-    Only the last trade of each moment can match, so ``trades`` is reduced to those and may hold copies.
+    Only the last trade of each moment can match, so the ticks are first reduced to those.
     """
-    fills = (
+    fills = with_trade_date(
         executions.where((F.col("event_kind") == ORDER_KIND) & has_code() & text("side").isin(BUY, SELL))
         .withColumns({"fill_price": nonzero_magnitude("price"), "buy": text("side") == BUY})
         .where(F.col("fill_price").isNotNull())
         .select("event_id", "account_id", "stock_code", "ts", "fill_price", "buy")
         .distinct()
-        .withColumn("trade_date", F.col("ts").cast("date"))
     )
     market = (
-        trades.groupBy("stock_code", F.col("ts").alias("traded_at"))
+        trade_messages(ticks)
+        .groupBy("stock_code", F.col("ts").alias("traded_at"))
         .agg(F.max("tick_id").alias("tick_id"), F.max_by("price", "tick_id").alias("market_price"))
         .withColumn("trade_date", F.col("traded_at").cast("date"))
     )
     excess = F.col("fill_price") - F.col("market_price")
     return (
-        as_of_join(fills, market, CODE_DAY, "ts", "traded_at", slice_of=time_slice)
+        as_of_join(fills, market, CODE_DAY, "ts", "traded_at", slice_like=with_trade_date(ticks))
         .withColumn("slippage_bps", 10_000.0 * F.when(F.col("buy"), excess).otherwise(-excess) / F.col("market_price"))
         .select("event_id", "account_id", "stock_code", "fill_price", "tick_id", "market_price", "slippage_bps")
     )

@@ -13,7 +13,8 @@ from barloom.functions.text import (
     unsigned_integer,
     unsigned_number,
 )
-from barloom.operators.ordering import id_block, last_per_key, running, value_ranks
+from barloom.operators.ordering import last_per_key, running, value_ranks
+from barloom.operators.slicing import sliced
 from barloom.session import checkpointed
 from barloom.sources.schemas import SNAPSHOT_FIELDS
 
@@ -53,22 +54,20 @@ def clean_snapshots(snapshots: DataFrame, keep_signs: bool = False) -> DataFrame
 def versions(snapshots: DataFrame) -> DataFrame:
     """One row per stretch of a code's snapshots with the same share count and signed earnings.
 
-    Nothing bounds how often one code is polled, so rows are compared and counted in blocks of row ids, and
-    each version finds its end by a join on the next version's number.
+    Nothing bounds how often one code is polled, so rows are compared and counted in slices, and each version
+    finds its end by a join on the next version's number.
     """
-    code, block = ["stock_code"], id_block("row_id")
-    rows = _coded(snapshots).select("stock_code", "row_id", "received_at", *(integer(n).alias(n) for n in TRACKED))
-    rows = rows.distinct().withColumn("tracked", F.struct(*TRACKED))
-    compared = running(
-        rows, code, ["row_id"], block, highs={"before": F.struct("row_id", "tracked")}, inclusive=False
-    )
+    code, arrival = ["stock_code"], ["row_id"]
+    figures = [integer(name).alias(name) for name in TRACKED]
+    rows = checkpointed(_coded(snapshots).select(*code, *arrival, "received_at", *figures).distinct())
+    rows = sliced(rows, code, arrival).withColumn("tracked", F.struct(*TRACKED))
+    compared = running(rows, code, arrival, highs={"before": F.struct("row_id", "tracked")}, inclusive=False)
     starts = (~F.col("tracked").eqNullSafe(F.col("before.tracked"))).cast("int")
-    stretches = (
-        running(compared, code, ["row_id"], block, sums={"version_no": starts})
+    stretches = checkpointed(
+        running(compared, code, arrival, sums={"version_no": starts})
         .groupBy("stock_code", F.col("version_no").cast("int").alias("version_no"), *TRACKED)
         .agg(F.min_by("received_at", "row_id").alias("valid_from"), F.count("*").alias("snapshots"))
     )
-    stretches = checkpointed(stretches)
     ends = stretches.selectExpr("stock_code", "version_no - 1 AS version_no", "valid_from AS valid_to")
     return stretches.join(ends, ["stock_code", "version_no"], "left").select(
         "stock_code", "version_no", *TRACKED, "valid_from", "valid_to", "snapshots"

@@ -1,7 +1,7 @@
 """Trades picked out of the tick feed, and what is built from them.
 
 One code can hold a large share of all ticks. Aggregates are safe because they combine inside each task;
-anything that needs trades in order works on short time slices instead of on a code's whole day.
+anything that needs trades in order cuts such a code's day into slices.
 """
 
 from collections.abc import Sequence
@@ -12,17 +12,12 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import date_text, interval_number, interval_start, time_text
 from barloom.functions.text import integer, nonblank
 from barloom.functions.ticks import SESSION_SIGNAL, TRADE, Field, tick_field
-from barloom.operators.asof import as_of_lookup
+from barloom.operators.asof import as_of_join
 from barloom.operators.ordering import running
 from barloom.operators.recency import recency
 from barloom.sources.schemas import PRICES
 
 CODE_DAY = ["stock_code", "trade_date"]
-SLICE_SECONDS = 60
-
-
-def time_slice(moment: Column) -> Column:
-    return interval_number(moment, SLICE_SECONDS)
 
 
 def trade_messages(ticks: DataFrame, *columns: str) -> DataFrame:
@@ -46,7 +41,11 @@ def trade_messages(ticks: DataFrame, *columns: str) -> DataFrame:
 
 def distinct_trades(ticks: DataFrame) -> DataFrame:
     """Each trade once, with its ``trade_date``. Only parsed numbers are shuffled, not the field lists."""
-    return trade_messages(ticks).distinct().withColumn("trade_date", F.col("ts").cast("date"))
+    return with_trade_date(trade_messages(ticks).distinct())
+
+
+def with_trade_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("trade_date", F.col("ts").cast("date"))
 
 
 def bar_measures() -> list[Column]:
@@ -84,17 +83,17 @@ def minute_bars(trades: DataFrame, sizes: Sequence[int]) -> DataFrame:
     )
 
 
-def running_totals(trades: DataFrame) -> DataFrame:
+def running_totals(ticks: DataFrame) -> DataFrame:
     """The day's volume, value, open, high, low and buying strength as of every trade."""
     price, quantity = F.col("price"), F.col("quantity")
     totals = running(
-        trades,
+        distinct_trades(ticks),
         CODE_DAY,
         ["ts", "tick_id"],
-        time_slice(F.col("ts")),
         sums={"day_volume": quantity, "day_value": price * quantity, "sold": F.when(F.col("sell"), quantity)},
         lows={"day_low": price, "opening": F.struct("ts", "tick_id", "price")},
         highs={"day_high": price},
+        like=with_trade_date(ticks),
     )
     return totals.select(
         "tick_id",
@@ -141,11 +140,19 @@ def session_signals(ticks: DataFrame) -> DataFrame:
     )
 
 
-def totals_by_session_state(trades: DataFrame, signals: DataFrame) -> DataFrame:
-    """Each code's daily trading, split by the session state in force; ``none`` before the first signal."""
-    stated = as_of_lookup(trades, signals, ["trade_date"], "ts", "signalled_at", slice_of=time_slice)
+def totals_by_session_state(ticks: DataFrame) -> DataFrame:
+    """Each code's daily trading, split by the session state in force; ``none`` before the first signal.
+
+    The state is found once per distinct moment and joined back, so the trades themselves are never sorted.
+    """
+    moments = with_trade_date(ticks.select("ts").distinct())
+    states = as_of_join(
+        moments, session_signals(ticks), ["trade_date"], "ts", "signalled_at", slice_like=with_trade_date(ticks)
+    )
     return (
-        stated.fillna({"session_state": "none"})
+        distinct_trades(ticks)
+        .join(states.select("ts", "session_state"), "ts")
+        .fillna({"session_state": "none"})
         .groupBy(*CODE_DAY, "session_state")
         .agg(
             F.count("*").alias("trades"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barloom.functions.markets import WARRANT_MARKET
 from barloom.functions.text import is_blank, trimmed
 from barloom.operators.bar_pages import MORE_PAGES
-from barloom.operators.ordering import id_block, number_rows, running
+from barloom.operators.ordering import number_rows, running
 
 LISTING = ["market_type", "stock_code"]
 
@@ -80,9 +80,7 @@ def numbered_entries(code_lists: DataFrame) -> DataFrame:
 
     Only whole pieces are ordered; entries take their number from their piece's running total.
     """
-    pieces = running(
-        code_lists, ["market_type"], ["list_id"], id_block("list_id"), sums={"through": _entry_count()}
-    )
+    pieces = running(code_lists, ["market_type"], ["list_id"], sums={"through": _entry_count()})
     return (
         pieces.withColumn("before", F.col("through") - _entry_count())
         .select("market_type", "before", F.posexplode(_entries()).alias("position", "stock_code"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.text import integer, is_blank, magnitude, nonblank, number, real_date, text, trimmed
-from barloom.operators.ordering import id_block, last_per_key, number_rows, running, top_rows
+from barloom.operators.ordering import last_per_key, number_rows, running, top_rows
 from barloom.sources.schemas import RANKING_FIELDS, WARRANT_FIELDS
 
 QUOTE = ["polled_at", "stock_code"]
@@ -158,5 +158,5 @@ def rank_by_change(
     board = ["polled_at", "sort_code"]
     entries = _in_orders(quotes, sort_codes, text("right_type").alias("right_type"))
     ranked = number_rows(entries, board, ["sort_key", "stock_code"], "rank_no")
-    ranked = running(ranked, [*board, "right_type"], ["rank_no"], id_block("rank_no"), sums={"right_rank": F.lit(1)})
+    ranked = running(ranked, [*board, "right_type"], ["rank_no"], sums={"right_rank": F.lit(1)})
     return ranked.select(*board, "stock_code", "right_type", "sort_value", "rank_no", "right_rank")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from barloom.operators import orders
 from barloom.operators.holdings import POSITION, holdings
-from barloom.operators.trades import trade_messages
 from barloom.session import checkpointed, output_folder
 from barloom.sources.landed import read_feed, read_feeds
 from barloom.sources.tables import Layout
@@ -47,5 +46,4 @@ def order_fill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def execution_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each buy and sell notice with the last market trade before it."""
-    executions, ticks = read_feeds(spark, data_dir, "executions", "ticks")
-    return orders.slippage(executions, trade_messages(ticks))
+    return orders.slippage(*read_feeds(spark, data_dir, "executions", "ticks"))

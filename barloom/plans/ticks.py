@@ -34,7 +34,7 @@ def minute_bars_from_ticks(spark: SparkSession, data_dir: str, sizes: Sequence[i
 
 def tick_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's running volume, value, open, high, low and buying strength at every trade."""
-    return trades.running_totals(_trades(spark, data_dir))
+    return trades.running_totals(read_feed(spark, data_dir, "ticks"))
 
 
 def tick_capture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +46,7 @@ def tick_capture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trades_by_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's daily trading, split by the market session state in force at each trade."""
-    ticks = read_feed(spark, data_dir, "ticks")
-    return trades.totals_by_session_state(trades.distinct_trades(ticks), trades.session_signals(ticks))
+    return trades.totals_by_session_state(read_feed(spark, data_dir, "ticks"))
 
 
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.session import cached
@@ -45,16 +45,19 @@ class Layout:
 
     def check_not_null(self, rows: DataFrame) -> None:
         """Raise if a required column holds a null. On Parquet the footers' null counts answer this."""
-        offender = rows.where(" OR ".join(f"{name} IS NULL" for name in self.required)).first()
-        if offender:
-            names = [name for name in self.required if offender[name] is None]
-            raise ConstraintError(f"Null in {', '.join(names)}: {offender}")
+        _raise_on_any(self._nulls(rows))
 
-    def check_unique(self, rows: DataFrame) -> None:
-        """Raise if a key occurs twice."""
-        offender = rows.groupBy(*self.key).count().where(F.col("count") > 1).first()
-        if offender:
-            raise ConstraintError(f"Repeated key: {offender}")
+    def check_rows(self, rows: DataFrame) -> None:
+        """Raise if a required column holds a null or a key occurs twice."""
+        repeats = rows.groupBy(*self.key).count().where(F.col("count") > 1)
+        _raise_on_any(self._nulls(rows).union(repeats.select(self._fault(F.lit("Repeated key")))))
+
+    def _nulls(self, rows: DataFrame) -> DataFrame:
+        column = F.coalesce(*(F.when(F.col(name).isNull(), f"Null {name}") for name in self.required))
+        return rows.where(" OR ".join(f"{name} IS NULL" for name in self.required)).select(self._fault(column))
+
+    def _fault(self, problem: Column) -> Column:
+        return F.concat_ws(" at ", problem, F.to_json(F.struct(*self.key))).alias("fault")
 
     def with_defaults(self, rows: DataFrame) -> DataFrame:
         """Add the required numeric columns that ``rows`` lacks, as 0."""
@@ -63,6 +66,11 @@ class Layout:
         return rows.withColumns({name: F.lit(0).cast(self.columns[name]) for name in numeric})
 
 
+def _raise_on_any(faults: DataFrame) -> None:
+    for row in faults.orderBy("fault").take(1):
+        raise ConstraintError(row.fault)
+
+
 class Table:
     """A folder of published loads. A partition's rows are those of the newest load that holds it."""
 
@@ -89,9 +97,7 @@ class Table:
         with publishing(self.root) as load:
             rows.select(*self.layout.columns).write.partitionBy(*self.layout.partition_by).parquet(load.path)
             if audit:
-                written = self._scan([load.path])
-                self.layout.check_not_null(written)
-                self.layout.check_unique(written)
+                self.layout.check_rows(self._scan([load.path]))
         self._own_loads.append(load)
 
     def merge(

@@ -60,7 +60,8 @@ def classify_batch(batch: DataFrame, positions: DataFrame) -> DataFrame:
         .join(batch.select(*POSITION), POSITION, "left_semi")
         .select(*_NOTICE, F.lit(holdings.BUY).alias("side"), (~F.col("filling")).alias("done"))
     )
-    replayed = holdings.replay(fresh.where(stateful).drop("event_class").unionByName(openings, allowMissingColumns=True))
+    moving = fresh.where(stateful).drop("event_class").unionByName(openings, allowMissingColumns=True)
+    replayed = holdings.replay(moving, like=batch)
     others = fresh.where(~stateful).withColumns({"held": F.lit(False), "filling": F.lit(False)})
     return replayed.where(F.col("sent_code").isNotNull()).drop("opened_by").unionByName(others)
 
