@@ -74,8 +74,8 @@ def find_filings(results: DataFrame, search: FilingSearch) -> DataFrame:
         filings = filings.where(F.col("crp_cd").isin(*search.companies))
     details = ["crp_nm", "rpt_nm", "rcp_dt"]
     newest_first = [F.desc("rcp_dt"), F.desc("rcp_no")]
-    numbered = number_rows(filings.select("rcp_no", "crp_cd", *details), ["crp_cd"], newest_first, "doc_no")
-    return numbered.select("rcp_no", "crp_cd", F.col("doc_no").cast("int"), *details)
+    numbered = number_rows(filings.select("rcp_no", "crp_cd", *details), ["crp_cd"], newest_first, "place")
+    return numbered.select("rcp_no", "crp_cd", (F.col("place") - 1).cast("int").alias("doc_no"), *details)
 
 
 def section_links(pages: DataFrame) -> DataFrame:

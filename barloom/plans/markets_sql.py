@@ -1,6 +1,6 @@
 """The market-wide views in DuckDB SQL."""
 
-from barloom.functions.text_sql import integer, number, real_date, text
+from barloom.functions.text_sql import integer, number, real_date, text, trimmed
 from barloom.plans.shared_sql import COMPARED, PRICED, SERIES_CLOSES
 
 _DATED = f"dated AS (FROM (SELECT *, {real_date('dt')} AS bar_date FROM priced) WHERE bar_date IS NOT NULL)"
@@ -49,7 +49,7 @@ FROM moves QUALIFY place <= 10"""
 
 CAP_WEIGHTED_INDEX = f"""WITH {PRICED}, {_DATED},
 counts AS (
-    SELECT {text("stock_code")} AS code, received_at, row_id, {integer("listed_stock")} AS shares
+    SELECT {trimmed("stock_code")} AS code, received_at, row_id, {integer("listed_stock")} AS shares
     FROM snapshot_feed),
 bars AS (SELECT *, lag(close_price) OVER (PARTITION BY stock_code ORDER BY dt) AS prev_close FROM dated),
 weighted AS (

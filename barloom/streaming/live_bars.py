@@ -19,6 +19,7 @@ from barloom.sources.tables import Layout
 from barloom.sources.warehouse import open_table
 from barloom.streaming.replay import replay
 from barloom.streaming.sinks import append_rows, for_each_batch, read_appended, upsert
+from barloom.streaming.tick_feed import once_each
 
 MINUTE_TABLE, LATE_TABLE, DAY_TABLE = "live_minute_bars", "late_trades", "live_day_bars"
 
@@ -65,10 +66,8 @@ def start_minute_bars(
         .withColumn("window", time_text(as_wall_clock(F.col("window.start"))))
         .withColumnRenamed("window", "conclusion_time")
     )
-    return [
-        append_rows(bars, output_dir, MINUTE_TABLE, every),
-        append_rows(trades.where(late), output_dir, LATE_TABLE, every),
-    ]
+    set_aside = once_each(trades.where(late), "stock_code", "ts", "received_at", "price", "quantity")
+    return [append_rows(bars, output_dir, MINUTE_TABLE, every), append_rows(set_aside, output_dir, LATE_TABLE, every)]
 
 
 def end_of_feed(ticks: DataFrame, minutes_on: int) -> DataFrame:

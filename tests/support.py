@@ -1,5 +1,6 @@
 """Helpers shared by the tests: sample data folders, DuckDB views and row comparison."""
 
+import datetime
 import math
 import os
 from collections.abc import Iterable
@@ -28,6 +29,20 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def at(clock: str, day: int = 10) -> datetime.datetime:
+    """A time of day in March 2021."""
+    return datetime.datetime.fromisoformat(f"2021-03-{day:02d}T{clock}")
+
+
+def report_lines(folder: str | Path) -> list[str]:
+    """The lines of a report folder's files, in file name order."""
+    return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text("utf-8").splitlines()]
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _order(row: tuple) -> tuple[str, list[float]]:
     exact = [value for value in row if not isinstance(value, float)]
     return repr(exact), [value for value in row if isinstance(value, float)]
