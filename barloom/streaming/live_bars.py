@@ -13,7 +13,6 @@ from barloom.operators import bar_pages
 from barloom.operators.ordering import last_per_key
 from barloom.operators.trades import bar_measures, trade_messages
 from barloom.session import cached, output_folder
-from barloom.sources.landed import read_feed
 from barloom.sources.quarantine import quarantine
 from barloom.sources.tables import Layout
 from barloom.sources.warehouse import open_table
@@ -94,8 +93,11 @@ def stream_minute_bars(
     """Build minute bars live from trades, publishing each bar once and finishing the last ones at the end."""
     output_dir = output_folder(spark, output_dir)
     start = partial(start_minute_bars, output_dir=output_dir, minutes=minutes, late_after_minutes=late_after_minutes)
-    ending = end_of_feed(read_feed(spark, data_dir, "ticks"), minutes + late_after_minutes + 2)
-    replay(spark, data_dir, "ticks", output_dir, MINUTE_TABLE, start, ending)
+
+    def with_ending(ticks: DataFrame) -> DataFrame:
+        return ticks.unionByName(end_of_feed(ticks, minutes + late_after_minutes + 2))
+
+    replay(spark, data_dir, "ticks", output_dir, MINUTE_TABLE, start, with_ending)
     return read_appended(spark, output_dir, MINUTE_TABLE)
 
 
@@ -106,9 +108,9 @@ def start_bar_upsert(pages: DataFrame, output_dir: str, every: str | None = None
     def load(batch: DataFrame, _batch_id: int) -> None:
         with cached(bar_pages.clean_bars(bar_pages.raw_bars(batch))) as checked:
             quarantine(bar_pages.rejected(checked), output_dir, DAY_TABLE)
-            bars = bar_pages.accepted(checked).withColumns({"dt": F.col("bar_time"), "year": F.left("bar_time", F.lit(4))})
+            bars = bar_pages.accepted(checked).withColumnRenamed("bar_time", "dt")
             newest = partial(last_per_key, key=DAY_LAYOUT.key, arrival=bar_pages.ARRIVAL)
-            upsert(table, bars.select(*DAY_LAYOUT.columns), newest)
+            upsert(table, bars.withColumn("year", F.substring("dt", 1, 4)).select(*DAY_LAYOUT.columns), newest)
 
     return [for_each_batch(bar_pages.pages_of(pages, "day"), output_dir, DAY_TABLE, load, every)]
 
@@ -116,5 +118,6 @@ def start_bar_upsert(pages: DataFrame, output_dir: str, every: str | None = None
 def stream_bar_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a stored day table current by upserting bar pages batch by batch as they land."""
     output_dir = output_folder(spark, output_dir)
-    replay(spark, data_dir, "bar_pages", output_dir, DAY_TABLE, partial(start_bar_upsert, output_dir=output_dir))
+    start = partial(start_bar_upsert, output_dir=output_dir)
+    replay(spark, data_dir, "bar_pages", output_dir, DAY_TABLE, start, lambda pages: bar_pages.pages_of(pages, "day"))
     return open_table(spark, output_dir, DAY_TABLE, DAY_LAYOUT).read().drop("year", "position")

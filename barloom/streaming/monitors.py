@@ -174,9 +174,9 @@ def read_feed_silences(spark: SparkSession, output_dir: str, minutes: int = 30)
     return (
         open_table(spark, output_dir, ACTIVITY_TABLE, ACTIVITY_LAYOUT)
         .read()
-        .select("stock_code", F.lag("last_ts").over(in_order).alias("silent_from"), F.col("first_ts").alias("silent_until"))
+        .withColumns({"silent_from": F.lag("last_ts").over(in_order), "silent_until": F.col("first_ts")})
         .where(end - start > F.expr(f"INTERVAL {minutes} MINUTES"))
-        .withColumn("silent_seconds", seconds_between(start, end))
+        .select("stock_code", start, end, seconds_between(start, end).alias("silent_seconds"))
     )
 
 
@@ -186,5 +186,5 @@ def stream_feed_silences(
     """Find stretches in which a code's feed fell silent: outages and halts worth fetching again."""
     output_dir = output_folder(spark, output_dir)
     start = partial(start_feed_activity, output_dir=output_dir, minutes=minutes)
-    replay(spark, data_dir, "ticks", output_dir, ACTIVITY_TABLE, start)
+    replay(spark, data_dir, "ticks", output_dir, ACTIVITY_TABLE, start, lambda ticks: ticks.drop("tick_fields"))
     return read_feed_silences(spark, output_dir, minutes)

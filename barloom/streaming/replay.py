@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barloom.functions.clock import interval_number
+from barloom.session import configured
 from barloom.sources.folders import Folder
 from barloom.sources.landed import feed_path, read_feed, stream_feed
 from barloom.sources.loads import current, published, publishing
 
 LEAST_BATCHES = 3
 BYTES_PER_BATCH = 256 << 30
+# Every state partition commits files in every batch, so a small feed gets fewer than the session's default.
+BYTES_PER_STATE_PARTITION = 2 << 20
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def _arrival(feed: str) -> Column:
@@ -29,48 +35,54 @@ def replay(
     output_dir: str,
     name: str,
     start: Callable[[DataFrame], Sequence[StreamingQuery]],
-    ending: DataFrame | None = None,
+    delivered: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Deliver a feed to the job ``name`` in arrival order, followed by the rows of ``ending``.
+    """Play a feed to the job ``name`` in arrival order.
 
     One pass cuts the table into waves of about equal size. Each wave is then moved into the job's inbox,
     and the job is started from its saved progress and runs until it has caught up. A replay that stopped
     carries on with the waves that are left.
+
+    ``delivered`` shapes the feed as a subscription would. Rows and columns that it leaves out are not copied;
+    the job reads such columns as null.
     """
     source = Folder(spark, feed_path(data_dir, feed))
     root = Folder(spark, output_dir) / "replay" / name
     inbox = root / "inbox"
     staging = root / f"waves-{hashlib.sha256(source.fingerprint().encode()).hexdigest()[:16]}"
+    size = source.size()
     if not any(published(staging)):
         if inbox.exists():
             raise ValueError(f"{root.path} holds the replay of other input; choose a new output folder.")
-        batches = max(LEAST_BATCHES, source.size() // BYTES_PER_BATCH + 1)
-        _write_waves(read_feed(spark, data_dir, feed), _arrival(feed), batches, ending, staging)
+        batches = max(LEAST_BATCHES, size // BYTES_PER_BATCH + 1)
+        _write_waves(delivered(read_feed(spark, data_dir, feed)), _arrival(feed), batches, staging)
+    partitions = min(int(spark.conf.get(_PARTITIONS)), size // BYTES_PER_STATE_PARTITION + 1)
 
-    def catch_up() -> None:
-        await_all(start(stream_feed(spark, inbox.path, feed)))
+    def catch_up(last: bool) -> None:
+        # An empty batch only applies the watermark, which the next wave would do anyway.
+        with configured(spark, {_PARTITIONS: str(partitions), _EMPTY_BATCHES: str(last)}):
+            queries = start(stream_feed(spark, inbox.path, feed))
+        await_all(queries)
 
     inbox.create()
     waves = current(staging)
     waiting = sorted(waves.names("wave="), key=lambda wave: int(wave.removeprefix("wave=")))
     for wave in waiting:
         (waves / wave).move_to(inbox / wave)
-        catch_up()
+        catch_up(last=wave == waiting[-1])
     if not waiting:
-        catch_up()
+        catch_up(last=True)
 
 
-def _write_waves(rows: DataFrame, arrival: Column, batches: int, ending: DataFrame | None, staging: Folder) -> None:
+def _write_waves(rows: DataFrame, arrival: Column, batches: int, staging: Folder) -> None:
     shares = [step / batches for step in range(1, batches)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 10 * batches)).first()[0] or []
-    wave = F.array_size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < F.col("wave")))
-    if ending is not None:
-        rows = rows.unionByName(ending)
+    cuts = rows.agg(F.percentile_approx(arrival, shares, 10 * batches)).first()[0] or [0]
+    wave = F.coalesce(*(F.when(F.col("wave") <= cut, number) for number, cut in enumerate(cuts)), F.lit(len(cuts)))
     with publishing(staging) as load:
         rows.withColumn("wave", arrival).withColumn("wave", wave).write.partitionBy("wave").parquet(load.path)
         if not load.names("wave="):
             # An empty feed still makes one batch, so that the job creates its tables.
-            rows.write.parquet((load / "wave=0").path)
+            rows.limit(0).write.parquet((load / "wave=0").path)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

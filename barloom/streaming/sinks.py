@@ -18,7 +18,8 @@ def _start(writer: DataStreamWriter, output_dir: str, name: str, every: str | No
 
 def append_rows(rows: DataFrame, output_dir: str, name: str, every: str | None = None) -> StreamingQuery:
     """Append to a Parquet table. The file sink's commit log makes a replayed batch count once."""
-    return _start(rows.writeStream.option("path", f"{output_dir}/tables/{name}").format("parquet"), output_dir, name, every)
+    writer = rows.writeStream.format("parquet").option("path", f"{output_dir}/tables/{name}")
+    return _start(writer, output_dir, name, every)
 
 
 def read_appended(spark: SparkSession, output_dir: str, name: str) -> DataFrame:

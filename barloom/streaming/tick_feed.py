@@ -73,7 +73,8 @@ def subscription(ticks: DataFrame, codes: str, fields: str) -> DataFrame:
 def buy_intents(ticks: DataFrame, codes: str, limit: int, quantity: int) -> DataFrame:
     """An intent to buy for each subscribed tick priced below the limit. No order is ever sent."""
     price = magnitude(tick_field(Field.PRICE))
-    return once_each(subscribed(ticks, codes).where(price < limit), "stock_code", "ts", price.alias("tick_price")).withColumns(
+    triggers = subscribed(ticks, codes).where(price < limit)
+    return once_each(triggers, "stock_code", "ts", price.alias("tick_price")).withColumns(
         {
             "side": F.lit("buy"),
             "quantity": F.lit(quantity).cast("long"),
@@ -83,10 +84,14 @@ def buy_intents(ticks: DataFrame, codes: str, limit: int, quantity: int) -> Data
     )
 
 
+def _signals(ticks: DataFrame) -> DataFrame:
+    return ticks.where(F.col("real_type") == SESSION_SIGNAL)
+
+
 def session_states(ticks: DataFrame) -> DataFrame:
     """Every session signal. Each batch's progress counts those without a state under ``session_signals``."""
     fields = map(_typed_field, (Field.SESSION_STATE, Field.SIGNAL_TIME, Field.TIME_TO_OPEN))
-    signals = once_each(ticks.where(F.col("real_type") == SESSION_SIGNAL), "stock_code", "ts", *fields)
+    signals = once_each(_signals(ticks), "stock_code", "ts", *fields)
     return signals.observe("session_signals", F.count_if(F.col("session_state").isNull()).alias("without_state"))
 
 
@@ -116,7 +121,7 @@ def stream_tick_subscription(
     """Deliver only the subscribed codes and fields of the feed, typed."""
     output_dir = output_folder(spark, output_dir)
     start = partial(start_tick_subscription, output_dir=output_dir, codes=codes, fields=fields)
-    replay(spark, data_dir, "ticks", output_dir, SUBSCRIPTION_TABLE, start)
+    replay(spark, data_dir, "ticks", output_dir, SUBSCRIPTION_TABLE, start, partial(subscribed, codes=codes))
     return read_appended(spark, output_dir, SUBSCRIPTION_TABLE)
 
 
@@ -131,14 +136,15 @@ def stream_price_trigger(
     """Watch some codes and record a buy intent for every tick priced below the limit."""
     output_dir = output_folder(spark, output_dir)
     start = partial(start_price_trigger, output_dir=output_dir, codes=codes, limit=limit, quantity=quantity)
-    replay(spark, data_dir, "ticks", output_dir, INTENT_TABLE, start)
+    replay(spark, data_dir, "ticks", output_dir, INTENT_TABLE, start, partial(subscribed, codes=codes))
     return read_appended(spark, output_dir, INTENT_TABLE)
 
 
 def stream_session_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow the market's session signals for all codes and log each state."""
     output_dir = output_folder(spark, output_dir)
-    replay(spark, data_dir, "ticks", output_dir, SESSION_TABLE, partial(start_session_state, output_dir=output_dir))
+    start = partial(start_session_state, output_dir=output_dir)
+    replay(spark, data_dir, "ticks", output_dir, SESSION_TABLE, start, _signals)
     states = read_appended(spark, output_dir, SESSION_TABLE)
     if stateless := states.where(F.col("session_state").isNull()).count():
         logging.getLogger(__name__).warning("%d session signals had no state field.", stateless)
