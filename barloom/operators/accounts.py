@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.text import without_space
+from barloom.operators.joins import join_summary
 from barloom.operators.statements import TERM_PREFIX, amount, cells, multiplier
 
 # The common chart: per section, each account with the wordings that companies use for it.
@@ -112,7 +113,7 @@ def map_accounts(sheets: DataFrame, least_similarity: float = 0.65) -> DataFrame
         .when(section.isNotNull(), "section")
         .otherwise("unmapped")
     )
-    return lines.join(matches, ["label", "section"], "left").select(
+    return join_summary(lines, matches, ["label", "section"], "left").select(
         "url",
         "stock_code",
         "row_no",

@@ -1,7 +1,5 @@
 """Answers to bar requests. A request is answered in pages, each an array of raw bars, newest first."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,14 +15,12 @@ from barloom.functions.text import (
     trimmed,
 )
 from barloom.operators.ordering import last_per_key, running, top_rows
-from barloom.sources.schemas import BAR_FIELDS, PRICES
+from barloom.sources.schemas import AMOUNTS, BAR_FIELDS, MINUTE_AMOUNTS, MINUTE_SIZES, OHLCV, minute_kind
 
 # The value of prev_next on a page that is not its request's last.
 MORE_PAGES = "2"
 # Bars arrived in this order.
 ARRIVAL = ["page_id", "position"]
-OHLCV = (*PRICES, "volume")
-AMOUNTS = ("volume", "trading_value", *PRICES)
 
 
 def pages_of(pages: DataFrame, *kinds: str) -> DataFrame:
@@ -43,9 +39,8 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 def page_headers(pages: DataFrame) -> DataFrame:
     """Pages with a trimmed code and a ``bar_count`` in place of the bars. Copies remain."""
-    return pages.withColumns({"stock_code": trimmed("stock_code"), "bar_count": length_of("bars.bar_time")}).drop(
-        "bars"
-    )
+    columns = {"stock_code": trimmed("stock_code"), "bar_count": length_of("bars.bar_time")}
+    return pages.withColumns(columns).drop("bars")
 
 
 def raw_bars(pages: DataFrame) -> DataFrame:
@@ -86,9 +81,9 @@ def _amount(name: str) -> Column:
     return F.when(trimmed("close_price") == "0", 0).otherwise(value) if name == "volume" else value
 
 
-def _time_fault() -> Column:
+def _time_fault(intraday: Column) -> Column:
     moment = trimmed("bar_time")
-    real = F.when(F.col("bar_kind").rlike(r"\Amin[0-9]+\z"), is_real_time(moment)).otherwise(is_real_date(moment))
+    real = F.when(intraday, is_real_time(moment)).otherwise(is_real_date(moment))
     return F.when(~real, F.when(is_blank("bar_time"), "blank_time").otherwise("bad_time"))
 
 
@@ -101,10 +96,10 @@ def _typed(bars: DataFrame, values: dict[str, Column], *other_faults: Column) ->
     )
 
 
-def clean_bars(bars: DataFrame, amounts: Sequence[str] = AMOUNTS) -> DataFrame:
+def clean_bars(bars: DataFrame, intraday: bool = False) -> DataFrame:
     """Type raw bars for storage: blanks become 0, direction signs go, and the time must exist."""
-    time_fault = F.concat(F.lit("bar_time: "), _time_fault())
-    return _typed(bars, {name: _amount(name) for name in amounts}, time_fault)
+    time_fault = F.concat(F.lit("bar_time: "), _time_fault(F.lit(intraday)))
+    return _typed(bars, {name: _amount(name) for name in (MINUTE_AMOUNTS if intraday else AMOUNTS)}, time_fault)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -120,9 +115,10 @@ def rejected(checked: DataFrame) -> DataFrame:
 def field_faults(pages: DataFrame) -> DataFrame:
     """One row per bar field that cannot be stored. Copies are removed last, when few rows are left."""
     reasons = {name: F.when(_amount(name).isNull(), "not_integer") for name in AMOUNTS}
+    reasons["bar_time"] = _time_fault(F.col("bar_kind").isin(*map(minute_kind, MINUTE_SIZES)))
     checks = [
         F.struct(F.lit(name).alias("field_name"), reason.alias("reason"), F.col(name).alias("raw_value"))
-        for name, reason in {**reasons, "bar_time": _time_fault()}.items()
+        for name, reason in reasons.items()
     ]
     return (
         raw_bars(pages)

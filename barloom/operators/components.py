@@ -7,6 +7,7 @@ the logarithm of the longest chain, and the number of edges never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators.joins import join_summary
 from barloom.session import checkpointed
 
 
@@ -30,17 +31,18 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to that end's own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return join_summary(links, onward, ["root"], "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all its lower neighbours, to the lowest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_lowest_neighbours(links), "node").select(moved, "lowest").toDF("node", "root").distinct()
+    linked = join_summary(links, _lowest_neighbours(links), ["node"])
+    return linked.select(moved, "lowest").toDF("node", "root").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a root has just that one link."""
-    ends = F.array(*(F.struct(F.col(end).alias("end"), F.lit(end == "node").alias("upper")) for end in links.columns))
-    degrees = links.select(F.inline(ends)).groupBy("end").agg(F.count("*").alias("links"), F.max("upper").alias("upper"))
-    return degrees.where(F.col("upper") & (F.col("links") > 1)).isEmpty()
+    ends = links.unpivot([], ["node", "root"], "role", "end")
+    degrees = ends.groupBy("end").agg(F.count("*").alias("links"), F.bool_or(F.col("role") == "node").alias("rooted"))
+    return degrees.where(F.col("rooted") & (F.col("links") > 1)).count() == 0

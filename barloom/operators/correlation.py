@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators.components import connected_components
 from barloom.operators.history import priced_bars, with_returns
+from barloom.operators.joins import join_summary
 from barloom.operators.market import theme_members
 from barloom.session import ship_with_tasks
 
@@ -61,12 +62,10 @@ def comoving_groups(
     roots = connected_components(_map_tiles(day_bars, instruments, least_days, forest, "node string, root string"))
     roots = roots.toDF("stock_code", "group_code")
     sizes = roots.groupBy("group_code").agg((F.count("*") + 1).alias("group_size"))
-    return (
-        instruments.join(roots, "stock_code", "left")
-        .withColumn("group_code", F.coalesce("group_code", "stock_code"))
-        .join(sizes, "group_code", "left")
-        .select("stock_code", "group_code", F.coalesce("group_size", F.lit(1)).alias("group_size"))
-    )
+    codes = instruments.join(roots, "stock_code", "left")
+    grouped = codes.withColumn("group_code", F.coalesce("group_code", "stock_code"))
+    sized = join_summary(grouped, sizes, ["group_code"], "left").fillna({"group_size": 1})
+    return sized.select("stock_code", "group_code", "group_size")
 
 
 def _map_tiles(
@@ -83,7 +82,7 @@ def _map_tiles(
     members = theme_members(instruments)
     block_counts = members.groupBy("theme").agg(F.ceil(F.count("*") / CODES_PER_BLOCK).alias("blocks"))
     tiles = (
-        members.join(block_counts, "theme")
+        join_summary(members, block_counts, ["theme"])
         .join(series, "stock_code")
         .withColumn("block", F.pmod(F.xxhash64("stock_code"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from barloom.functions.text import is_real_date, real_date
+from barloom.operators.joins import join_summary
 from barloom.operators.recency import recency
 from barloom.sources.schemas import PRICES
 
@@ -184,7 +185,7 @@ def back_adjust(
         )
         .where((F.col("overlap") >= least_overlap) & ~F.col("factor").between(1 - tolerance, 1 + tolerance))
     )
-    affected = day_bars.where(F.col("close_price") > 0).join(factors, "stock_code")
+    affected = join_summary(day_bars.where(F.col("close_price") > 0), factors, ["stock_code"])
     return distinct_bars(affected, "factor", *PRICES, "volume").withColumns(
         {**{name: F.col(name) * F.col("factor") for name in PRICES}, "volume": F.col("volume") / F.col("factor")}
     )

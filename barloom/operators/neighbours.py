@@ -47,10 +47,10 @@ def recent_patterns(day_bars: DataFrame, days: int = 20) -> DataFrame:
 def index_size(codes: int) -> tuple[int, int]:
     """How many landmarks to draw, and how many cells each code searches.
 
-    The rule keeps recall near 95% on independent random returns, the hardest case for the index.
+    The rule keeps recall above 90% on independent random returns, the hardest case for the index.
     """
     landmarks = min(math.ceil(2 * math.sqrt(codes)), codes, MAX_LANDMARKS)
-    return landmarks, min(landmarks, math.ceil(3.5 * landmarks**0.4))
+    return landmarks, min(landmarks, math.ceil(8.5 * landmarks**0.3))
 
 
 def nearest_patterns(patterns: DataFrame, neighbours: int = 5) -> DataFrame:

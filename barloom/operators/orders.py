@@ -7,6 +7,7 @@ from barloom.functions.clock import seconds_between
 from barloom.functions.text import integer, nonblank, nonzero_magnitude, text
 from barloom.operators.asof import as_of_join
 from barloom.operators.holdings import BUY, ORDER_KIND, SELL, has_code, is_done
+from barloom.operators.joins import join_summary
 from barloom.operators.trades import CODE_DAY, trade_messages, with_trade_date
 
 
@@ -16,11 +17,9 @@ def resolve_codes(executions: DataFrame, instruments: DataFrame) -> DataFrame:
     named = instruments.groupBy(name).agg(F.count("*").alias("candidates"), F.min("stock_code").alias("code"))
     candidates = F.col("candidates")
     outcome = F.when(candidates == 0, "unknown").when(candidates == 1, "resolved").otherwise("ambiguous")
+    uncoded = executions.where(~has_code()).select("event_id", name).distinct()
     return (
-        executions.where(~has_code())
-        .select("event_id", name)
-        .distinct()
-        .join(named, "name", "left")
+        join_summary(uncoded, named, ["name"], "left")
         .fillna({"candidates": 0})
         .withColumns({"outcome": outcome, "resolved_code": F.when(candidates == 1, F.col("code"))})
         .select("event_id", "candidates", "outcome", "resolved_code")

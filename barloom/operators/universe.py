@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barloom.functions.markets import WARRANT_MARKET
 from barloom.functions.text import is_blank, trimmed
 from barloom.operators.bar_pages import MORE_PAGES
+from barloom.operators.joins import join_summary
 from barloom.operators.ordering import number_rows, running
 
 LISTING = ["market_type", "stock_code"]
@@ -122,7 +123,7 @@ def work_lists(
             memberships.append(F.lit(name))
         else:
             flag = f"_plan_{len(memberships)}"
-            entries = entries.join(codes.distinct().withColumn(flag, F.lit(name)), "stock_code", "left")
+            entries = join_summary(entries, codes.distinct().withColumn(flag, F.lit(name)), ["stock_code"], "left")
             memberships.append(F.col(flag))
     planned = entries.select(
         F.explode(F.array_compact(F.array(*memberships))).alias("plan_name"),
@@ -144,10 +145,9 @@ def last_run_progress(code_lists: DataFrame, pages: DataFrame) -> DataFrame:
         .groupBy("market_type", trimmed("stock_code").alias("stock_code"))
         .agg(F.bool_or(final_page).alias("finished"))
     )
+    entries = Scope().select(numbered_entries(code_lists))
     return (
-        numbered_entries(code_lists)
-        .where(F.col("stock_code") != "")
-        .join(reached, LISTING, "left")
+        join_summary(entries, reached, LISTING, "left")
         .withColumn("attempted", F.col("finished").isNotNull())
         .fillna({"finished": False})
     )

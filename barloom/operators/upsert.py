@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.bar_pages import AMOUNTS, ARRIVAL
+from barloom.operators.bar_pages import ARRIVAL
 from barloom.operators.ordering import last_per_key
 from barloom.operators.recency import recency
+from barloom.sources.schemas import AMOUNTS
 
 
 def upsert_bars(

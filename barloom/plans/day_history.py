@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from barloom.functions.markets import target_of
 from barloom.functions.text import nonzero_magnitude
 from barloom.operators import history
-from barloom.operators.bar_pages import OHLCV, latest_day_values
+from barloom.operators.bar_pages import latest_day_values
 from barloom.operators.recency import latest_bars, recency, renumber_market
-from barloom.plans.harvest import DAY_BARS
 from barloom.session import output_folder
 from barloom.sources.landed import feed_path, read_feed, read_feeds
+from barloom.sources.schemas import OHLCV
 from barloom.sources.tables import Layout
-from barloom.sources.warehouse import bar_layout, open_table
+from barloom.sources.warehouse import DAY_BARS, open_table
 
-DAY_LAYOUT = bar_layout("day_num", "dt")
+DAY_LAYOUT = DAY_BARS.layout
 RENUMBERED_TABLE = "day_bars_renumbered"
 RENUMBERED_LAYOUT = Layout({**DAY_LAYOUT.columns, "changed": "boolean"}, DAY_LAYOUT.key, DAY_LAYOUT.partition_by)
 

@@ -4,7 +4,6 @@ Every load is published in one step and is idempotent, so a harvest that stopped
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -22,39 +21,22 @@ from barloom.sources.folders import Folder
 from barloom.sources.landed import feed_path, read_feed, read_feeds
 from barloom.sources.progress import Progress
 from barloom.sources.quarantine import quarantine
-from barloom.sources.schemas import PRICES
-from barloom.sources.tables import Table
-from barloom.sources.warehouse import SNAPSHOT_LAYOUT, SNAPSHOT_TABLE, bar_layout, open_table
+from barloom.sources.schemas import MINUTE_SIZES
+from barloom.sources.warehouse import (
+    DAY_BARS,
+    MONTH_BARS,
+    SNAPSHOT_LAYOUT,
+    SNAPSHOT_TABLE,
+    WEEK_BARS,
+    BarFamily,
+    minute_family,
+    open_table,
+)
 
 # Name prefixes (issuer and series) of the index warrants whose bars are kept.
 DAY_WARRANTS = WarrantNames(("한국G1", "한국FP"))
 MINUTE_WARRANTS = WarrantNames(("한국G166", "한국G188", "한국G194"))
 
-MINUTE_SIZES = (5, 30)
-
-
-@dataclass(frozen=True)
-class BarFamily:
-    """One kind of bar: the pages it arrives in and the tables it is stored in."""
-
-    bar_kind: str
-    table_name: str
-    number: str
-    time: str = "dt"
-    amounts: tuple[str, ...] = bar_pages.AMOUNTS
-
-    def table(self, spark: SparkSession, output_dir: str) -> Table:
-        return open_table(spark, output_dir, self.table_name, bar_layout(self.number, self.time, self.amounts))
-
-
-DAY_BARS = BarFamily("day", "stock_day", "day_num")
-WEEK_BARS = BarFamily("week", "stock_week", "week_num")
-MONTH_BARS = BarFamily("month", "stock_month", "month_num")
-
-
-def minute_family(minutes: int) -> BarFamily:
-    return BarFamily(f"min{minutes}", f"stock_{minutes}min", "min_num", "conclusion_time", ("volume", *PRICES))
-
 
 def load_bars(
     spark: SparkSession,
@@ -78,7 +60,7 @@ def load_bars(
     table = family.table(spark, output_dir)
     upsert = partial(upsert_bars, series=["target", "stock_code"], time=family.time, number=family.number)
 
-    with cached(bar_pages.clean_bars(bar_pages.raw_bars(pages), family.amounts)) as checked:
+    with cached(bar_pages.clean_bars(bar_pages.raw_bars(pages), family.intraday)) as checked:
         quarantine(bar_pages.rejected(checked).distinct(), output_dir, family.table_name)
         incoming = bar_pages.accepted(checked).withColumns(
             {family.time: F.col("bar_time"), "target": target_of("market_type")}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barloom.functions.text import text
 from barloom.operators import bar_pages, universe
 from barloom.operators.decoding import decode_status
+from barloom.operators.joins import join_summary
 from barloom.operators.upsert import change_log
 from barloom.session import checkpointed, output_folder
 from barloom.sources.bar_files import UNREADABLE, read_bar_files, write_bar_files
@@ -14,7 +15,7 @@ from barloom.sources.landed import read_feed, read_feeds
 from barloom.sources.loads import publishing
 from barloom.sources.quarantine import quarantine
 from barloom.sources.reports import write_csv_report
-from barloom.sources.schemas import BAR_FIELDS
+from barloom.sources.schemas import BAR_FIELDS, OHLCV
 
 
 def read_landed_bar_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,11 +70,11 @@ def day_summary_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     pages, code_lists, instruments = read_feeds(spark, data_dir, "bar_pages", "code_lists", "instruments")
     places = universe.Scope().select(universe.numbered_entries(code_lists))
     places = places.groupBy(*universe.LISTING).agg(F.min("ordinal").alias("ordinal"))
-    summaries = bar_pages.newest_summaries(pages).join(places, universe.LISTING, "left")
+    summaries = join_summary(bar_pages.newest_summaries(pages), places, universe.LISTING, "left")
     summaries = checkpointed(universe.with_names(summaries, instruments, missing=""))
     quarantine(bar_pages.rejected(summaries), output_dir, "day_summary")
     report = bar_pages.accepted(summaries).withColumnRenamed("bar_time", "dt")
-    report = report.select("request_id", "ordinal", "stock_code", "stock_name", "dt", *bar_pages.OHLCV, "change_rate")
+    report = report.select("request_id", "ordinal", "stock_code", "stock_name", "dt", *OHLCV, "change_rate")
     write_csv_report(report, output_dir, "day_summary", report.columns, order=["request_id"])
     return report
 
@@ -83,7 +84,7 @@ def ohlcv_first_page(spark: SparkSession, data_dir: str, output_dir: str | None
     checked = checkpointed(bar_pages.first_page_bars(read_feed(spark, data_dir, "bar_pages")))
     quarantine(bar_pages.rejected(checked), output_folder(spark, output_dir), "first_page")
     bars = bar_pages.accepted(checked).withColumnsRenamed({"position": "row_no", "bar_time": "dt"})
-    return bars.select("stock_code", "row_no", "page_id", "dt", *bar_pages.OHLCV)
+    return bars.select("stock_code", "row_no", "page_id", "dt", *OHLCV)
 
 
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.text import magnitude
 from barloom.operators import sketches, trades
-from barloom.operators.bar_pages import OHLCV, latest_day_values
+from barloom.operators.bar_pages import latest_day_values
 from barloom.operators.decoding import unfold_ticks
 from barloom.operators.universe import with_names
 from barloom.sources.landed import read_feed, read_feeds
+from barloom.sources.schemas import OHLCV
 
 
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:

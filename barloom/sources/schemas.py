@@ -3,7 +3,12 @@
 from collections.abc import Iterable
 
 PRICES = ("open_price", "high_price", "low_price", "close_price")
-BAR_FIELDS = ("bar_time", *PRICES, "volume", "trading_value", "change_rate")
+OHLCV = (*PRICES, "volume")
+# The fields of a landed bar, and the numbers that are stored of it. Minute bars carry no trading value.
+BAR_FIELDS = ("bar_time", *OHLCV, "trading_value", "change_rate")
+AMOUNTS = ("volume", "trading_value", *PRICES)
+MINUTE_AMOUNTS = ("volume", *PRICES)
+MINUTE_SIZES = (5, 30)
 
 # The 45 fields of a fundamentals snapshot in feed order, each with the type it is stored as.
 SNAPSHOT_FIELDS = {
@@ -113,6 +118,11 @@ RANKING_FIELDS = (
 )
 
 
+def minute_kind(minutes: int) -> str:
+    """The ``bar_kind`` of pages with bars of that size."""
+    return f"min{minutes}"
+
+
 def _as_text(names: Iterable[str]) -> str:
     return ", ".join(f"{name} string" for name in names)
 

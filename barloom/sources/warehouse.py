@@ -1,22 +1,50 @@
 """The tables that the harvests keep."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
-from barloom.sources.schemas import PRICES, SNAPSHOT_FIELDS
+from barloom.sources.schemas import AMOUNTS, MINUTE_AMOUNTS, SNAPSHOT_FIELDS, minute_kind
 from barloom.sources.tables import Layout, Table
 
-SNAPSHOT_TABLE = "stock_base_info"
-SNAPSHOT_LAYOUT = Layout(
-    {**SNAPSHOT_FIELDS, "market_type": "string", "dt": "string", "row_id": "bigint"}, key=("stock_code",)
-)
 
+def open_table(spark: SparkSession, output_dir: str, name: str, layout: Layout) -> Table:
+    return Table(spark, f"{output_dir}/tables/{name}", layout)
 
-def bar_layout(number: str, time: str, amounts: tuple[str, ...] = ("volume", "trading_value", *PRICES)) -> Layout:
-    """A family of bar tables. Each ``target`` is a partition: one market's own table."""
-    names = dict.fromkeys(("target", "stock_code", "stock_name", "market_type"), "string")
-    columns = {**names, number: "int", time: "string", **dict.fromkeys(amounts, "bigint")}
-    return Layout(columns, key=("target", "stock_code", time), partition_by=("target",))
 
+@dataclass(frozen=True)
+class BarFamily:
+    """One kind of bar and its tables. Each ``target`` is a partition: one market's own table."""
 
-def open_table(spark: SparkSession, output_dir: str, name: str, layout: Layout) -> Table:
-    return Table(spark, f"{output_dir}/tables/{name}", layout)
+    bar_kind: str
+    table_name: str
+    number: str
+    intraday: bool = False
+
+    @property
+    def time(self) -> str:
+        return "conclusion_time" if self.intraday else "dt"
+
+    @property
+    def layout(self) -> Layout:
+        names = dict.fromkeys(("target", "stock_code", "stock_name", "market_type"), "string")
+        amounts = dict.fromkeys(MINUTE_AMOUNTS if self.intraday else AMOUNTS, "bigint")
+        columns = {**names, self.number: "int", self.time: "string", **amounts}
+        return Layout(columns, key=("target", "stock_code", self.time), partition_by=("target",))
+
+    def table(self, spark: SparkSession, output_dir: str) -> Table:
+        return open_table(spark, output_dir, self.table_name, self.layout)
+
+
+def minute_family(minutes: int) -> BarFamily:
+    return BarFamily(minute_kind(minutes), f"stock_{minutes}min", "min_num", intraday=True)
+
+
+DAY_BARS = BarFamily("day", "stock_day", "day_num")
+WEEK_BARS = BarFamily("week", "stock_week", "week_num")
+MONTH_BARS = BarFamily("month", "stock_month", "month_num")
+
+SNAPSHOT_TABLE = "stock_base_info"
+SNAPSHOT_LAYOUT = Layout(
+    {**SNAPSHOT_FIELDS, "market_type": "string", "dt": "string", "row_id": "bigint"}, key=("stock_code",)
+)

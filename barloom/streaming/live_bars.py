@@ -14,6 +14,7 @@ from barloom.operators.ordering import last_per_key
 from barloom.operators.trades import bar_measures, trade_messages
 from barloom.session import cached, output_folder
 from barloom.sources.quarantine import quarantine
+from barloom.sources.schemas import AMOUNTS
 from barloom.sources.tables import Layout
 from barloom.sources.warehouse import open_table
 from barloom.streaming.replay import replay
@@ -28,7 +29,7 @@ DAY_LAYOUT = Layout(
         **dict.fromkeys(("year", "market_type", "stock_code", "dt"), "string"),
         "page_id": "bigint",
         "position": "int",
-        **dict.fromkeys(bar_pages.AMOUNTS, "bigint"),
+        **dict.fromkeys(AMOUNTS, "bigint"),
     },
     key=("market_type", "stock_code", "dt"),
     partition_by=("year",),

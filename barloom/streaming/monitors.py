@@ -15,7 +15,7 @@ from barloom.functions.clock import interval_number, seconds_between
 from barloom.functions.text import nonzero_magnitude
 from barloom.functions.ticks import Field, tick_field
 from barloom.operators.ordering import top_rows
-from barloom.operators.trades import CODE_DAY, trade_messages
+from barloom.operators.trades import CODE_DAY, trade_messages, with_trade_date
 from barloom.session import checkpointed, output_folder
 from barloom.sources.landed import read_feed
 from barloom.sources.tables import Layout
@@ -85,19 +85,27 @@ def reference_closes(day_bars: DataFrame) -> DataFrame:
 def start_drop_alerts(
     ticks: DataFrame, closes: DataFrame, output_dir: str, below_percent: int = 97, every: str | None = None
 ) -> Sequence[StreamingQuery]:
-    """Keep, per code and day, the first trade to arrive below a percentage of its ``reference_close``."""
+    """Keep, per code and day, the first trade to arrive below a percentage of its ``reference_close``.
+
+    A batch is reduced to the first trade at each price before it meets the closes, so a busy code brings no
+    more rows to the join than it has prices.
+    """
+    table = open_table(ticks.sparkSession, output_dir, ALERT_TABLE, ALERT_LAYOUT)
     price, close = (F.col(name).cast("decimal(19,0)") for name in ("price", "reference_close"))
-    triggers = (
-        trade_messages(ticks)
-        .join(closes, "stock_code")
-        .where(price * 100 < close * below_percent)
-        .withColumn("trade_date", F.col("ts").cast("date"))
-    )
 
-    def first_trigger(rows: DataFrame) -> DataFrame:
+    def first_per_day(rows: DataFrame) -> DataFrame:
         return top_rows(rows, CODE_DAY, ["tick_id"], 1, "place").drop("place")
 
-    return _maintain(triggers, output_dir, ALERT_TABLE, ALERT_LAYOUT, first_trigger, every)
+    def load(batch: DataFrame, _batch_id: int) -> None:
+        triggers = (
+            batch.groupBy(*CODE_DAY, "price")
+            .agg(F.min("tick_id").alias("tick_id"), F.min_by("ts", "tick_id").alias("ts"))
+            .join(closes, "stock_code")
+            .where(price * 100 < close * below_percent)
+        )
+        upsert(table, triggers, first_per_day)
+
+    return [for_each_batch(with_trade_date(trade_messages(ticks)), output_dir, ALERT_TABLE, load, every)]
 
 
 def stream_drop_alerts(

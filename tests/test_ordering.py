@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators.asof import as_of_join, as_of_lookup
 from barloom.operators.components import connected_components
+from barloom.operators.joins import join_summary
 from barloom.operators.ordering import exact_medians, last_per_key, number_rows, running, value_ranks
 from barloom.operators.slicing import SLICE, SPLIT, sliced
 from tests.support import assert_rows, plan_of
@@ -71,6 +72,17 @@ def test_last_per_key_cuts_groups_down_before_the_shuffle(skewed):
     assert "row_number(), 1, Partial" in plan_of(last_per_key(skewed, ["name"], ["id"]))
 
 
+def test_a_hot_key_is_split_when_it_meets_its_own_summary(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(ROWS, numPartitions=8).selectExpr("IF(id % 20 = 0, id, 0) AS key", "id")
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"], "left")
+    assert len(joined.collect()) == ROWS
+    assert "skew=true" in plan_of(joined)
+
+
 @pytest.mark.parametrize("strict", [False, True])
 def test_as_of_joins_equal_a_search_through_all_versions(spark, strict):
     dice = random.Random(3)
