@@ -29,7 +29,8 @@ from barloom.streaming import live_bars, monitors, order_notices, tick_feed
 
 DEFAULT_JOB = "warrant_screen_report"
 
-_BATCH = (harvest, listings, landing, day_history, technicals, markets, ticks, warrants, executions, disclosures, models)
+_WAREHOUSE = (harvest, listings, landing, day_history)
+_ANALYSIS = (technicals, markets, ticks, warrants, executions, disclosures, models)
 _LIVE = (tick_feed, live_bars, monitors, order_notices)
 
 
@@ -41,7 +42,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
     return {
         name: function
-        for module in (*_BATCH, *_LIVE)
+        for module in (*_WAREHOUSE, *_ANALYSIS, *_LIVE)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and required(function) == ["spark", "data_dir"]

@@ -1,5 +1,7 @@
 """Arithmetic on exchange wall-clock times (``timestamp_ntz``) that ignores the session time zone."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,14 +24,18 @@ def interval_start(interval: Column, seconds: int | Column) -> Column:
     return F.expr(_ORIGIN) + F.expr("INTERVAL 1 SECOND") * (interval * seconds)
 
 
+def _without(value: Column, separators: str) -> Column:
+    return reduce(F.replace, map(F.lit, separators), value.cast("string"))
+
+
 def date_text(day: Column) -> Column:
     """The date, or the date of a time, as yyyyMMdd."""
-    return F.translate(day.cast("date").cast("string"), "-", "")
+    return _without(day.cast("date"), "-")
 
 
 def time_text(moment: Column) -> Column:
     """The time as yyyyMMddHHmmss, followed by its fraction of a second if it has one."""
-    return F.translate(moment.cast("string"), "-: ", "")
+    return _without(moment, "-: ")
 
 
 def as_instant(moment: Column) -> Column:

@@ -1,12 +1,14 @@
 """Columns from HTML and XML source.
 
-Cutting a page down to the part that matters is plain string work in the JVM. Only reading that part as a
-tree needs Python's own parsers, which run on Arrow batches.
+Cutting a page down to the part that matters is plain string work in the JVM. Python, on Arrow batches, does
+what Spark has no function for: checking XML, decoding entities and laying out merged cells. HTML is split
+into tags by one pattern, which is several times faster than building a tree.
 """
 
 import re
+from collections import Counter
 from collections.abc import Callable, Sequence
-from html.parser import HTMLParser
+from html import unescape
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -19,10 +21,21 @@ from barloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# A tag's lower-case name ('/td' for an end tag, '' for a comment or script), its attributes, the text after it.
+Tag = tuple[str, str | None, str]
+
 # Elements that have no end tag, and the widest cell, as the HTML standard defines them.
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _MAX_COLSPAN = 1000
 
+_MARKUP = re.compile(
+    r"""< (?: !--.*?(?:-->|\Z) | [!?][^>]*+>
+            | script[\s>].*?(?:</script\s*>|\Z) | style[\s>].*?(?:</style\s*>|\Z)
+            | (/?[a-z][^\s/>]*+) ((?:[^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')?+)*+) (?:>|\Z) )""",
+    re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+
 
 def element_source(page: Column, tag: str) -> Column:
     """The source inside the page's first ``tag`` element; empty if there is none."""
@@ -42,9 +55,9 @@ def after_marker(source: Column, markers: Sequence[str], followed_by: str = "")
 def xml_records(page: Column, tag: str, fields: Sequence[str]) -> Column:
     """One struct of text ``fields`` per ``tag`` element, in page order. Null unless the XML is well-formed."""
 
-    def records(source: str | None) -> list[dict] | None:
+    def records(source: str) -> list[dict] | None:
         try:
-            root = ElementTree.fromstring(source or "")
+            root = ElementTree.fromstring(source)
         except ElementTree.ParseError:
             return None
         return [{name: element.findtext(name) or None for name in fields} for element in root.iter(tag)]
@@ -56,16 +69,14 @@ def xml_records(page: Column, tag: str, fields: Sequence[str]) -> Column:
 def table_layout(fragment: Column) -> Column:
     """A fragment's first right-aligned ``label``, its ``table_count`` and its first table as a ``grid``."""
 
-    def layout(source: str | None) -> dict | None:
-        if source is None:
-            return None
-        root = _parse_html(source)
-        label = root.find(".//*[@align='RIGHT']")
-        tables = list(root.iter("table"))
+    def layout(source: str) -> dict:
+        tags = _tags(source)
+        label = next((at for at, tag in enumerate(tags) if _attribute(tag, "align") == "RIGHT"), None)
+        tables = _places(tags, "table")
         return {
-            "label": None if label is None else "".join(label.itertext()),
+            "label": None if label is None else "".join(text for _, _, text in _element(tags, label)),
             "table_count": len(tables),
-            "grid": _grid(tables[0]) if tables else [],
+            "grid": _grid(_element(tags, tables[0])) if tables else [],
         }
 
     return _for_each(fragment, layout, "struct<label string, table_count int, grid array<array<string>>>")
@@ -74,81 +85,108 @@ def table_layout(fragment: Column) -> Column:
 def row_cells(page: Column, element_id: str) -> Column:
     """For each ``td`` of the first row with that id, its one piece of text. Null without such a row."""
 
-    def cells(source: str | None) -> list[str | None] | None:
-        for row in _parse_html(source or "").iter("tr"):
-            if row.get("id") == element_id:
-                return [_only_text(cell) for cell in row.iter("td")]
+    def cells(source: str) -> list[str | None] | None:
+        tags = _tags(source)
+        for at in _places(tags, "tr"):
+            if _attribute(tags[at], "id") == element_id:
+                row = _element(tags, at)
+                return [_only_text(_element(row, cell)) for cell in _places(row, "td")]
         return None
 
     return _for_each(page, cells, "array<string>")
 
 
-def _for_each(sources: Column, read: Callable[[str | None], object], schema: str) -> Column:
-    """Read every source of an Arrow batch into a value of the declared schema."""
+def _for_each(sources: Column, read: Callable[[str], object], schema: str) -> Column:
+    """Read every source of an Arrow batch into a value of the declared schema. Copies are read once."""
     declared = DataType.fromDDL(schema)
     arrow_type = to_arrow_type(declared)
 
     def read_batch(batch: pa.Array) -> pa.Array:
-        return pa.array(map(read, batch.to_pylist()), arrow_type)
+        distinct = batch.dictionary_encode()
+        return pa.array(map(read, distinct.dictionary.to_pylist()), arrow_type).take(distinct.indices)
 
     return F.arrow_udf(read_batch, declared)(sources)
 
 
-class _TreeReader(HTMLParser):
-    """Builds a tree from a fragment: stray end tags are ignored and open elements end with their parent."""
-
-    def __init__(self):
-        super().__init__()
-        self.open = [ElementTree.Element("#fragment")]
-
-    def handle_starttag(self, tag, attrs):
-        element = ElementTree.SubElement(self.open[-1], tag, dict(attrs))
-        if tag not in _VOID_ELEMENTS:
-            self.open.append(element)
-
-    def handle_endtag(self, tag):
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
-                break
-
-    def handle_data(self, data):
-        parent = self.open[-1]
-        if len(parent):
-            parent[-1].tail = (parent[-1].tail or "") + data
-        else:
-            parent.text = (parent.text or "") + data
-
-
-def _parse_html(source: str) -> ElementTree.Element:
-    reader = _TreeReader()
-    # The standard parser raises on marked sections it does not know; browsers read them as comments.
-    reader.feed(source.replace("<![", "<! ["))
-    reader.close()
-    return reader.open[0]
-
-
-def _only_text(element: ElementTree.Element) -> str | None:
-    while len(element) == 1 and not element.text and not element[0].tail:
-        element = element[0]
-    return None if len(element) else element.text
-
-
-def _span(cell: ElementTree.Element, attribute: str, limit: int) -> int:
-    digits = re.match(r"\s*([0-9]{1,9})", cell.get(attribute) or "")
+def _tags(source: str) -> list[Tag]:
+    parts = _MARKUP.split(source)
+    names = [name.lower() if name else "" for name in parts[1::3]]
+    texts = [unescape(text) if "&" in text else text for text in parts[3::3]]
+    return list(zip(names, parts[2::3], texts))
+
+
+def _places(tags: list[Tag], name: str) -> list[int]:
+    return [at for at, tag in enumerate(tags) if tag[0] == name]
+
+
+def _attribute(tag: Tag, wanted: str) -> str | None:
+    if tag[1] and wanted in tag[1].lower():
+        for name, *spellings in _ATTRIBUTE.findall(tag[1]):
+            if name.lower() == wanted:
+                return unescape("".join(spellings))
+    return None
+
+
+def _element(tags: list[Tag], start: int) -> list[Tag]:
+    """The tags from ``start`` up to its end tag. An element that has none ends with its parent."""
+    (name, attributes, _), depth = tags[start], 0
+    if name in _VOID_ELEMENTS or attributes is None or attributes.endswith("/"):
+        return []
+    steps = {name: 1, f"/{name}": -1}
+    for at in range(start, len(tags)):
+        depth += steps.get(tags[at][0], 0)
+        if not depth:
+            return tags[start:at]
+    opened = Counter()
+    for at in range(start, len(tags)):
+        name = tags[at][0]
+        opened[name] += 1
+        if name.startswith("/") and opened[name] > opened[name[1:]]:
+            return tags[start:at]
+    return tags[start:]
+
+
+def _only_text(element: list[Tag]) -> str | None:
+    """The text of an element that holds nothing else, bare or inside a chain of only children."""
+    while len(element) > 1:
+        child = _element(element, 1)
+        if len(child) != len(element) - 2 or element[0][2] or element[-1][2]:
+            return None
+        element = child
+    return (element[0][2] or None) if element else None
+
+
+def _rows(table: list[Tag]) -> list[list[tuple[Tag, list[str]]]]:
+    """Each row's cells, as the tag that opens the cell and its pieces of text."""
+    rows, pieces = [], []
+    for tag in table:
+        name, _, text = tag
+        if name in ("tr", "td", "th", "/tr", "/td", "/th"):
+            pieces = []
+            if name == "tr":
+                rows.append([])
+            elif name in ("td", "th") and rows:
+                rows[-1].append((tag, pieces))
+        pieces.append(text)
+    return rows
+
+
+def _span(cell: Tag, attribute: str, limit: int) -> int:
+    value = _attribute(cell, attribute)
+    digits = value and re.match(r"\s*([0-9]{1,9})", value)
     return min(max(int(digits[1]), 1), limit) if digits else 1
 
 
-def _grid(table: ElementTree.Element) -> list[list[str | None]]:
+def _grid(table: list[Tag]) -> list[list[str | None]]:
     """Cell texts by row and column. A merged cell fills every slot it covers; other gaps are None."""
-    rows = list(table.iter("tr"))
+    rows = _rows(table)
     slots: list[dict[int, str]] = [{} for _ in rows]
-    for row_no, row in enumerate(rows):
+    for row_no, cells in enumerate(rows):
         column = 0
-        for cell in (element for element in row.iter() if element.tag in ("td", "th")):
+        for cell, pieces in cells:
             while column in slots[row_no]:
                 column += 1
-            covered = range(column, column + _span(cell, "colspan", _MAX_COLSPAN))
+            covered = dict.fromkeys(range(column, column + _span(cell, "colspan", _MAX_COLSPAN)), "".join(pieces))
             for below in slots[row_no : row_no + _span(cell, "rowspan", len(rows))]:
-                below.update(dict.fromkeys(covered, "".join(cell.itertext())))
-    return [[row.get(column) for column in range(max(row, default=-1) + 1)] for row in slots]
+                below.update(covered)
+    return [list(map(row.get, range(max(row, default=-1) + 1))) for row in slots]

@@ -3,6 +3,8 @@
 Every parser returns null for text that does not fit, so one bad value never fails a job.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,10 +22,19 @@ WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 _SPACE = r"\p{IsWhite_Space}"
 _DIGITS = "[0-9]{1,18}"
 _DECIMAL = rf"{_DIGITS}(?:\.[0-9]+)?"
-_DATE = "(?!0000)[0-9]{8}"
+
+# The calendar as a pattern: days 1 to 28, the days 29 and 30, day 31, and 29 February in leap years.
+_MONTH_AND_DAY = "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
+_MULTIPLE_OF_FOUR = "(?:[02468][048]|[13579][26])"
+_LEAP_YEAR = f"[0-9][0-9](?!00){_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+_DATE = f"(?!0000)(?:[0-9]{{4}}(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})0229)"
 _TIME_OF_DAY = "(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]"
 
 
+def _matches(value: ColumnOrName, pattern: str) -> Column:
+    return F.rlike(value, F.lit(rf"\A{pattern}\z"))
+
+
 def trimmed(value: ColumnOrName) -> Column:
     """The text without white space at either end; null stays null."""
     return F.btrim(value, F.lit(WHITE_SPACE))
@@ -40,7 +51,13 @@ def nonblank(value: ColumnOrName) -> Column:
 
 
 def is_blank(value: ColumnOrName) -> Column:
-    return text(value) == ""
+    """Whether the value is null or nothing but white space."""
+    return F.coalesce(_matches(value, f"{_SPACE}*+"), F.lit(True))
+
+
+def trims_to(value: ColumnOrName, word: str) -> Column:
+    """Whether the value is that word besides padding; false for null. Cheaper than trimming it."""
+    return _matches(value, f"{_SPACE}*+{re.escape(word)}{_SPACE}*+").eqNullSafe(True)
 
 
 def without_space(value: ColumnOrName) -> Column:
@@ -48,19 +65,25 @@ def without_space(value: ColumnOrName) -> Column:
     return F.regexp_replace(value, f"{_SPACE}+", "")
 
 
-def _captured(value: ColumnOrName, pattern: str) -> Column:
-    """The first group of ``pattern`` if the pattern is all the text holds besides padding."""
-    return F.nullif(F.regexp_extract(value, rf"\A{_SPACE}*+{pattern}{_SPACE}*+\z", 1), F.lit(""))
+def _parsed(value: ColumnOrName, pattern: str, kind: str) -> Column:
+    """The value as ``kind`` if the pattern is all the text holds besides padding.
+
+    A cast skips ASCII padding by itself. Trimming costs more than the test and the cast together, so only
+    the rare value with other padding is trimmed.
+    """
+    raw = F.col(value) if isinstance(value, str) else value
+    plain, padded = _matches(raw, rf"\s*+{pattern}\s*+"), _matches(raw, f"{_SPACE}*+{pattern}{_SPACE}*+")
+    return F.when(plain, raw).when(padded, trimmed(raw)).cast(kind)
 
 
 def integer(value: ColumnOrName) -> Column:
     """An optional sign and up to 18 ASCII digits, as a signed bigint."""
-    return _captured(value, f"([+-]?{_DIGITS})").cast("long")
+    return _parsed(value, f"[+-]?{_DIGITS}", "long")
 
 
 def number(value: ColumnOrName) -> Column:
     """An integer with optional decimals, as a signed double."""
-    return _captured(value, f"([+-]?{_DECIMAL})").cast("double")
+    return _parsed(value, f"[+-]?{_DECIMAL}", "double")
 
 
 def magnitude(value: ColumnOrName) -> Column:
@@ -70,17 +93,21 @@ def magnitude(value: ColumnOrName) -> Column:
 
 def nonzero_magnitude(value: ColumnOrName) -> Column:
     """As ``magnitude``, with zero, the feed's way of saying "no value", as null."""
-    return _captured(value, f"[+-]?(?=0*[1-9])({_DIGITS})").cast("long")
+    return F.abs(_parsed(value, f"[+-]?(?=0*+[1-9]){_DIGITS}", "long"))
+
+
+def _without_signs(value: ColumnOrName, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(value, rf"\A{_SPACE}*+\+*+-*+({pattern}){_SPACE}*+\z", 1), F.lit(""))
 
 
 def unsigned_integer(value: ColumnOrName) -> Column:
     """The bigint left once any leading ``+`` signs and then any leading ``-`` signs are dropped."""
-    return _captured(value, rf"\+*-*({_DIGITS})").cast("long")
+    return _without_signs(value, _DIGITS).cast("long")
 
 
 def unsigned_number(value: ColumnOrName) -> Column:
     """As ``unsigned_integer``, allowing decimals."""
-    return _captured(value, rf"\+*-*({_DECIMAL})").cast("double")
+    return _without_signs(value, _DECIMAL).cast("double")
 
 
 def blank_as_zero(value: ColumnOrName, parsed: Column) -> Column:
@@ -88,23 +115,20 @@ def blank_as_zero(value: ColumnOrName, parsed: Column) -> Column:
     return F.coalesce(parsed, F.when(is_blank(value), 0))
 
 
-def _leading_date(value: ColumnOrName, pattern: str) -> Column:
-    parts = F.substring(value, 1, 4), F.substring(value, 5, 2), F.substring(value, 7, 2)
-    return F.when(F.rlike(value, F.lit(rf"\A{pattern}\z")), F.concat_ws("-", *parts).try_cast("date"))
-
-
-def real_date(value: ColumnOrName) -> Column:
-    """The date, if the text is exactly yyyyMMdd and that day exists. Padding does not pass."""
-    return _leading_date(value, _DATE)
-
-
 def is_real_date(value: ColumnOrName) -> Column:
-    return real_date(value).isNotNull()
+    """Whether the text is exactly yyyyMMdd and that day exists. Padding does not pass."""
+    return _matches(value, _DATE).eqNullSafe(True)
 
 
 def is_real_time(value: ColumnOrName) -> Column:
     """Whether the text is exactly yyyyMMddHHmmss and that moment exists."""
-    return _leading_date(value, _DATE + _TIME_OF_DAY).isNotNull()
+    return _matches(value, _DATE + _TIME_OF_DAY).eqNullSafe(True)
+
+
+def real_date(value: ColumnOrName) -> Column:
+    """The date that ``is_real_date`` accepts, or null."""
+    parts = F.substring(value, 1, 4), F.substring(value, 5, 2), F.substring(value, 7, 2)
+    return F.when(_matches(value, _DATE), F.concat_ws("-", *parts).try_cast("date"))
 
 
 def length_of(items: ColumnOrName) -> Column:

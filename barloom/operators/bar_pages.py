@@ -13,6 +13,7 @@ from barloom.functions.text import (
     magnitude,
     text,
     trimmed,
+    trims_to,
 )
 from barloom.operators.ordering import last_per_key, running, top_rows
 from barloom.sources.schemas import AMOUNTS, BAR_FIELDS, MINUTE_AMOUNTS, MINUTE_SIZES, OHLCV, minute_kind
@@ -21,6 +22,9 @@ from barloom.sources.schemas import AMOUNTS, BAR_FIELDS, MINUTE_AMOUNTS, MINUTE_
 MORE_PAGES = "2"
 # Bars arrived in this order.
 ARRIVAL = ["page_id", "position"]
+# A code's place in the market lists, and where a page came from.
+LISTING = ["market_type", "stock_code"]
+PAGE_ORIGIN = ["request_id", "page_id", "bar_kind", *LISTING]
 
 
 def pages_of(pages: DataFrame, *kinds: str) -> DataFrame:
@@ -51,22 +55,28 @@ def raw_bars(pages: DataFrame) -> DataFrame:
     )
 
 
-def cap_requests(pages: DataFrame, cap: int) -> DataFrame:
-    """Cut the pages down to each request's first ``cap`` bars. A cap of 0 keeps all.
+def pages_to_load(pages: DataFrame, wanted: DataFrame, cap: int) -> DataFrame:
+    """The pages of ``wanted`` codes, with their ``stock_name``, cut down to each request's first ``cap`` bars.
 
-    How much room each page has is worked out on page sizes alone, so no bar is sorted or numbered.
+    A cap of 0 keeps all. Which pages count, and how much room each has, is worked out on page sizes alone.
+    The bars are therefore shuffled at most once, and none is sorted or numbered.
     """
+    columns = [*PAGE_ORIGIN, "stock_name"]
     if not cap:
-        return pages
-    sizes = page_headers(pages).where(F.col("bar_count") > 0).select("request_id", "page_id", "bar_count")
+        return pages.join(wanted, LISTING).select(*columns, "bars")
+    sizes = page_headers(pages).where(F.col("bar_count") > 0).join(wanted, LISTING)
+    sizes = sizes.select("request_id", "page_id", "stock_name", "bar_count").distinct()
     through = F.sum("bar_count").over(Window.partitionBy("request_id").orderBy("page_id"))
     room = (
-        top_rows(sizes.distinct(), ["request_id"], ["page_id"], cap, "turn")
-        .select("page_id", (cap - through + F.col("bar_count")).alias("room"))
+        top_rows(sizes, ["request_id"], ["page_id"], cap, "turn")
+        .select("page_id", "stock_name", (cap - through + F.col("bar_count")).alias("room"))
         .where(F.col("room") > 0)
     )
-    kept = F.slice("bars", 1, F.col("room").cast("int"))
-    return pages.join(room, "page_id").withColumn("bars", kept).drop("room")
+    return (
+        pages.withColumn("bars", F.slice("bars", 1, cap))
+        .join(room, "page_id")
+        .select(*columns, F.slice("bars", 1, F.col("room").cast("int")).alias("bars"))
+    )
 
 
 def number_arrivals(bars: DataFrame) -> DataFrame:
@@ -78,7 +88,7 @@ def number_arrivals(bars: DataFrame) -> DataFrame:
 def _amount(name: str) -> Column:
     """A field's stored value, or null if it is junk. A close of exactly '0' means that nothing traded."""
     value = blank_as_zero(name, magnitude(name))
-    return F.when(trimmed("close_price") == "0", 0).otherwise(value) if name == "volume" else value
+    return F.when(trims_to("close_price", "0"), 0).otherwise(value) if name == "volume" else value
 
 
 def _time_fault(intraday: Column) -> Column:
@@ -108,8 +118,7 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 def rejected(checked: DataFrame) -> DataFrame:
     """Where each failed bar came from, why it failed and its raw fields."""
-    origin = ["request_id", *ARRIVAL, "bar_kind", "market_type", "stock_code"]
-    return checked.where(F.col("reason").isNotNull()).select(*origin, "reason", "raw.*")
+    return checked.where(F.col("reason").isNotNull()).select(*PAGE_ORIGIN, "position", "reason", "raw.*")
 
 
 def field_faults(pages: DataFrame) -> DataFrame:

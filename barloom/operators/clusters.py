@@ -1,5 +1,6 @@
 """Grouping codes by how they trade."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -59,16 +60,17 @@ def trading_profiles(day_bars: DataFrame, least_returns: int = 20) -> DataFrame:
     )
 
 
+def _per_feature(measure: Callable[[str], Column]) -> Column:
+    return F.array(*(F.round(F.coalesce(measure(name), F.lit(0.0)), _DECIMALS) for name in FEATURES))
+
+
 def fit_clustering(profiles: DataFrame, clusters: int = 6, starts: int = 4) -> Clustering:
     """The best of several k-means runs on the standardised profiles.
 
     k-means seeds itself by partition and position. The points are therefore laid out by code alone, which
     makes the outcome independent of file layout and cluster size.
     """
-    codes, means, deviations = profiles.agg(
-        F.count("*"),
-        *(F.array(*(F.round(F.coalesce(measure(name), F.lit(0.0)), _DECIMALS) for name in FEATURES)) for measure in (F.avg, F.stddev_pop)),
-    ).first()
+    codes, means, deviations = profiles.agg(F.count("*"), _per_feature(F.avg), _per_feature(F.stddev_pop)).first()
     scaling = Clustering(means, deviations, [[0.0] * len(FEATURES)])
     if not any(deviations):
         return scaling

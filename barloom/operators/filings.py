@@ -1,4 +1,4 @@
-"""Company filings: search results, contents pages and ratio pages.
+"""Company filings: search results and contents pages.
 
 Pages are parsed where they are read, and the latest fetch of each address is chosen afterwards. Few pages
 are fetched twice, and this way the shuffle carries the extracted values instead of the page source.
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.markup import after_marker, element_source, first_marker, row_cells, xml_records
+from barloom.functions.markup import after_marker, element_source, first_marker, xml_records
 from barloom.functions.text import is_real_date, text
 from barloom.operators.asof import as_of_lookup
 from barloom.operators.history import in_day_order, priced_bars
@@ -110,12 +110,6 @@ def section_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def ratio_rows(pages: DataFrame, element_id: str) -> DataFrame:
-    """Each ratio page with the ``cells`` of the row that has the id; null if the page lacks the row."""
-    cells = row_cells(F.col("page_text"), element_id)
-    return latest_fetch(of_kind(pages, "ratio").select("url", "fetch_id", "stock_code", cells.alias("cells")))
-
-
 def price_reactions(results: DataFrame, day_bars: DataFrame, horizons: Sequence[int] = (1, 5)) -> DataFrame:
     """The percent move from the last close before each filing to the closes ``horizons`` bars later."""
     identity = ["crp_cd", "rcp_no", "rcp_dt"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators.history import DAY, in_day_order, previous, priced_bars, with_returns
 from barloom.operators.ordering import running
+from barloom.session import checkpointed
 
 # A bar becomes an example once this many earlier bars exist.
 WARM_UP_BARS = 5
@@ -112,7 +113,7 @@ def areas_under_curve(scored: DataFrame, predictors: dict[str, Column]) -> DataF
         .groupBy("predictor", "score")
         .agg(F.sum("label").alias("ups"), F.sum(1 - F.col("label")).alias("others"))
     )
-    placed = running(counts, ["predictor"], ["score"], sums={"others_so_far": F.col("others")})
+    placed = running(checkpointed(counts), ["predictor"], ["score"], sums={"others_so_far": F.col("others")})
     wins = F.sum(F.col("ups") * (F.col("others_so_far") - F.col("others") / 2))
     return placed.groupBy("predictor").agg(
         F.sum(F.col("ups") + F.col("others")).cast("long").alias("examples"),

@@ -17,6 +17,8 @@ from barloom.operators.recency import recency
 from barloom.sources.schemas import PRICES
 
 DAY = ["stock_code", "dt"]
+# What day bars roll up to. A week runs from Monday to Sunday.
+PERIODS = ("week", "month")
 
 # The names under which single values can be asked for.
 FIELD_COLUMNS = {
@@ -88,9 +90,20 @@ def values_as_of(
     )
 
 
+def combined_bar(time: str) -> list[Column]:
+    """Open, high, low, close and volume of a group of shorter bars."""
+    return [
+        F.min_by("open_price", time).alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", time).alias("close_price"),
+        F.sum("volume").alias("volume"),
+    ]
+
+
 def roll_up(day_bars: DataFrame, period: str) -> DataFrame:
     """Bars per ``week`` (Monday to Sunday) or ``month``, dated by their first day and numbered by recency."""
-    if period not in ("week", "month"):
+    if period not in PERIODS:
         raise ValueError(f"Day bars roll up to a week or a month, not to {period!r}.")
     days = (
         priced_bars(day_bars, "market_type", "open_price", "high_price", "low_price", "volume", "trading_value")
@@ -100,11 +113,7 @@ def roll_up(day_bars: DataFrame, period: str) -> DataFrame:
     bars = days.groupBy("stock_code", F.trunc("day", period)).agg(
         F.min("dt").alias("dt"),
         F.max_by("market_type", "day").alias("market_type"),
-        F.min_by("open_price", "day").alias("open_price"),
-        F.max("high_price").alias("high_price"),
-        F.min("low_price").alias("low_price"),
-        F.max_by("close_price", "day").alias("close_price"),
-        F.sum("volume").alias("volume"),
+        *combined_bar("day"),
         F.sum("trading_value").alias("trading_value"),
         F.count("day").cast("int").alias("day_count"),
     )

@@ -8,14 +8,14 @@ An account's position in a code is *flat*, *filling* or *held*, and each notice
 That reads like a loop over each position's notices, but it has a closed form. Every notice except a done
 sell leaves the position open, and a done sell flips it, so a position is open exactly when an even number
 of done sells has passed since its last other notice. The filling flag is whatever last set it. Both are
-found inside slices of a position's notices and then carried across the slices, so a busy account never has to pass
-through one task.
+found inside slices of a position's notices and then carried across the slices, so a busy account never has
+to pass through one task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.text import is_blank, magnitude, text
+from barloom.functions.text import is_blank, magnitude, text, trims_to
 from barloom.operators.slicing import SLICE, SPLIT, attach, sliced
 
 # Values of event_kind and of side.
@@ -31,7 +31,7 @@ def has_code() -> Column:
 
 def is_done() -> Column:
     """Whether nothing of the order is left unfilled."""
-    return text("unfilled") == "0"
+    return trims_to("unfilled", "0")
 
 
 def class_without_state() -> Column:
@@ -47,7 +47,8 @@ def class_without_state() -> Column:
 def position_notices(executions: DataFrame, *columns: str | Column) -> DataFrame:
     """The distinct notices that can move a position, with ``side`` trimmed and a ``done`` flag."""
     usable = executions.where((F.col("event_kind") == ORDER_KIND) & class_without_state().isNull())
-    return usable.select("event_id", *POSITION, text("side").alias("side"), is_done().alias("done"), *columns).distinct()
+    moves = text("side").alias("side"), is_done().alias("done")
+    return usable.select("event_id", *POSITION, *moves, *columns).distinct()
 
 
 def _done(side: str) -> Column:
@@ -135,6 +136,14 @@ def replay(notices: DataFrame, like: DataFrame | None = None) -> DataFrame:
     )
 
 
+def classify(executions: DataFrame) -> DataFrame:
+    """Every distinct notice with its ``event_class``."""
+    columns = ["event_id", *POSITION, "event_class"]
+    others = executions.withColumn("event_class", class_without_state()).dropna(subset="event_class")
+    moving = replay(position_notices(executions), like=executions)
+    return moving.select(*columns).union(others.select(*columns).distinct())
+
+
 def holdings(executions: DataFrame) -> DataFrame:
     """One row per holding ever opened: how it began, whether it is still filling and how it ended."""
     notices = position_notices(executions, "ts", "order_no", magnitude("price").alias("price"))

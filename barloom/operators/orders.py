@@ -1,4 +1,4 @@
-"""Order notices on their own terms: repairing codes, following fills and measuring slippage."""
+"""Order notices on their own terms: repairing codes, following fills, and measuring slippage and returns."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,3 +79,17 @@ def slippage(executions: DataFrame, ticks: DataFrame) -> DataFrame:
         .withColumn("slippage_bps", 10_000.0 * F.when(F.col("buy"), excess).otherwise(-excess) / F.col("market_price"))
         .select("event_id", "account_id", "stock_code", "fill_price", "tick_id", "market_price", "slippage_bps")
     )
+
+
+def returns(held: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Each holding's return in percent: ``realised`` at its closing price, or else at its code's last trade."""
+    last_trades = (
+        trade_messages(ticks).groupBy("stock_code").agg(F.max_by("price", F.struct("ts", "tick_id")).alias("last"))
+    )
+    realised, cost, proceeds = F.col("closed_at").isNotNull(), F.col("open_price"), F.col("exit_price")
+    return (
+        join_summary(held, last_trades, ["stock_code"], "left")
+        .withColumn("exit_price", F.when(realised, F.col("close_price")).otherwise(F.col("last")))
+        .select("opened_by", "account_id", "stock_code", realised.alias("realised"), cost, proceeds)
+        .withColumn("return_rate", F.when((cost > 0) & (proceeds > 0), 100.0 * (proceeds - cost) / cost))
+    )

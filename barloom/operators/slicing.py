@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from barloom.session import shuffle_partitions
+
 # A row's slice, which never decreases along its group's order, and whether its group was cut at all.
 SLICE, SPLIT = "_slice", "_split"
 
@@ -48,7 +50,7 @@ def _draw_cuts(places: DataFrame) -> list[Row]:
     rows = places.count()
     if rows < _LEAST_CUTS * LEAST_ROWS_PER_SLICE:
         return []
-    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(places.sparkSession)
     spacing = max(rows // min(SLICES_PER_PARTITION * partitions, MOST_CUTS), LEAST_ROWS_PER_SLICE)
     draw = F.xxhash64("_at")
     drawn = places.where(F.pmod(draw, spacing) == 0).distinct().orderBy(draw).limit(MOST_CUTS)

@@ -4,6 +4,7 @@ One code can hold a large share of all ticks. Aggregates are safe because they c
 anything that needs trades in order cuts such a code's day into slices.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +14,10 @@ from barloom.functions.clock import date_text, interval_number, interval_start,
 from barloom.functions.text import integer, nonblank
 from barloom.functions.ticks import SESSION_SIGNAL, TRADE, Field, tick_field
 from barloom.operators.asof import as_of_join
+from barloom.operators.history import combined_bar
 from barloom.operators.ordering import running
 from barloom.operators.recency import recency
-from barloom.sources.schemas import PRICES
+from barloom.sources.schemas import OHLCV
 
 CODE_DAY = ["stock_code", "trade_date"]
 
@@ -70,16 +72,22 @@ def day_bars(trades: DataFrame) -> DataFrame:
 
 
 def minute_bars(trades: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Clock-aligned bars of each size in minutes, labelled by their start and numbered by recency."""
-    series = ["bar_minutes", "stock_code"]
-    seconds = F.col("bar_minutes") * 60
+    """Clock-aligned bars of each size in minutes, labelled by their start and numbered by recency.
+
+    The trades are aggregated once, into slots that divide every size. The clock bounds a code's slots, so
+    one shuffle by code then serves both the roll-up to each size and the numbering.
+    """
+    series, slot_minutes = ["stock_code", "bar_minutes"], math.gcd(*sizes)
+    start = interval_start(F.col("interval"), F.col("bar_minutes") * 60)
     return (
-        trades.withColumn("bar_minutes", F.explode(F.lit(sorted(set(sizes)))))
-        .groupBy(*series, interval_number(F.col("ts"), seconds).alias("interval"))
+        trades.groupBy("stock_code", interval_number(F.col("ts"), slot_minutes * 60).alias("slot"))
         .agg(*bar_measures())
-        .withColumn("min_num", recency(series, "interval"))
-        .withColumn("conclusion_time", time_text(interval_start(F.col("interval"), seconds)))
-        .select(*series, "conclusion_time", "min_num", *PRICES, "volume")
+        .repartition("stock_code")
+        .withColumn("bar_minutes", F.explode(F.lit(sorted(set(sizes)))))
+        .groupBy(*series, F.floor(F.col("slot") * slot_minutes / F.col("bar_minutes")).alias("interval"))
+        .agg(*combined_bar("slot"))
+        .withColumns({"min_num": recency(series, "interval"), "conclusion_time": time_text(start)})
+        .select("bar_minutes", "stock_code", "conclusion_time", "min_num", *OHLCV)
     )
 
 

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from barloom.functions.markets import WARRANT_MARKET
 from barloom.functions.text import is_blank, trimmed
-from barloom.operators.bar_pages import MORE_PAGES
+from barloom.operators.bar_pages import LISTING, MORE_PAGES
 from barloom.operators.joins import join_summary
 from barloom.operators.ordering import number_rows, running
 
-LISTING = ["market_type", "stock_code"]
-
 
 @dataclass(frozen=True)
 class WarrantNames:

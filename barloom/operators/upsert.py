@@ -1,14 +1,16 @@
-"""Merging freshly landed bars into stored ones."""
+"""Merging freshly landed bars into stored ones, and comparing the two."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.text import real_date
 from barloom.operators.bar_pages import ARRIVAL
+from barloom.operators.history import PERIODS, combined_bar, priced_bars
 from barloom.operators.ordering import last_per_key
 from barloom.operators.recency import recency
-from barloom.sources.schemas import AMOUNTS
+from barloom.sources.schemas import AMOUNTS, PRICES
 
 
 def upsert_bars(
@@ -44,3 +46,33 @@ def change_log(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         F.col("old.volume").alias("old_volume"),
         F.col("new.volume").alias("new_volume"),
     )
+
+
+def compare_periods(day_bars: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The last incoming bar of each code and week or month, against the stored days of that period."""
+    key, start = ["stock_code", "bar_kind", "period_start"], F.expr("trunc(day, bar_kind)")
+    dated = incoming.withColumn("day", real_date("bar_time")).withColumn("period_start", start)
+    landed = last_per_key(dated, key, ARRIVAL)
+    stored = (
+        priced_bars(day_bars, "open_price", "high_price", "low_price", "volume")
+        .repartition("stock_code")
+        .select("*", real_date("dt").alias("day"), F.explode(F.lit(list(PERIODS))).alias("bar_kind"))
+        .withColumn("period_start", start)
+        .groupBy(*key)
+        .agg(F.struct(*combined_bar("day")).alias("stored"), F.count("*").alias("stored_days"))
+    )
+    outcome = (
+        F.when(F.col("stored").isNull(), "not_stored")
+        .when(F.array(*PRICES) != F.array(*(f"stored.{name}" for name in PRICES)), "prices_differ")
+        .when(F.col("volume") != F.col("stored.volume"), "volume_differs")
+        .otherwise("same")
+    )
+    return landed.join(stored, key, "left").select(
+        *key,
+        outcome.alias("outcome"),
+        F.coalesce("stored_days", F.lit(0)).alias("stored_days"),
+        F.col("close_price").alias("landed_close"),
+        F.col("stored.close_price").alias("stored_close"),
+        F.col("volume").alias("landed_volume"),
+        F.col("stored.volume").alias("stored_volume"),
+    )

@@ -130,6 +130,25 @@ def moneyness(warrants: DataFrame) -> DataFrame:
     )
 
 
+def key_ratios(warrants: DataFrame) -> DataFrame:
+    """The figures by which priced warrants are compared, worked out from the spot.
+
+    ``parity`` is above 100 in the money. ``gearing`` is the underlying's worth per won of premium.
+    ``breakeven`` is the spot at which exercise repays the price, and ``breakeven_rate`` its distance in percent.
+    """
+    is_call, spot, strike = F.col("is_call"), F.col("spot"), F.col("strike")
+    premium = F.col("price") / F.col("conversion_ratio")
+    breakeven = strike + F.when(is_call, premium).otherwise(-premium)
+    return warrants.where(F.col("price").isNotNull()).select(
+        *QUOTE,
+        "spot",
+        (100 * F.when(is_call, spot / strike).otherwise(strike / spot)).alias("parity"),
+        (spot / premium).alias("gearing"),
+        breakeven.alias("breakeven"),
+        (100 * (breakeven - spot) / spot).alias("breakeven_rate"),
+    )
+
+
 def with_volatility(warrants: DataFrame) -> DataFrame:
     """The priced, unexpired warrants with their ``premium`` per unit and the ``volatility`` it implies."""
     live = warrants.where(F.col("price").isNotNull() & (F.col("maturity") > F.col("poll_date"))).withColumns(

@@ -11,7 +11,7 @@ from barloom.operators import history
 from barloom.operators.bar_pages import latest_day_values
 from barloom.operators.recency import latest_bars, recency, renumber_market
 from barloom.session import output_folder
-from barloom.sources.landed import feed_path, read_feed, read_feeds
+from barloom.sources.landed import Feed, read_feed, read_feeds
 from barloom.sources.schemas import OHLCV
 from barloom.sources.tables import Layout
 from barloom.sources.warehouse import DAY_BARS, open_table
@@ -57,7 +57,7 @@ def month_bars_from_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that would not fit the per-market tables. Wrong types or nulls fail the job."""
-    found = spark.read.parquet(feed_path(data_dir, "day_bars"))
+    found = Feed.find(spark, data_dir, "day_bars").read_as_stored()
     routed = found.withColumn("target", F.lit(""))
     DAY_LAYOUT.check_types(routed)
     DAY_LAYOUT.check_not_null(routed)

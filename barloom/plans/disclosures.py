@@ -6,12 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators import filings, statements
+from barloom.operators import filings, ratios, statements
 from barloom.operators.accounts import map_accounts
 from barloom.session import checkpointed, concurrently, output_folder
 from barloom.sources.landed import read_feed
 from barloom.sources.quarantine import quarantine
-from barloom.sources.reports import csv_text, write_csv_report, write_text_report
+from barloom.sources.reports import csv_text, write_csv_report, write_documents
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,11 +78,11 @@ def filing_statement_export(
         statements.follow_filings(found, filings.section_links(pages), statements.balance_sheets(pages))
     )
     ok = F.col("status") == "ok"
-    sheets = followed.where(ok).withColumn("line", csv_text(F.col("grid")))
+    sheets = followed.where(ok).withColumn("document", csv_text(F.col("grid")))
     failure = ["crp_cd", "rcp_no", "status"]
     concurrently(
         spark,
-        partial(write_text_report, sheets, output_dir, "statements", sections=["crp_cd", "file_name"]),
+        partial(write_documents, sheets, output_dir, "statements", ["crp_cd", "file_name"]),
         partial(write_csv_report, followed.where(~ok), output_dir, "failed_filings", failure, order=failure),
     )
     return followed.drop("grid")
@@ -92,13 +92,18 @@ def ratio_row_scrape(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, element_id: str = "p_grid1_10"
 ) -> DataFrame:
     """One row of yearly ratios from every company's ratio page. Pages without the row are quarantined."""
-    rows = checkpointed(filings.ratio_rows(_pages(spark, data_dir), element_id))
+    rows = checkpointed(ratios.ratio_rows(_pages(spark, data_dir), element_id))
     lacking = rows.where(F.col("cells").isNull()).drop("cells").withColumn("reason", F.lit("no_row"))
     quarantine(lacking, output_folder(spark, output_dir), "ratio_pages")
     cells = rows.select("url", "stock_code", F.posexplode("cells").alias("cell_no", "cell"))
     return cells.withColumn("cell_no", F.col("cell_no") + 1)
 
 
+def yearly_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ratio on every company's ratio page as a number, labelled by its name and financial year."""
+    return ratios.ratio_values(_pages(spark, data_dir))
+
+
 def filing_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each company's share price moved one and five bars after a filing."""
     results = checkpointed(filings.search_results(_pages(spark, data_dir)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators import orders
-from barloom.operators.holdings import POSITION, holdings
+from barloom.operators.holdings import POSITION, classify, holdings
 from barloom.session import checkpointed, output_folder
 from barloom.sources.landed import read_feed, read_feeds
 from barloom.sources.tables import Layout
@@ -26,6 +26,11 @@ HOLDINGS_LAYOUT = Layout(
 )
 
 
+def execution_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify the whole history of order notices in one pass, as the live job does notice by notice."""
+    return classify(read_feed(spark, data_dir, "executions"))
+
+
 def execution_holdings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the notices into every holding each account ever had, and store those still open."""
     ever_held = checkpointed(holdings(read_feed(spark, data_dir, "executions")))
@@ -34,6 +39,12 @@ def execution_holdings(spark: SparkSession, data_dir: str, output_dir: str | Non
     return ever_held
 
 
+def holding_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each holding earned. One that is still open is valued at its code's last trade."""
+    notices, ticks = read_feeds(spark, data_dir, "executions", "ticks")
+    return orders.returns(holdings(notices), ticks)
+
+
 def resolve_execution_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair notices that lack a usable code by looking up their instrument's name."""
     return orders.resolve_codes(*read_feeds(spark, data_dir, "executions", "instruments"))

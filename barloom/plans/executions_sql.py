@@ -27,6 +27,13 @@ replayed AS (
     FROM replayed r
     JOIN notices n ON n.account_id = r.account_id AND n.stock_code = r.stock_code AND n.step = r.step + 1)"""
 
+EXECUTION_CLASSES = f"""WITH RECURSIVE {REPLAYED}
+SELECT event_id, e.account_id, e.stock_code,
+       CASE WHEN event_kind = '1' THEN 'balance' WHEN event_kind <> '0' THEN 'ignored'
+            WHEN coalesce(e.stock_code, '') IN ('', '0') THEN 'bad_code'
+            ELSE coalesce(event_class, 'blank_quantity') END AS event_class
+FROM (SELECT DISTINCT * FROM executions) e LEFT JOIN replayed USING (event_id)"""
+
 EXECUTION_HOLDINGS = f"""WITH RECURSIVE {REPLAYED},
 ends AS (FROM replayed WHERE step > 0 QUALIFY step = max(step) OVER (PARTITION BY opened_by))
 SELECT opened_by, e.account_id, e.stock_code, o.order_no, o.ts AS opened_at, o.price AS open_price, filling,
@@ -34,6 +41,13 @@ SELECT opened_by, e.account_id, e.stock_code, o.order_no, o.ts AS opened_at, o.p
 FROM ends e JOIN notices o ON o.event_id = opened_by
 LEFT JOIN notices c ON c.event_id = CASE WHEN NOT held THEN e.event_id END"""
 
+HOLDING_RETURNS = f"""WITH {TRADES},
+last_trades AS (SELECT stock_code, last(price ORDER BY ts, tick_id) AS last_price FROM trades GROUP BY 1)
+SELECT opened_by, account_id, stock_code, closed_at IS NOT NULL AS realised, open_price,
+       if(realised, close_price, last_price) AS exit_price,
+       100 * (nullif(exit_price, 0) / nullif(open_price, 0) - 1) AS return_rate
+FROM ({EXECUTION_HOLDINGS}) LEFT JOIN last_trades USING (stock_code)"""
+
 RESOLVE_EXECUTION_CODES = f"""
 SELECT event_id, count(i.stock_code) AS candidates,
        CASE candidates WHEN 0 THEN 'unknown' WHEN 1 THEN 'resolved' ELSE 'ambiguous' END AS outcome,

@@ -14,11 +14,10 @@ from barloom.functions.markets import target_of
 from barloom.operators import bar_pages
 from barloom.operators.ordering import last_per_key
 from barloom.operators.snapshots import clean_snapshots
-from barloom.operators.universe import LISTING, Scope, WarrantNames, codes_to_harvest
+from barloom.operators.universe import Scope, WarrantNames, codes_to_harvest
 from barloom.operators.upsert import upsert_bars
 from barloom.session import cached, concurrently, output_folder
-from barloom.sources.folders import Folder
-from barloom.sources.landed import feed_path, read_feed, read_feeds
+from barloom.sources.landed import Feed, read_feed, read_feeds
 from barloom.sources.progress import Progress
 from barloom.sources.quarantine import quarantine
 from barloom.sources.schemas import MINUTE_SIZES
@@ -56,7 +55,7 @@ def load_bars(
     """
     pages, code_lists, instruments = read_feeds(spark, data_dir, "bar_pages", "code_lists", "instruments")
     wanted = codes_to_harvest(code_lists, instruments, scope, warrant_names)
-    pages = bar_pages.cap_requests(bar_pages.pages_of(pages, family.bar_kind).join(wanted, LISTING), cap)
+    pages = bar_pages.pages_to_load(bar_pages.pages_of(pages, family.bar_kind), wanted, cap)
     table = family.table(spark, output_dir)
     upsert = partial(upsert_bars, series=["target", "stock_code"], time=family.time, number=family.number)
 
@@ -85,9 +84,9 @@ def harvest_day_bars(
 
     A new warehouse starts from the mixed ``day_bars`` table, if there is one, taken over as it is.
     """
-    history = None
-    if Folder(spark, feed_path(data_dir, "day_bars")).exists():
-        history = read_feed(spark, data_dir, "day_bars").distinct().withColumn("target", target_of("market_type"))
+    mixed, history = Feed.find(spark, data_dir, "day_bars"), None
+    if mixed.folder.exists():
+        history = mixed.read().distinct().withColumn("target", target_of("market_type"))
     scope = Scope(markets, codes, start_ordinal)
     return load_bars(spark, data_dir, output_folder(spark, output_dir), DAY_BARS, scope, cap, DAY_WARRANTS, history)
 
@@ -191,7 +190,7 @@ def _id_ranges(feed: DataFrame, count: int) -> list[tuple[int, int]]:
 
 
 def _fingerprints(spark: SparkSession, data_dir: str, feeds: Sequence[str]) -> list[str]:
-    return [Folder(spark, feed_path(data_dir, feed)).fingerprint() for feed in feeds]
+    return [Feed.find(spark, data_dir, feed).folder.fingerprint() for feed in feeds]
 
 
 _BAR_FEEDS = ("bar_pages", "code_lists", "instruments")

@@ -1,30 +1,48 @@
-"""Reading and auditing what the broker's bar requests brought in."""
+"""Bringing bars in, and auditing what the broker's bar requests delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from barloom.functions.text import text
 from barloom.operators import bar_pages, universe
 from barloom.operators.decoding import decode_status
+from barloom.operators.history import PERIODS
 from barloom.operators.joins import join_summary
-from barloom.operators.upsert import change_log
+from barloom.operators.upsert import change_log, compare_periods
 from barloom.session import checkpointed, output_folder
 from barloom.sources.bar_files import UNREADABLE, read_bar_files, write_bar_files
+from barloom.sources.database import read_database_table
 from barloom.sources.folders import Folder
-from barloom.sources.landed import read_feed, read_feeds
+from barloom.sources.landed import Feed, read_feed, read_feeds
 from barloom.sources.loads import publishing
 from barloom.sources.quarantine import quarantine
 from barloom.sources.reports import write_csv_report
-from barloom.sources.schemas import BAR_FIELDS, OHLCV
+from barloom.sources.schemas import BAR_FIELDS, FEEDS, OHLCV
 
 
-def read_landed_bar_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land all bars as text files, then read the files back with each request's bars in arrival order."""
-    output_dir = output_folder(spark, output_dir)
-    pages = bar_pages.distinct_pages(read_feed(spark, data_dir, "bar_pages"))
-    with publishing(Folder(spark, output_dir) / "bar_files") as landing:
-        write_bar_files(bar_pages.raw_bars(pages), landing.path)
-    return assemble_bar_files(spark, landing.path, output_dir)
+def land_database_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "stock_day_info",
+    feed: str = "day_bars",
+    split_by: str = "day_num",
+    connections: int = 8,
+) -> DataFrame:
+    """Copy a table of the configured outside database into ``data_dir`` as a feed that does not exist yet."""
+    landed = Feed.find(spark, data_dir, feed)
+    declared = DataType.fromDDL(FEEDS[feed])
+    rows = read_database_table(spark, table, split_by, connections)
+    typed = rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in declared))
+    typed.write.parquet(landed.folder.path)
+    return landed.read()
+
+
+def export_bar_files(pages: DataFrame, output_dir: str) -> str:
+    """Write the bars of the pages, exactly as they came, as text landing files. Returns their folder."""
+    with publishing(Folder(pages.sparkSession, output_dir) / "bar_files") as landing:
+        write_bar_files(bar_pages.raw_bars(bar_pages.distinct_pages(pages)), landing.path)
+    return landing.path
 
 
 def assemble_bar_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,8 +87,8 @@ def day_summary_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     output_dir = output_folder(spark, output_dir)
     pages, code_lists, instruments = read_feeds(spark, data_dir, "bar_pages", "code_lists", "instruments")
     places = universe.Scope().select(universe.numbered_entries(code_lists))
-    places = places.groupBy(*universe.LISTING).agg(F.min("ordinal").alias("ordinal"))
-    summaries = join_summary(bar_pages.newest_summaries(pages), places, universe.LISTING, "left")
+    places = places.groupBy(*bar_pages.LISTING).agg(F.min("ordinal").alias("ordinal"))
+    summaries = join_summary(bar_pages.newest_summaries(pages), places, bar_pages.LISTING, "left")
     summaries = checkpointed(universe.with_names(summaries, instruments, missing=""))
     quarantine(bar_pages.rejected(summaries), output_dir, "day_summary")
     report = bar_pages.accepted(summaries).withColumnRenamed("bar_time", "dt")
@@ -93,3 +111,10 @@ def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = bar_pages.raw_bars(bar_pages.distinct_pages(bar_pages.pages_of(pages, "day")))
     incoming = bar_pages.accepted(bar_pages.clean_bars(bars))
     return change_log(day_bars, incoming.withColumnRenamed("bar_time", "dt"))
+
+
+def period_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the broker's week and month bars against the stored day bars of the same periods."""
+    pages, day_bars = read_feeds(spark, data_dir, "bar_pages", "day_bars")
+    bars = bar_pages.raw_bars(bar_pages.pages_of(pages, *PERIODS))
+    return compare_periods(day_bars, bar_pages.accepted(bar_pages.clean_bars(bars)))

@@ -1,17 +1,12 @@
 """The jobs over landed bar pages in DuckDB SQL."""
 
 from barloom.functions.text_sql import amount, integer, real_date, real_time, text
-from barloom.plans.shared_sql import ACCEPTED_BAR, ENTRIES, RAW_BARS, TYPED_BARS
+from barloom.plans.shared_sql import ACCEPTED_BAR, ENTRIES, PRICED, RAW_BARS, TYPED_BARS
 from barloom.sources.schemas import BAR_FIELDS, PRICES
 
 _OHLCV = (*PRICES, "volume")
 _ALL_TYPED = " AND ".join(f"{name} IS NOT NULL" for name in _OHLCV)
 
-BARS_IN_ARRIVAL_ORDER = f"""WITH {RAW_BARS}
-SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY page_id, bar_no)::INT AS arrival_no,
-       page_id, bar_kind, stock_code, {", ".join(f"{text(name)} AS {name}" for name in BAR_FIELDS)}
-FROM raw_bars"""
-
 REQUEST_PAGE_AUDIT = f"""WITH {RAW_BARS}
 SELECT request_id, last(bar_kind ORDER BY page_no, page_id) AS bar_kind,
        last(stock_code ORDER BY page_no, page_id) AS stock_code,
@@ -85,3 +80,20 @@ SELECT w.stock_code, moment AS dt,
        versions, s.close_price AS old_close, w.close_price AS new_close,
        s.volume AS old_volume, w.volume AS new_volume
 FROM winners w LEFT JOIN (SELECT DISTINCT * FROM day_bars) s ON s.stock_code = w.stock_code AND s.dt = moment"""
+
+PERIOD_BAR_AUDIT = f"""WITH {TYPED_BARS}, {PRICED},
+landed AS (
+    SELECT *, date_trunc(if(bar_kind = 'week', 'week', 'month'), {real_date("moment")})::DATE AS period_start
+    FROM typed_bars WHERE bar_kind IN ('week', 'month') AND stock_code <> '' AND {ACCEPTED_BAR}
+    QUALIFY row_number() OVER (PARTITION BY stock_code, bar_kind, period_start ORDER BY page_id DESC, bar_no DESC) = 1),
+rolled AS (
+    SELECT stock_code, bar_kind, date_trunc(bar_kind, {real_date("dt")})::DATE AS period_start, count(*) AS day_count,
+           [arg_min(open_price, dt), max(high_price), min(low_price), arg_max(close_price, dt)] AS prices,
+           sum(volume)::BIGINT AS stored_volume
+    FROM (SELECT *, unnest(['week', 'month']) AS bar_kind FROM priced) GROUP BY ALL)
+SELECT stock_code, bar_kind, period_start,
+       CASE WHEN prices IS NULL THEN 'not_stored' WHEN prices <> [{", ".join(PRICES)}] THEN 'prices_differ'
+            WHEN volume <> stored_volume THEN 'volume_differs' ELSE 'same' END AS outcome,
+       coalesce(day_count, 0) AS stored_days, close_price AS landed_close, prices[4] AS stored_close,
+       volume AS landed_volume, stored_volume
+FROM landed LEFT JOIN rolled USING (stock_code, bar_kind, period_start)"""

@@ -165,12 +165,21 @@ def warrant_issuer_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.issuer_liquidity(_quotes(spark, data_dir))
 
 
-def warrant_moneyness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value each plain warrant against the last close of its underlying index or share."""
+def _plain_warrants_with_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     series_feed, instruments, day_bars = read_feeds(spark, data_dir, "series_feed", "instruments", "day_bars")
     warrants = checkpointed(values.plain_warrants(_quotes(spark, data_dir)))
     shares = values.share_spots(warrants, series_feed, instruments, day_bars)
-    return values.moneyness(values.with_spots(warrants, values.index_spots(series_feed).unionByName(shares)))
+    return values.with_spots(warrants, values.index_spots(series_feed).unionByName(shares))
+
+
+def warrant_moneyness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value each plain warrant against the last close of its underlying index or share."""
+    return values.moneyness(_plain_warrants_with_spots(spark, data_dir))
+
+
+def warrant_key_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out each plain warrant's parity, gearing and break-even point, as a check on the broker's figures."""
+    return values.key_ratios(_plain_warrants_with_spots(spark, data_dir))
 
 
 def warrant_implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

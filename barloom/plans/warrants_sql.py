@@ -109,7 +109,7 @@ SELECT * EXCLUDE (median_spread), volume / nullif(sum(volume) OVER (PARTITION BY
        median_spread
 FROM issuers"""
 
-WARRANT_MONEYNESS = f"""WITH {QUOTES}, {SERIES_CLOSES}, {PRICED},
+_VALUED = f"""{QUOTES}, {SERIES_CLOSES}, {PRICED},
 names AS (SELECT {text("stock_name")} AS name, min(stock_code) AS stock_code FROM instruments GROUP BY 1),
 spots AS (
     SELECT symbol AS name, series_date AS spot_date, level AS spot FROM series_closes
@@ -118,7 +118,18 @@ spots AS (
     WHERE bar_date IS NOT NULL AND name NOT IN (SELECT symbol FROM series_feed)),
 plain AS (
     SELECT *, polled_at::DATE AS poll_date, {number("strike")} AS level, {number("conversion_ratio")} AS ratio
-    FROM quotes WHERE right_type IN ('콜', '풋') AND underlying <> '' AND level > 0 AND ratio > 0)
+    FROM quotes WHERE right_type IN ('콜', '풋') AND underlying <> '' AND level > 0 AND ratio > 0),
+valued AS (FROM plain ASOF JOIN spots ON underlying = name AND poll_date > spot_date)"""
+
+WARRANT_MONEYNESS = f"""WITH {_VALUED}
 SELECT polled_at, stock_code, spot_date, spot, spot / level AS moneyness,
        ratio * greatest(if(right_type = '콜', spot - level, level - spot), 0) AS intrinsic_value
-FROM plain ASOF JOIN spots ON underlying = name AND poll_date > spot_date"""
+FROM valued"""
+
+WARRANT_KEY_RATIOS = f"""WITH {_VALUED}
+SELECT polled_at, stock_code, spot, 100 * pow(spot / level, side) AS parity, spot * ratio / paid AS gearing,
+       level + side * paid / ratio AS breakeven, 100 * (breakeven / spot - 1) AS breakeven_rate
+FROM (SELECT polled_at, stock_code, spot, level, ratio, abs({integer("price")}) AS paid,
+             if(right_type = '콜', 1, -1) AS side
+      FROM valued)
+WHERE paid > 0"""

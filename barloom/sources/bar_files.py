@@ -35,7 +35,7 @@ def read_bar_files(spark: SparkSession, folder: str) -> DataFrame:
     Columns are bound by the names in the header. Each kind may order them differently or leave bar fields
     out, but the files of one kind must agree with each other or the read fails.
     """
-    kinds = [f"{folder}/{name}" for name in Folder(spark, folder).names("kind=")]
+    kinds = [kind.path for kind in Folder(spark, folder).entries("kind=")]
     headers = concurrently(spark, *(partial(_header, spark, kind) for kind in kinds))
     by_header: dict[tuple[str, ...], list[str]] = {tuple(COLUMNS): []}
     for kind, header in zip(kinds, headers):

@@ -1,9 +1,12 @@
 """Folder operations through the session's Hadoop file system, so any path Spark can write works."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -13,30 +16,39 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def _open(self):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        location = getattr(self.spark._jvm, _HADOOP_PATH)(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    def _content(self):
+        system, location = self._open()
+        return system.getContentSummary(location)
+
     def exists(self) -> bool:
         system, location = self._open()
         return system.exists(location)
 
-    def names(self, prefix: str = "") -> list[str]:
-        """The sorted names of the entries that start with ``prefix``; none if the folder is missing."""
-        system, location = self._open()
-        entries = system.listStatus(location) if system.exists(location) else []
-        return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
+    def entries(self, prefix: str) -> Iterator["Folder"]:
+        """The entries whose names start with ``prefix``, last name first, fetched as they are asked for."""
+        system, pattern = (self / f"{prefix}*")._open()
+        found = system.globStatus(pattern) or []
+        return (self / found[place].getPath().getName() for place in reversed(range(len(found))))
+
+    def file_count(self) -> int:
+        return self._content().getFileCount()
 
     def size(self) -> int:
         """Bytes in all files below this path."""
-        system, location = self._open()
-        return system.getContentSummary(location).getLength()
+        return self._content().getLength()
 
     def fingerprint(self) -> str:
         """Text that changes when files are added below this path or replaced."""
         system, location = self._open()
-        content = system.getContentSummary(location)
-        changed = system.getFileStatus(location).getModificationTime()
+        content, changed = self._content(), system.getFileStatus(location).getModificationTime()
         return f"{self.path}:{content.getFileCount()}:{content.getLength()}:{changed}"
 
     def create(self) -> None:

@@ -1,28 +1,54 @@
-"""The landed feeds: one Parquet file or folder per feed, named ``<feed>.parquet``."""
+"""The landed feeds: one file or folder of files per feed, named ``<feed>.<format>``."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.sources.folders import Folder
 from barloom.sources.schemas import FEEDS
 
+# Formats in the order in which they are looked for, with their reader options. CSV suits flat feeds only.
+FORMATS = {
+    "parquet": {},
+    "json": {"mode": "FAILFAST"},
+    "csv": {"mode": "FAILFAST", "header": True, "enforceSchema": False, "multiLine": True, "escape": '"'},
+}
+
+
+@dataclass(frozen=True)
+class Feed:
+    """Where a feed has landed, and in which format."""
+
+    name: str
+    folder: Folder
+    file_format: str = "parquet"
+
+    @classmethod
+    def find(cls, spark: SparkSession, data_dir: str, name: str) -> "Feed":
+        """The feed in the first format that exists; a missing feed is expected as Parquet."""
+        candidates = [cls(name, Folder(spark, data_dir) / f"{name}.{kind}", kind) for kind in FORMATS]
+        return next((feed for feed in candidates if feed.folder.exists()), candidates[0])
 
-def feed_path(data_dir: str, feed: str) -> str:
-    return f"{data_dir}/{feed}.parquet"
+    def read(self) -> DataFrame:
+        """All rows under the feed's declared schema."""
+        reader = self.folder.spark.read.schema(FEEDS[self.name])
+        return reader.load(self.folder.path, self.file_format, **FORMATS[self.file_format])
+
+    def read_as_stored(self) -> DataFrame:
+        """All rows under the schema that the files carry, for checking it. Text formats carry none."""
+        return self.folder.spark.read.parquet(self.folder.path) if self.file_format == "parquet" else self.read()
+
+    def stream(self, bytes_per_batch: int | None = None) -> DataFrame:
+        """The folder's files as a stream, oldest first."""
+        reader = self.folder.spark.readStream.schema(FEEDS[self.name]).option("recursiveFileLookup", True)
+        if bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+        return reader.load(self.folder.path, self.file_format, **FORMATS[self.file_format])
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """A landed feed under its declared schema."""
-    return spark.read.schema(FEEDS[feed]).parquet(feed_path(data_dir, feed))
+    return Feed.find(spark, data_dir, feed).read()
 
 
 def read_feeds(spark: SparkSession, data_dir: str, *feeds: str) -> list[DataFrame]:
     return [read_feed(spark, data_dir, feed) for feed in feeds]
-
-
-def stream_feed(
-    spark: SparkSession, inbox: str, feed: str, max_bytes_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that arrive in ``inbox`` as a stream, oldest first, under the feed's schema."""
-    reader = spark.readStream.schema(FEEDS[feed]).option("recursiveFileLookup", True)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(inbox)

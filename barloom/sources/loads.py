@@ -1,8 +1,8 @@
 """Write, then publish: how every batch output is stored.
 
-Each write goes to a new numbered folder (``load=000001``, ``load=000002`` ...) and counts only once a
-marker file is placed in it. A job that stops halfway leaves an unmarked folder, which readers ignore,
-and nothing a reader may be using is overwritten. Each output has one writer at a time.
+Each write goes to a new folder ``load=<number>`` and counts only once a marker file is placed in it. A job
+that stops halfway leaves an unmarked folder, which readers ignore, and nothing a reader may be using is
+overwritten. Each output has one writer at a time.
 """
 
 from collections.abc import Iterator
@@ -17,16 +17,15 @@ _MARKER = "_PUBLISHED"
 @contextmanager
 def publishing(root: Folder) -> Iterator[Folder]:
     """Give a new folder to write to, and publish it if the block ends without an error."""
-    taken = [int(name.removeprefix(_PREFIX)) for name in root.names(_PREFIX)]
-    load = root / f"{_PREFIX}{max(taken, default=0) + 1:06d}"
+    last = next((int(load.name.removeprefix(_PREFIX)) for load in root.entries(_PREFIX)), 0)
+    load = root / f"{_PREFIX}{last + 1:09d}"
     yield load
     load.mark(_MARKER)
 
 
 def published(root: Folder) -> Iterator[Folder]:
     """The published loads, newest first."""
-    names = sorted(root.names(_PREFIX), key=lambda name: -int(name.removeprefix(_PREFIX)))
-    return (root / name for name in names if (root / name / _MARKER).exists())
+    return (load for load in root.entries(_PREFIX) if (load / _MARKER).exists())
 
 
 def current(root: Folder) -> Folder:

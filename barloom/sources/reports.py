@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.session import shuffle_partitions
 from barloom.sources.folders import Folder
 from barloom.sources.loads import current, publishing
 
@@ -54,6 +55,16 @@ def write_text_report(
         ordered.write.partitionBy(*sections).text(load.path)
 
 
+def write_documents(rows: DataFrame, output_dir: str, name: str, address: Sequence[str]) -> None:
+    """Write each row's ``document`` as a file of its own, in folders named by its ``address`` columns.
+
+    The cost is per file, not per byte, so the rows are spread over all tasks however small they are.
+    """
+    spread = rows.select(*address, "document").repartition(shuffle_partitions(rows.sparkSession), *address)
+    with publishing(_folder(rows.sparkSession, output_dir, name)) as load:
+        spread.write.partitionBy(*address).text(load.path)
+
+
 def csv_text(grid: Column) -> Column:
     """An array of rows of any width as comma-separated text, quoted only where needed."""
 

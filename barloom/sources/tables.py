@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.session import cached
 from barloom.sources.folders import Folder
 from barloom.sources.loads import published, publishing
 
@@ -103,16 +102,19 @@ class Table:
     def merge(
         self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], audit: bool = False
     ) -> None:
-        """Store ``combine(stored, incoming)``, reading and rewriting only the partitions of ``incoming``."""
+        """Store ``combine(stored, incoming)``, reading and rewriting only the partitions of ``incoming``.
+
+        ``incoming`` is read twice, so cache it if it is costly to compute.
+        """
         partition_by = self.layout.partition_by
         if not (partition_by and self.exists()):
             self.replace(combine(self.read(), incoming), audit)
             return
         partition = F.concat_ws("/", *partition_by)
-        with cached(incoming):
-            touched = [row[0] for row in incoming.select(partition).distinct().collect()]
-            if touched:
-                self.replace(combine(self.read().where(partition.isin(touched)), incoming), audit)
+        # One value per folder that the write is about to create.
+        touched = [row[0] for row in incoming.select(partition).distinct().collect()]
+        if touched:
+            self.replace(combine(self.read().where(partition.isin(touched)), incoming), audit)
 
     def superseded(self) -> list[str]:
         """Paths of published loads that hold no current rows, for a retention job to expire."""
@@ -136,7 +138,7 @@ class Table:
                 return {"": load}
             folders = [load]
             for column in self.layout.partition_by:
-                folders = [folder / name for folder in folders for name in folder.names(f"{column}=")]
+                folders = [entry for folder in folders for entry in folder.entries(f"{column}=")]
             for folder in folders:
                 holders.setdefault(folder.path.removeprefix(load.path), load)
         return holders

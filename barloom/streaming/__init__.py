@@ -1,6 +1,8 @@
 """Structured Streaming jobs over live ticks, order notices and bar pages.
 
 Each job comes in two forms. ``start_*`` takes a streaming DataFrame from any source and returns the running
-queries: with ``every`` they keep going at that interval, without it they stop once caught up. ``stream_*``
-replays a landed table through the same queries and returns what they stored.
+queries. ``stream_*`` connects the same queries to a landed feed and returns what they stored.
+
+Both take ``every``. With an interval such as ``"10 seconds"`` the job follows its feed until it is stopped.
+Without one it works through what has landed so far and ends.
 """

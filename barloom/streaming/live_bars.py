@@ -10,20 +10,22 @@ from pyspark.sql.streaming import StreamingQuery
 from barloom.functions.clock import as_instant, as_wall_clock, time_text
 from barloom.functions.ticks import TRADE, Field
 from barloom.operators import bar_pages
+from barloom.operators.bar_pages import PAGE_ORIGIN
 from barloom.operators.ordering import last_per_key
 from barloom.operators.trades import bar_measures, trade_messages
 from barloom.session import cached, output_folder
+from barloom.sources.journal import JournalledTable
 from barloom.sources.quarantine import quarantine
 from barloom.sources.schemas import AMOUNTS
 from barloom.sources.tables import Layout
 from barloom.sources.warehouse import open_table
-from barloom.streaming.replay import replay
+from barloom.streaming.delivery import LiveJob
 from barloom.streaming.sinks import append_rows, for_each_batch, read_appended, upsert
 from barloom.streaming.tick_feed import once_each
 
 MINUTE_TABLE, LATE_TABLE, DAY_TABLE = "live_minute_bars", "late_trades", "live_day_bars"
 
-# Partitioned by year, so a batch of recent bars rewrites recent history only.
+# Partitioned by year, so folding in recent bars rewrites recent history only.
 DAY_LAYOUT = Layout(
     {
         **dict.fromkeys(("year", "market_type", "stock_code", "dt"), "string"),
@@ -31,7 +33,7 @@ DAY_LAYOUT = Layout(
         "position": "int",
         **dict.fromkeys(AMOUNTS, "bigint"),
     },
-    key=("market_type", "stock_code", "dt"),
+    key=("stock_code", "market_type", "dt"),
     partition_by=("year",),
 )
 
@@ -89,7 +91,12 @@ def end_of_feed(ticks: DataFrame, minutes_on: int) -> DataFrame:
 
 
 def stream_minute_bars(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, minutes: int = 5, late_after_minutes: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    minutes: int = 5,
+    late_after_minutes: int = 10,
+    every: str | None = None,
 ) -> DataFrame:
     """Build minute bars live from trades, publishing each bar once and finishing the last ones at the end."""
     output_dir = output_folder(spark, output_dir)
@@ -98,27 +105,40 @@ def stream_minute_bars(
     def with_ending(ticks: DataFrame) -> DataFrame:
         return ticks.unionByName(end_of_feed(ticks, minutes + late_after_minutes + 2))
 
-    replay(spark, data_dir, "ticks", output_dir, MINUTE_TABLE, start, with_ending)
+    LiveJob(MINUTE_TABLE, "ticks", start, replayed=with_ending).run(spark, data_dir, output_dir, every)
     return read_appended(spark, output_dir, MINUTE_TABLE)
 
 
+def day_table(spark: SparkSession, output_dir: str) -> JournalledTable:
+    """The live day table. A bar remembers its page, so an older page never replaces it."""
+    newest = partial(last_per_key, key=DAY_LAYOUT.key, arrival=bar_pages.ARRIVAL)
+    return JournalledTable(open_table(spark, output_dir, DAY_TABLE, DAY_LAYOUT), newest)
+
+
+def _day_pages(pages: DataFrame) -> DataFrame:
+    return bar_pages.pages_of(pages, "day")
+
+
 def start_bar_upsert(pages: DataFrame, output_dir: str, every: str | None = None) -> Sequence[StreamingQuery]:
-    """Upsert every batch of day pages. A bar remembers its page, so an older page never replaces it."""
-    table = open_table(pages.sparkSession, output_dir, DAY_TABLE, DAY_LAYOUT)
+    """Upsert the bars of every batch of day pages, and quarantine those that cannot be stored."""
+    table = day_table(pages.sparkSession, output_dir)
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
+    def load(batch: DataFrame) -> None:
         with cached(bar_pages.clean_bars(bar_pages.raw_bars(batch))) as checked:
             quarantine(bar_pages.rejected(checked), output_dir, DAY_TABLE)
             bars = bar_pages.accepted(checked).withColumnRenamed("bar_time", "dt")
-            newest = partial(last_per_key, key=DAY_LAYOUT.key, arrival=bar_pages.ARRIVAL)
-            upsert(table, bars.withColumn("year", F.substring("dt", 1, 4)).select(*DAY_LAYOUT.columns), newest)
+            table.upsert(bars.withColumn("year", F.substring("dt", 1, 4)).select(*DAY_LAYOUT.columns))
 
-    return [for_each_batch(bar_pages.pages_of(pages, "day"), output_dir, DAY_TABLE, load, every)]
+    return [for_each_batch(_day_pages(pages).select(*PAGE_ORIGIN, "bars"), output_dir, DAY_TABLE, load, every)]
 
 
-def stream_bar_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_bar_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep a stored day table current by upserting bar pages batch by batch as they land."""
     output_dir = output_folder(spark, output_dir)
     start = partial(start_bar_upsert, output_dir=output_dir)
-    replay(spark, data_dir, "bar_pages", output_dir, DAY_TABLE, start, lambda pages: bar_pages.pages_of(pages, "day"))
-    return open_table(spark, output_dir, DAY_TABLE, DAY_LAYOUT).read().drop("year", "position")
+    LiveJob(DAY_TABLE, "bar_pages", start, in_order=False, replayed=_day_pages).run(spark, data_dir, output_dir, every)
+    table = day_table(spark, output_dir)
+    table.fold()
+    return table.read().drop("year", "position")

@@ -4,7 +4,7 @@ Ticks of any lateness count here, so no watermark could ever retire state. Each
 to a few rows per code and merges them into its stored table, which is all the state it has.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,11 +16,12 @@ from barloom.functions.text import nonzero_magnitude
 from barloom.functions.ticks import Field, tick_field
 from barloom.operators.ordering import top_rows
 from barloom.operators.trades import CODE_DAY, trade_messages, with_trade_date
-from barloom.session import checkpointed, output_folder
+from barloom.session import cached, checkpointed, output_folder
+from barloom.sources.journal import Resolve
 from barloom.sources.landed import read_feed
 from barloom.sources.tables import Layout
 from barloom.sources.warehouse import open_table
-from barloom.streaming.replay import replay
+from barloom.streaming.delivery import LiveJob
 from barloom.streaming.sinks import for_each_batch, upsert
 
 ALERT_TABLE = "drop_alerts"
@@ -64,16 +65,11 @@ ACTIVITY_LAYOUT = Layout(
 
 
 def _maintain(
-    rows: DataFrame,
-    output_dir: str,
-    name: str,
-    layout: Layout,
-    resolve: Callable[[DataFrame], DataFrame],
-    every: str | None,
+    rows: DataFrame, output_dir: str, name: str, layout: Layout, resolve: Resolve, every: str | None
 ) -> Sequence[StreamingQuery]:
     table = open_table(rows.sparkSession, output_dir, name, layout)
     rows = rows.select(*layout.columns)
-    return [for_each_batch(rows, output_dir, name, lambda batch, _: upsert(table, batch, resolve), every)]
+    return [for_each_batch(rows, output_dir, name, partial(upsert, table, resolve=resolve), every)]
 
 
 def reference_closes(day_bars: DataFrame) -> DataFrame:
@@ -96,26 +92,27 @@ def start_drop_alerts(
     def first_per_day(rows: DataFrame) -> DataFrame:
         return top_rows(rows, CODE_DAY, ["tick_id"], 1, "place").drop("place")
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
+    def load(batch: DataFrame) -> None:
         triggers = (
             batch.groupBy(*CODE_DAY, "price")
             .agg(F.min("tick_id").alias("tick_id"), F.min_by("ts", "tick_id").alias("ts"))
             .join(closes, "stock_code")
             .where(price * 100 < close * below_percent)
         )
-        upsert(table, triggers, first_per_day)
+        with cached(first_per_day(triggers)) as alerts:
+            upsert(table, alerts, first_per_day)
 
     return [for_each_batch(with_trade_date(trade_messages(ticks)), output_dir, ALERT_TABLE, load, every)]
 
 
 def stream_drop_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, below_percent: int = 97
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, below_percent: int = 97, every: str | None = None
 ) -> DataFrame:
     """Alert once per code and day when a trade falls well below the code's last stored close."""
     output_dir = output_folder(spark, output_dir)
     closes = checkpointed(reference_closes(read_feed(spark, data_dir, "day_bars")))
     start = partial(start_drop_alerts, closes=closes, output_dir=output_dir, below_percent=below_percent)
-    replay(spark, data_dir, "ticks", output_dir, ALERT_TABLE, start)
+    LiveJob(ALERT_TABLE, "ticks", start, in_order=False).run(spark, data_dir, output_dir, every)
     return open_table(spark, output_dir, ALERT_TABLE, ALERT_LAYOUT).read()
 
 
@@ -144,10 +141,13 @@ def read_quote_board(spark: SparkSession, output_dir: str) -> DataFrame:
     return board.withColumns({name: F.col(name)["value"] for name in BOARD_FIELDS})
 
 
-def stream_quote_board(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_quote_board(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep a board of every code's latest price, best ask and best bid."""
     output_dir = output_folder(spark, output_dir)
-    replay(spark, data_dir, "ticks", output_dir, BOARD_TABLE, partial(start_quote_board, output_dir=output_dir))
+    start = partial(start_quote_board, output_dir=output_dir)
+    LiveJob(BOARD_TABLE, "ticks", start, in_order=False).run(spark, data_dir, output_dir, every)
     return read_quote_board(spark, output_dir)
 
 
@@ -189,10 +189,11 @@ def read_feed_silences(spark: SparkSession, output_dir: str, minutes: int = 30)
 
 
 def stream_feed_silences(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, minutes: int = 30
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, minutes: int = 30, every: str | None = None
 ) -> DataFrame:
     """Find stretches in which a code's feed fell silent: outages and halts worth fetching again."""
     output_dir = output_folder(spark, output_dir)
     start = partial(start_feed_activity, output_dir=output_dir, minutes=minutes)
-    replay(spark, data_dir, "ticks", output_dir, ACTIVITY_TABLE, start, lambda ticks: ticks.drop("tick_fields"))
+    job = LiveJob(ACTIVITY_TABLE, "ticks", start, in_order=False, replayed=lambda ticks: ticks.drop("tick_fields"))
+    job.run(spark, data_dir, output_dir, every)
     return read_feed_silences(spark, output_dir, minutes)

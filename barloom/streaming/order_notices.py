@@ -1,4 +1,8 @@
-"""Classifying live order notices against holdings that the notices themselves change."""
+"""Classifying live order notices against holdings that the notices themselves change.
+
+Each classified notice is journalled together with the state in which it left its position. That one write
+is both the job's output and its state, so the two cannot disagree after a stop.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -10,31 +14,39 @@ from pyspark.sql.streaming import StreamingQuery
 from barloom.functions.text import text
 from barloom.operators import holdings
 from barloom.operators.holdings import POSITION
-from barloom.operators.ordering import last_per_key
-from barloom.session import cached, output_folder
-from barloom.sources.progress import Progress
+from barloom.operators.joins import join_summary
+from barloom.session import output_folder
+from barloom.sources.journal import JournalledTable
 from barloom.sources.tables import Layout
 from barloom.sources.warehouse import open_table
-from barloom.streaming.replay import replay
-from barloom.streaming.sinks import for_each_batch, upsert
-
-_NOTICE = {"event_id": "bigint", "account_id": "bigint", "stock_code": "string"}
-
-CLASS_TABLE = "execution_classes"
-CLASS_LAYOUT = Layout(
-    {**_NOTICE, "event_class": "string", "batch_id": "bigint"},
-    key=("event_id",),
-    partition_by=("batch_id",),
-    nullable=("stock_code",),
-)
+from barloom.streaming.delivery import LiveJob
+from barloom.streaming.sinks import for_each_batch
 
 # Each position as its last notice left it. Notices that touch no position are tracked under the code ''.
 POSITION_TABLE = "positions"
-POSITION_LAYOUT = Layout({**_NOTICE, "held": "boolean", "filling": "boolean"}, key=tuple(POSITION))
+POSITION_LAYOUT = Layout(
+    {"event_id": "bigint", "account_id": "bigint", "stock_code": "string", "held": "boolean", "filling": "boolean"},
+    key=tuple(POSITION),
+)
+
 
+def _latest(versions: DataFrame) -> DataFrame:
+    state = [F.max_by(name, "event_id").alias(name) for name in ("held", "filling")]
+    return versions.groupBy(*POSITION).agg(F.max("event_id").alias("event_id"), *state)
 
-def classify_batch(batch: DataFrame, positions: DataFrame) -> DataFrame:
-    """Classify the notices that ``positions`` has not seen, and give each its position's state after it.
+
+def position_table(spark: SparkSession, output_dir: str) -> JournalledTable:
+    return JournalledTable(open_table(spark, output_dir, POSITION_TABLE, POSITION_LAYOUT), _latest)
+
+
+def read_execution_classes(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every notice classified so far, with its code as it was sent."""
+    columns = "event_id bigint, account_id bigint, sent_code string, event_class string"
+    return position_table(spark, output_dir).history(columns).withColumnRenamed("sent_code", "stock_code")
+
+
+def classify_batch(batch: DataFrame, versions: DataFrame) -> DataFrame:
+    """Classify the notices that no version of their position has seen, and give each the state after it.
 
     A stored holding re-enters as the notice that would open it, so the batch operator does all the work and
     a busy account is spread over tasks here as it is there.
@@ -48,17 +60,16 @@ def classify_batch(batch: DataFrame, positions: DataFrame) -> DataFrame:
         text("side").alias("side"),
         holdings.is_done().alias("done"),
         fixed_class.alias("event_class"),
-    ).distinct()
-    seen = positions.select(*POSITION, F.col("event_id").alias("seen_through"))
+    )
+    positions = _latest(versions.join(notices.select(*POSITION).distinct(), POSITION, "left_semi"))
     fresh = (
-        notices.join(seen, POSITION, "left")
+        join_summary(notices, positions.select(*POSITION, F.col("event_id").alias("seen_through")), POSITION, "left")
         .where(F.col("seen_through").isNull() | (F.col("event_id") > F.col("seen_through")))
         .drop("seen_through")
+        .distinct()
     )
-    openings = (
-        positions.where("held")
-        .join(batch.select(*POSITION), POSITION, "left_semi")
-        .select(*_NOTICE, F.lit(holdings.BUY).alias("side"), (~F.col("filling")).alias("done"))
+    openings = positions.where("held").select(
+        "event_id", *POSITION, F.lit(holdings.BUY).alias("side"), (~F.col("filling")).alias("done")
     )
     moving = fresh.where(stateful).drop("event_class").unionByName(openings, allowMissingColumns=True)
     replayed = holdings.replay(moving, like=batch)
@@ -71,27 +82,21 @@ def start_execution_classes(
 ) -> Sequence[StreamingQuery]:
     """Append each notice's class and keep the positions. A position's notices must come in event id order.
 
-    A batch's classes are stored and recorded before the positions move on. A repeated batch therefore either
-    starts from the same positions again or skips straight to the idempotent position update.
+    A redelivered notice, or a batch that is repeated after a stop, is behind its position and adds nothing.
     """
-    spark = executions.sparkSession
-    classes = open_table(spark, output_dir, CLASS_TABLE, CLASS_LAYOUT)
-    positions = open_table(spark, output_dir, POSITION_TABLE, POSITION_LAYOUT)
-    progress = Progress(spark, output_dir, CLASS_TABLE)
+    positions = position_table(executions.sparkSession, output_dir)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(classify_batch(batch, positions.read())) as classified:
-            as_sent = {"stock_code": F.col("sent_code"), "batch_id": F.lit(batch_id).cast("long")}
-            progress.run_once(f"batch-{batch_id}", partial(classes.replace, classified.withColumns(as_sent)))
-            newest = partial(last_per_key, key=POSITION, arrival=["event_id"])
-            upsert(positions, classified.select(*POSITION_LAYOUT.columns), newest)
+    def load(batch: DataFrame) -> None:
+        positions.upsert(classify_batch(batch, positions.versions()))
 
-    return [for_each_batch(executions, output_dir, CLASS_TABLE, load, every)]
+    return [for_each_batch(executions, output_dir, POSITION_TABLE, load, every)]
 
 
-def stream_execution_classes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_execution_classes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Classify every order notice, such as a new buy or a sell-out, against the account's holdings."""
     output_dir = output_folder(spark, output_dir)
     start = partial(start_execution_classes, output_dir=output_dir)
-    replay(spark, data_dir, "executions", output_dir, CLASS_TABLE, start)
-    return open_table(spark, output_dir, CLASS_TABLE, CLASS_LAYOUT).read().drop("batch_id")
+    LiveJob(POSITION_TABLE, "executions", start).run(spark, data_dir, output_dir, every)
+    return read_execution_classes(spark, output_dir)

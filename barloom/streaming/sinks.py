@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from barloom.sources.journal import Resolve
 from barloom.sources.tables import Table
 
 # How many batches a replaced version of a table stays readable for.
@@ -28,16 +29,17 @@ def read_appended(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
 
 
 def for_each_batch(
-    rows: DataFrame, output_dir: str, name: str, handle: Callable[[DataFrame, int], None], every: str | None = None
+    rows: DataFrame, output_dir: str, name: str, handle: Callable[[DataFrame], None], every: str | None = None
 ) -> StreamingQuery:
-    """Hand over every batch with its number. A restart may repeat the last one."""
-    return _start(rows.writeStream.foreachBatch(handle), output_dir, name, every)
+    """Hand over every batch. A restart may repeat the last one, so ``handle`` must be idempotent."""
+    return _start(rows.writeStream.foreachBatch(lambda batch, _: handle(batch)), output_dir, name, every)
 
 
-def upsert(table: Table, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
+def upsert(table: Table, rows: DataFrame, resolve: Resolve) -> None:
     """Merge rows into the partitions they touch. ``resolve`` reduces stored and new rows to one per key.
 
     When it keeps a least or a greatest value, neither order nor repetition of batches can change the table.
+    This suits partitions of which every batch changes a good part; other tables want a ``JournalledTable``.
     """
-    table.merge(resolve(rows), lambda stored, fresh: resolve(stored.unionByName(fresh)))
+    table.merge(rows, lambda stored, fresh: resolve(stored.unionByName(fresh)))
     table.expire_own_loads(KEPT_VERSIONS)

@@ -12,7 +12,7 @@ from barloom.functions.clock import as_instant
 from barloom.functions.text import integer, magnitude, nonblank, number
 from barloom.functions.ticks import SESSION_SIGNAL, Field, tick_field
 from barloom.session import output_folder
-from barloom.streaming.replay import replay
+from barloom.streaming.delivery import LiveJob
 from barloom.streaming.sinks import append_rows, read_appended
 
 SUBSCRIPTION_TABLE, INTENT_TABLE, SESSION_TABLE = "subscribed_ticks", "order_intents", "session_states"
@@ -117,11 +117,13 @@ def stream_tick_subscription(
     output_dir: str | None = None,
     codes: str = WATCHED_CODES,
     fields: str = "10;11;12",
+    every: str | None = None,
 ) -> DataFrame:
     """Deliver only the subscribed codes and fields of the feed, typed."""
     output_dir = output_folder(spark, output_dir)
     start = partial(start_tick_subscription, output_dir=output_dir, codes=codes, fields=fields)
-    replay(spark, data_dir, "ticks", output_dir, SUBSCRIPTION_TABLE, start, partial(subscribed, codes=codes))
+    job = LiveJob(SUBSCRIPTION_TABLE, "ticks", start, replayed=partial(subscribed, codes=codes))
+    job.run(spark, data_dir, output_dir, every)
     return read_appended(spark, output_dir, SUBSCRIPTION_TABLE)
 
 
@@ -132,19 +134,23 @@ def stream_price_trigger(
     codes: str = WATCHED_CODES,
     limit: int = 112_800,
     quantity: int = 20,
+    every: str | None = None,
 ) -> DataFrame:
     """Watch some codes and record a buy intent for every tick priced below the limit."""
     output_dir = output_folder(spark, output_dir)
     start = partial(start_price_trigger, output_dir=output_dir, codes=codes, limit=limit, quantity=quantity)
-    replay(spark, data_dir, "ticks", output_dir, INTENT_TABLE, start, partial(subscribed, codes=codes))
+    job = LiveJob(INTENT_TABLE, "ticks", start, replayed=partial(subscribed, codes=codes))
+    job.run(spark, data_dir, output_dir, every)
     return read_appended(spark, output_dir, INTENT_TABLE)
 
 
-def stream_session_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_session_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Follow the market's session signals for all codes and log each state."""
     output_dir = output_folder(spark, output_dir)
     start = partial(start_session_state, output_dir=output_dir)
-    replay(spark, data_dir, "ticks", output_dir, SESSION_TABLE, start, _signals)
+    LiveJob(SESSION_TABLE, "ticks", start, replayed=_signals).run(spark, data_dir, output_dir, every)
     states = read_appended(spark, output_dir, SESSION_TABLE)
     if stateless := states.where(F.col("session_state").isNull()).count():
         logging.getLogger(__name__).warning("%d session signals had no state field.", stateless)

@@ -103,7 +103,7 @@ def test_loading_run_by_run_through_a_stop_equals_loading_at_once(spark, land, o
     ]
     tuesday = [page(3, "A", [bar("20210308"), bar("20210301", "2")], bar_kind="week")]
     after_monday = harvest.harvest_week_bars(spark, land(code_lists=lists, bar_pages=monday), out).collect()
-    stop_before_publishing("tables/stock_week/load=000002")
+    stop_before_publishing("tables/stock_week/load=000000002")
     with pytest.raises(Stopped):
         harvest.harvest_week_bars(spark, land(code_lists=lists, bar_pages=tuesday), out)
     assert_rows(harvest.WEEK_BARS.table(spark, out).read(), after_monday)
@@ -132,7 +132,7 @@ def test_snapshots_lose_signs_and_a_bad_row_leaves_the_earlier_one(spark, land,
 def test_snapshots_resume_with_the_batch_that_stopped(spark, land, out, stop_before_publishing):
     data = land(snapshot_feed=[snapshot(n, f"C{n}", market_type="8" if n == 5 else "0") for n in range(7)])
     options = {"markets": ["0"], "start_row_id": 1, "batches": 3}
-    stop_before_publishing(f"tables/{SNAPSHOT_TABLE}/load=000002")
+    stop_before_publishing(f"tables/{SNAPSHOT_TABLE}/load=000000002")
     with pytest.raises(Stopped):
         harvest.harvest_snapshots(spark, data, out, **options)
     stored = harvest.harvest_snapshots(spark, data, out, **options)
@@ -143,7 +143,7 @@ def test_snapshots_resume_with_the_batch_that_stopped(spark, land, out, stop_bef
 def test_a_restarted_run_redoes_only_the_unfinished_job(spark, land, out, stop_before_publishing):
     pages = [page(n, "A", [bar("20210301")], bar_kind=kind) for n, kind in enumerate(["week", "month"])]
     data = land(code_lists=[code_list(1, "0", "A;")], bar_pages=pages)
-    stop_before_publishing("tables/stock_month/load=000001")
+    stop_before_publishing("tables/stock_month/load=000000001")
     with pytest.raises(Stopped):
         harvest.run_all_harvests(spark, data, out, ["week", "month"])
     assert_rows(

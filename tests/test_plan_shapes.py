@@ -71,5 +71,6 @@ def test_filters_and_column_choice_reach_the_scan(large, sample):
 
 
 def test_each_field_and_page_is_parsed_once(large, sample):
-    assert plan_of(ticks.day_bars_from_ticks(large, sample)).count("regexp_extract") == 2
+    # Price and quantity each have one test for plain text and one for padded text.
+    assert plan_of(ticks.day_bars_from_ticks(large, sample)).count("RLIKE") == 4
     assert plan_of(disclosures.balance_sheet_totals(large, sample)).count("ArrowEvalPython") == 1

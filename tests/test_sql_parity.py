@@ -30,7 +30,6 @@ from barloom.streaming import (
     monitors,
     monitors_sql,
     order_notices,
-    order_notices_sql,
     tick_feed,
     tick_feed_sql,
 )
@@ -47,7 +46,6 @@ STATED = {
     listings.harvest_work_list: listings_sql.HARVEST_WORK_LIST,
     listings.harvest_restart_list: listings_sql.HARVEST_RESTART_LIST,
     listings.code_coverage_audit: listings_sql.CODE_COVERAGE_AUDIT,
-    landing.read_landed_bar_files: landing_sql.BARS_IN_ARRIVAL_ORDER,
     landing.request_page_audit: landing_sql.REQUEST_PAGE_AUDIT,
     landing.bar_reject_report: landing_sql.BAR_REJECT_REPORT,
     landing.decode_status_codes: landing_sql.DECODE_STATUS_CODES,
@@ -55,6 +53,7 @@ STATED = {
     landing.day_summary_report: landing_sql.DAY_SUMMARY_REPORT,
     landing.ohlcv_first_page: landing_sql.OHLCV_FIRST_PAGE,
     landing.upsert_change_log: landing_sql.UPSERT_CHANGE_LOG,
+    landing.period_bar_audit: landing_sql.PERIOD_BAR_AUDIT,
     day_history.ohlcv_history: day_history_sql.OHLCV_HISTORY,
     day_history.ohlcv_value_as_of: day_history_sql.OHLCV_VALUE_AS_OF,
     day_history.latest_bars_per_code: day_history_sql.LATEST_BARS_PER_CODE,
@@ -99,7 +98,10 @@ STATED = {
     warrants.warrant_put_call_ratio: warrants_sql.WARRANT_PUT_CALL_RATIO,
     warrants.warrant_issuer_liquidity: warrants_sql.WARRANT_ISSUER_LIQUIDITY,
     warrants.warrant_moneyness: warrants_sql.WARRANT_MONEYNESS,
+    warrants.warrant_key_ratios: warrants_sql.WARRANT_KEY_RATIOS,
     executions.execution_holdings: executions_sql.EXECUTION_HOLDINGS,
+    executions.execution_classes: executions_sql.EXECUTION_CLASSES,
+    executions.holding_returns: executions_sql.HOLDING_RETURNS,
     executions.resolve_execution_codes: executions_sql.RESOLVE_EXECUTION_CODES,
     executions.order_fill_summary: executions_sql.ORDER_FILL_SUMMARY,
     executions.execution_slippage: executions_sql.EXECUTION_SLIPPAGE,
@@ -112,7 +114,7 @@ STATED = {
     monitors.stream_drop_alerts: monitors_sql.DROP_ALERTS,
     monitors.stream_quote_board: monitors_sql.QUOTE_BOARD,
     monitors.stream_feed_silences: monitors_sql.FEED_SILENCES,
-    order_notices.stream_execution_classes: order_notices_sql.EXECUTION_CLASSES,
+    order_notices.stream_execution_classes: executions_sql.EXECUTION_CLASSES,
 }
 
 each_job = pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)

@@ -44,7 +44,7 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(table, rows, out):
     table.replace(rows(("0", "A", 1), ("10", "B", 2)))
     table.merge(rows(("10", "C", 3)), DataFrame.union)
     assert_rows(table.read(), [("0", "A", 1), ("10", "B", 2), ("10", "C", 3)])
-    assert [path.name for path in Path(out, "load=000002").glob("market=*")] == ["market=10"]
+    assert [path.name for path in Path(out, "load=000000002").glob("market=*")] == ["market=10"]
 
 
 @pytest.mark.parametrize(
@@ -72,7 +72,7 @@ def test_a_writer_expires_only_its_own_superseded_loads(spark, table, rows, out)
     table.expire_own_loads(keep=2)
     assert sorted(int(path.name[-1]) for path in Path(out).iterdir()) == [1, 2, 4, 5]
     assert_rows(table.read(), [("0", "A", 3), ("10", "B", 0)])
-    assert table.superseded() == [f"{out}/load=000004", f"{out}/load=000001"]
+    assert table.superseded() == [f"{out}/load=000000004", f"{out}/load=000000001"]
 
 
 def test_bar_files_bind_by_header_and_set_unreadable_lines_aside(spark, tmp_path, out):

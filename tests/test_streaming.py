@@ -1,5 +1,7 @@
 """Live jobs fed batch by batch, with a restart from saved progress before every batch."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -8,12 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from barloom.functions.ticks import SESSION_SIGNAL
 from barloom.operators.holdings import BUY, SELL
+from barloom.sources import journal
 from barloom.sources.folders import Folder
-from barloom.sources.landed import stream_feed
+from barloom.sources.landed import Feed
 from barloom.sources.quarantine import read_quarantine
 from barloom.sources.warehouse import open_table
 from barloom.streaming import live_bars, monitors, order_notices, tick_feed
-from barloom.streaming.replay import await_all
+from barloom.streaming.delivery import await_all
 from barloom.streaming.sinks import read_appended
 from tests.rows import bar, notice, page, tick, trade
 from tests.support import assert_rows, at
@@ -26,7 +29,7 @@ def deliver(spark, feed_frame, tmp_path):
     def run(start, feed: str, rows: list[dict]):
         inbox = str(tmp_path / "inbox")
         feed_frame(feed, rows).write.mode("append").parquet(inbox)
-        queries = start(stream_feed(spark, inbox, feed))
+        queries = start(Feed(feed, Folder(spark, inbox)).stream())
         await_all(queries)
         return queries
 
@@ -80,7 +83,7 @@ def test_an_older_page_never_replaces_a_newer_bar(spark, deliver, out):
     start = partial(live_bars.start_bar_upsert, output_dir=out)
     deliver(start, "bar_pages", [page(5, "A", [bar("20210310", "5"), bar("20191230", "5")])])
     deliver(start, "bar_pages", [page(2, "A", [bar("20210310", "2"), bar("20210309", "2"), bar("")])])
-    stored = open_table(spark, out, live_bars.DAY_TABLE, live_bars.DAY_LAYOUT).read()
+    stored = live_bars.day_table(spark, out).read()
     assert_rows(stored.select("dt", "close_price"), [("20210310", 5), ("20210309", 2), ("20191230", 5)])
     assert_rows(read_quarantine(spark, out, live_bars.DAY_TABLE).select("reason"), [("bar_time: blank_time",)])
 
@@ -128,20 +131,22 @@ NOTICES = [notice(n, side, unfilled, **fields) for n, (side, unfilled, fields, _
 CLASSES = [(n, step[-1]) for n, step in enumerate(STORY)]
 
 
-def test_holdings_outlive_batches_and_redelivery(spark, deliver, out):
+def test_holdings_outlive_batches_folds_and_redelivery(spark, deliver, out, monkeypatch):
+    monkeypatch.setattr(journal, "ENTRIES_PER_FOLD", 2)
     for delivered in (5, 11, 11, 12):
         deliver(partial(order_notices.start_execution_classes, output_dir=out), "executions", NOTICES[:delivered])
-    classes = open_table(spark, out, order_notices.CLASS_TABLE, order_notices.CLASS_LAYOUT).read()
+    classes = order_notices.read_execution_classes(spark, out)
     assert_rows(classes.select("event_id", "event_class"), CLASSES)
 
 
-@pytest.mark.parametrize("table", [order_notices.CLASS_TABLE, order_notices.POSITION_TABLE])
+@pytest.mark.parametrize("table", [f"{order_notices.POSITION_TABLE}/journal", order_notices.POSITION_TABLE])
 def test_a_stop_right_after_a_write_loses_and_doubles_nothing(spark, land, out, monkeypatch, table):
+    monkeypatch.setattr(journal, "ENTRIES_PER_FOLD", 1)
     data, mark = land(executions=NOTICES), Folder.mark
 
     def mark_then_stop(folder: Folder, name: str) -> None:
         mark(folder, name)
-        if folder.path.endswith(f"tables/{table}/load=000002"):
+        if folder.path.endswith(f"tables/{table}/load=000000002"):
             raise InterruptedError
 
     monkeypatch.setattr(Folder, "mark", mark_then_stop)
@@ -162,7 +167,8 @@ def test_a_replay_takes_several_batches_and_running_it_again_adds_nothing(spark,
 def test_a_job_with_an_interval_keeps_running(spark, feed_frame, tmp_path, out):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    (query,) = monitors.start_quote_board(stream_feed(spark, str(inbox), "ticks"), out, every="100 milliseconds")
+    ticks = Feed("ticks", Folder(spark, str(inbox))).stream()
+    (query,) = monitors.start_quote_board(ticks, out, every="100 milliseconds")
     try:
         for price in (5, 6):
             feed_frame("ticks", [trade(price, "09:00", price)]).write.mode("append").parquet(str(inbox))
@@ -170,3 +176,36 @@ def test_a_job_with_an_interval_keeps_running(spark, feed_frame, tmp_path, out):
             assert monitors.read_quote_board(spark, out).first().price == price
     finally:
         query.stop()
+
+
+def test_a_job_follows_its_landed_feed_with_state_on_disk_until_it_is_stopped(spark, feed_frame, tmp_path, out):
+    def land_tick(tick_id: int) -> None:
+        feed_frame("ticks", [trade(tick_id, "09:00", 5)]).write.mode("append").parquet(f"{tmp_path}/ticks.parquet")
+
+    land_tick(1)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(tick_feed.stream_price_trigger, spark, str(tmp_path), out, "A", every="100 milliseconds")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for tick_id in (1, 2):
+                land_tick(tick_id)
+                query.processAllAvailable()
+            assert "rocksdbPutCount" in query.recentProgress[0].stateOperators[0].customMetrics
+        finally:
+            query.stop()
+        assert_rows(job.result().select("tick_id"), [(1,), (2,)])
+    assert not Path(out, "replay").exists()
+
+
+def test_a_job_that_needs_no_order_streams_many_files_where_they_lie(spark, feed_frame, tmp_path, out):
+    def board_after(*prices: int) -> int:
+        for price in prices:
+            landed = feed_frame("ticks", [trade(price, f"09:0{price}", price)])
+            landed.write.mode("append").parquet(f"{tmp_path}/ticks.parquet")
+        return monitors.stream_quote_board(spark, str(tmp_path), out).first().price
+
+    assert board_after(3, 1, 2) == 3
+    assert board_after(4) == 4
+    assert not Path(out, "replay").exists()
