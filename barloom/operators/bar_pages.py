@@ -15,6 +15,7 @@ from barloom.functions.text import (
     trimmed,
     trims_to,
 )
+from barloom.operators.joins import join_summary
 from barloom.operators.ordering import last_per_key, running, top_rows
 from barloom.sources.schemas import AMOUNTS, BAR_FIELDS, MINUTE_AMOUNTS, MINUTE_SIZES, OHLCV, minute_kind
 
@@ -56,16 +57,17 @@ def raw_bars(pages: DataFrame) -> DataFrame:
 
 
 def pages_to_load(pages: DataFrame, wanted: DataFrame, cap: int) -> DataFrame:
-    """The pages of ``wanted`` codes, with their ``stock_name``, cut down to each request's first ``cap`` bars.
+    """The distinct pages of ``wanted`` codes, named, and cut down to each request's first ``cap`` bars.
 
-    A cap of 0 keeps all. Which pages count, and how much room each has, is worked out on page sizes alone.
-    The bars are therefore shuffled at most once, and none is sorted or numbered.
+    A cap of 0 keeps all. Which pages count, and how much room each has, is worked out on page headers alone.
+    The bars themselves are shuffled once, by page, which both removes copies and meets those headers.
     """
     columns = [*PAGE_ORIGIN, "stock_name"]
+    headers = join_summary(page_headers(pages), wanted, LISTING)
     if not cap:
-        return pages.join(wanted, LISTING).select(*columns, "bars")
-    sizes = page_headers(pages).where(F.col("bar_count") > 0).join(wanted, LISTING)
-    sizes = sizes.select("request_id", "page_id", "stock_name", "bar_count").distinct()
+        names = distinct_pages(headers.select("page_id", "stock_name"))
+        return distinct_pages(pages).join(names, "page_id").select(*columns, "bars")
+    sizes = headers.where(F.col("bar_count") > 0).select("request_id", "page_id", "stock_name", "bar_count").distinct()
     through = F.sum("bar_count").over(Window.partitionBy("request_id").orderBy("page_id"))
     room = (
         top_rows(sizes, ["request_id"], ["page_id"], cap, "turn")
@@ -73,7 +75,7 @@ def pages_to_load(pages: DataFrame, wanted: DataFrame, cap: int) -> DataFrame:
         .where(F.col("room") > 0)
     )
     return (
-        pages.withColumn("bars", F.slice("bars", 1, cap))
+        distinct_pages(pages.withColumn("bars", F.slice("bars", 1, cap)))
         .join(room, "page_id")
         .select(*columns, F.slice("bars", 1, F.col("room").cast("int")).alias("bars"))
     )

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from barloom.functions.text import is_real_date, real_date
-from barloom.operators.joins import join_summary
+from barloom.operators.joins import narrowed_to
 from barloom.operators.recency import recency
+from barloom.session import checkpointed
 from barloom.sources.schemas import PRICES
 
 DAY = ["stock_code", "dt"]
@@ -39,6 +40,11 @@ def distinct_bars(day_bars: DataFrame, *columns: str) -> DataFrame:
     return day_bars.select(*DAY, *columns).distinct()
 
 
+def one_per_day(day_bars: DataFrame, *numbers: str) -> DataFrame:
+    """As ``distinct_bars`` for numeric columns, but partitioned so that a join on code and day needs no shuffle."""
+    return day_bars.select(*DAY, *numbers).dropDuplicates(DAY)
+
+
 def priced_bars(day_bars: DataFrame, *columns: str) -> DataFrame:
     """As ``distinct_bars``, with the close, leaving out halted and broken days whose close is not above 0."""
     return distinct_bars(day_bars.where(F.col("close_price") > 0), "close_price", *columns)
@@ -184,8 +190,9 @@ def back_adjust(
 
     The factor is the lower median of fresh over stored, so a few revised days cannot pass for a split.
     """
-    factors = (
-        priced_bars(day_bars)
+    priced = day_bars.where(F.col("close_price") > 0)
+    factors = checkpointed(
+        one_per_day(priced, "close_price")
         .join(fresh_closes, DAY)
         .groupBy("stock_code")
         .agg(
@@ -194,7 +201,10 @@ def back_adjust(
         )
         .where((F.col("overlap") >= least_overlap) & ~F.col("factor").between(1 - tolerance, 1 + tolerance))
     )
-    affected = join_summary(day_bars.where(F.col("close_price") > 0), factors, ["stock_code"])
-    return distinct_bars(affected, "factor", *PRICES, "volume").withColumns(
-        {**{name: F.col(name) * F.col("factor") for name in PRICES}, "volume": F.col("volume") / F.col("factor")}
+    factor = F.col("factor")
+    return (
+        distinct_bars(narrowed_to(priced, factors), *PRICES, "volume")
+        .join(factors, "stock_code")
+        .withColumns({**{name: F.col(name) * factor for name in PRICES}, "volume": F.col("volume") / factor})
+        .select(*DAY, factor, *PRICES, "volume")
     )

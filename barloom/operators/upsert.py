@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.text import real_date
 from barloom.operators.bar_pages import ARRIVAL
-from barloom.operators.history import PERIODS, combined_bar, priced_bars
+from barloom.operators.history import DAY, PERIODS, combined_bar, one_per_day, priced_bars
 from barloom.operators.ordering import last_per_key
 from barloom.operators.recency import recency
 from barloom.sources.schemas import AMOUNTS, PRICES
@@ -31,14 +31,13 @@ def upsert_bars(
 
 def change_log(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """For each incoming code and ``dt``, whether loading it would insert, update or change nothing."""
-    key = ["stock_code", "dt"]
-    old = stored.select(*key, *AMOUNTS).distinct().select(*key, F.struct(*AMOUNTS).alias("old"))
-    new = incoming.groupBy(*key).agg(
+    old = one_per_day(stored, *AMOUNTS).select(*DAY, F.struct(*AMOUNTS).alias("old"))
+    new = incoming.groupBy(*DAY).agg(
         F.max_by(F.struct(*AMOUNTS), F.struct(*ARRIVAL)).alias("new"), F.count("*").alias("versions")
     )
     action = F.when(F.col("old").isNull(), "insert").when(F.col("old") == F.col("new"), "same").otherwise("update")
-    return new.join(old, key, "left").select(
-        *key,
+    return new.join(old, DAY, "left").select(
+        *DAY,
         action.alias("action"),
         "versions",
         F.col("old.close_price").alias("old_close"),

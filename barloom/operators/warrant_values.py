@@ -16,9 +16,11 @@ from barloom.functions.text import (
 )
 from barloom.operators.asof import as_of_lookup
 from barloom.operators.history import priced_bars
+from barloom.operators.joins import narrowed_to
 from barloom.operators.ordering import exact_medians
 from barloom.operators.series import usable_closes
 from barloom.operators.warrant_screens import QUOTE, maturity_month
+from barloom.session import checkpointed
 
 # Values of right_type: plain, digital and knock-out warrants.
 CALL, PUT = "콜", "풋"
@@ -94,13 +96,13 @@ def share_spots(
     underlyings: DataFrame, series_feed: DataFrame, instruments: DataFrame, day_bars: DataFrame
 ) -> DataFrame:
     """Closes of the underlyings that are not series. A name shared by several codes means the lowest."""
-    codes = (
+    codes = checkpointed(
         instruments.groupBy(text("stock_name").alias("underlying"))
         .agg(F.min("stock_code").alias("stock_code"))
         .join(underlyings.select("underlying").distinct(), "underlying", "left_semi")
         .join(series_feed.select(F.col("symbol").alias("underlying")), "underlying", "left_anti")
     )
-    closes = priced_bars(day_bars.join(codes, "stock_code"), "underlying")
+    closes = priced_bars(narrowed_to(day_bars, codes)).join(codes, "stock_code")
     return closes.select(
         "underlying", real_date("dt").alias("spot_date"), F.col("close_price").cast("double").alias("spot")
     ).where(F.col("spot_date").isNotNull())

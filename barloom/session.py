@@ -18,10 +18,19 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even where that costs a further shuffle downstream.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing, without sorting either side, when one side's partitions turn out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Market data compresses so well that a quarter of a megabyte is worth a task when cores would idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "256k",
+    # Streams run in copies of the session. These let them share generated code instead of compiling it anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -36,14 +36,16 @@ class LiveJob:
     """A live job and what it asks of its feed.
 
     ``start`` takes the stream and ``every`` and returns the running queries. ``in_order`` says whether rows
-    must come in arrival order. ``replayed`` shapes the feed for a replay as a subscription would: rows and
-    columns that it leaves out are not copied, and the job reads such columns as null.
+    must come in arrival order, and ``state_store`` whether the queries keep state in Spark rather than in a
+    table. ``replayed`` shapes the feed for a replay as a subscription would: rows and columns that it leaves
+    out are not copied, and the job reads such columns as null.
     """
 
     name: str
     feed: str
     start: Callable[..., Sequence[StreamingQuery]]
     in_order: bool = True
+    state_store: bool = False
     replayed: Callable[[DataFrame], DataFrame] | None = None
 
     def run(self, spark: SparkSession, data_dir: str, output_dir: str, every: str | None = None) -> None:
@@ -82,7 +84,7 @@ class LiveJob:
             _write_waves(rows, _arrival(self.feed), batches, staging)
 
         inbox.folder.create()
-        settings = _state_settings(root.spark, root.size())
+        settings = _state_settings(root.spark, root.size()) if self.state_store else {}
         waiting = sorted(current(staging).entries(_WAVE), key=lambda wave: int(wave.name.removeprefix(_WAVE)))
         for wave in waiting:
             wave.move_to(inbox.folder / wave.name)

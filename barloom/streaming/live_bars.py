@@ -44,7 +44,8 @@ def start_minute_bars(
     """Append each bar once it is finished, and set aside trades that arrive too long after their time.
 
     Lateness is judged from a trade's own two times, so it does not depend on batch boundaries. The ticks
-    must come in arrival order, give or take a minute.
+    must come in arrival order, give or take a minute. Copies are removed by a first aggregate, which unlike
+    ``dropDuplicates`` on a stream thins them out before the shuffle.
     """
     trades = trade_messages(ticks, "received_at")
     late = F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {late_after_minutes} MINUTES")
@@ -61,8 +62,9 @@ def start_minute_bars(
         .withColumn("event_time", as_instant(F.col("ts")))
         .withWatermark("event_time", delay)
         .unionByName(arrival_clock, allowMissingColumns=True)
-        .dropDuplicates(["tick_id", "event_time"])
-        .groupBy("stock_code", F.window("event_time", f"{minutes} minutes"))
+        .groupBy("tick_id", "stock_code", "ts", "price", "quantity", F.window("event_time", f"{minutes} minutes"))
+        .count()
+        .groupBy("stock_code", "window")
         .agg(*bar_measures(), F.count("tick_id").alias("trades"))
         .where(F.col("trades") > 0)
         .withColumn("window", time_text(as_wall_clock(F.col("window.start"))))
@@ -105,7 +107,8 @@ def stream_minute_bars(
     def with_ending(ticks: DataFrame) -> DataFrame:
         return ticks.unionByName(end_of_feed(ticks, minutes + late_after_minutes + 2))
 
-    LiveJob(MINUTE_TABLE, "ticks", start, replayed=with_ending).run(spark, data_dir, output_dir, every)
+    job = LiveJob(MINUTE_TABLE, "ticks", start, state_store=True, replayed=with_ending)
+    job.run(spark, data_dir, output_dir, every)
     return read_appended(spark, output_dir, MINUTE_TABLE)
 
 

@@ -49,10 +49,16 @@ def once_each(ticks: DataFrame, *columns: str | Column) -> DataFrame:
 
     The watermark follows the arrival clock, not the exchange time, so a tick may be hours late and still
     count. A copy carries its first arrival time: it is either still remembered or behind the watermark.
+
+    A stream drops copies only after the shuffle, so a tick that is redelivered in a loop would flood one task.
+    A first, salted pass spreads its copies and lets through one per input partition.
     """
     return (
         ticks.select("tick_id", *columns, as_instant(F.col("received_at")).alias("arrival"))
         .withWatermark("arrival", ARRIVAL_DISORDER)
+        .withColumn("salt", F.spark_partition_id())
+        .dropDuplicates(["tick_id", "arrival", "salt"])
+        .drop("salt")
         .dropDuplicates(["tick_id", "arrival"])
         .drop("arrival")
     )
@@ -122,7 +128,7 @@ def stream_tick_subscription(
     """Deliver only the subscribed codes and fields of the feed, typed."""
     output_dir = output_folder(spark, output_dir)
     start = partial(start_tick_subscription, output_dir=output_dir, codes=codes, fields=fields)
-    job = LiveJob(SUBSCRIPTION_TABLE, "ticks", start, replayed=partial(subscribed, codes=codes))
+    job = LiveJob(SUBSCRIPTION_TABLE, "ticks", start, state_store=True, replayed=partial(subscribed, codes=codes))
     job.run(spark, data_dir, output_dir, every)
     return read_appended(spark, output_dir, SUBSCRIPTION_TABLE)
 
@@ -139,7 +145,7 @@ def stream_price_trigger(
     """Watch some codes and record a buy intent for every tick priced below the limit."""
     output_dir = output_folder(spark, output_dir)
     start = partial(start_price_trigger, output_dir=output_dir, codes=codes, limit=limit, quantity=quantity)
-    job = LiveJob(INTENT_TABLE, "ticks", start, replayed=partial(subscribed, codes=codes))
+    job = LiveJob(INTENT_TABLE, "ticks", start, state_store=True, replayed=partial(subscribed, codes=codes))
     job.run(spark, data_dir, output_dir, every)
     return read_appended(spark, output_dir, INTENT_TABLE)
 
@@ -150,7 +156,7 @@ def stream_session_state(
     """Follow the market's session signals for all codes and log each state."""
     output_dir = output_folder(spark, output_dir)
     start = partial(start_session_state, output_dir=output_dir)
-    LiveJob(SESSION_TABLE, "ticks", start, replayed=_signals).run(spark, data_dir, output_dir, every)
+    LiveJob(SESSION_TABLE, "ticks", start, state_store=True, replayed=_signals).run(spark, data_dir, output_dir, every)
     states = read_appended(spark, output_dir, SESSION_TABLE)
     if stateless := states.where(F.col("session_state").isNull()).count():
         logging.getLogger(__name__).warning("%d session signals had no state field.", stateless)
