@@ -65,25 +65,27 @@ def without_space(value: ColumnOrName) -> Column:
     return F.regexp_replace(value, f"{_SPACE}+", "")
 
 
-def _parsed(value: ColumnOrName, pattern: str, kind: str) -> Column:
-    """The value as ``kind`` if the pattern is all the text holds besides padding.
+def _parsed(value: ColumnOrName, digits: str, kind: str, many_signs: bool = False) -> Column:
+    """The value as ``kind`` if a sign and ``digits`` are all that the text holds besides padding.
 
-    A cast skips ASCII padding by itself. Trimming costs more than the test and the cast together, so only
-    the rare value with other padding is trimmed.
+    A cast reads ASCII padding and one sign by itself. Trimming costs more than the test and the cast together,
+    so only the rare value with other padding, or with ``many_signs``, is trimmed.
     """
     raw = F.col(value) if isinstance(value, str) else value
-    plain, padded = _matches(raw, rf"\s*+{pattern}\s*+"), _matches(raw, f"{_SPACE}*+{pattern}{_SPACE}*+")
-    return F.when(plain, raw).when(padded, trimmed(raw)).cast(kind)
+    signs, outside = (r"\+*+-*+", f"{WHITE_SPACE}+-") if many_signs else ("[+-]?", WHITE_SPACE)
+    plain = _matches(raw, rf"\s*+[+-]?{digits}\s*+")
+    padded = _matches(raw, f"{_SPACE}*+{signs}{digits}{_SPACE}*+")
+    return F.when(plain, raw).when(padded, F.btrim(raw, F.lit(outside))).cast(kind)
 
 
 def integer(value: ColumnOrName) -> Column:
     """An optional sign and up to 18 ASCII digits, as a signed bigint."""
-    return _parsed(value, f"[+-]?{_DIGITS}", "long")
+    return _parsed(value, _DIGITS, "long")
 
 
 def number(value: ColumnOrName) -> Column:
     """An integer with optional decimals, as a signed double."""
-    return _parsed(value, f"[+-]?{_DECIMAL}", "double")
+    return _parsed(value, _DECIMAL, "double")
 
 
 def magnitude(value: ColumnOrName) -> Column:
@@ -93,21 +95,17 @@ def magnitude(value: ColumnOrName) -> Column:
 
 def nonzero_magnitude(value: ColumnOrName) -> Column:
     """As ``magnitude``, with zero, the feed's way of saying "no value", as null."""
-    return F.abs(_parsed(value, f"[+-]?(?=0*+[1-9]){_DIGITS}", "long"))
-
-
-def _without_signs(value: ColumnOrName, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(value, rf"\A{_SPACE}*+\+*+-*+({pattern}){_SPACE}*+\z", 1), F.lit(""))
+    return F.abs(_parsed(value, f"(?=0*+[1-9]){_DIGITS}", "long"))
 
 
 def unsigned_integer(value: ColumnOrName) -> Column:
     """The bigint left once any leading ``+`` signs and then any leading ``-`` signs are dropped."""
-    return _without_signs(value, _DIGITS).cast("long")
+    return F.abs(_parsed(value, _DIGITS, "long", many_signs=True))
 
 
 def unsigned_number(value: ColumnOrName) -> Column:
     """As ``unsigned_integer``, allowing decimals."""
-    return _without_signs(value, _DECIMAL).cast("double")
+    return F.abs(_parsed(value, _DECIMAL, "double", many_signs=True))
 
 
 def blank_as_zero(value: ColumnOrName, parsed: Column) -> Column:

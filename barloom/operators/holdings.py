@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.text import is_blank, magnitude, text, trims_to
-from barloom.operators.slicing import SLICE, SPLIT, attach, sliced
+from barloom.operators.slicing import SLICE, SPLIT, attach, by_slice, sliced
 
 # Values of event_kind and of side.
 ORDER_KIND, BALANCE_KIND = "0", "1"
@@ -106,7 +106,7 @@ def replay(notices: DataFrame, like: DataFrame | None = None) -> DataFrame:
     in_slice = Window.partitionBy(*POSITION, SLICE).orderBy("event_id")
     before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     placed = (
-        sliced(notices, POSITION, ["event_id"], like)
+        by_slice(sliced(notices, POSITION, ["event_id"], like), POSITION)
         .withColumn("_place", F.row_number().over(in_slice))
         .withColumn("_anchor", F.max(F.when(~_done(SELL), F.col("_place"))).over(before))
     )

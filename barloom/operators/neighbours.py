@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.history import priced_bars, with_returns
+from barloom.operators.history import DAY, priced_bars, with_returns
 from barloom.operators.ordering import top_rows
+from barloom.operators.recency import latest_bars
 from barloom.session import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -27,8 +28,12 @@ CODES_PER_TILE = 2048
 
 
 def recent_patterns(day_bars: DataFrame, days: int = 20) -> DataFrame:
-    """The unit ``pattern`` of each code that has varying returns on all of the market's last ``days`` days."""
-    returns = with_returns(priced_bars(day_bars)).where(F.col("day_return").isNotNull())
+    """The unit ``pattern`` of each code that has varying returns on all of the market's last ``days`` days.
+
+    Those days are among the last ones of every code that has them, so the rest of its history is cut first.
+    """
+    recent = with_returns(latest_bars(priced_bars(day_bars), days + 1))
+    returns = checkpointed(recent.select(*DAY, "day_return").dropna())
     last_days = returns.select("dt").distinct().orderBy(F.desc("dt")).limit(days)
     length = F.col("deviation") * math.sqrt(days)
     return (

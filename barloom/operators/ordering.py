@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.text import ColumnOrName
-from barloom.operators.slicing import SLICE, SPLIT, attach, sliced
+from barloom.operators.slicing import SLICE, SPLIT, attach, by_slice, sliced
 from barloom.session import checkpointed
 
 
@@ -61,7 +61,7 @@ def running(
         .select(*keys, *(fold(name).over(earlier_slices).alias(f"_{name}") for name, fold, _, _ in totals))
     )
     results = [merge(F.col(f"_{name}"), fold(value).over(so_far)).alias(name) for name, fold, merge, value in totals]
-    return attach(rows, carried, group).select(*frame.columns, *results)
+    return attach(by_slice(rows, group), carried, group).select(*frame.columns, *results)
 
 
 def _add(left: Column, right: Column) -> Column:

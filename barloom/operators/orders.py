@@ -73,9 +73,11 @@ def slippage(executions: DataFrame, ticks: DataFrame) -> DataFrame:
         .agg(F.max("tick_id").alias("tick_id"), F.max_by("price", "tick_id").alias("market_price"))
         .withColumn("trade_date", F.col("traded_at").cast("date"))
     )
+    notices, moments = executions.select("stock_code", "ts", "event_id"), ticks.select("stock_code", "ts")
+    both_feeds = with_trade_date(notices.unionByName(moments, allowMissingColumns=True))
     excess = F.col("fill_price") - F.col("market_price")
     return (
-        as_of_join(fills, market, CODE_DAY, "ts", "traded_at", slice_like=with_trade_date(ticks))
+        as_of_join(fills, market, CODE_DAY, "ts", "traded_at", slice_like=both_feeds)
         .withColumn("slippage_bps", 10_000.0 * F.when(F.col("buy"), excess).otherwise(-excess) / F.col("market_price"))
         .select("event_id", "account_id", "stock_code", "fill_price", "tick_id", "market_price", "slippage_bps")
     )

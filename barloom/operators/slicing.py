@@ -69,6 +69,11 @@ def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
+def by_slice(frame: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The shuffle that a window over slices needs. Spark would skip it for rows already partitioned by group."""
+    return frame.repartition(*group, SLICE)
+
+
 def attach(frame: DataFrame, summaries: DataFrame, group: Sequence[str]) -> DataFrame:
     """Give the rows of split groups their slice's summary, and all other rows nulls.
 

@@ -142,9 +142,8 @@ def session_signals(ticks: DataFrame) -> DataFrame:
         ticks.where(F.col("real_type") == SESSION_SIGNAL)
         .withColumn("state", nonblank(tick_field(Field.SESSION_STATE)))
         .where(F.col("state").isNotNull())
-        .groupBy(F.col("ts").alias("signalled_at"))
+        .groupBy("ts")
         .agg(F.max_by("state", "tick_id").alias("session_state"))
-        .withColumn("trade_date", F.col("signalled_at").cast("date"))
     )
 
 
@@ -153,13 +152,12 @@ def totals_by_session_state(ticks: DataFrame) -> DataFrame:
 
     The state is found once per distinct moment and joined back, so the trades themselves are never sorted.
     """
-    moments = with_trade_date(ticks.select("ts").distinct())
-    states = as_of_join(
-        moments, session_signals(ticks), ["trade_date"], "ts", "signalled_at", slice_like=with_trade_date(ticks)
-    )
+    moments = checkpointed(with_trade_date(ticks.select("ts").distinct().join(session_signals(ticks), "ts", "left")))
+    signal = F.when(F.col("session_state").isNotNull(), F.struct("ts", "session_state"))
+    states = running(moments, ["trade_date"], ["ts"], highs={"latest": signal})
     return (
         distinct_trades(ticks)
-        .join(states.select("ts", "session_state"), "ts")
+        .join(states.select("ts", "latest.session_state"), "ts")
         .fillna({"session_state": "none"})
         .groupBy(*CODE_DAY, "session_state")
         .agg(

@@ -1,5 +1,6 @@
 """Which codes exist, and which of them a harvest should fetch."""
 
+import datetime
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -33,11 +34,13 @@ class Scope:
     """The part of the market lists that a run covers. Empty ``markets`` or ``codes`` mean all.
 
     ``start_ordinal`` resumes a run that was cut off: it skips the earlier entries of the first market only.
+    ``received_from`` is the first day, as yyyyMMdd, whose pages belong to the run.
     """
 
     markets: Sequence[str] = ()
     codes: Sequence[str] = ()
     start_ordinal: int = 1
+    received_from: str | None = None
 
     def __post_init__(self):
         if self.start_ordinal > 1 and not self.markets:
@@ -55,6 +58,13 @@ class Scope:
             entries = entries.where(later_market | (F.col("ordinal") >= self.start_ordinal))
         return entries
 
+    def recent(self, pages: DataFrame) -> DataFrame:
+        """The pages that were received in time for the scope."""
+        if self.received_from is None:
+            return pages
+        first_day = F.lit(datetime.date.fromisoformat(self.received_from))
+        return pages.where(F.col("received_at") >= first_day.cast("timestamp_ntz"))
+
 
 def _entry_count() -> Column:
     """Every entry of a list piece ends in ';'. Text after the last one is a fragment and does not count."""

@@ -1,6 +1,10 @@
 """The harvests: landed bar pages and snapshots, cleaned and upserted into the warehouse.
 
 Every load is published in one step and is idempotent, so a harvest that stopped is simply run again.
+
+The bar harvests share their options. ``markets``, ``codes`` and ``start_ordinal`` choose from the market lists,
+``cap`` is the number of bars kept of each request (0 for all), and ``received_from`` (yyyyMMdd) skips the
+pages of earlier days, so that a daily load does not read them again.
 """
 
 from collections.abc import Sequence
@@ -55,12 +59,12 @@ def load_bars(
     """
     pages, code_lists, instruments = read_feeds(spark, data_dir, "bar_pages", "code_lists", "instruments")
     wanted = codes_to_harvest(code_lists, instruments, scope, warrant_names)
-    pages = bar_pages.pages_to_load(bar_pages.pages_of(pages, family.bar_kind), wanted, cap)
+    pages = bar_pages.pages_to_load(bar_pages.pages_of(scope.recent(pages), family.bar_kind), wanted, cap)
     table = family.table(spark, output_dir)
     upsert = partial(upsert_bars, series=["target", "stock_code"], time=family.time, number=family.number)
 
     with cached(bar_pages.clean_bars(bar_pages.raw_bars(pages), family.intraday)) as checked:
-        quarantine(bar_pages.rejected(checked).distinct(), output_dir, family.table_name)
+        quarantine(bar_pages.rejected(checked), output_dir, family.table_name)
         incoming = bar_pages.accepted(checked).withColumns(
             {family.time: F.col("bar_time"), "target": target_of("market_type")}
         )
@@ -79,6 +83,7 @@ def harvest_day_bars(
     codes: Sequence[str] = (),
     cap: int = 60,
     start_ordinal: int = 1,
+    received_from: str | None = None,
 ) -> DataFrame:
     """Upsert the latest day bars of every listed code into the per-market day tables.
 
@@ -87,7 +92,7 @@ def harvest_day_bars(
     mixed, history = Feed.find(spark, data_dir, "day_bars"), None
     if mixed.folder.exists():
         history = mixed.read().distinct().withColumn("target", target_of("market_type"))
-    scope = Scope(markets, codes, start_ordinal)
+    scope = Scope(markets, codes, start_ordinal, received_from)
     return load_bars(spark, data_dir, output_folder(spark, output_dir), DAY_BARS, scope, cap, DAY_WARRANTS, history)
 
 
@@ -99,13 +104,14 @@ def harvest_minute_bars(
     codes: Sequence[str] = (),
     cap: int = 78,
     start_ordinal: int = 1,
+    received_from: str | None = None,
     sizes: Sequence[int] = MINUTE_SIZES,
 ) -> DataFrame:
     """Upsert the latest minute bars of every listed code into tables per bar size and market.
 
     The default cap is one session of five-minute bars.
     """
-    output_dir, scope = output_folder(spark, output_dir), Scope(markets, codes, start_ordinal)
+    output_dir, scope = output_folder(spark, output_dir), Scope(markets, codes, start_ordinal, received_from)
 
     def load(minutes: int) -> DataFrame:
         stored = load_bars(spark, data_dir, output_dir, minute_family(minutes), scope, cap, MINUTE_WARRANTS)
@@ -122,9 +128,10 @@ def harvest_week_bars(
     codes: Sequence[str] = (),
     cap: int = 0,
     start_ordinal: int = 1,
+    received_from: str | None = None,
 ) -> DataFrame:
     """Upsert the week bars of every listed code, by default their whole history, into per-market tables."""
-    scope = Scope(markets, codes, start_ordinal)
+    scope = Scope(markets, codes, start_ordinal, received_from)
     return load_bars(spark, data_dir, output_folder(spark, output_dir), WEEK_BARS, scope, cap)
 
 
@@ -136,9 +143,10 @@ def harvest_month_bars(
     codes: Sequence[str] = (),
     cap: int = 0,
     start_ordinal: int = 1,
+    received_from: str | None = None,
 ) -> DataFrame:
     """Upsert the month bars of every listed code, by default their whole history, into per-market tables."""
-    scope = Scope(markets, codes, start_ordinal)
+    scope = Scope(markets, codes, start_ordinal, received_from)
     return load_bars(spark, data_dir, output_folder(spark, output_dir), MONTH_BARS, scope, cap)
 
 

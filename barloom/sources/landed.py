@@ -7,11 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.sources.folders import Folder
 from barloom.sources.schemas import FEEDS
 
-# Formats in the order in which they are looked for, with their reader options. CSV suits flat feeds only.
+# Formats in the order in which they are looked for, with their reader options. CSV suits flat feeds only;
+# there "" is the empty text, while an unquoted empty field or \N is null.
 FORMATS = {
     "parquet": {},
     "json": {"mode": "FAILFAST"},
-    "csv": {"mode": "FAILFAST", "header": True, "enforceSchema": False, "multiLine": True, "escape": '"'},
+    "csv": {
+        "mode": "FAILFAST",
+        "header": True,
+        "enforceSchema": False,
+        "multiLine": True,
+        "escape": '"',
+        "nullValue": r"\N",
+    },
 }
 
 

@@ -1,7 +1,9 @@
 """Stored Parquet tables with a declared layout, replaced partition by partition."""
 
-from collections.abc import Callable, Mapping
+import operator
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +55,10 @@ class Layout:
 
     def _nulls(self, rows: DataFrame) -> DataFrame:
         column = F.coalesce(*(F.when(F.col(name).isNull(), f"Null {name}") for name in self.required))
-        return rows.where(" OR ".join(f"{name} IS NULL" for name in self.required)).select(self._fault(column))
+        # A test that mixed partition and data columns could use neither folder names nor footers.
+        stored = [name for name in self.required if name not in self.partition_by]
+        in_folders, in_files = (rows.where(_any_null(names)) for names in (self.partition_by, stored))
+        return in_folders.union(in_files).select(self._fault(column))
 
     def _fault(self, problem: Column) -> Column:
         return F.concat_ws(" at ", problem, F.to_json(F.struct(*self.key))).alias("fault")
@@ -65,6 +70,10 @@ class Layout:
         return rows.withColumns({name: F.lit(0).cast(self.columns[name]) for name in numeric})
 
 
+def _any_null(names: Sequence[str]) -> Column:
+    return reduce(operator.or_, map(F.isnull, names), F.lit(False))
+
+
 def _raise_on_any(faults: DataFrame) -> None:
     for row in faults.orderBy("fault").take(1):
         raise ConstraintError(row.fault)

@@ -62,11 +62,11 @@ def classify_batch(batch: DataFrame, versions: DataFrame) -> DataFrame:
         fixed_class.alias("event_class"),
     )
     positions = _latest(versions.join(notices.select(*POSITION).distinct(), POSITION, "left_semi"))
+    seen = positions.select(*POSITION, F.col("event_id").alias("seen_through"))
     fresh = (
-        join_summary(notices, positions.select(*POSITION, F.col("event_id").alias("seen_through")), POSITION, "left")
+        join_summary(notices.distinct(), seen, POSITION, "left")
         .where(F.col("seen_through").isNull() | (F.col("event_id") > F.col("seen_through")))
         .drop("seen_through")
-        .distinct()
     )
     openings = positions.where("held").select(
         "event_id", *POSITION, F.lit(holdings.BUY).alias("side"), (~F.col("filling")).alias("done")

@@ -7,6 +7,7 @@ repeated keys and boundary cases happen all the time.
 import datetime
 import random
 
+from barloom.operators.snapshots import TRACKED
 from barloom.sources.schemas import BAR_FIELDS, PRICES, RANKING_FIELDS, SNAPSHOT_FIELDS, WARRANT_FIELDS
 
 CODES = ["096530", "252670", "000020", "00002A", "50G001", "50G002", "50G003", "777777", "0", ""]
@@ -33,7 +34,9 @@ class _Dice(random.Random):
         return self.padded(self.choice([None, ""] if self.chance(0.08) else choices))
 
     def figure(self, *usual: object, junk: float = 0.1) -> str | None:
-        return self.padded(self.choice(JUNK) if self.chance(junk) else self.choice(["", "", "+", "-"]) + str(self.choice(usual)))
+        if self.chance(junk):
+            return self.padded(self.choice(JUNK))
+        return self.padded(self.choice(["", "", "+", "-"]) + str(self.choice(usual)))
 
     def date(self, *usual: str) -> str | None:
         return self.padded(self.choice(BAD_DATES if self.chance(0.1) else usual))
@@ -60,10 +63,11 @@ def _day_bars(dice: _Dice) -> list[dict]:
             close = max(close + (move + dice.randint(-place, place) // 2 if place != 2 else 0), 1)
             market = dice.choice(MARKETS) if dice.chance(0.03) else market
             prices = {name: dice.choice([0, -close]) if dice.chance(0.04) else close for name in PRICES}
-            volume = dice.choice([0, -5, 10_000_000, 10_000_001, 2**31]) if dice.chance(0.05) else dice.choice([1, 1, 9])
+            volume = dice.choice([0, -5, 10_000_000, 10_000_001, 2**31] if dice.chance(0.05) else [1, 1, 9])
             if dice.chance(0.9):
-                row = {"stock_code": code, "stock_name": "가" * dice.choice([0, 2, 201]), "market_type": market, "dt": day}
-                rows.append({**row, **prices, "volume": volume, "trading_value": dice.randint(-1, 9), "day_num": dice.randint(0, 3)})
+                names = {"stock_code": code, "stock_name": "가" * dice.choice([0, 2, 201]), "market_type": market}
+                numbers = {"volume": volume, "trading_value": dice.randint(-1, 9), "day_num": dice.randint(0, 3)}
+                rows.append({**names, "dt": day, **prices, **numbers})
     return rows
 
 
@@ -94,7 +98,7 @@ def _bar_page(dice: _Dice, request: int) -> dict:
 def _snapshot(dice: _Dice) -> dict:
     usual = {"bigint": (1, 2), "double": ("1.5", "2", "2.50"), "string": ("원",)}
     fields = {name: dice.figure(*usual[kind], junk=0.02) for name, kind in SNAPSHOT_FIELDS.items()}
-    steady = {name: dice.choice(["7", "7", "7", "+7", "8", None]) for name in ("listed_stock", "earnings_per_share", "net_profit")}
+    steady = {name: dice.choice(["7", "7", "7", "+7", "8", None]) for name in TRACKED}
     code = dice.word(*CODES * 4, *map(str, range(40)))
     received = dice.moment() - datetime.timedelta(dice.randrange(60))
     return {**fields, **steady, "stock_code": code, "received_at": received, "market_type": dice.choice(MARKETS[:5])}
@@ -119,7 +123,8 @@ def _warrant(dice: _Dice) -> dict:
 
 def _tick(dice: _Dice) -> dict:
     fids = [fid for fid in (10, 10, 11, 12, 15, 20, 27, 28, 214, 215, 999, None) if dice.chance(0.75)]
-    entries = [{"fid": fid, "val": dice.figure(3, 50, 97, 112_799, 112_800)} for fid in fids] + [None] * dice.chance(0.1)
+    entries = [{"fid": fid, "val": dice.figure(3, 50, 97, 112_799, 112_800)} for fid in fids]
+    entries += [None] * dice.chance(0.1)
     moment = dice.moment()
     delay = datetime.timedelta(seconds=dice.choice([0, 0, 1, 599, 600, 600.000001, 9000, -7200]))
     return {
@@ -170,9 +175,11 @@ def awkward_feeds(seed: int) -> dict[str, list[dict]]:
         for day in DAYS[2:]
     ]
     books = [("status", 0), ("status", 12), ("주식체결", 10), ("주식체결", 20), ("장시작시간", 20)]
+    named = [{"stock_code": code, "stock_name": dice.choice(NAMES), "themes": themes()} for code in [*CODES[1:], "new"]]
+    pieces = [{"market_type": dice.choice(MARKETS), "codes": piece()} for _ in range(50)]
     return {
-        "instruments": [{"stock_code": code, "stock_name": dice.choice(NAMES), "themes": themes()} for code in [*CODES[1:], "new"]],
-        "code_lists": dice.numbered("list_id", [{"market_type": dice.choice(MARKETS), "codes": piece()} for _ in range(50)]),
+        "instruments": named,
+        "code_lists": dice.numbered("list_id", pieces),
         "code_book": [{"book": book, "code_no": number, "code_name": f"{book}-{number}"} for book, number in books],
         "day_bars": dice.with_copies(_day_bars(dice)),
         "bar_pages": feed("page_id", 300, lambda dice: _bar_page(dice, dice.randrange(150))),

@@ -11,6 +11,14 @@ from barloom.sources.schemas import FEEDS
 from tests.awkward import awkward_feeds
 from tests.support import sample_dir
 
+# Tiny inputs never repay the optimising compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The skew tests read task metrics from the event log. These events would only make it large.
+PLAN_EVENTS = [
+    f"org.apache.spark.sql.execution.ui.SparkListenerSQL{name}"
+    for name in ("ExecutionStart", "AdaptiveExecutionUpdate")
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +28,13 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={scratch}",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.includeTaskMetricsAccumulators": "false",
+            "spark.eventLog.excludedPatterns": ",".join(PLAN_EVENTS),
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -50,7 +64,7 @@ def land(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def feed_frame(spark):
     """Makes a DataFrame with a feed's schema from dictionaries."""
-    return lambda feed, rows: spark.createDataFrame(_table(feed, rows))
+    return lambda feed, rows: spark.createDataFrame(_table(feed, rows), FEEDS[feed])
 
 
 @pytest.fixture(scope="session")

@@ -25,5 +25,6 @@ def test_the_warrant_screen_is_the_default_job(spark, land, out, capsys):
 
 
 def test_a_result_can_be_stored(spark, land, out):
-    cli.main(["latest_bars_per_code", "--data-dir", land(day_bars=history("A", [1, 2])), "--cap", "1", "--result-dir", out])
+    data = land(day_bars=history("A", [1, 2]))
+    cli.main(["latest_bars_per_code", "--data-dir", data, "--cap", "1", "--result-dir", out])
     assert_rows(spark.read.parquet(out).select("close_price"), [(2,)])

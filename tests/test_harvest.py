@@ -63,7 +63,11 @@ def test_day_bars_are_capped_cleaned_upserted_and_renumbered(spark, land, out):
         assert_rows(stored.select("day_num", "dt", "stock_name", "close_price", "volume"), expected)
     assert_rows(
         read_quarantine(spark, out, "stock_day").select("page_id", "reason", "close_price"),
-        [(1, "bar_time: bad_time", "100"), (2, "close_price: not_integer", "1,200"), (3, "close_price: not_integer", "N/A")],
+        [
+            (1, "bar_time: bad_time", "100"),
+            (2, "close_price: not_integer", "1,200"),
+            (3, "close_price: not_integer", "N/A"),
+        ],
     )
 
 
@@ -77,13 +81,20 @@ def test_day_bars_are_capped_cleaned_upserted_and_renumbered(spark, land, out):
     ],
 )
 def test_scope_and_a_start_ordinal_that_applies_to_the_first_market_only(spark, land, scope, expected):
-    listed = [(market, code) for market in "08" for code in "AB"]
-    pages = [page(n, code, [bar("20210301")], bar_kind="month", market_type=market) for n, (market, code) in enumerate(listed)]
+    listed = enumerate((market, code) for market in "08" for code in "AB")
+    pages = [page(n, code, [bar("20210301")], bar_kind="month", market_type=market) for n, (market, code) in listed]
     data = land(code_lists=[code_list(1, "0", "A;B;"), code_list(2, "8", "A;;B;")], bar_pages=pages)
     stored = harvest.harvest_month_bars(spark, data, **scope)
     assert sorted(row.market_type + row.stock_code for row in stored.collect()) == expected
 
 
+def test_a_daily_load_skips_the_pages_of_earlier_days(spark, land):
+    arrivals = {"20210201": at("23:59:59", day=10), "20210301": at("00:00", day=11)}
+    pages = [page(n, "A", [bar(dt)], bar_kind="month", received_at=arrivals[dt]) for n, dt in enumerate(arrivals)]
+    data = land(code_lists=[code_list(1, "0", "A;")], bar_pages=pages)
+    assert_rows(harvest.harvest_month_bars(spark, data, received_from="20210311").select("dt"), [("20210301",)])
+
+
 def test_minute_bars_of_warrants_need_a_wanted_name(spark, land):
     names = {"W1": "한국G188KOSPI200콜", "W2": "한국G100KOSPI200콜", "W3": "한국G188KOSDAQ150콜"}
     data = land(
@@ -174,7 +185,8 @@ def test_resume_positions_are_stored_for_finished_markets_too(spark, land, out):
 
 
 def test_splitting_again_adds_only_what_is_missing(spark, land, out):
-    data = land(day_bars=[day_bar("A", "20200730"), day_bar("A", "20200731"), day_bar("F", "20200730", market_type="8")])
+    fund = day_bar("F", "20200730", market_type="8")
+    data = land(day_bars=[day_bar("A", "20200730"), day_bar("A", "20200731"), fund])
     day_history.split_day_bars_by_market(spark, data, out)
     stored = day_history.split_day_bars_by_market(spark, data, out, until_dt="20200731")
     assert_rows(stored.select("target", "dt", "day_num"), [("kospi", "20200731", 1), ("kospi", "20200730", 2)])

@@ -51,12 +51,17 @@ def test_the_worst_drawdown_takes_the_latest_peak_and_the_earliest_trough(bars):
     stored = rows.history("A", [10, 8, 10, 5, 20, 10]) + rows.history("rises", [1, 2]) + rows.history("down", [4, 3])
     assert_rows(
         indicators.worst_drawdowns(bars(stored)),
-        [("A", 0.5, dt_of(2), dt_of(3), dt_of(4)), ("rises", 0.0, None, None, None), ("down", 0.25, dt_of(0), dt_of(1), None)],
+        [
+            ("A", 0.5, dt_of(2), dt_of(3), dt_of(4)),
+            ("rises", 0.0, None, None, None),
+            ("down", 0.25, dt_of(0), dt_of(1), None),
+        ],
     )
 
 
 def test_exponential_averages_carry_over_batch_boundaries(spark, bars):
-    stored = bars([row for code in "ABC" for row in rows.history(code, random.Random(code).choices(range(1, 99), k=11))])
+    closes = {code: random.Random(code).choices(range(1, 99), k=11) for code in "ABC"}
+    stored = bars([row for code in closes for row in rows.history(code, closes[code])])
     whole = indicators.exponential_averages(stored).collect()
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")

@@ -44,4 +44,5 @@ def test_busy_positions_replay_the_same_across_slices(feed_frame):
 def test_a_sell_can_open_a_holding_and_closing_leaves_it_filling(feed_frame):
     notices = [notice(1, SELL, "5"), notice(2, SELL, "00"), notice(3, SELL, " 0 ", price="-7"), notice(4, SELL, "0")]
     held = holdings.holdings(feed_frame("executions", notices))
-    assert_rows(held.select("opened_by", "filling", "open_price", "close_price"), [(1, True, 5, 7), (4, False, 5, None)])
+    expected = [(1, True, 5, 7), (4, False, 5, None)]
+    assert_rows(held.select("opened_by", "filling", "open_price", "close_price"), expected)

@@ -43,7 +43,8 @@ def area_under_curve(score: pd.Series, up: pd.Series) -> float:
 
 
 def quality(spark, out: str, name: str) -> dict[str, float]:
-    return {line[0]: float(line[2]) for line in csv.reader(report_lines(report_path(spark, out, name))) if line[0] != "predictor"}
+    lines = csv.reader(report_lines(report_path(spark, out, name)))
+    return {line[0]: float(line[2]) for line in lines if line[0] != "predictor"}
 
 
 def test_direction_model_keeps_up_with_the_last_return_on_held_out_days(spark, sample, out):
@@ -114,12 +115,13 @@ def test_clusters_are_close_to_the_best_of_ten_runs_and_repeatable(spark, sample
     clustered = models.instrument_clusters(spark, sample, out)
     found = clustered.toPandas().set_index("stock_code").sort_index()
     by_code = priced(sample).assign(liquidity=lambda bars: np.log1p(bars.volume.clip(0))).groupby("stock_code")
-    profiles = pd.concat([by_code.day_return.std(), by_code.liquidity.mean(), np.log(by_code.close_price.last())], axis=1)
-    profiles = profiles[by_code.day_return.count() >= 20].to_numpy()
+    features = [by_code.day_return.std(), by_code.liquidity.mean(), np.log(by_code.close_price.last())]
+    profiles = pd.concat(features, axis=1)[by_code.day_return.count() >= 20].to_numpy()
     assert np.allclose(found[list(FEATURES)], profiles)
     points = (profiles - profiles.mean(axis=0)) / profiles.std(axis=0)
     assert set(found.cluster_id) <= set(range(6))
-    assert inertia(points, found.cluster_id.to_numpy()) <= 1.25 * min(inertia(points, lloyd(points, n)) for n in range(10))
+    best = min(inertia(points, lloyd(points, n)) for n in range(10))
+    assert inertia(points, found.cluster_id.to_numpy()) <= 1.25 * best
 
     saved = Clustering(**load_model(spark, out, "instrument_clusters").first().asDict())
     assert_rows(clustered.withColumn("cluster_id", saved.assign()), models.instrument_clusters(spark, sample))
@@ -159,7 +161,7 @@ def test_a_theme_cut_into_many_tiles_gives_the_same_pairs_and_groups(spark, land
     series = {f"{dice.integers(10**6):06d}": 1e6 * np.cumprod(1 + shocks[n : n + 3].sum(axis=0)) for n in range(60)}
     series |= {"flat": [5] * 120, "flat_at_first": [5] * 50 + [6, 7] * 35, "short": dice.integers(5, 9, 40)}
     series |= {"tripling": [3**day for day in range(33)], "too_short": [1, 2] * 15}
-    bars = [row for code, closes in series.items() for row in history(code, closes) if code.isalpha() or dice.random() < 0.97]
+    bars = [row for code in series for row in history(code, series[code]) if code.isalpha() or dice.random() < 0.97]
     data = land(day_bars=bars, instruments=[{"stock_code": code, "themes": ["all", code[0]]} for code in series])
     assert_matches_sql(markets.theme_pair_correlations(spark, data), markets_sql.THEME_PAIR_CORRELATIONS, data)
     assert_matches_sql(markets.comovement_groups(spark, data), markets_sql.COMOVEMENT_GROUPS, data)
@@ -167,13 +169,17 @@ def test_a_theme_cut_into_many_tiles_gives_the_same_pairs_and_groups(spark, land
 
 def test_planted_bad_prints_and_blocks_score_highest(spark, land):
     dice = random.Random(8)
-    usual = [trade(n, "10:00", round(dice.gauss(5000, 25)), round(dice.lognormvariate(4, 0.7)) + 1) for n in range(2000)]
+    usual = [
+        trade(n, "10:00", round(dice.gauss(5000, 25)), round(dice.lognormvariate(4, 0.7)) + 1) for n in range(2000)
+    ]
+    tenfold_on_a_thin_day = trade(-3, "10:00", 900, stock_code="thin")
     planted = {
-        "bad_print": [trade(-1, "10:00", 50_000, 50), trade(-2, "10:00", 500, 50), trade(-3, "10:00", 900, stock_code="thin")],
+        "bad_print": [trade(-1, "10:00", 50_000, 50), trade(-2, "10:00", 500, 50), tenfold_on_a_thin_day],
         "unusual_price": [trade(-4, "10:00", 5400, 50)],
         "unusual_size": [trade(-5, "10:00", 5000, -90_000)],
     }
-    feed = [*usual, *usual[:9], trade(-6, "10:00", 7, stock_code="new"), *(row for rows in planted.values() for row in rows)]
+    feed = [*usual, *usual[:9], trade(-6, "10:00", 7, stock_code="new")]
+    feed += [row for rows in planted.values() for row in rows]
     data = land(ticks=feed, day_bars=history("A", [5000, 5040] * 9) + history("thin", [90]))
     scored = models.unusual_trading_scores(spark, data).collect()
     assert len(scored) == 2006
@@ -188,7 +194,8 @@ def busy_feed(land):
     codes = dice.choices(["hot", "warm", "mild", "", None], [33, 1.1, 0.4, 2, 63.5], k=120_000)
     rows = [
         {
-            **trade(n, "09:00", 5, dice.randint(1, 10**6), stock_code=f"C{dice.randrange(50_000)}" if code is None else code),
+            **trade(n, "09:00", 5, dice.randint(1, 10**6)),
+            "stock_code": f"C{dice.randrange(50_000)}" if code is None else code,
             "ts": at("09:00") + datetime.timedelta(n % 2, dice.randrange(3600)),
         }
         for n, code in enumerate(codes)

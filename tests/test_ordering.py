@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from barloom.operators import joins
 from barloom.operators.asof import as_of_join, as_of_lookup
 from barloom.operators.components import connected_components
-from barloom.operators.joins import join_summary
 from barloom.operators.ordering import exact_medians, last_per_key, number_rows, running, value_ranks
 from barloom.operators.slicing import SLICE, SPLIT, sliced
 from tests.support import assert_rows, plan_of
@@ -78,11 +78,19 @@ def test_a_hot_key_is_split_when_it_meets_its_own_summary(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     rows = session.range(ROWS, numPartitions=8).selectExpr("IF(id % 20 = 0, id, 0) AS key", "id")
-    joined = join_summary(rows, rows.groupBy("key").count(), ["key"], "left")
+    joined = joins.join_summary(rows, rows.groupBy("key").count(), ["key"], "left")
     assert len(joined.collect()) == ROWS
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize(("most_bytes", "kept"), [(1000, 2), (10, 5)])
+def test_codes_are_broadcast_only_below_the_size_bound(spark, monkeypatch, most_bytes, kept):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_BYTES", most_bytes)
+    rows = spark.range(5).selectExpr("string(id) AS stock_code")
+    narrowed = joins.narrowed_to(rows, rows.where("stock_code < '2'"))
+    assert (narrowed.count(), "Broadcast" in plan_of(narrowed)) == (kept, kept == 2)
+
+
 @pytest.mark.parametrize("strict", [False, True])
 def test_as_of_joins_equal_a_search_through_all_versions(spark, strict):
     dice = random.Random(3)

@@ -38,7 +38,8 @@ def viewer_url(number: str) -> str:
 
 
 def table(*rows: tuple[str, ...]) -> str:
-    return "<table>" + "".join("<tr>" + "".join(f"<td>{cell}</td>" for cell in row) + "</tr>" for row in rows) + "</table>"
+    lines = ("".join(f"<td>{cell}</td>" for cell in row) for row in rows)
+    return "<table>" + "".join(f"<tr>{line}</tr>" for line in lines) + "</table>"
 
 
 def viewer(sheet: str, unit: str = UNIT, after: str = "<table></table>") -> str:
@@ -224,6 +225,16 @@ def test_ratio_cells_hold_exactly_one_piece_of_text(spark, land, out):
     assert_rows(read_quarantine(spark, out, "ratio_pages").select("url"), [("b",)])
 
 
+def test_yearly_ratios_are_numbers_under_their_year(spark, land):
+    ratios = table(("구분", "2019/12", " 2020/06(E)", "비고"), (" ROE ", "-1,204.5", "N/A", "9"), ("PER", "&nbsp;7"))
+    pages = [fetched(1, "ratio", "a", table(("", "2000/12"), ("old", "1"))), *[fetched(2, "ratio", "a", ratios)] * 2]
+    data = land(fetched_pages=[*pages, fetched(3, "ratio", "null", None), fetched(4, "ratio", "bare", "error")])
+    assert_rows(
+        disclosures.yearly_ratios(spark, data).select("ratio_name", "fiscal_year", "fiscal_month", "value"),
+        [("ROE", 2019, 12, -1204.5), ("ROE", 2020, 6, None), ("PER", 2019, 12, 7.0)],
+    )
+
+
 def test_price_reactions_start_from_the_last_bar_before_the_filing(spark, land):
     pages = [
         fetched(1, "search", "a", result(filing("old", "20200103"), filing("early", "20200101"))),
@@ -237,7 +248,7 @@ def test_price_reactions_start_from_the_last_bar_before_the_filing(spark, land):
 
 
 def latest_pages(sample: str, kind: str) -> list[tuple[str, str]]:
-    latest = "SELECT url, arg_max(coalesce(page_text, ''), fetch_id) FROM fetched_pages WHERE page_kind = ? GROUP BY url"
+    latest = "SELECT url, arg_max(coalesce(page_text, ''), fetch_id) FROM fetched_pages WHERE page_kind = ? GROUP BY 1"
     return duck(sample).execute(latest, [kind]).fetchall()
 
 
@@ -257,7 +268,7 @@ def test_sample_sheets_equal_a_reading_by_regular_expressions(spark, sample):
                 spans = {name: int(size) for name, size in re.findall(r'(row|col)span="(\d+)"', attributes)}
                 for down in range(spans.get("row", 1)):
                     slots.update({(r + down, c + right): plain(cell).strip() for right in range(spans.get("col", 1))})
-        expected += [(url, r, c, slots.get((r, 0)), slots.get((0, c)), cell) for (r, c), cell in slots.items() if r and c]
+        expected += [(url, r, c, slots.get((r, 0)), slots.get((0, c)), slots[r, c]) for r, c in slots if r and c]
     assert expected
     assert_rows(disclosures.statement_cells(spark, sample), expected)
 

@@ -4,13 +4,18 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barloom.plans.landing import assemble_bar_files
+from barloom.plans.landing import assemble_bar_files, export_bar_files, land_database_table
 from barloom.session import CHECKPOINT_SETTING, output_folder, shared_folder
-from barloom.sources import database
+from barloom.sources import database, journal
+from barloom.sources.landed import read_feed
 from barloom.sources.quarantine import read_quarantine
+from barloom.sources.reports import CSV_OPTIONS
 from barloom.sources.tables import ConstraintError, Layout, Table
+from tests.rows import bar, day_bar, notice, page, tick
 from tests.support import assert_rows
 
 LAYOUT = Layout({"market": "string", "code": "string", "volume": "bigint"}, ("market", "code"), ("market",))
@@ -75,6 +80,42 @@ def test_a_writer_expires_only_its_own_superseded_loads(spark, table, rows, out)
     assert table.superseded() == [f"{out}/load=000000004", f"{out}/load=000000001"]
 
 
+def test_journalled_upserts_show_at_once_and_rewrite_the_table_only_when_folded(table, rows, monkeypatch):
+    monkeypatch.setattr(journal, "ENTRIES_PER_FOLD", 3)
+    live = journal.JournalledTable(table, lambda both: both.groupBy(*LAYOUT.key).agg(F.max("volume").alias("volume")))
+    assert live.read().isEmpty()
+    live.upsert(rows(("0", "A", 5), ("10", "B", 1)))
+    live.upsert(rows(("0", "A", 2), ("10", "B", 3)))
+    assert_rows(live.read(), [("0", "A", 5), ("10", "B", 3)])
+    assert not table.exists()
+    for volume in (6, 7):
+        live.upsert(rows(("0", "A", volume)))
+    assert_rows(table.read(), [("0", "A", 6), ("10", "B", 3)])
+    assert_rows(live.read(), [("0", "A", 7), ("10", "B", 3)])
+    assert (live.versions().count(), live.history(LAYOUT.schema).count()) == (3, 6)
+
+
+@pytest.mark.parametrize(
+    ("feed", "file_format", "landed"),
+    [
+        ("ticks", "json", [tick(1, "09:00:00.5", {10: " +5", 15: None}), tick(2, "09:01", {}, stock_code="")]),
+        ("executions", "csv", [notice(1, 'a,"b"\n', "007"), notice(2, None, " 0 ", stock_code="")]),
+    ],
+)
+def test_feeds_can_land_as_text(spark, feed_frame, tmp_path, feed, file_format, landed):
+    writer = feed_frame(feed, landed).write.options(**(CSV_OPTIONS if file_format == "csv" else {}))
+    writer.save(f"{tmp_path}/{feed}.{file_format}", file_format)
+    assert_rows(read_feed(spark, str(tmp_path), feed), feed_frame(feed, landed))
+
+
+def test_bars_survive_the_round_trip_through_text_files(spark, feed_frame, out):
+    # The corrupted closes are made up for the test.
+    closes = ["1,200", 'q"\r\nq', "\\", " +007 ", None]
+    pages = [page(9, "A", [bar("x", "last")], request_id=1), page(1, "A", [bar("x", close) for close in closes])]
+    bars = assemble_bar_files(spark, export_bar_files(feed_frame("bar_pages", pages * 2), out), out)
+    assert_rows(bars.select("arrival_no", "close_price"), enumerate([*closes[:3], "+007", "", "last"], 1))
+
+
 def test_bar_files_bind_by_header_and_set_unreadable_lines_aside(spark, tmp_path, out):
     # The broken lines are made up for the test.
     header = "position,page_id,request_id,stock_code,close_price\n"
@@ -109,6 +150,17 @@ def test_a_database_table_is_read_whole_over_several_connections(spark):
     assert database.read_database_table(session, "no_bars", "DAY_NUM").isEmpty()
 
 
+def test_a_database_table_lands_as_a_feed_and_never_over_an_existing_one(spark, feed_frame, tmp_path):
+    session, url = spark.newSession(), "jdbc:derby:memory:history;create=true"
+    session.conf.set(database.URL_SETTING, url)
+    stored = feed_frame("day_bars", [day_bar("007", "20200102", day_num=1), day_bar("007", "20200101", -5, day_num=2)])
+    narrow = stored.withColumn("volume", F.col("volume").cast("int"))
+    narrow.select(*(F.col(name).alias(name.upper()) for name in reversed(stored.columns))).write.jdbc(url, "history")
+    assert_rows(land_database_table(session, str(tmp_path), "history"), stored)
+    with pytest.raises(AnalysisException, match="already exists"):
+        land_database_table(session, str(tmp_path), "history")
+
+
 def test_the_password_comes_from_the_environment_and_is_not_shown(spark, monkeypatch):
     # The address and the password are made up for the test.
     session = spark.newSession()

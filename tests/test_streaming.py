@@ -178,11 +178,14 @@ def test_a_job_with_an_interval_keeps_running(spark, feed_frame, tmp_path, out):
         query.stop()
 
 
-def test_a_job_follows_its_landed_feed_with_state_on_disk_until_it_is_stopped(spark, feed_frame, tmp_path, out):
+@pytest.mark.parametrize("after_replay", [False, True])
+def test_a_job_follows_its_landed_feed_until_it_is_stopped(spark, feed_frame, tmp_path, out, after_replay):
     def land_tick(tick_id: int) -> None:
         feed_frame("ticks", [trade(tick_id, "09:00", 5)]).write.mode("append").parquet(f"{tmp_path}/ticks.parquet")
 
     land_tick(1)
+    if after_replay:
+        tick_feed.stream_price_trigger(spark, str(tmp_path), out, "A")
     with ThreadPoolExecutor() as pool:
         job = pool.submit(tick_feed.stream_price_trigger, spark, str(tmp_path), out, "A", every="100 milliseconds")
         while not (spark.streams.active or job.done()):
@@ -192,11 +195,11 @@ def test_a_job_follows_its_landed_feed_with_state_on_disk_until_it_is_stopped(sp
             for tick_id in (1, 2):
                 land_tick(tick_id)
                 query.processAllAvailable()
-            assert "rocksdbPutCount" in query.recentProgress[0].stateOperators[0].customMetrics
+            assert after_replay or "rocksdbPutCount" in query.recentProgress[0].stateOperators[0].customMetrics
         finally:
             query.stop()
         assert_rows(job.result().select("tick_id"), [(1,), (2,)])
-    assert not Path(out, "replay").exists()
+    assert Path(out, "replay").exists() == after_replay
 
 
 def test_a_job_that_needs_no_order_streams_many_files_where_they_lie(spark, feed_frame, tmp_path, out):

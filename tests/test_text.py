@@ -1,12 +1,15 @@
 """Parsing raw text and wall-clock arithmetic. The corrupted values are made up for the tests."""
 
+import contextlib
 import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from barloom.functions import clock, text
 from barloom.functions.markets import target_of
+from tests.support import assert_rows
 
 WIDE = "\N{IDEOGRAPHIC SPACE}\N{NO-BREAK SPACE}\t\r\n "
 JUNK = dict.fromkeys([None, "", WIDE, "1,200", "1e3", "N/A", "１２０", "-", "1 2", "1" * 19, "1.", ".5", "NaN"])
@@ -52,3 +55,21 @@ def test_wall_clock_survives_a_daylight_saving_gap_in_the_session_zone(spark):
         clock.time_text(clock.as_wall_clock(clock.as_instant(moment))),
     )
     assert tuple(row.first()) == ("20210314023000", "20210314", 299, "20210314023459")
+
+
+def test_the_calendar_pattern_agrees_with_the_calendar(spark):
+    years = [*range(0, 30), *range(1895, 2105), *range(100, 10_000, 100), 9999]
+    texts = [f"{year:04d}{month:02d}{day:02d}" for year in years for month in range(14) for day in range(33)]
+    parsed = spark.createDataFrame(pa.table({"raw": texts})).select("raw", text.real_date("raw").alias("day"))
+    expected = {}
+    for raw in texts:
+        with contextlib.suppress(ValueError):
+            expected[raw] = datetime.date.fromisoformat(raw)
+    assert {row["raw"]: row["day"] for row in parsed.dropna().toArrow().to_pylist()} == expected
+
+
+def test_every_kind_of_white_space_pads_a_number_and_no_control_character_does(spark):
+    pads = [chr(code) for code in range(0x3002) if not chr(code).isdigit()]
+    values = spark.createDataFrame(pa.table({"pad": pads})).withColumn("raw", F.concat("pad", F.lit("-7"), "pad"))
+    parsed = values.select("pad", text.integer("raw").alias("whole"), text.number("raw").alias("real"))
+    assert_rows(parsed.dropna(thresh=2), [(pad, -7, -7.0) for pad in text.WHITE_SPACE])

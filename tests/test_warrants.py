@@ -76,7 +76,8 @@ def test_one_poll_can_be_replaced_alone(spark, land, out):
     warrants.load_warrant_quotes(spark, land(warrant_feed=feed), out)
     again = warrant(4, "C", price="-5", net_change="-5", delta="x", maturity="20210230")
     stored = warrants.load_warrant_quotes(spark, land(warrant_feed=[again]), out)
-    assert_rows(stored.select("stock_code", "price", "net_change", "bad_fields"), [("A", None, None, 0), ("C", 5, -5, 2)])
+    expected = [("A", None, None, 0), ("C", 5, -5, 2)]
+    assert_rows(stored.select("stock_code", "price", "net_change", "bad_fields"), expected)
     assert_rows(read_quarantine(spark, out, warrants.QUOTE_TABLE).select("row_id"), [(3,)])
 
 
@@ -101,7 +102,12 @@ def test_implied_volatility_undoes_the_pricing_formula(spark, land):
         if premium > 1e-9:
             feed.append(quote(row_id, right, strike, days, premium))
             expected[str(row_id)] = volatility if 0.01 < volatility < 5 and time_value >= 0.001 else None
-    unusable = [quote(-1, CALL, 400, 0, 5), quote(-2, "DC", 400, 9, 5), quote(-3, CALL, 0, 9, 5), quote(-4, PUT, 400, 9, 0)]
+    unusable = [
+        quote(-1, CALL, 400, 0, 5),
+        quote(-2, "DC", 400, 9, 5),
+        quote(-3, CALL, 0, 9, 5),
+        quote(-4, PUT, 400, 9, 0),
+    ]
     solved = warrants.warrant_implied_volatility(spark, land(warrant_feed=feed + unusable, series_feed=SPOTS)).collect()
     assert {row.spot for row in solved} == {400}
     assert {row.stock_code: row.volatility for row in solved} == pytest.approx(expected, abs=1e-8)
