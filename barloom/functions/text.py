@@ -4,6 +4,7 @@ Every parser returns null for text that does not fit, so one bad value never fai
 """
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,8 +37,12 @@ def _matches(value: ColumnOrName, pattern: str) -> Column:
 
 
 def trimmed(value: ColumnOrName) -> Column:
-    """The text without white space at either end; null stays null."""
-    return F.btrim(value, F.lit(WHITE_SPACE))
+    """The text without white space at either end; null stays null.
+
+    The cost grows with the list of spaces to look for, so ASCII text, which most is, gets the short list.
+    """
+    is_ascii = F.length(value) == F.octet_length(value)
+    return F.btrim(value, F.when(is_ascii, string.whitespace).otherwise(WHITE_SPACE))
 
 
 def text(value: ColumnOrName) -> Column:

@@ -98,8 +98,9 @@ def map_accounts(sheets: DataFrame, least_similarity: float = 0.65) -> DataFrame
     """
     headings = F.create_map(*(F.lit(part) for pair in SECTION_HEADINGS.items() for part in pair))
     rows_so_far = Window.partitionBy("url").orderBy("row_no")
+    # Sheets are placed by address while they are still compact, so the window shuffles no cells.
     lines = (
-        cells(sheets, "stock_code", multiplier().alias("multiplier"))
+        cells(sheets.repartition("url"), "stock_code", multiplier().alias("multiplier"))
         .withColumn("label", plain_label(F.col("row_key")))
         .withColumn("heading", F.try_element_at(headings, "label"))
         .withColumn("section", F.coalesce(F.last("heading", ignorenulls=True).over(rows_so_far), F.lit("")))

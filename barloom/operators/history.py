@@ -203,7 +203,7 @@ def back_adjust(
     )
     factor = F.col("factor")
     return (
-        distinct_bars(narrowed_to(priced, factors), *PRICES, "volume")
+        distinct_bars(narrowed_to(priced, factors.select("stock_code")), *PRICES, "volume")
         .join(factors, "stock_code")
         .withColumns({**{name: F.col(name) * factor for name in PRICES}, "volume": F.col("volume") / factor})
         .select(*DAY, factor, *PRICES, "volume")

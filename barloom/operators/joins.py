@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most that is ever broadcast as a list of codes, and what a code costs there besides its text.
+# The most that is ever broadcast as a list of keys, and what a key costs there besides its text.
 MOST_BROADCAST_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 64
+_BYTES_PER_KEY = 64
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,11 +19,10 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     return rows.join(summary.hint("rebalance"), list(on), how)
 
 
-def narrowed_to(rows: DataFrame, codes: DataFrame) -> DataFrame:
-    """Drop the rows of other codes at the scan, if ``codes`` proves small enough to broadcast.
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows of other keys at the scan, if ``keys`` proves small enough to broadcast.
 
-    Otherwise all rows stay. This only spares a shuffle some work, so the caller still joins with ``codes``.
+    Otherwise all rows stay. This only spares a shuffle some work, so the caller still joins on the keys.
     """
-    wanted = codes.select("stock_code")
-    size = wanted.agg(F.sum(F.octet_length("stock_code") + _BYTES_PER_ENTRY)).first()[0] or 0
-    return rows.join(F.broadcast(wanted), "stock_code", "left_semi") if size <= MOST_BROADCAST_BYTES else rows
+    size = keys.agg(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_KEY)).first()[0] or 0
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if size <= MOST_BROADCAST_BYTES else rows

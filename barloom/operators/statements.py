@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barloom.functions.markup import after_marker, element_source, first_marker, table_layout
 from barloom.functions.text import trimmed, without_space
 from barloom.operators.filings import MAIN_URL, latest_fetch, of_kind
+from barloom.operators.joins import join_summary
 
 # Headings of the balance sheet, the spaced one first.
 STATEMENT_MARKERS = ("재 무 상 태 표", "재무상태표")
@@ -119,10 +120,9 @@ def follow_filings(filings: DataFrame, links: DataFrame, sheets: DataFrame) -> D
     a null viewer address.
     """
     viewers = sheets.withColumnsRenamed({"url": "viewer_url", "status": "viewer_status"})
-    contents = (
-        links.withColumn("viewer_url", F.coalesce("viewer_url", F.concat(F.lit("no link in "), "url")))
-        .join(viewers, "viewer_url", "left")
-        .withColumn("status", F.coalesce(F.nullif("status", F.lit("ok")), "viewer_status", F.lit("no_viewer")))
+    links = links.withColumn("viewer_url", F.coalesce("viewer_url", F.concat(F.lit("no link in "), "url")))
+    contents = join_summary(links, viewers, ["viewer_url"], "left").withColumn(
+        "status", F.coalesce(F.nullif("status", F.lit("ok")), "viewer_status", F.lit("no_viewer"))
     )
     ok = F.col("status") == "ok"
     cell_count = F.aggregate(_rest(F.col("grid")), F.lit(0).cast("long"), lambda count, row: count + _filled_slots(row))

@@ -7,12 +7,14 @@ whole poll: top lists are cut down before the shuffle and full rankings are numb
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.text import integer, is_blank, magnitude, nonblank, number, real_date, text, trimmed
 from barloom.operators.ordering import last_per_key, number_rows, running, top_rows
+from barloom.session import checkpointed
 from barloom.sources.schemas import RANKING_FIELDS, WARRANT_FIELDS
 
 QUOTE = ["polled_at", "stock_code"]
@@ -33,6 +35,13 @@ CHANGE_ORDERS = (1, 2, 3, 4)
 _DIRECTED_PRICES = ("price", "ask", "bid")
 
 
+class Judged(NamedTuple):
+    """A report's rows and the rows that could not be judged, both from one pass over the feed."""
+
+    kept: DataFrame
+    rejected: DataFrame
+
+
 @dataclass(frozen=True)
 class Screen:
     """Exact tests on a warrant's trimmed fields. A test left unset passes everything."""
@@ -89,37 +98,42 @@ def run_screens(quotes: DataFrame, screens: Mapping[str, Screen]) -> DataFrame:
     return quotes.select(F.explode(passed).alias("screen_name"), "*").where(F.col("screen_name").isNotNull())
 
 
-def screen_lines(matching: DataFrame, volume_above: int, order_by: str, columns: Sequence[str]) -> DataFrame:
+def _fault(field: str) -> Column:
+    """Why a test on an integer field cannot judge the row; empty if it can."""
+    return F.when(integer(field).isNull(), f"{field}: not_integer").otherwise("").alias("reason")
+
+
+def screen_lines(matching: DataFrame, volume_above: int, order_by: str, columns: Sequence[str]) -> Judged:
     """The traded rows as trimmed report columns, with ``line_no`` per poll by ``order_by``, highest first."""
     fields = [(maturity_month() if name == "maturity_month" else text(name)).alias(name) for name in columns]
-    kept = (
-        matching.where(integer("volume") > volume_above)
-        .select("row_id", "polled_at", integer(order_by).alias("weight"), *fields)
+    candidates = (
+        matching.where(F.coalesce(integer("volume") > volume_above, F.lit(True)))
+        .select("row_id", "polled_at", _fault("volume"), integer(order_by).alias("weight"), *fields)
         .distinct()
     )
-    numbered = number_rows(kept, ["polled_at"], [F.desc_nulls_last("weight"), "row_id"], "line_no")
-    return numbered.select("row_id", "polled_at", "line_no", *columns)
-
-
-def not_integer(rows: DataFrame, field: str) -> DataFrame:
-    """The rows that a test on ``field`` cannot judge, with a ``reason``."""
-    return rows.where(integer(field).isNull()).distinct().withColumn("reason", F.lit(f"{field}: not_integer"))
+    numbered = number_rows(candidates, ["polled_at", "reason"], [F.desc_nulls_last("weight"), "row_id"], "line_no")
+    return Judged(
+        numbered.where(F.col("reason") == "").select("row_id", "polled_at", "line_no", *columns),
+        numbered.where(F.col("reason") != "").select("row_id", "polled_at", "reason", *columns),
+    )
 
 
-def ranking_lines(rankings: DataFrame) -> DataFrame:
+def ranking_lines(rankings: DataFrame) -> Judged:
     """The broker's ranking rows that have trading value, each joined into one ``line``."""
-    return (
-        rankings.select(
+    candidates = checkpointed(
+        rankings.where(F.coalesce(integer("trading_value") > 0, F.lit(True)))
+        .select(
             "row_id",
             "ranking_id",
             text("rank_no").alias("rank_no"),
             text("stock_code").alias("stock_code"),
             integer("trading_value").alias("trading_value"),
             F.concat_ws(",", *map(text, RANKING_FIELDS)).alias("line"),
+            _fault("trading_value"),
         )
-        .where(F.col("trading_value") > 0)
         .distinct()
     )
+    return Judged(candidates.where(F.col("reason") == "").drop("reason"), candidates.where(F.col("reason") != ""))
 
 
 def _in_orders(quotes: DataFrame, sort_codes: Sequence[int], *columns: Column) -> DataFrame:

@@ -102,7 +102,7 @@ def share_spots(
         .join(underlyings.select("underlying").distinct(), "underlying", "left_semi")
         .join(series_feed.select(F.col("symbol").alias("underlying")), "underlying", "left_anti")
     )
-    closes = priced_bars(narrowed_to(day_bars, codes)).join(codes, "stock_code")
+    closes = priced_bars(narrowed_to(day_bars, codes.select("stock_code"))).join(codes, "stock_code")
     return closes.select(
         "underlying", real_date("dt").alias("spot_date"), F.col("close_price").cast("double").alias("spot")
     ).where(F.col("spot_date").isNotNull())

@@ -78,12 +78,12 @@ def warrant_screen_report(
     screen = Screen(underlying, issuers, maturity_months=months)
     matching = read_feed(spark, data_dir, "warrant_feed").where(screen.passes())
     columns = _report_columns("maturity_month")
-    report, _ = concurrently(
+    report, rejected = screens.screen_lines(matching, 0, "trading_value", columns)
+    concurrently(
         spark,
-        partial(screens.screen_lines, matching, 0, "trading_value", columns),
-        partial(quarantine, screens.not_integer(matching, "volume"), output_dir, name),
+        partial(write_csv_report, _with_poll(report), output_dir, name, columns, order=["line_no"], sections=["poll"]),
+        partial(quarantine, rejected, output_dir, name),
     )
-    write_csv_report(_with_poll(report), output_dir, name, columns, order=["line_no"], sections=["poll"])
     return report
 
 
@@ -99,13 +99,14 @@ def warrant_maturity_report(
     output_dir, name = output_folder(spark, output_dir), "warrant_maturity"
     matching = read_feed(spark, data_dir, "warrant_feed").where(Screen(underlying, maturity=maturity).passes())
     columns = _report_columns("maturity")
-    report, _ = concurrently(
+    report, rejected = screens.screen_lines(matching, volume_above, "volume", columns)
+    line = F.format_string(", ".join(f"{column}:%s" for column in columns), *columns)
+    lines = _with_poll(report).withColumn("line", line)
+    concurrently(
         spark,
-        partial(screens.screen_lines, matching, volume_above, "volume", columns),
-        partial(quarantine, screens.not_integer(matching, "volume"), output_dir, name),
+        partial(write_text_report, lines, output_dir, name, order=["line_no"], sections=["poll"]),
+        partial(quarantine, rejected, output_dir, name),
     )
-    line = F.format_string(", ".join(f"{column}:%s" for column in columns), *columns)
-    write_text_report(_with_poll(report).withColumn("line", line), output_dir, name, ["line_no"], ["poll"])
     return report
 
 
@@ -113,15 +114,15 @@ def warrant_rank_report(spark: SparkSession, data_dir: str, output_dir: str | No
     """Write each of the broker's rankings under a header, keeping only issues with trading value."""
     output_dir, name = output_folder(spark, output_dir), "warrant_rank"
     rankings = read_feed(spark, data_dir, "warrant_rank_feed")
-    report, _ = concurrently(
-        spark,
-        partial(checkpointed, screens.ranking_lines(rankings)),
-        partial(quarantine, screens.not_integer(rankings, "trading_value"), output_dir, name),
-    )
+    report, rejected = screens.ranking_lines(rankings)
     # A header has no row id, so it sorts first in its ranking.
     headers = rankings.select("ranking_id", F.lit(",".join(RANKING_FIELDS)).alias("line")).distinct()
     lines = report.unionByName(headers, allowMissingColumns=True)
-    write_text_report(lines, output_dir, name, ["row_id"], ["ranking_id"])
+    concurrently(
+        spark,
+        partial(write_text_report, lines, output_dir, name, order=["row_id"], sections=["ranking_id"]),
+        partial(quarantine, rejected, output_dir, name),
+    )
     return report
 
 

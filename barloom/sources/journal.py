@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from barloom.sources.folders import Folder
 from barloom.sources.loads import published, publishing
-from barloom.sources.tables import Table
+from barloom.sources.tables import Table, no_rows
 
 Resolve = Callable[[DataFrame], DataFrame]
 
@@ -62,5 +62,6 @@ class JournalledTable:
         return list(takewhile(lambda entry: not (entry / _FOLDED).exists(), published(self._journal)))
 
     def _rows(self, entries: Iterable[Folder], schema: str | None = None) -> DataFrame:
-        reader = self.table.spark.read.schema(schema or self.table.layout.schema)
-        return reader.parquet(*(entry.path for entry in entries))
+        spark, schema = self.table.spark, schema or self.table.layout.schema
+        paths = [entry.path for entry in entries]
+        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)

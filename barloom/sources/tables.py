@@ -79,6 +79,11 @@ def _raise_on_any(faults: DataFrame) -> None:
         raise ConstraintError(row.fault)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+
+
 class Table:
     """A folder of published loads. A partition's rows are those of the newest load that holds it."""
 
@@ -154,7 +159,6 @@ class Table:
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.layout.columns.items()]
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
+            return no_rows(self.spark, self.layout.schema)
         reader = self.spark.read.schema(self.layout.schema).option("basePath", self.root.path)
         return reader.parquet(*paths).select(*self.layout.columns)

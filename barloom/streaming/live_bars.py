@@ -20,7 +20,7 @@ from barloom.sources.schemas import AMOUNTS
 from barloom.sources.tables import Layout
 from barloom.sources.warehouse import open_table
 from barloom.streaming.delivery import LiveJob
-from barloom.streaming.sinks import append_rows, for_each_batch, read_appended, upsert
+from barloom.streaming.sinks import append_rows, for_each_batch, read_appended
 from barloom.streaming.tick_feed import once_each
 
 MINUTE_TABLE, LATE_TABLE, DAY_TABLE = "live_minute_bars", "late_trades", "live_day_bars"

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barloom.functions.text import text
 from barloom.operators import holdings
 from barloom.operators.holdings import POSITION
-from barloom.operators.joins import join_summary
+from barloom.operators.joins import join_summary, narrowed_to
 from barloom.session import output_folder
 from barloom.sources.journal import JournalledTable
 from barloom.sources.tables import Layout
@@ -61,13 +61,9 @@ def classify_batch(batch: DataFrame, versions: DataFrame) -> DataFrame:
         holdings.is_done().alias("done"),
         fixed_class.alias("event_class"),
     )
-    positions = _latest(versions.join(notices.select(*POSITION).distinct(), POSITION, "left_semi"))
-    seen = positions.select(*POSITION, F.col("event_id").alias("seen_through"))
-    fresh = (
-        join_summary(notices.distinct(), seen, POSITION, "left")
-        .where(F.col("seen_through").isNull() | (F.col("event_id") > F.col("seen_through")))
-        .drop("seen_through")
-    )
+    positions = _latest(narrowed_to(versions, batch.select("account_id").distinct()))
+    known = join_summary(notices.distinct(), positions.withColumnRenamed("event_id", "seen"), POSITION, "left")
+    fresh = known.where(F.col("seen").isNull() | (F.col("event_id") > F.col("seen"))).select(*notices.columns)
     openings = positions.where("held").select(
         "event_id", *POSITION, F.lit(holdings.BUY).alias("side"), (~F.col("filling")).alias("done")
     )

@@ -167,7 +167,8 @@ def awkward_feeds(seed: int) -> dict[str, list[dict]]:
         return {**fields, "ranking_id": dice.randint(-1, 2), "polled_at": FIRST_OPEN}
 
     def level() -> float | None:
-        return dice.choice([None, 0.0, -1.0, float("nan"), float("inf")]) if dice.chance(0.15) else dice.uniform(95, 105)
+        unusable = [None, 0.0, -1.0, float("nan"), float("inf")]
+        return dice.choice(unusable) if dice.chance(0.15) else dice.uniform(95, 105)
 
     series = [
         {"symbol": symbol, "series_date": day, "close_price": None if symbol == "EMPTY" else level(), "volume": 3}

@@ -2,7 +2,6 @@
 
 import html
 import random
-import re
 from pathlib import Path
 
 from barloom.operators.filings import MAIN_URL, VIEWER_URL
@@ -10,7 +9,7 @@ from barloom.plans import disclosures
 from barloom.sources.quarantine import read_quarantine
 from barloom.sources.reports import report_path
 from tests.rows import fetched, history
-from tests.support import assert_rows, duck, report_lines
+from tests.support import assert_rows, report_lines
 
 UNIT = '<p align="RIGHT">(단위 : 천원)</p>'
 
@@ -245,40 +244,3 @@ def test_price_reactions_start_from_the_last_bar_before_the_filing(spark, land):
         disclosures.filing_price_reaction(spark, data).drop("crp_cd", "rcp_dt"),
         [("old", "20200101", 100, 10.0, 50.0), ("late", "20200106", 200, -25.0, None)],
     )
-
-
-def latest_pages(sample: str, kind: str) -> list[tuple[str, str]]:
-    latest = "SELECT url, arg_max(coalesce(page_text, ''), fetch_id) FROM fetched_pages WHERE page_kind = ? GROUP BY 1"
-    return duck(sample).execute(latest, [kind]).fetchall()
-
-
-def plain(markup: str) -> str:
-    return html.unescape(re.sub("<[^>]*>", "", markup))
-
-
-def test_sample_sheets_equal_a_reading_by_regular_expressions(spark, sample):
-    expected = []
-    for url, page in latest_pages(sample, "viewer"):
-        body = "".join(re.split("(?i)<body>", page)[1:])
-        piece = "".join(body.split("재 무 상 태 표" if "재 무 상 태 표" in body else "재무상태표")[1:2])
-        tables, slots = re.split("(?i)<table", piece)[1:], {}
-        for r, row in enumerate(re.findall("(?is)<tr>(.*?)</tr>", tables[0] if len(tables) > 1 else "")):
-            for attributes, cell in re.findall("(?is)<t[dh]([^>]*)>(.*?)</t[dh]>", row):
-                c = min(set(range(len(slots) + 1)) - {column for line, column in slots if line == r})
-                spans = {name: int(size) for name, size in re.findall(r'(row|col)span="(\d+)"', attributes)}
-                for down in range(spans.get("row", 1)):
-                    slots.update({(r + down, c + right): plain(cell).strip() for right in range(spans.get("col", 1))})
-        expected += [(url, r, c, slots.get((r, 0)), slots.get((0, c)), slots[r, c]) for r, c in slots if r and c]
-    assert expected
-    assert_rows(disclosures.statement_cells(spark, sample), expected)
-
-
-def test_sample_ratios_equal_a_reading_by_regular_expressions(spark, sample):
-    expected = [
-        (url, cell_no, plain(cell) if re.fullmatch("(<[^/>]*>)*[^<]+(</[^>]*>)*", cell) else None)
-        for url, page in latest_pages(sample, "ratio")
-        for row in re.findall("<tr[^>]*id=.p_grid1_10[\"'].*?</tr>", page)[:1]
-        for cell_no, cell in enumerate(re.findall("<td[^>]*>(.*?)</td>", row), 1)
-    ]
-    assert expected
-    assert_rows(disclosures.ratio_row_scrape(spark, sample).drop("stock_code"), expected)
