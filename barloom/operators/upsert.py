@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.text import real_date
@@ -10,7 +10,7 @@ from barloom.operators.bar_pages import ARRIVAL
 from barloom.operators.history import DAY, PERIODS, combined_bar, one_per_day, priced_bars
 from barloom.operators.ordering import last_per_key
 from barloom.operators.recency import recency
-from barloom.sources.schemas import AMOUNTS, PRICES
+from barloom.sources.schemas import AMOUNTS
 
 
 def upsert_bars(
@@ -47,6 +47,10 @@ def change_log(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def _differs(name: str) -> Column:
+    return F.col(name) != F.col("stored")[name]
+
+
 def compare_periods(day_bars: DataFrame, incoming: DataFrame) -> DataFrame:
     """The last incoming bar of each code and week or month, against the stored days of that period."""
     key, start = ["stock_code", "bar_kind", "period_start"], F.expr("trunc(day, bar_kind)")
@@ -62,8 +66,9 @@ def compare_periods(day_bars: DataFrame, incoming: DataFrame) -> DataFrame:
     )
     outcome = (
         F.when(F.col("stored").isNull(), "not_stored")
-        .when(F.array(*PRICES) != F.array(*(f"stored.{name}" for name in PRICES)), "prices_differ")
-        .when(F.col("volume") != F.col("stored.volume"), "volume_differs")
+        .when(_differs("open_price") | _differs("close_price"), "open_or_close_differs")
+        .when(_differs("high_price") | _differs("low_price"), "range_differs")
+        .when(_differs("volume"), "volume_differs")
         .otherwise("same")
     )
     return landed.join(stored, key, "left").select(

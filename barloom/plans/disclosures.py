@@ -12,6 +12,11 @@ from barloom.session import checkpointed, concurrently, output_folder
 from barloom.sources.landed import read_feed
 from barloom.sources.quarantine import quarantine
 from barloom.sources.reports import csv_text, write_csv_report, write_documents
+from barloom.sources.tables import Layout
+from barloom.sources.warehouse import open_table
+
+STATEMENT_TABLE = "statement_files"
+STATEMENT_LAYOUT = Layout(dict.fromkeys(("crp_cd", "file_name", "document"), "string"), key=("crp_cd", "file_name"))
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,29 +70,43 @@ def statement_account_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filing_statement_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, companies: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    companies: Sequence[str] = (),
+    loose_files: bool = False,
 ) -> DataFrame:
-    """Write the balance sheet of every final annual report as a file, and list the filings that failed.
+    """Export the balance sheet of every final annual report as comma-separated text, and list the failures.
 
-    A sheet lies in the ``statements`` report under ``crp_cd=<company>/file_name=<name>``. Each run publishes
-    a complete new edition that takes the place of the one before.
+    A whole market's sheets would swamp a file system with tiny files, so they are packed into a table sorted by
+    company and file name, where ``exported_statement`` finds one. With ``loose_files`` each is also written to
+    the ``statements`` report under ``crp_cd=<company>/file_name=<name>``. A run replaces the one before.
     """
     output_dir, pages = output_folder(spark, output_dir), _pages(spark, data_dir)
     found = filing_search(spark, data_dir, companies)
     followed = checkpointed(
         statements.follow_filings(found, filings.section_links(pages), statements.balance_sheets(pages))
     )
-    ok = F.col("status") == "ok"
-    sheets = followed.where(ok).withColumn("document", csv_text(F.col("grid")))
-    failure = ["crp_cd", "rcp_no", "status"]
+    ok, address, failure = F.col("status") == "ok", STATEMENT_LAYOUT.key, ["crp_cd", "rcp_no", "status"]
+    sheets = followed.where(ok).select(*address, csv_text(F.col("grid")).alias("document"))
     concurrently(
         spark,
-        partial(write_documents, sheets, output_dir, "statements", ["crp_cd", "file_name"]),
+        partial(open_table(spark, output_dir, STATEMENT_TABLE, STATEMENT_LAYOUT).replace, sheets.orderBy(*address)),
+        partial(write_documents, sheets.where(F.lit(loose_files)), output_dir, "statements", address),
         partial(write_csv_report, followed.where(~ok), output_dir, "failed_filings", failure, order=failure),
     )
     return followed.drop("grid")
 
 
+def exported_statement(spark: SparkSession, output_dir: str, company: str, file_name: str) -> str:
+    """The comma-separated text of one exported balance sheet."""
+    sheets = open_table(spark, output_dir, STATEMENT_TABLE, STATEMENT_LAYOUT).read()
+    sheet = sheets.where((F.col("crp_cd") == company) & (F.col("file_name") == file_name)).first()
+    if sheet is None:
+        raise FileNotFoundError(f"The last export has no {file_name} for company {company}.")
+    return sheet.document
+
+
 def ratio_row_scrape(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, element_id: str = "p_grid1_10"
 ) -> DataFrame:

@@ -92,7 +92,9 @@ rolled AS (
            sum(volume)::BIGINT AS stored_volume
     FROM (SELECT *, unnest(['week', 'month']) AS bar_kind FROM priced) GROUP BY ALL)
 SELECT stock_code, bar_kind, period_start,
-       CASE WHEN prices IS NULL THEN 'not_stored' WHEN prices <> [{", ".join(PRICES)}] THEN 'prices_differ'
+       CASE WHEN prices IS NULL THEN 'not_stored'
+            WHEN prices[1] <> open_price OR prices[4] <> close_price THEN 'open_or_close_differs'
+            WHEN prices[2] <> high_price OR prices[3] <> low_price THEN 'range_differs'
             WHEN volume <> stored_volume THEN 'volume_differs' ELSE 'same' END AS outcome,
        coalesce(day_count, 0) AS stored_days, close_price AS landed_close, prices[4] AS stored_close,
        volume AS landed_volume, stored_volume

@@ -4,6 +4,8 @@ import html
 import random
 from pathlib import Path
 
+import pytest
+
 from barloom.operators.filings import MAIN_URL, VIEWER_URL
 from barloom.plans import disclosures
 from barloom.sources.quarantine import read_quarantine
@@ -200,17 +202,22 @@ def test_the_export_records_every_failure_and_a_rerun_replaces_it(spark, land, o
         *(("viewer", viewer_url(number), text) for number, text in sheets.items()),
     ]
     data = land(fetched_pages=[fetched(n, *page) for n, page in enumerate(pages)] * 2)
-    exported = {row.rcp_no: row for row in disclosures.filing_statement_export(spark, data, out).collect()}
+    export = disclosures.filing_statement_export(spark, data, out, loose_files=True)
+    exported = {row.rcp_no: row for row in export.collect()}
     statuses = ["ok", "no_table", "no_unit", "no_statement", "no_viewer", "no_link", "no_section", "no_main"]
     assert [exported[number].status for number in "12345678"] == statuses
     assert exported["1"][3:] == ("재무제표", "재무상태표", "(단위 : 천원)", 1, "재무제표_재무상태표_7.csv")
     assert exported["3"][3:] == ("재무제표", "재무상태표", None, None, None)
     folder = Path(report_path(spark, out, "statements"), "crp_cd=007", f"file_name={exported['1'].file_name}")
     assert report_lines(folder) == ["과목,제 1 기", '"현금 ""등""","1,200"']
+    packed = disclosures.exported_statement(spark, out, "007", exported["1"].file_name)
+    assert packed.splitlines() == report_lines(folder)
     assert len(report_lines(report_path(spark, out, "failed_filings"))) == 1 + 7
 
     assert disclosures.filing_statement_export(spark, data, out, companies=["other"]).isEmpty()
     assert not list(Path(report_path(spark, out, "statements")).glob("crp_cd=*"))
+    with pytest.raises(FileNotFoundError):
+        disclosures.exported_statement(spark, out, "007", exported["1"].file_name)
 
 
 def test_ratio_cells_hold_exactly_one_piece_of_text(spark, land, out):
