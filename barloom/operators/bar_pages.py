@@ -133,6 +133,7 @@ def field_faults(pages: DataFrame) -> DataFrame:
     ]
     return (
         raw_bars(pages)
+        .where(F.coalesce(*reasons.values()).isNotNull())
         .select("page_id", (F.col("position") + 1).alias("bar_no"), "stock_code", F.inline(F.array(*checks)))
         .where(F.col("reason").isNotNull())
         .withColumn("stock_code", trimmed("stock_code"))

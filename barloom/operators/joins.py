@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most that is ever broadcast as a list of keys, and what a key costs there besides its text.
-MOST_BROADCAST_BYTES = 64 << 20
+from barloom.session import broadcast_limit
+
+# What a key costs in a broadcast besides its text.
 _BYTES_PER_KEY = 64
 
 
@@ -20,9 +21,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows of other keys at the scan, if ``keys`` proves small enough to broadcast.
+    """Drop the rows of other keys at the scan, if ``keys`` measures within the session's broadcast limit.
 
     Otherwise all rows stay. This only spares a shuffle some work, so the caller still joins on the keys.
     """
     size = keys.agg(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_KEY)).first()[0] or 0
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if size <= MOST_BROADCAST_BYTES else rows
+    if size > broadcast_limit(rows.sparkSession):
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import interval_number, interval_start, time_text
@@ -15,12 +15,8 @@ _QUANTILE_ACCURACY = 2000
 _SKETCH_BITS = 14
 # With this many counters a code's count is off by less than 0.04% of the day's messages.
 _COUNTERS = 10_000
-# A period has a sketch from every input task. They are merged in this many parts first, and not all by one task.
-_MERGE_PARTS = 512
-
-
-def _merge_part() -> Column:
-    return F.spark_partition_id() % _MERGE_PARTS
+# One task merges a period's sketches, one from each input task. A larger feed makes those tasks longer, not more.
+_MOST_SKETCHES = 8192
 
 
 def size_quantiles(trades: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -42,11 +38,9 @@ def active_codes(ticks: DataFrame) -> DataFrame:
     periods = [F.struct(F.lit(grain).alias("grain"), key.alias("period_key")) for grain, key in keys.items()]
     return (
         ticks.where(F.col("stock_code") != "")
-        .withColumns({"half_hour": interval_number(F.col("ts"), _HALF_HOUR), "part": _merge_part()})
-        .groupBy("half_hour", "part")
+        .coalesce(_MOST_SKETCHES)
+        .groupBy(interval_number(F.col("ts"), _HALF_HOUR).alias("half_hour"))
         .agg(F.theta_sketch_agg("stock_code", _SKETCH_BITS).alias("codes"))
-        .groupBy("half_hour")
-        .agg(F.theta_union_agg("codes", _SKETCH_BITS).alias("codes"))
         .select(F.inline(F.array(*periods)), "codes")
         .groupBy("grain", "period_key")
         .agg(F.theta_sketch_estimate(F.theta_union_agg("codes", _SKETCH_BITS)).alias("active_codes"))
@@ -59,14 +53,11 @@ def busiest_codes(ticks: DataFrame, share: float = 0.01) -> DataFrame:
     The cut is made at three quarters of the share, so that an underestimate cannot hide a busy code.
     """
     cut = 0.75 * share
-    counters = F.expr(f"approx_top_k_accumulate(stock_code, {_COUNTERS})")
-    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(counters, {_COUNTERS}), {math.ceil(2 / share)})")
+    leaders = F.expr(f"approx_top_k(stock_code, {math.ceil(2 / share)}, {_COUNTERS})")
     return (
-        ticks.withColumns({"tick_date": F.col("ts").cast("date"), "part": _merge_part()})
-        .groupBy("tick_date", "part")
-        .agg(counters.alias("counters"), F.count("*").alias("messages"))
-        .groupBy("tick_date")
-        .agg(leaders.alias("leaders"), F.sum("messages").alias("day_messages"))
+        ticks.coalesce(_MOST_SKETCHES)
+        .groupBy(F.col("ts").cast("date").alias("tick_date"))
+        .agg(leaders.alias("leaders"), F.count("*").alias("day_messages"))
         .select("tick_date", F.inline("leaders").alias("stock_code", "messages"), "day_messages")
         .where(F.col("messages") >= cut * F.col("day_messages"))
     )

@@ -72,6 +72,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are switched off."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and keep it in the shared folder, where it outlives any executor."""
     context = frame.sparkSession.sparkContext

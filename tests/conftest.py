@@ -11,8 +11,8 @@ from barloom.sources.schemas import FEEDS
 from tests.awkward import awkward_feeds
 from tests.support import sample_dir
 
-# Tiny inputs never repay the optimising compiler.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Hundreds of different plans generate a lot of code.
+JAVA_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=1g"
 # The skew tests read task metrics from the event log. These events would only make it large.
 PLAN_EVENTS = [
     f"org.apache.spark.sql.execution.ui.SparkListenerSQL{name}"
@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.system.home={scratch}",
             "spark.eventLog.enabled": "true",
             "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
             "spark.eventLog.compress": "false",

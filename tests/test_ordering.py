@@ -83,10 +83,11 @@ def test_a_hot_key_is_split_when_it_meets_its_own_summary(spark):
     assert "skew=true" in plan_of(joined)
 
 
-@pytest.mark.parametrize(("most_bytes", "kept"), [(1000, 2), (10, 5)])
-def test_codes_are_broadcast_only_below_the_size_bound(spark, monkeypatch, most_bytes, kept):
-    monkeypatch.setattr(joins, "MOST_BROADCAST_BYTES", most_bytes)
-    rows = spark.range(5).selectExpr("string(id) AS stock_code")
+@pytest.mark.parametrize(("most_bytes", "kept"), [("1k", 2), ("10", 5), ("-1", 5)])
+def test_codes_are_broadcast_only_below_the_size_bound(spark, most_bytes, kept):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", most_bytes)
+    rows = session.range(5).selectExpr("string(id) AS stock_code")
     narrowed = joins.narrowed_to(rows, rows.where("stock_code < '2'"))
     assert (narrowed.count(), "Broadcast" in plan_of(narrowed)) == (kept, kept == 2)
 

@@ -90,7 +90,7 @@ def miniature(spark):
 
 def rows_shuffled_per_task(spark, action) -> list[int]:
     """Run the action, and read from the event log how many shuffled rows each of its tasks received."""
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
 
     def settled() -> int:
         mark = f"mark-{time.monotonic_ns()}"

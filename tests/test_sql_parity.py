@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives the same columns and rows as that SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barloom.plans import (
@@ -117,14 +119,21 @@ STATED = {
     order_notices.stream_execution_classes: executions_sql.EXECUTION_CLASSES,
 }
 
-each_job = pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def comparisons(request, spark):
+    """Starts the selected jobs on one data folder. Small jobs leave cores idle, so several run side by side."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+
+    def compare(job) -> None:
+        assert_matches_sql(job(spark, data_dir), STATED[job], data_dir)
 
-@each_job
-def test_on_sample_data(spark, sample, job):
-    assert_matches_sql(job(spark, sample), STATED[job], sample)
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, job) for job in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_on_awkward_data(spark, awkward, job):
-    assert_matches_sql(job(spark, awkward), STATED[job], awkward)
+@pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
