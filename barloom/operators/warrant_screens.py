@@ -35,8 +35,8 @@ CHANGE_ORDERS = (1, 2, 3, 4)
 _DIRECTED_PRICES = ("price", "ask", "bid")
 
 
-class Judged(NamedTuple):
-    """A report's rows and the rows that could not be judged, both from one pass over the feed."""
+class Screened(NamedTuple):
+    """A report's rows and the rows that could not be tested, both from one pass over the feed."""
 
     kept: DataFrame
     rejected: DataFrame
@@ -99,11 +99,11 @@ def run_screens(quotes: DataFrame, screens: Mapping[str, Screen]) -> DataFrame:
 
 
 def _fault(field: str) -> Column:
-    """Why a test on an integer field cannot judge the row; empty if it can."""
+    """Why the integer field cannot be tested; empty if it can."""
     return F.when(integer(field).isNull(), f"{field}: not_integer").otherwise("").alias("reason")
 
 
-def screen_lines(matching: DataFrame, volume_above: int, order_by: str, columns: Sequence[str]) -> Judged:
+def screen_lines(matching: DataFrame, volume_above: int, order_by: str, columns: Sequence[str]) -> Screened:
     """The traded rows as trimmed report columns, with ``line_no`` per poll by ``order_by``, highest first."""
     fields = [(maturity_month() if name == "maturity_month" else text(name)).alias(name) for name in columns]
     candidates = (
@@ -112,13 +112,13 @@ def screen_lines(matching: DataFrame, volume_above: int, order_by: str, columns:
         .distinct()
     )
     numbered = number_rows(candidates, ["polled_at", "reason"], [F.desc_nulls_last("weight"), "row_id"], "line_no")
-    return Judged(
+    return Screened(
         numbered.where(F.col("reason") == "").select("row_id", "polled_at", "line_no", *columns),
         numbered.where(F.col("reason") != "").select("row_id", "polled_at", "reason", *columns),
     )
 
 
-def ranking_lines(rankings: DataFrame) -> Judged:
+def ranking_lines(rankings: DataFrame) -> Screened:
     """The broker's ranking rows that have trading value, each joined into one ``line``."""
     candidates = checkpointed(
         rankings.where(F.coalesce(integer("trading_value") > 0, F.lit(True)))
@@ -133,7 +133,7 @@ def ranking_lines(rankings: DataFrame) -> Judged:
         )
         .distinct()
     )
-    return Judged(candidates.where(F.col("reason") == "").drop("reason"), candidates.where(F.col("reason") != ""))
+    return Screened(candidates.where(F.col("reason") == "").drop("reason"), candidates.where(F.col("reason") != ""))
 
 
 def _in_orders(quotes: DataFrame, sort_codes: Sequence[int], *columns: Column) -> DataFrame:

@@ -63,15 +63,19 @@ def load_bars(
     table = family.table(spark, output_dir)
     upsert = partial(upsert_bars, series=["target", "stock_code"], time=family.time, number=family.number)
 
-    with cached(bar_pages.clean_bars(bar_pages.raw_bars(pages), family.intraday)) as checked:
-        quarantine(bar_pages.rejected(checked), output_dir, family.table_name)
-        incoming = bar_pages.accepted(checked).withColumns(
-            {family.time: F.col("bar_time"), "target": target_of("market_type")}
-        )
+    def store(bars: DataFrame) -> None:
+        incoming = bars.withColumns({family.time: F.col("bar_time"), "target": target_of("market_type")})
         if opening_stock is None or table.exists():
             table.merge(incoming, upsert, audit=True)
         else:
             table.replace(upsert(opening_stock, incoming), audit=True)
+
+    with cached(bar_pages.clean_bars(bar_pages.raw_bars(pages), family.intraday)) as checked:
+        concurrently(
+            spark,
+            partial(store, bar_pages.accepted(checked)),
+            partial(quarantine, bar_pages.rejected(checked), output_dir, family.table_name),
+        )
     return table.read()
 
 
@@ -180,8 +184,11 @@ def harvest_snapshots(
     def load(first: int, last: int) -> None:
         with cached(checked.where(F.col("row_id").between(first, last))) as batch:
             rejects = batch.where(failed).select("row_id", "received_at", "market_type", "failing_field", "raw.*")
-            quarantine(rejects, output_dir, SNAPSHOT_TABLE)
-            table.merge(batch.where(~failed).select(*SNAPSHOT_LAYOUT.columns), newest)
+            concurrently(
+                spark,
+                partial(table.merge, batch.where(~failed).select(*SNAPSHOT_LAYOUT.columns), newest),
+                partial(quarantine, rejects, output_dir, SNAPSHOT_TABLE),
+            )
 
     progress = Progress(spark, output_dir, _fingerprints(spark, data_dir, ["snapshot_feed"]), [*markets], keep_signs)
     for first, last in _id_ranges(feed, batches):

@@ -13,6 +13,8 @@ Resolve = Callable[[DataFrame], DataFrame]
 
 # The table is rewritten once per this many upserts.
 ENTRIES_PER_FOLD = 50
+# How many folds a replaced version of the table stays readable for.
+KEPT_FOLDS = 2
 
 _FOLDED = "_FOLDED"
 
@@ -45,6 +47,7 @@ class JournalledTable:
         if recent := self._recent():
             self.table.merge(self._rows(recent), lambda stored, fresh: self.resolve(stored.unionByName(fresh)))
             recent[0].mark(_FOLDED)
+            self.table.expire_own_loads(KEPT_FOLDS)
 
     def versions(self) -> DataFrame:
         """Stored and recent rows, not yet resolved, for a reader that first picks the keys it needs."""
