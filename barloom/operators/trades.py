@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import date_text, interval_number, interval_start, time_text
-from barloom.functions.text import integer, nonblank
+from barloom.functions.text import integer, magnitude, nonblank
 from barloom.functions.ticks import SESSION_SIGNAL, TRADE, Field, tick_field
 from barloom.operators.history import combined_bar
 from barloom.operators.ordering import running
@@ -28,12 +28,10 @@ def trade_messages(ticks: DataFrame, *columns: str) -> DataFrame:
     The fields are parsed inside a one-row generator. That stops Spark from pushing the test below the
     projection, where it would parse each of them a second time.
     """
-    parsed = F.struct(
-        F.abs(integer(tick_field(Field.PRICE))).alias("price"),
-        integer(tick_field(Field.QUANTITY)).alias("signed"),
-    )
+    parsed = F.struct(magnitude("raw_price").alias("price"), integer("raw_quantity").alias("signed"))
     return (
         ticks.where((F.col("real_type") == TRADE) & (F.col("stock_code") != ""))
+        .withColumns({"raw_price": tick_field(Field.PRICE), "raw_quantity": tick_field(Field.QUANTITY)})
         .select("tick_id", "stock_code", "ts", *columns, F.inline(F.array(parsed)))
         .where((F.col("price") != 0) & (F.col("signed") != 0))
         .withColumns({"quantity": F.abs("signed"), "sell": F.col("signed") < 0})

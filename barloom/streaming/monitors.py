@@ -120,7 +120,8 @@ def start_quote_board(ticks: DataFrame, output_dir: str, every: str | None = Non
     """Keep each code's latest prices. A value is stored with its tick, so a late one cannot overwrite it."""
     quotes = (
         ticks.where(F.col("stock_code") != "")
-        .withColumns({name: nonzero_magnitude(tick_field(fid)) for name, fid in BOARD_FIELDS.items()})
+        .withColumns({name: tick_field(fid) for name, fid in BOARD_FIELDS.items()})
+        .withColumns({name: nonzero_magnitude(name) for name in BOARD_FIELDS})
         .withColumns(
             {
                 name: F.when(F.col(name).isNotNull(), F.struct("ts", "tick_id", F.col(name).alias("value")))

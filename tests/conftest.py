@@ -12,7 +12,7 @@ from tests.awkward import awkward_feeds
 from tests.support import sample_dir
 
 # Hundreds of different plans generate a lot of code.
-JAVA_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=1g"
+JAVA_OPTIONS = "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=1g"
 # The skew tests read task metrics from the event log. These events would only make it large.
 PLAN_EVENTS = [
     f"org.apache.spark.sql.execution.ui.SparkListenerSQL{name}"
