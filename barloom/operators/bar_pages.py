@@ -224,4 +224,4 @@ def collected_per_code(pages: DataFrame, list_sizes: DataFrame) -> DataFrame:
         .join(list_sizes, "market_type", "left")
         .fillna({"listed_codes": 0})
     )
-    return per_code.join(per_market, market)
+    return join_summary(per_code, per_market, market)

@@ -12,12 +12,13 @@ _BYTES_PER_KEY = 64
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a frame that was just aggregated by the join key.
+    """Join rows to a frame with one row per key, so that adaptive execution can split a hot key.
 
-    Spark would reuse the aggregate's partitioning, and adaptive execution can split a hot key only when both
-    sides come straight from a shuffle. Rebalancing the summary, which is the small side, makes that so.
+    It will not if the join shares its partitioning with an aggregate or a window before or after it. Joining
+    on the key's hash as well gives the join a partitioning of its own. The key's types must agree on both sides.
     """
-    return rows.join(summary.hint("rebalance"), list(on), how)
+    hashed = {"_key_hash": F.xxhash64(*on)}
+    return rows.withColumns(hashed).join(summary.withColumns(hashed), [*hashed, *on], how).drop(*hashed)
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:

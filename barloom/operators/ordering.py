@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.text import ColumnOrName
+from barloom.operators.joins import join_summary
 from barloom.operators.slicing import SLICE, SPLIT, attach, by_slice, sliced
 from barloom.session import checkpointed
 
@@ -104,7 +105,7 @@ def exact_medians(frame: DataFrame, group: Sequence[str], value: str, name: str)
     ranks = value_ranks(frame, group, value)
     middles = ranks.groupBy(*group).agg(((F.max("last_place") + 1) / 2).alias("_middle"))
     return (
-        ranks.join(middles, list(group))
+        join_summary(ranks, middles, group)
         .where((F.col("first_place") <= F.ceil("_middle")) & (F.col("last_place") >= F.floor("_middle")))
         .groupBy(*group)
         .agg(F.avg(value).alias(name))

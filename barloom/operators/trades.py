@@ -14,6 +14,7 @@ from barloom.functions.clock import date_text, interval_number, interval_start,
 from barloom.functions.text import integer, magnitude, nonblank
 from barloom.functions.ticks import SESSION_SIGNAL, TRADE, Field, tick_field
 from barloom.operators.history import combined_bar
+from barloom.operators.joins import join_summary
 from barloom.operators.ordering import running
 from barloom.operators.recency import recency
 from barloom.session import checkpointed
@@ -119,15 +120,12 @@ def capture_rates(trades: DataFrame, broker_bars: DataFrame) -> DataFrame:
     day = ["stock_code", "dt"]
     outside = (~F.col("price").between(F.col("low"), F.col("high"))).cast("long")
     return (
-        trades.groupBy(*CODE_DAY, "price")
-        .agg(F.count("*").alias("trades"), F.sum("quantity").alias("tick_volume"))
-        .withColumn("dt", date_text(F.col("trade_date")))
-        .join(broker_bars, day, "left")
+        join_summary(trades.withColumn("dt", date_text(F.col("trade_date"))), broker_bars, day, "left")
         .groupBy(*day, "broker_volume")
         .agg(
-            F.sum("trades").alias("trades"),
-            F.sum("tick_volume").alias("tick_volume"),
-            F.sum(F.col("trades") * outside).alias("outside_range"),
+            F.count("*").alias("trades"),
+            F.sum("quantity").alias("tick_volume"),
+            F.sum(outside).alias("outside_range"),
         )
         .withColumn("captured", F.try_divide("tick_volume", "broker_volume"))
         .select(*day, "trades", "tick_volume", "broker_volume", "captured", "outside_range")

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barloom.functions.clock import interval_number, seconds_between
 from barloom.functions.text import nonzero_magnitude
 from barloom.functions.ticks import Field, tick_field
+from barloom.operators.joins import join_summary
 from barloom.operators.ordering import top_rows
 from barloom.operators.trades import CODE_DAY, trade_messages, with_trade_date
 from barloom.session import cached, checkpointed, output_folder
@@ -93,12 +94,10 @@ def start_drop_alerts(
         return top_rows(rows, CODE_DAY, ["tick_id"], 1, "place").drop("place")
 
     def load(batch: DataFrame) -> None:
-        triggers = (
-            batch.groupBy(*CODE_DAY, "price")
-            .agg(F.min("tick_id").alias("tick_id"), F.min_by("ts", "tick_id").alias("ts"))
-            .join(closes, "stock_code")
-            .where(price * 100 < close * below_percent)
+        first_at_price = batch.groupBy(*CODE_DAY, "price").agg(
+            F.min("tick_id").alias("tick_id"), F.min_by("ts", "tick_id").alias("ts")
         )
+        triggers = join_summary(first_at_price, closes, ["stock_code"]).where(price * 100 < close * below_percent)
         with cached(first_per_day(triggers)) as alerts:
             upsert(table, alerts, first_per_day)
 

@@ -43,6 +43,7 @@ JOBS = [
     day_history.back_adjust_history,
     markets.snapshot_change_history,
     ticks.tick_running_totals,
+    ticks.tick_capture_audit,
     warrants.warrant_change_ranking,
     warrants.warrant_moneyness,
     executions.execution_holdings,
@@ -79,6 +80,7 @@ def miniature(spark):
         "spark.sql.files.minPartitionNum": "16",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
