@@ -37,12 +37,12 @@ def plan_mix(
     without words gives nothing. Repeated rows are separate documents; rows tie only if id and text are equal. The
     same seed gives the same mix however the input is partitioned. Columns of the four names are replaced.
     """
-    draw = F.xxhash64("doc_id", "text", F.lit(seed))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 1)
     # Slices are ranges of the draw, so their number spreads a hot size over tasks without changing the order.
     place = {
         "origin": F.struct("source"),
         "size": F.regexp_count(whole_text(), F.lit(SPACED_WORD)).cast("long"),
-        "slice": F.shiftrightunsigned(F.shiftrightunsigned(draw, 40) * shuffle_partitions(docs.sparkSession), 24),
+        "slice": F.shiftright(F.shiftright(draw, 32) * shuffle_partitions(docs.sparkSession), 31),
     }
     placed = [column.alias(name) for name, column in place.items()]
     rows = docs.drop(*PLAN_COLUMNS).select(F.struct(*keep).alias("row"), *placed, draw.alias("draw"))
