@@ -21,7 +21,6 @@ from barloom.llm import (
 from barloom.llm.corpus import read_table
 from barloom.llm.licence_templates import MENTIONS
 from barloom.llm.minhash import Similarity
-from barloom.llm.string_kernel import WordMachine
 from barloom.session import output_folder
 
 KEY_VARIABLE = "BARLOOM_PSEUDONYM_KEY"
@@ -34,15 +33,15 @@ def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def toxicity_machine(spark: SparkSession, data_dir: str) -> WordMachine:
-    """The machine learned from the folder's labels that are not held out."""
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model learned from the folder's labels that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out())
     return toxicity.train(read_table(spark, data_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = toxicity.THRESHOLD) -> DataFrame:
-    """Score every document for toxicity, and name the word that decided."""
-    scored = toxicity.with_toxicity(read_table(spark, data_dir, "documents"), toxicity_machine(spark, data_dir))
+    """Score every document for toxicity, and name its worst word."""
+    scored = toxicity.with_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), "worst_word")
 

@@ -7,6 +7,8 @@ gives the word that explains it, and the machine learns to tell those words from
 
 import math
 from collections.abc import Mapping
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +36,14 @@ _INTERRUPTED = rf"{_LETTER}{{1,20}}+(?:[^\p{{L}}\p{{M}}\s]{{1,3}}+{_LETTER}{{1,2
 _STAND_INS = ("013457@$", "oieastas")
 _SENTENCE_END = r"[.!?]\s|\n"
 
-_STEM_LETTERS = 5
+# Inflected forms share their first letters, and with them their evidence.
+_STEM_LENGTHS = (4, 5, 6, 7)
 # The share of the texts holding an insult that are expected to be labelled toxic.
 _LABEL_FIDELITY = 0.95
 # Stands for any inserted character in the variants that each insult is also trained on.
 _INSERTED = "�"
-# The price of a training error on a word, and on all of an insult's variants together.
-_WORD_COST, _VARIANT_COST = 20.0, 5.0
+# The price of a training error on a word, or on all of an insult's variants together.
+_COST = 5.0
 # Log-odds per unit of margin.
 _SLOPE = 4.0
 
@@ -55,32 +58,56 @@ def readings(text: Column) -> Column:
     return let(F.lower(text), lambda low: F.concat(matches(low, _WORD), F.transform(matches(low, disguised), unmasked)))
 
 
-def with_toxicity(docs: DataFrame, machine: WordMachine) -> DataFrame:
-    """Add ``score``, from 0 to 1, and ``worst_word``, the word that decided it.
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The machine, and the chance that a text is toxic if the machine finds just one insult in it.
+
+    That chance is 1 unless the labels say otherwise, as they do where insults are also ordinary words.
+    """
+
+    machine: WordMachine = WordMachine()
+    lone_trust: float = 1.0
+
+    def judge(self, text: Column) -> Column:
+        def scored(worst: Column) -> Column:
+            score = F.greatest(worst["first"] * self.lone_trust, worst["second"])
+            return F.struct(score.alias("score"), worst["word"].alias("worst_word"))
+
+        return let(_worst(readings(text), self.machine), scored)
+
+
+def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add ``score``, from 0 to 1, and ``worst_word``, the word with the highest margin.
 
     Every row is scored on its whole text alone, so repeated rows and other columns, null or not, change nothing.
     A null or wordless text scores 0 and has no worst word; of tied words the first is named. Columns of those two
     names are replaced.
     """
-    return annotated(docs, _worst(readings(whole_text()), machine))
+    return annotated(docs, model.judge(whole_text()))
 
 
-def drop_toxic(docs: DataFrame, machine: WordMachine, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns as they were."""
-    return docs.where(_worst(readings(whole_text()), machine)["score"] < threshold)
+    return docs.where(model.judge(whole_text())["score"] < threshold)
 
 
 def _worst(words: Column, machine: WordMachine) -> Column:
+    """The worst ``word`` of a list, and the ``first`` and ``second`` highest scores among its words."""
+
     def find(lists: pa.Array) -> pa.Array:
         encoded = lists.flatten().dictionary_encode()
         margins, indices = machine.margins(encoded.dictionary), encoded.indices.to_numpy()
-        offsets = offsets_of(pc.list_value_length(lists).to_numpy())
-        own = (indices[start:end] for start, end in zip(offsets, offsets[1:]))
-        worst = pa.array([ids[margins[ids].argmax()] if len(ids) else None for ids in own], pa.int32())
-        scores = pa.array((1 + np.tanh(_SLOPE * margins / 2)) / 2).take(worst).fill_null(0.0)
-        return pa.StructArray.from_arrays([scores, encoded.dictionary.take(worst)], ["score", "worst_word"])
+        worst, highest = [None] * len(lists), np.full((2, len(lists)), -np.inf)
+        for row, (start, end) in enumerate(pairwise(offsets_of(pc.list_value_length(lists).to_numpy()))):
+            if start < end:
+                own = margins[indices[start:end]]
+                at = own.argmax()
+                worst[row], highest[0, row], own[at] = indices[start + at], own[at], -np.inf
+                highest[1, row] = own.max()
+        columns = [encoded.dictionary.take(pa.array(worst, pa.int32())), *(1 + np.tanh(_SLOPE * highest / 2)) / 2]
+        return pa.StructArray.from_arrays(columns, ["word", "first", "second"])
 
-    return F.arrow_udf(find, "score double, worst_word string")(words)
+    return F.arrow_udf(find, "word string, first double, second double")(words)
 
 
 def train(
@@ -90,28 +117,36 @@ def train(
     most_words: int = 1_500,
     landmarks: int = 512,
     passes: int = 3,
-) -> WordMachine:
+) -> ToxicityModel:
     """Learn from the texts, sentences or whole documents, whose ``doc_id`` has a ``toxic`` label.
 
     At most ``most_texts`` labelled ids are used, and Spark reduces them to words. The machine is fitted on at most
     ``most_words`` insults and as many common clean words. Each of ``passes`` then scores every clean word of the
     sample and refits with up to ``most_words`` more of those that came closest. Without a toxic example, the
-    machine finds everything clean.
+    model finds everything clean.
     """
     sample = docs.select("doc_id", "text").join(F.broadcast(label_sample(labels, "toxic", most_texts)), "doc_id")
-    with cached(_sentences(sample)) as sentences, cached(_term_counts(sentences)) as counts:
+    with cached(_sentences(sample)) as sentences, cached(_word_counts(sentences)) as counts:
         insults = _weights(_witnesses(sentences, counts), "texts", most_words)
         if not insults:
-            return WordMachine()
-        words = counts.where(~F.col("is_stem") & (F.col("clean") > 0))
-        words = words.select(F.col("term").alias("word"), F.col("clean").alias("texts"))
+            return ToxicityModel()
+        words = counts.where("clean > 0").select("word", F.col("clean").alias("texts"))
         clean = _weights(words, "texts", most_words)
         machine = _fit(insults, clean, WordMachine(), landmarks)
         for _ in range(passes):
-            scored = annotated(words, _worst(F.array("word"), machine))
+            scored = words.withColumn("score", _worst(F.array("word"), machine)["first"])
             clean |= _weights(scored, "score", most_words)
             machine = _fit(insults, clean, machine, landmarks)
-        return machine
+        return ToxicityModel(machine, _lone_trust(sentences, machine))
+
+
+def _lone_trust(sentences: DataFrame, machine: WordMachine) -> float:
+    """The share of toxic texts among those with exactly one insult, after two imagined ones that are."""
+    scored = annotated(sentences, _worst(F.col("words"), machine))
+    insults = F.count_if(F.col("first") >= THRESHOLD) + F.count_if(F.col("second") >= THRESHOLD)
+    texts = scored.groupBy("doc_id", "family", "toxic").agg(insults.alias("insults"))
+    lone = texts.where("insults = 1").select("family", "toxic").distinct()
+    return lone.agg((F.count_if(F.col("toxic") == 1) + 2) / (F.count("*") + 2)).first()[0]
 
 
 def _sentences(sample: DataFrame) -> DataFrame:
@@ -121,52 +156,58 @@ def _sentences(sample: DataFrame) -> DataFrame:
         return F.array_min(F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, 3))))
 
     texts = sample.select("doc_id", "toxic", F.transform(F.split(whole_text(), _SENTENCE_END), readings).alias("all"))
-    texts = texts.withColumn("family", let(F.flatten("all"), lowest_hash))
-    return texts.select("doc_id", "family", "toxic", F.posexplode("all").alias("sentence", "words"))
-
-
-def _stem(word: Column) -> Column:
-    return F.substring(word, 1, _STEM_LETTERS)
+    texts = texts.withColumns({"family": let(F.flatten("all"), lowest_hash), "length": F.size(F.flatten("all"))})
+    return texts.select("doc_id", "family", "length", "toxic", F.posexplode("all").alias("sentence", "words"))
 
 
-def _term_counts(sentences: DataFrame) -> DataFrame:
-    """For each word and stem, in how many families of toxic texts and in how many clean sentences it stands."""
-    term = F.struct(F.col("word").alias("term"), F.lit(False).alias("is_stem"))
-    stem = F.struct(_stem(F.col("word")).alias("term"), F.lit(True).alias("is_stem"))
+def _word_counts(sentences: DataFrame) -> DataFrame:
+    """For each word, in how many families of toxic texts and in how many clean sentences it stands."""
     toxic_family = F.when(F.col("toxic") == 1, F.col("family")).alias("family")
     return (
         sentences.select(toxic_family, F.explode(F.array_distinct("words")).alias("word"))
-        .select("family", F.inline(F.array(term, stem)))
-        .groupBy("term", "is_stem")
+        .groupBy("word")
         .agg(F.count_distinct("family").alias("toxic"), F.count_if(F.col("family").isNull()).alias("clean"))
     )
 
 
+def _log_ratio(toxic: Column, clean: Column, chance: float) -> Column:
+    """The log-likelihood ratio of these counts for an insult, against a word that is in toxic texts by ``chance``."""
+    chance = min(chance, 0.5)
+    return math.log(_LABEL_FIDELITY / chance) * toxic + math.log((1 - _LABEL_FIDELITY) / (1 - chance)) * clean
+
+
+def _evidence(counts: DataFrame) -> DataFrame:
+    """The words that lean toxic, each with its own log ratio plus that of the other words of its best stem."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    in_toxic, in_clean = F.count_if(toxic > 0), F.count_if(clean > 0)
+    shares = ((one + 1) / (one + other + 2) for one, other in ((F.sum(toxic), F.sum(clean)), (in_toxic, in_clean)))
+    of_uses, of_words = (share or 0.5 for share in counts.agg(*shares).first())
+
+    stems = F.array(*(F.when(F.length("word") > size, F.substring("word", 1, size)) for size in _STEM_LENGTHS))
+    stemmed = counts.withColumn("stem", F.explode_outer(F.array_compact(stems)))
+    relatives = stemmed.groupBy("stem").agg(_log_ratio(in_toxic - 1, in_clean, of_words).alias("lent"))
+    leaning = stemmed.withColumn("own", _log_ratio(toxic, clean, of_uses)).where("own > 0")
+    evidence = F.max(F.col("own") + F.coalesce("lent", F.lit(0))).alias("evidence")
+    return join_summary(leaning, relatives.where("lent > 0"), ["stem"], "left").groupBy("word").agg(evidence)
+
+
 def _witnesses(sentences: DataFrame, counts: DataFrame) -> DataFrame:
     """The words that explain toxic sentences, each with the number of texts in which it does.
 
-    A word's evidence is the log-likelihood ratio of its labels, or its stem's, for an insult against an ordinary
-    word. A toxic text's strongest sentence is toxic, and so is any other whose best word has evidence that chance
-    would give to less than one term in the whole vocabulary.
+    A sentence of a toxic text is toxic if its best word has more evidence than chance would give to any word of
+    the vocabulary. The text's strongest sentence need only beat chance among that text's words; if it does not,
+    the label is taken for noise.
     """
-    share = sentences.agg(F.avg("toxic")).first()[0] or 0.5
-    share = min(share, 0.5)
-    pro, contra = math.log(_LABEL_FIDELITY / share), math.log((1 - _LABEL_FIDELITY) / (1 - share))
-    evidence = counts.select("term", "is_stem", (pro * F.col("toxic") + contra * F.col("clean")).alias("evidence"))
-    of_words, of_stems = (
-        evidence.where((F.col("evidence") > 0) & (F.col("is_stem") == is_stem)).drop("is_stem").toDF(name, f"of_{name}")
-        for name, is_stem in (("word", False), ("stem", True))
-    )
-    suspects = sentences.where("toxic = 1").select("doc_id", "family", "sentence", F.explode("words").alias("word"))
-    suspects = join_summary(suspects, of_words, ["word"]).withColumn("stem", _stem(F.col("word")))
-    strength = F.struct(F.greatest("of_word", "of_stem").alias("evidence"), "of_word", "word")
+    suspects = sentences.where("toxic = 1").withColumn("word", F.explode("words")).drop("words")
+    best, in_text = F.col("best"), Window.partitionBy("doc_id", "family")
+    rivals = F.when(best == F.max(best).over(in_text), F.col("length")).otherwise(counts.count())
     return (
-        join_summary(suspects, of_stems, ["stem"], "left")
-        .groupBy("doc_id", "family", "sentence")
-        .agg(F.max(strength).alias("best"))
-        .withColumn("strongest", F.max("best").over(Window.partitionBy("doc_id", "family")))
-        .where((F.col("best") == F.col("strongest")) | (F.col("best.evidence") > math.log(counts.count() + 1)))
-        .groupBy(F.col("best.word").alias("word"))
+        join_summary(suspects, _evidence(counts), ["word"])
+        .groupBy("doc_id", "family", "length", "sentence")
+        .agg(F.max(F.struct("evidence", "word")).alias("best"))
+        .withColumn("rivals", rivals)
+        .where(best["evidence"] > F.log("rivals"))
+        .groupBy(best["word"].alias("word"))
         .agg(F.count_distinct("family").alias("texts"))
     )
 
@@ -179,10 +220,10 @@ def _weights(words: DataFrame, by: str, most: int) -> dict[str, float]:
 
 def _fit(insults: Mapping[str, float], clean: Mapping[str, float], last: WordMachine, landmarks: int) -> WordMachine:
     """Up to half the landmarks are insults. Each refit gives half the free ones to the most suspect clean words."""
-    costs = {word: -_WORD_COST * weight for word, weight in clean.items()}
+    costs = {word: -_COST * weight for word, weight in clean.items()}
     for word, weight in insults.items():
         variants = [word[:gap] + _INSERTED + word[gap:] for gap in range(1, len(word))]
-        costs |= {word: _WORD_COST * weight} | dict.fromkeys(variants, _VARIANT_COST * weight / len(word))
+        costs |= {word: _COST * weight} | dict.fromkeys(variants, _COST * weight / len(word))
 
     chosen = dict.fromkeys(last.landmarks or list(insults)[: (landmarks + 1) // 2])
     if last.landmarks:
