@@ -15,8 +15,8 @@ from barloom.session import output_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row that the machine learned from the folder's labelled documents rejects."""
-    return toxicity.drop_toxic(docs, jobs.toxicity_machine(spark, sf_dir))
+    """Drop each row that the model learned from the folder's labelled documents rejects."""
+    return toxicity.drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
