@@ -47,7 +47,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = toxic
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(texts, ",")
 
 
 def _of_kinds(spans: str, *kinds: str) -> Column:
@@ -67,7 +68,10 @@ def secret_findings(spark: SparkSession, data_dir: str, discovery_rate: float =
 
 
 def quality_posteriors(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Score every document's quality. Documents carry no address, so the source is the host and the language the path."""
+    """Score every document's quality under the prior of its site.
+
+    Documents carry no address, so the source stands for the host and the language for the path.
+    """
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     scored = site_quality.quality_scores(docs, labels.where(~_held_out()), F.col("source"), F.col("lang"))
     verdict = [_held_out().alias("held_out"), "score", (F.col("score") >= threshold).alias("kept")]
@@ -127,9 +131,11 @@ def document_token_counts(
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
-def source_mix(spark: SparkSession, data_dir: str, weights: Sequence[float] = SOURCE_WEIGHTS, seed: int = 0) -> DataFrame:
+def source_mix(
+    spark: SparkSession, data_dir: str, weights: Sequence[float] = SOURCE_WEIGHTS, seed: int = 0
+) -> DataFrame:
     """Plan a mix as large as the corpus: how many copies, and so how many words, it takes of every document."""
-    plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), weights, seed=seed, keep=["doc_id", "source"])
+    plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), mixing.Recipe(weights, seed=seed))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 

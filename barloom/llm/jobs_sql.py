@@ -37,7 +37,8 @@ stretches AS (
            unnest([array_to_string(words[n:n + width - 1], ' ') FOR n IN starts]) AS passage
     FROM (SELECT *, range(1, len(words) - width + 2) AS starts
           FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM windows)) AS width FROM worded))),
-hits AS (SELECT doc_id, item_id, unnest(range(start, start + width)) AS word FROM stretches JOIN windows USING (passage))
+hits AS (
+    SELECT doc_id, item_id, unnest(range(start, start + width)) AS word FROM stretches JOIN windows USING (passage))
 SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR), '')) AS items_sha256,
        n_hit > 0 AS contaminated

@@ -107,10 +107,11 @@ class Similarity:
         buckets = np.arange(self.bands, dtype=np.uint64)[:, None] << np.uint64(32)
         for row in _min_hashes(sets, self.band_rows * self.bands, seed=1).reshape(self.band_rows, self.bands, -1):
             buckets = _chained(buckets, row)
+        offsets = np.arange(len(sets) + 1) * self.bands
         columns = {
             "n_shingles": pa.array([len(items) for items in sets], pa.int64()),
             "fingerprint": pa.array([xxhash.xxh3_128_digest(items) for items in sets], pa.binary()),
-            "buckets": pa.ListArray.from_arrays(np.arange(len(sets) + 1) * self.bands, buckets.T.ravel().view(np.int64)),
+            "buckets": pa.ListArray.from_arrays(offsets, buckets.T.ravel().view(np.int64)),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 

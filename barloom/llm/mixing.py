@@ -7,37 +7,55 @@ words miss its target by less than its longest document.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.corpus import SPACED_WORD, whole_text
+from barloom.llm.corpus import SPACED_WORD, positions, whole_text
 from barloom.operators.joins import join_summary
 from barloom.operators.ordering import number_rows
 from barloom.session import checkpointed, shuffle_partitions
 
-PLAN_COLUMNS = ("size", "source_size", "target", "copies")
 
-
-def plan_mix(
-    docs: DataFrame,
-    weights: Mapping[str | None, float] | Sequence[float],
-    budget: float = 1.0,
-    most_copies: int = 3,
-    seed: int = 0,
-    keep: Sequence[str] = ("*",),
-) -> DataFrame:
-    """The ``keep`` columns of every row, with its ``size`` in words, ``source_size``, ``target`` and ``copies``.
+@dataclass(frozen=True)
+class Recipe:
+    """The sources share ``budget`` times the corpus's words by weight.
 
     ``weights`` maps sources to weights, 0 for any it omits; a list is dealt out in turn to the sources in code
-    point order, null last. The sources share ``budget`` times the corpus's words by weight. No target exceeds
-    ``most_copies`` times its source, and the excess is shared among the others.
+    point order, null last. No target exceeds ``most_copies`` times its source, and the excess is shared among the
+    others. The same ``seed`` gives the same mix however the input is partitioned.
+    """
+
+    weights: Mapping[str | None, float] | Sequence[float]
+    budget: float = 1.0
+    most_copies: int = 3
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if min(self.weights.values() if isinstance(self.weights, Mapping) else self.weights, default=-1) < 0:
+            raise ValueError("Give at least one weight, and none below 0.")
+
+
+def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per input row: ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target`` and ``copies``.
 
     Null is a source like any other. A null or empty text has size 0 and is drawn like the rest, but a source
-    without words gives nothing. Repeated rows are separate documents; rows tie only if id and text are equal. The
-    same seed gives the same mix however the input is partitioned. Columns of the four names are replaced.
+    without words gives nothing. Repeated rows are separate documents; rows tie only if id and text are equal, and
+    then either may get the extra copy. Other columns are ignored, and no text is shuffled.
     """
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 1)
+    planned = _planned(docs, F.struct("doc_id", "source"), recipe)
+    return planned.select("row.*", "size", "source_size", "target", "copies")
+
+
+def mixed(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """The mix that ``plan_mix`` describes: each whole row once per copy, numbered from 1 in a new ``copy_no``."""
+    planned = _planned(docs.drop("copy_no"), F.struct("*"), recipe)
+    return planned.select("row.*", F.explode(positions(F.col("copies"))).alias("copy_no"))
+
+
+def _planned(docs: DataFrame, row: Column, recipe: Recipe) -> DataFrame:
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(recipe.seed)), 1)
     # Slices are ranges of the draw, so their number spreads a hot size over tasks without changing the order.
     place = {
         "origin": F.struct("source"),
@@ -45,19 +63,19 @@ def plan_mix(
         "slice": F.shiftright(F.shiftright(draw, 32) * shuffle_partitions(docs.sparkSession), 31),
     }
     placed = [column.alias(name) for name, column in place.items()]
-    rows = docs.drop(*PLAN_COLUMNS).select(F.struct(*keep).alias("row"), *placed, draw.alias("draw"))
+    rows = docs.select(row.alias("row"), *placed, draw.alias("draw"))
 
     slices = checkpointed(rows.groupBy(*place).agg(F.count("*").alias("docs")))
     sources = slices.groupBy("origin").agg(F.sum(F.col("size") * F.col("docs")).alias("source_size"))
-    targets = _targets(checkpointed(_weighted(sources, weights)), budget, most_copies)
+    targets = _targets(checkpointed(_weighted(sources, recipe.weights)), recipe.budget, recipe.most_copies)
     starts = join_summary(_documents_before(slices), targets, ["origin"])
 
     # All documents of a source expect the same copies, so the running sum is that number times the rank.
     rank = F.col("before") + F.row_number().over(Window.partitionBy(*place).orderBy("draw"))
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    offset = F.shiftrightunsigned(F.xxhash64("origin", F.lit(seed)), 11) / 2**53
+    offset = F.shiftrightunsigned(F.xxhash64("origin", F.lit(recipe.seed)), 11) / 2**53
     ranked = rows.join(starts, list(place)).withColumn("rank", rank)
-    return ranked.withColumn("copies", _crossings(expected, F.col("rank"), offset)).select("row.*", *PLAN_COLUMNS)
+    return ranked.withColumn("copies", _crossings(expected, F.col("rank"), offset))
 
 
 def _crossings(expected: Column, rank: Column, offset: Column) -> Column:
@@ -68,8 +86,6 @@ def _crossings(expected: Column, rank: Column, offset: Column) -> Column:
 
 def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     source = F.col("origin.source")
-    if not weights or min(weights.values() if isinstance(weights, Mapping) else weights) < 0:
-        raise ValueError("Give at least one weight, and none below 0.")
     if isinstance(weights, Mapping):
         named = {name: float(weight) for name, weight in weights.items() if name is not None}
         lookup = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values()))).cast("map<string, double>")
@@ -103,9 +119,3 @@ def _documents_before(slices: DataFrame) -> DataFrame:
     sizes = slices.groupBy("origin", "size").agg(F.sum(docs).alias("docs"))
     joined = slices.join(sizes.select("origin", "size", smaller.alias("smaller")), ["origin", "size"])
     return joined.select("origin", "size", "slice", (F.col("smaller") + alike).alias("before"))
-
-
-def emit_copies(plan: DataFrame) -> DataFrame:
-    """The mix itself: each planned row once per copy, numbered from 1 in ``copy_no``, without the plan's columns."""
-    taken = plan.where(F.col("copies") > 0).drop("copy_no")
-    return taken.select("*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no")).drop(*PLAN_COLUMNS)

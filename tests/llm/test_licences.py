@@ -12,7 +12,7 @@ from tests.llm.texts import WORDLESS, document, numbered
 from tests.support import assert_rows
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-FRAGMENTS = ["under the ", "MIT ", "mit-License, ", "license ", "Apache License ", "version 2", "0 ", "CC BY", "-NC ", "é"]
+FRAGMENTS = "under the |MIT |mit-License, |license |Apache License |version 2|0 |CC BY|-NC |é".split("|")
 
 
 def mentions(text: str | None) -> tuple:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.llm import jobs
-from barloom.llm.mixing import emit_copies, plan_mix
+from barloom.llm.mixing import Recipe, mixed, plan_mix
 from tests.llm.texts import SCHEMAS, document
 from tests.support import assert_rows
 
@@ -31,7 +31,7 @@ def test_weights_go_round_by_code_point_and_excess_is_shared_until_no_source_is_
 
 
 def test_copies_round_their_expectation_and_each_source_lands_within_a_document_of_its_target(frame, rows):
-    plan = plan_mix(frame(rows), {"hot": 1, "b": 2, "c": 3}, budget=0.9).collect()
+    plan = plan_mix(frame(rows), Recipe({"hot": 1, "b": 2, "c": 3}, budget=0.9)).collect()
     for row in plan:
         assert math.floor(row.target / row.source_size) <= row.copies <= math.ceil(row.target / row.source_size) <= 3
     targets = {row.source: row.target for row in plan}
@@ -44,7 +44,7 @@ def test_copies_round_their_expectation_and_each_source_lands_within_a_document_
 
 def test_the_mix_follows_the_seed_and_not_the_partitioning(spark, frame, rows):
     def copies(docs, seed: int = 0) -> dict[int, int]:
-        return {row.doc_id: row.copies for row in plan_mix(docs, [5, 2, 1], seed=seed).collect()}
+        return {row.doc_id: row.copies for row in plan_mix(docs, Recipe([5, 2, 1], seed=seed)).collect()}
 
     first = copies(frame(rows))
     other = spark.newSession()
@@ -56,6 +56,6 @@ def test_the_mix_follows_the_seed_and_not_the_partitioning(spark, frame, rows):
 def test_repeated_null_and_very_long_rows_are_emitted_with_their_columns(frame):
     twin, long = document(None, "w " * 25_000, None, None), document(1, "w " * 100_000, "long")
     extra = dict.fromkeys(("row", "rank", "origin", "size", "copy_no"), F.lit(0))
-    mix = emit_copies(plan_mix(frame([twin] * 4 + [long]).withColumns(extra), {None: 1, "long": 4}, budget=1.25))
-    assert mix.columns[5:] == ["row", "rank", "origin", "copy_no"]
+    mix = mixed(frame([twin] * 4 + [long]).withColumns(extra), Recipe({None: 1, "long": 4}, budget=1.25))
+    assert mix.columns[5:] == ["row", "rank", "origin", "size", "copy_no"]
     assert Counter((row[:5], row.copy_no) for row in mix.collect()) == {(twin, 1): 2, (long, 1): 1, (long, 2): 1}

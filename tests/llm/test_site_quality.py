@@ -38,14 +38,15 @@ def test_sites_that_differ_only_by_chance_get_the_prior_of_the_corpus(spark):
 
 
 def test_hosts_and_sections_come_from_addresses(spark):
-    urls = spark.createDataFrame([("https://WWW.Example.org/en/1?a=b",), ("http://m.example.org/top",), ("::",)], "url string")
+    addresses = ["https://WWW.Example.org/en/1?a=b", "http://m.example.org/top", "::"]
+    urls = spark.createDataFrame(zip(addresses), "url string")
     sites = urls.select(site_quality.url_host(urls.url), site_quality.url_section(urls.url))
     assert_rows(sites, [("example.org", "en"), ("m.example.org", ""), (None, None)])
 
 
 def test_odd_repeated_and_very_long_rows_with_clashing_columns(frame):
     dice = random.Random(2)
-    texts = [prose(dice, dice.randint(50, 900)) if n % 4 else "BUY!! NOW## " * dice.randint(25, 450) for n in range(120)]
+    texts = [prose(dice, 50 + 7 * n) if n % 4 else "BUY!! NOW## " * (25 + 3 * n) for n in range(120)]
     odd = [*(document(-1, text) for text in WORDLESS), document(-2, prose(dice, 100_000))]
     odd += [document(None, texts[1], None, None)] * 2
     labels = [(n, int(n % 4 > 0), 0) for n in range(120)] + [(1, 1, 0), (2, None, 0), (None, 1, 0), (-1, 1, 0)]

@@ -7,7 +7,10 @@ from barloom.llm import jobs, jobs_sql
 from tests.llm.texts import SCHEMAS
 from tests.support import assert_rows
 
-STATED = {jobs.near_duplicate_groups: jobs_sql.NEAR_DUPLICATE_GROUPS, jobs.benchmark_overlap: jobs_sql.BENCHMARK_OVERLAP}
+STATED = {
+    jobs.near_duplicate_groups: jobs_sql.NEAR_DUPLICATE_GROUPS,
+    jobs.benchmark_overlap: jobs_sql.BENCHMARK_OVERLAP,
+}
 
 
 @pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)

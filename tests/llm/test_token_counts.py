@@ -43,7 +43,7 @@ def test_both_ways_of_merging_match_the_encoder_on_random_texts(table, encode, m
 
 def test_odd_repeated_and_very_long_rows_with_a_clashing_column(frame, table, encode):
     long = prose(random.Random(2), 100_000)
-    rows = [*numbered([*WORDLESS, long, long[:60_000].replace(" ", ""), " " * 30_000]), *[document(None, "é", None)] * 2]
+    rows = numbered([*WORDLESS, long, long[:60_000].replace(" ", ""), " " * 30_000]) + [document(None, "é", None)] * 2
     counted = token_counts.with_token_counts(frame(rows).withColumn("n_tokens", F.lit("mine")), table)
     expected = [(doc_id, len((text or "").encode()), len(encode(text or ""))) for doc_id, text, *_ in rows]
     assert_rows(counted.select("doc_id", "n_bytes", "n_tokens"), expected)

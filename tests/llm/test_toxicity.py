@@ -57,7 +57,8 @@ def test_the_kernel_equals_a_sum_over_all_subsequences():
 
 
 def test_disguised_insults_are_caught_and_similar_clean_words_are_not(frame, model):
-    disguised = ["IDIOT!", "i d i o t", "s.t.u.p.i.d", "cre-tin", "idi0t", "stuupid", "woxrthless", "crettin", "Blödmann"]
+    disguised = ["IDIOT!", "i d i o t", "s.t.u.p.i.d", "cre-tin", "idi0t", "Blödmann"]
+    disguised += ["stuupid", "woxrthless", "crettin"]
     clean = ["idiom", "studio", "creating art", "worth a look", "an unrelated sentence"]
     found = scores(frame, model, [f"you there, {text} indeed" for text in disguised + clean])
     assert [text for text, score in zip(disguised + clean, found) if score >= toxicity.THRESHOLD] == disguised
