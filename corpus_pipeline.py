@@ -6,7 +6,6 @@ so only the mix may leave them out; an empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barloom.llm import contamination, jobs, mixing, near_duplicates, secret_scan, toxicity
 from barloom.llm.corpus import read_table
@@ -38,7 +37,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Emit each row up to three times, numbered in ``copy_no``, so that its source reaches its weight."""
-    return mixing.emit_copies(mixing.plan_mix(docs, jobs.SOURCE_WEIGHTS))
+    return mixing.mixed(docs, mixing.Recipe(jobs.SOURCE_WEIGHTS))
 
 
 STAGES = [
