@@ -8,6 +8,7 @@ import inspect
 import sys
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,27 +26,31 @@ from barloom.plans import (
     warrants,
 )
 from barloom.session import build_session
+from barloom.sources.retention import superseded_paths
 from barloom.streaming import live_bars, monitors, order_notices, tick_feed
 
 DEFAULT_JOB = "warrant_screen_report"
+LIST_SUPERSEDED = "list_superseded"
 
 _WAREHOUSE = (harvest, listings, landing, day_history)
 _ANALYSIS = (technicals, markets, ticks, warrants, executions, disclosures, models)
 _LIVE = (tick_feed, live_bars, monitors, order_notices)
+MODULES = (*_WAREHOUSE, *_ANALYSIS, *_LIVE)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions that need nothing but a session and ``data_dir``."""
+def jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that make a DataFrame from nothing but a session and ``data_dir``."""
 
     def required(function: Callable) -> list[str]:
         return [name for name, item in inspect.signature(function).parameters.items() if item.default is item.empty]
 
     return {
         name: function
-        for module in (*_WAREHOUSE, *_ANALYSIS, *_LIVE)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and required(function) == ["spark", "data_dir"]
+        if inspect.signature(function).return_annotation is DataFrame
     }
 
 
@@ -59,25 +64,31 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=(typing.get_args(hint) or [hint])[0], nargs="*" if many else None, **shown)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="barloom", description=f"Run a job; {DEFAULT_JOB} if none is named.")
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="barloom", description="Run a job.")
     choices = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, function in jobs().items():
+    for name, function in jobs(modules).items():
         about = inspect.getdoc(function)
         job = choices.add_parser(name, help=about.splitlines()[0], description=about)
         job.add_argument("--data-dir", required=True, help="the folder of landed tables")
         job.add_argument("--result-dir", help="a new folder for the result as Parquet; else its first rows are shown")
         for parameter in list(inspect.signature(function).parameters.values())[2:]:
             _add_option(job, parameter)
+    listing = choices.add_parser(LIST_SUPERSEDED, help="Print the folders of a warehouse that may be removed.")
+    listing.add_argument("--output-dir", required=True, help="the warehouse")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
     arguments = list(sys.argv[1:] if arguments is None else arguments)
-    if arguments and arguments[0].startswith("--") and arguments[0] != "--help":
+    if arguments and arguments[0].startswith("--") and arguments[0] != "--help" and DEFAULT_JOB in jobs(modules):
         arguments.insert(0, DEFAULT_JOB)
-    options = vars(build_parser().parse_args(arguments))
-    job, result_dir = jobs()[options.pop("job")], options.pop("result_dir")
+    options = vars(build_parser(modules).parse_args(arguments))
+    if options["job"] == LIST_SUPERSEDED:
+        for path in superseded_paths(build_session(), options["output_dir"]):
+            print(path)
+        return
+    job, result_dir = jobs(modules)[options.pop("job")], options.pop("result_dir")
     result = job(build_session(), **options)
     if result_dir:
         result.write.parquet(result_dir)

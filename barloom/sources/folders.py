@@ -1,6 +1,7 @@
 """Folder operations through the session's Hadoop file system, so any path Spark can write works."""
 
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -32,15 +33,16 @@ class Folder:
         system, location = self._open()
         return system.exists(location)
 
+    def is_file(self) -> bool:
+        system, location = self._open()
+        return system.getFileStatus(location).isFile()
+
     def entries(self, prefix: str) -> Iterator["Folder"]:
         """The entries whose names start with ``prefix``, last name first, fetched as they are asked for."""
         system, pattern = (self / f"{prefix}*")._open()
         found = system.globStatus(pattern) or []
         return (self / found[place].getPath().getName() for place in reversed(range(len(found))))
 
-    def file_count(self) -> int:
-        return self._content().getFileCount()
-
     def size(self) -> int:
         """Bytes in all files below this path."""
         return self._content().getLength()
@@ -48,6 +50,8 @@ class Folder:
     def fingerprint(self) -> str:
         """Text that changes when files are added below this path or replaced."""
         system, location = self._open()
+        if not system.exists(location):
+            return self.path
         content, changed = self._content(), system.getFileStatus(location).getModificationTime()
         return f"{self.path}:{content.getFileCount()}:{content.getLength()}:{changed}"
 
@@ -60,6 +64,16 @@ class Folder:
         system, location = (self / name)._open()
         system.createNewFile(location)
 
+    def write_text(self, text: str) -> None:
+        system, location = self._open()
+        with closing(system.create(location, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        system, location = self._open()
+        with closing(system.open(location)) as stream:
+            return stream.readAllBytes().decode()
+
     def move_to(self, destination: "Folder") -> None:
         system, location = self._open()
         if not system.rename(location, destination._open()[1]):

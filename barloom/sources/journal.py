@@ -1,7 +1,7 @@
 """Keyed tables that take many small upserts without being rewritten for each."""
 
-from collections.abc import Callable, Iterable
-from itertools import takewhile
+from collections.abc import Callable, Iterable, Iterator
+from itertools import dropwhile, takewhile
 
 from pyspark.sql import DataFrame
 
@@ -13,12 +13,22 @@ Resolve = Callable[[DataFrame], DataFrame]
 
 # The table is rewritten once per this many upserts.
 ENTRIES_PER_FOLD = 50
-# How many folds a replaced version of the table stays readable for.
+# How many folds a replaced version of the table, or a folded entry, stays readable for.
 KEPT_FOLDS = 2
 
 _FOLDED = "_FOLDED"
 
 
+def _is_recent(entry: Folder) -> bool:
+    """Whether an entry lacks the marker, which says that it and all before it have been folded in."""
+    return not (entry / _FOLDED).exists()
+
+
+def folded_entries(root: Folder) -> Iterator[Folder]:
+    """The entries of a table's journal that the table itself now holds."""
+    return dropwhile(_is_recent, published(root / "journal"))
+
+
 class JournalledTable:
     """A table and the journal of its upserts.
 
@@ -33,21 +43,25 @@ class JournalledTable:
         self.table = table
         self.resolve = resolve
         self._journal = table.root / "journal"
+        self._own_entries: list[Folder] = []
 
     def upsert(self, rows: DataFrame) -> None:
-        """Append the rows in one step. Columns beyond the table's are kept in the journal only."""
+        """Append the rows in one step."""
         self.table.layout.check_types(rows)
         with publishing(self._journal) as entry:
             rows.write.parquet(entry.path)
+        self._own_entries.append(entry)
         if len(self._recent()) >= ENTRIES_PER_FOLD:
             self.fold()
 
     def fold(self) -> None:
-        """Merge the recent entries into the partitions they touch."""
+        """Merge the recent entries into the partitions they touch, and expire what this object wrote long ago."""
         if recent := self._recent():
             self.table.merge(self._rows(recent), lambda stored, fresh: self.resolve(stored.unionByName(fresh)))
             recent[0].mark(_FOLDED)
             self.table.expire_own_loads(KEPT_FOLDS)
+            while len(self._own_entries) > KEPT_FOLDS * ENTRIES_PER_FOLD:
+                self._own_entries.pop(0).remove()
 
     def versions(self) -> DataFrame:
         """Stored and recent rows, not yet resolved, for a reader that first picks the keys it needs."""
@@ -57,14 +71,10 @@ class JournalledTable:
         """The current row of every key."""
         return self.resolve(self.versions()) if self._recent() else self.table.read()
 
-    def history(self, schema: str) -> DataFrame:
-        """The given columns of every row ever upserted."""
-        return self._rows(published(self._journal), schema)
-
     def _recent(self) -> list[Folder]:
-        return list(takewhile(lambda entry: not (entry / _FOLDED).exists(), published(self._journal)))
+        return list(takewhile(_is_recent, published(self._journal)))
 
-    def _rows(self, entries: Iterable[Folder], schema: str | None = None) -> DataFrame:
-        spark, schema = self.table.spark, schema or self.table.layout.schema
+    def _rows(self, entries: Iterable[Folder]) -> DataFrame:
+        spark, schema = self.table.spark, self.table.layout.schema
         paths = [entry.path for entry in entries]
         return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)

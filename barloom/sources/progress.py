@@ -15,8 +15,14 @@ class Progress:
         run = hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
         self._folder = Folder(spark, output_dir) / "progress" / run
 
+    def is_done(self, step: str) -> bool:
+        return (self._folder / step).exists()
+
+    def record(self, step: str) -> None:
+        self._folder.mark(step)
+
     def run_once(self, step: str, action: Callable[[], object]) -> None:
         """Run a step unless it is recorded. A stop before the record repeats it, so it must be idempotent."""
-        if not (self._folder / step).exists():
+        if not self.is_done(step):
             action()
-            self._folder.mark(step)
+            self.record(step)

@@ -1,7 +1,8 @@
 """Stored Parquet tables with a declared layout, replaced partition by partition."""
 
+import json
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from barloom.sources.folders import Folder
 from barloom.sources.loads import published, publishing
 
+# A file in each load that names, for every partition of the table, the load that then held it.
+_HOLDERS = "_HOLDERS"
+
 
 class ConstraintError(ValueError):
     """Rows do not fit the table they were meant for."""
@@ -63,6 +67,10 @@ class Layout:
     def _fault(self, problem: Column) -> Column:
         return F.concat_ws(" at ", problem, F.to_json(F.struct(*self.key))).alias("fault")
 
+    def filed(self, rows: DataFrame) -> DataFrame:
+        """The rows arranged for writing: few files per partition, large partitions split, each file in key order."""
+        return rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.key)
+
     def with_defaults(self, rows: DataFrame) -> DataFrame:
         """Add the required numeric columns that ``rows`` lacks, as 0."""
         absent = [name for name in self.required if name not in rows.columns and name not in self.key]
@@ -84,6 +92,23 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
 
 
+def _holders_as_of(load: Folder | None) -> dict[str, str]:
+    """For each partition's sub-path, the name of the load that holds it."""
+    return json.loads((load / _HOLDERS).read_text()) if load else {}
+
+
+def superseded_folders(root: Folder) -> Iterator[Folder]:
+    """A table's published loads that hold no current rows, and the replaced partitions of the others."""
+    loads = list(published(root))
+    holders = _holders_as_of(next(iter(loads), None))
+    for load in loads:
+        if load.name in holders.values():
+            written = (part for part, holder in _holders_as_of(load).items() if holder == load.name)
+            yield from (root / f"{load.name}{part}" for part in written if holders[part] != load.name)
+        else:
+            yield load
+
+
 class Table:
     """A folder of published loads. A partition's rows are those of the newest load that holds it."""
 
@@ -98,7 +123,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. Filters on the partition columns prune folders."""
-        return self._scan([f"{load.path}{partition}" for partition, load in self._holders().items()])
+        return self._scan([f"{self.root.path}/{load}{part}" for part, load in self._holders().items()])
 
     def replace(self, rows: DataFrame, audit: bool = False) -> None:
         """Replace the partitions that ``rows`` has, all at once, and leave the others alone.
@@ -111,6 +136,7 @@ class Table:
             rows.select(*self.layout.columns).write.partitionBy(*self.layout.partition_by).parquet(load.path)
             if audit:
                 self.layout.check_rows(self._scan([load.path]))
+            (load / _HOLDERS).write_text(json.dumps(self._holders() | dict.fromkeys(self._parts(load), load.name)))
         self._own_loads.append(load)
 
     def merge(
@@ -130,32 +156,24 @@ class Table:
         if touched:
             self.replace(combine(self.read().where(partition.isin(touched)), incoming), audit)
 
-    def superseded(self) -> list[str]:
-        """Paths of published loads that hold no current rows, for a retention job to expire."""
-        in_use = set(self._holders().values())
-        return [load.path for load in published(self.root) if load not in in_use]
-
     def expire_own_loads(self, keep: int) -> None:
         """Remove superseded loads that this very object wrote, sparing its last ``keep`` for slow readers."""
         old = self._own_loads[: max(len(self._own_loads) - keep, 0)]
-        unused = self.superseded() if old else []
+        in_use = set(self._holders().values()) if old else set()
         for load in old:
-            if load.path in unused:
+            if load.name not in in_use:
                 load.remove()
                 self._own_loads.remove(load)
 
-    def _holders(self) -> dict[str, Folder]:
-        """For each partition's sub-path, the newest load that has it."""
-        holders = {}
-        for load in published(self.root):
-            if not self.layout.partition_by:
-                return {"": load}
-            folders = [load]
-            for column in self.layout.partition_by:
-                folders = [entry for folder in folders for entry in folder.entries(f"{column}=")]
-            for folder in folders:
-                holders.setdefault(folder.path.removeprefix(load.path), load)
-        return holders
+    def _holders(self) -> dict[str, str]:
+        return _holders_as_of(next(published(self.root), None))
+
+    def _parts(self, load: Folder) -> list[str]:
+        """The sub-paths of a load's partitions; for a table without partitions, the empty one."""
+        folders = [load]
+        for column in self.layout.partition_by:
+            folders = [entry for folder in folders for entry in folder.entries(f"{column}=")]
+        return [folder.path.removeprefix(load.path) for folder in folders]
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:

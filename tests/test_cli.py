@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from barloom import cli
+from barloom.plans.day_history import renumber_one_market
 from barloom.sources.reports import report_path
 from tests.rows import history, warrant
 from tests.support import assert_rows
@@ -28,3 +31,12 @@ def test_a_result_can_be_stored(spark, land, out):
     data = land(day_bars=history("A", [1, 2]))
     cli.main(["latest_bars_per_code", "--data-dir", data, "--cap", "1", "--result-dir", out])
     assert_rows(spark.read.parquet(out).select("close_price"), [(2,)])
+
+
+def test_superseded_folders_are_printed_and_left_in_place(spark, land, out, capsys):
+    data = land(day_bars=history("A", [1]))
+    for _ in range(2):
+        renumber_one_market(spark, data, out)
+    cli.main([cli.LIST_SUPERSEDED, "--output-dir", out])
+    (path,) = capsys.readouterr().out.split()
+    assert path.endswith("load=000000001") and Path(path).exists()

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from barloom.plans.landing import assemble_bar_files, export_bar_files, land_database_table
 from barloom.session import CHECKPOINT_SETTING, output_folder, shared_folder
 from barloom.sources import database, journal
+from barloom.sources.folders import Folder
 from barloom.sources.landed import read_feed
+from barloom.sources.logs import Log, read_log
 from barloom.sources.quarantine import read_quarantine
 from barloom.sources.reports import CSV_OPTIONS
-from barloom.sources.tables import ConstraintError, Layout, Table
+from barloom.sources.tables import ConstraintError, Layout, Table, superseded_folders
 from tests.rows import bar, day_bar, notice, page, tick
 from tests.support import assert_rows
 
@@ -77,7 +79,7 @@ def test_a_writer_expires_only_its_own_superseded_loads(spark, table, rows, out)
     table.expire_own_loads(keep=2)
     assert sorted(int(path.name[-1]) for path in Path(out).iterdir()) == [1, 2, 4, 5]
     assert_rows(table.read(), [("0", "A", 3), ("10", "B", 0)])
-    assert table.superseded() == [f"{out}/load=000000004", f"{out}/load=000000001"]
+    assert [load.name for load in superseded_folders(table.root)] == ["load=000000004", "load=000000001"]
 
 
 def test_journalled_upserts_show_at_once_and_rewrite_the_table_only_when_folded(table, rows, monkeypatch):
@@ -92,7 +94,34 @@ def test_journalled_upserts_show_at_once_and_rewrite_the_table_only_when_folded(
         live.upsert(rows(("0", "A", volume)))
     assert_rows(table.read(), [("0", "A", 6), ("10", "B", 3)])
     assert_rows(live.read(), [("0", "A", 7), ("10", "B", 3)])
-    assert (live.versions().count(), live.history(LAYOUT.schema).count()) == (3, 6)
+    assert live.versions().count() == 3
+
+
+def test_a_journal_stays_short(table, rows, out, monkeypatch):
+    monkeypatch.setattr(journal, "ENTRIES_PER_FOLD", 1)
+    live = journal.JournalledTable(table, DataFrame.distinct)
+    for code in "ABCD":
+        live.upsert(rows(("0", code, 1)))
+    assert len(list(Path(out, "journal").iterdir())) == journal.KEPT_FOLDS
+    assert live.read().count() == 4
+
+
+def test_a_log_completes_an_append_that_stopped_and_reads_only_the_hours_it_needs(spark, feed_frame, out, monkeypatch):
+    ticks = feed_frame("ticks", [tick(hour, f"{hour}:00", {}) for hour in (10, 11, 12)]).select("tick_id", "ts")
+    log, move = Log(spark, out, "ticks", ticks.schema, ["tick_id"], "ts"), Folder.move_to
+
+    def move_then_stop(folder: Folder, destination: Folder) -> None:
+        move(folder, destination)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_to", move_then_stop)
+        log.append_new(ticks)
+    assert read_log(spark, out, "ticks").count() == 1
+    log.append_new(ticks)
+    assert_rows(read_log(spark, out, "ticks"), ticks)
+    scanned = log.missing(ticks.where("tick_id = 11")).inputFiles()
+    assert {Path(path).parts[-3] for path in scanned} == {"hour=2021031011"}
 
 
 @pytest.mark.parametrize(
