@@ -1,12 +1,12 @@
 """Arithmetic on exchange wall-clock times (``timestamp_ntz``) that ignores the session time zone."""
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
-_UTC_ORIGIN = "TIMESTAMP '0001-01-01 00:00:00Z'"
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
@@ -14,6 +14,12 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("long")
 
 
+def sequence_key(moment: Column, tiebreak: Column) -> Column:
+    """One number that orders like the time and then a bigint. Unlike a struct, it fits a hash aggregate's buffer."""
+    micros = (moment - F.expr(_ORIGIN)).cast("decimal(18,6)") * 1_000_000
+    return micros.cast("decimal(18,0)") * F.lit(Decimal(2**64)) + tiebreak
+
+
 def interval_number(moment: Column, seconds: int | Column) -> Column:
     """Which interval of the given length a time falls in. Lengths that divide a day align with the clock."""
     return F.floor(seconds_between(F.expr(_ORIGIN), moment) / seconds)
@@ -36,13 +42,3 @@ def date_text(day: Column) -> Column:
 def time_text(moment: Column) -> Column:
     """The time as yyyyMMddHHmmss, followed by its fraction of a second if it has one."""
     return _without(moment, "-: ")
-
-
-def as_instant(moment: Column) -> Column:
-    """The wall-clock second read as UTC, because watermarks accept only zoned timestamps."""
-    return F.timestamp_seconds(F.unix_seconds(F.expr(_UTC_ORIGIN)) + interval_number(moment, 1))
-
-
-def as_wall_clock(instant: Column) -> Column:
-    """The inverse of ``as_instant``."""
-    return interval_start(F.unix_seconds(instant) - F.unix_seconds(F.expr(_UTC_ORIGIN)), 1)

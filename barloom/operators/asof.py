@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.operators.ordering import running
+from barloom.session import checkpointed
 
 
 def as_of_join(
@@ -16,30 +17,27 @@ def as_of_join(
     version_time: str,
     *,
     strictly_before: bool = False,
-    slice_like: DataFrame | None = None,
+    in_slices: bool = False,
 ) -> DataFrame:
     """Add the columns of the latest version to every row, or nulls if there is none yet.
 
     ``versions`` must have one row per key and time. Both sides are laid on one timeline per key and the
     last version is carried forward, so the cost is a sort and never rows times versions.
 
-    The calendar bounds a timeline with one row per day. For any other, pass ``slice_like`` and the timelines of
-    hot keys are worked in slices. It is a cheap frame with the keys and times (named as in ``rows``) of both
-    sides, and with whatever further columns tell its rows apart.
+    The calendar bounds a timeline with one row per day. For any other, pass ``in_slices``: the timeline is
+    computed once and checkpointed, and those of hot keys are worked in slices.
     """
     added = [version_time, *(name for name in versions.columns if name not in (*on, version_time))]
     # At equal times a row takes its turn after the version, unless it must not see it.
-    question = {"_time": F.col(row_time), "_turn": F.lit(-1 if strictly_before else 1)}
-    asking = rows.withColumns(question)
+    asking = rows.withColumns({"_time": F.col(row_time), "_turn": F.lit(-1 if strictly_before else 1)})
     offering = versions.select(
         *on, F.col(version_time).alias("_time"), F.lit(0).alias("_turn"), F.struct(*added).alias("_version")
     )
     timeline, order = asking.unionByName(offering, allowMissingColumns=True), ["_time", "_turn"]
-    if slice_like is not None:
+    if in_slices:
         # Rows that ask at the same moment may come in any order, so a salt lets a cut fall among them.
-        like = slice_like.withColumns({**question, "_salt": F.xxhash64(*slice_like.columns)})
-        salted = timeline.withColumn("_salt", F.xxhash64(*rows.columns))
-        matched = running(salted, on, [*order, "_salt"], highs={"_match": F.col("_version")}, like=like)
+        salted = checkpointed(timeline.withColumn("_salt", F.xxhash64(*rows.columns)))
+        matched = running(salted, on, [*order, "_salt"], highs={"_match": F.col("_version")})
     else:
         so_far = Window.partitionBy(*on).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         matched = timeline.withColumn("_match", F.last("_version", ignorenulls=True).over(so_far))

@@ -153,6 +153,7 @@ def holdings(executions: DataFrame) -> DataFrame:
         F.max(F.when(opening, F.col("order_no"))).alias("order_no"),
         F.max(F.when(opening, F.col("ts"))).alias("opened_at"),
         F.max(F.when(opening, F.col("price"))).alias("open_price"),
+        F.bool_or(opening & (F.col("side") == BUY)).alias("bought"),
         F.max_by("filling", "event_id").alias("filling"),
         F.max(F.when(closing, F.col("ts"))).alias("closed_at"),
         F.max(F.when(closing, F.col("price"))).alias("close_price"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import seconds_between
+from barloom.functions.clock import seconds_between, sequence_key
 from barloom.functions.text import integer, nonblank, nonzero_magnitude, text
 from barloom.operators.asof import as_of_join
 from barloom.operators.holdings import BUY, ORDER_KIND, SELL, has_code, is_done
@@ -73,25 +73,26 @@ def slippage(executions: DataFrame, ticks: DataFrame) -> DataFrame:
         .agg(F.max("tick_id").alias("tick_id"), F.max_by("price", "tick_id").alias("market_price"))
         .withColumn("trade_date", F.col("traded_at").cast("date"))
     )
-    notices, moments = executions.select("stock_code", "ts", "event_id"), ticks.select("stock_code", "ts")
-    both_feeds = with_trade_date(notices.unionByName(moments, allowMissingColumns=True))
     excess = F.col("fill_price") - F.col("market_price")
     return (
-        as_of_join(fills, market, CODE_DAY, "ts", "traded_at", slice_like=both_feeds)
+        as_of_join(fills, market, CODE_DAY, "ts", "traded_at", in_slices=True)
         .withColumn("slippage_bps", 10_000.0 * F.when(F.col("buy"), excess).otherwise(-excess) / F.col("market_price"))
         .select("event_id", "account_id", "stock_code", "fill_price", "tick_id", "market_price", "slippage_bps")
     )
 
 
 def returns(held: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Each holding's return in percent: ``realised`` at its closing price, or else at its code's last trade."""
-    last_trades = (
-        trade_messages(ticks).groupBy("stock_code").agg(F.max_by("price", F.struct("ts", "tick_id")).alias("last"))
-    )
+    """Each holding's return in percent: ``realised`` at its closing price, or else at its code's last trade.
+
+    Only a holding that was ``bought`` has a cost. One that a sale or any other notice opened has no return.
+    """
+    last_price = F.max_by("price", sequence_key(F.col("ts"), F.col("tick_id")))
+    last_trades = trade_messages(ticks).groupBy("stock_code").agg(last_price.alias("last"))
     realised, cost, proceeds = F.col("closed_at").isNotNull(), F.col("open_price"), F.col("exit_price")
+    rate = F.when(F.col("bought") & (cost > 0) & (proceeds > 0), 100.0 * (proceeds - cost) / cost)
     return (
         join_summary(held, last_trades, ["stock_code"], "left")
         .withColumn("exit_price", F.when(realised, F.col("close_price")).otherwise(F.col("last")))
-        .select("opened_by", "account_id", "stock_code", realised.alias("realised"), cost, proceeds)
-        .withColumn("return_rate", F.when((cost > 0) & (proceeds > 0), 100.0 * (proceeds - cost) / cost))
+        .select("opened_by", "account_id", "stock_code", "bought", realised.alias("realised"), cost, proceeds)
+        .withColumn("return_rate", rate)
     )

@@ -6,11 +6,12 @@ anything that needs trades in order cuts such a code's day into slices.
 
 import math
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import date_text, interval_number, interval_start, time_text
+from barloom.functions.clock import date_text, interval_number, interval_start, sequence_key, time_text
 from barloom.functions.text import integer, magnitude, nonblank
 from barloom.functions.ticks import SESSION_SIGNAL, TRADE, Field, tick_field
 from barloom.operators.history import combined_bar
@@ -51,20 +52,29 @@ def with_trade_date(rows: DataFrame) -> DataFrame:
 
 def bar_measures() -> list[Column]:
     """Open, high, low, close and volume of a group of trades. Arrival breaks ties in exchange time."""
-    sequence = F.struct("ts", "tick_id")
+    sequence = sequence_key(F.col("ts"), F.col("tick_id"))
     return [
         F.min_by("price", sequence).alias("open_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
         F.max_by("price", sequence).alias("close_price"),
-        F.sum("quantity").alias("volume"),
+        F.try_sum("quantity").alias("volume"),
     ]
 
 
+def _wide(amount: Column) -> Column:
+    """A bigint, null if it overflowed, as a number whose sums cannot. Cast back, a total beyond 64 bits is null."""
+    return F.coalesce(amount.cast("decimal(20,0)"), F.lit(Decimal(2**64)))
+
+
+def _value() -> Column:
+    return _wide(F.try_multiply("price", "quantity"))
+
+
 def day_bars(trades: DataFrame) -> DataFrame:
     return (
         trades.groupBy(*CODE_DAY)
-        .agg(*bar_measures(), F.sum(F.col("price") * F.col("quantity")).alias("value_won"))
+        .agg(*bar_measures(), F.sum(_value()).try_cast("long").alias("value_won"))
         .withColumns({"dt": date_text(F.col("trade_date")), "day_num": recency(["stock_code"], "trade_date")})
         .drop("trade_date")
     )
@@ -92,22 +102,20 @@ def minute_bars(trades: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
 def running_totals(ticks: DataFrame) -> DataFrame:
     """The day's volume, value, open, high, low and buying strength as of every trade."""
-    price, quantity = F.col("price"), F.col("quantity")
+    price, quantity = F.col("price"), _wide(F.col("quantity"))
     totals = running(
-        distinct_trades(ticks),
+        checkpointed(distinct_trades(ticks)),
         CODE_DAY,
         ["ts", "tick_id"],
-        sums={"day_volume": quantity, "day_value": price * quantity, "sold": F.when(F.col("sell"), quantity)},
+        sums={"day_volume": quantity, "day_value": _value(), "sold": F.when(F.col("sell"), quantity)},
         lows={"day_low": price, "opening": F.struct("ts", "tick_id", "price")},
         highs={"day_high": price},
-        like=with_trade_date(ticks),
     )
     return totals.select(
         "tick_id",
         "stock_code",
         "ts",
-        "day_volume",
-        "day_value",
+        *(F.col(name).try_cast("long") for name in ("day_volume", "day_value")),
         F.col("opening.price").alias("day_open"),
         "day_high",
         "day_low",
@@ -124,7 +132,7 @@ def capture_rates(trades: DataFrame, broker_bars: DataFrame) -> DataFrame:
         .groupBy(*day, "broker_volume")
         .agg(
             F.count("*").alias("trades"),
-            F.sum("quantity").alias("tick_volume"),
+            F.try_sum("quantity").alias("tick_volume"),
             F.sum(outside).alias("outside_range"),
         )
         .withColumn("captured", F.try_divide("tick_volume", "broker_volume"))
@@ -158,7 +166,7 @@ def totals_by_session_state(ticks: DataFrame) -> DataFrame:
         .groupBy(*CODE_DAY, "session_state")
         .agg(
             F.count("*").alias("trades"),
-            F.sum("quantity").alias("volume"),
-            (F.sum(F.col("price").cast("double") * F.col("quantity")) / F.sum("quantity")).alias("mean_price"),
+            F.try_sum("quantity").alias("volume"),
+            (F.sum(F.col("price").cast("double") * F.col("quantity")) / F.try_sum("quantity")).alias("mean_price"),
         )
     )

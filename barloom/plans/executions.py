@@ -33,7 +33,7 @@ def execution_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def execution_holdings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the notices into every holding each account ever had, and store those still open."""
-    ever_held = checkpointed(holdings(read_feed(spark, data_dir, "executions")))
+    ever_held = checkpointed(holdings(read_feed(spark, data_dir, "executions")).drop("bought"))
     table = open_table(spark, output_folder(spark, output_dir), HOLDINGS_TABLE, HOLDINGS_LAYOUT)
     table.replace(ever_held.where(F.col("closed_at").isNull()))
     return ever_held

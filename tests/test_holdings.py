@@ -4,7 +4,8 @@ import random
 
 from barloom.operators import holdings
 from barloom.operators.holdings import BUY, SELL
-from tests.rows import notice
+from barloom.plans.executions import holding_returns
+from tests.rows import notice, trade
 from tests.support import assert_rows
 
 
@@ -46,3 +47,18 @@ def test_a_sell_can_open_a_holding_and_closing_leaves_it_filling(feed_frame):
     held = holdings.holdings(feed_frame("executions", notices))
     expected = [(1, True, 5, 7), (4, False, 5, None)]
     assert_rows(held.select("opened_by", "filling", "open_price", "close_price"), expected)
+
+
+def test_only_bought_holdings_have_a_return(spark, land):
+    story = [("A", BUY, "200"), ("A", SELL, "+250"), ("A", BUY, "-400"), ("B", SELL, "10"), ("C", BUY, "10")]
+    notices = [notice(n, side, "0", stock_code=code, price=price) for n, (code, side, price) in enumerate(story)]
+    trades = [trade(2, "09:00", 1), trade(1, "15:00", 300), trade(3, "15:00", 20, stock_code="B")]
+    assert_rows(
+        holding_returns(spark, land(executions=notices, ticks=trades)).drop("opened_by", "account_id"),
+        [
+            ("A", True, True, 200, 250, 25.0),
+            ("A", True, False, 400, 300, -25.0),
+            ("B", False, False, 10, 20, None),
+            ("C", True, False, 10, None, None),
+        ],
+    )

@@ -105,7 +105,7 @@ def test_as_of_joins_equal_a_search_through_all_versions(spark, strict):
     versions = spark.createDataFrame([(key, since) for key in times for since in times[key]], "key string, since int")
     arguments = (rows, versions, ["key"], "time", "since")
     assert_rows(as_of_join(*arguments, strictly_before=strict), expected)
-    assert_rows(as_of_join(*arguments, strictly_before=strict, slice_like=rows), expected)
+    assert_rows(as_of_join(*arguments, strictly_before=strict, in_slices=True), expected)
     assert_rows(as_of_lookup(*arguments, strictly_before=strict).select(*rows.columns, "since"), expected)
 
 

@@ -52,9 +52,9 @@ def test_wall_clock_survives_a_daylight_saving_gap_in_the_session_zone(spark):
         clock.time_text(start),
         clock.date_text(moment),
         clock.seconds_between(start, moment),
-        clock.time_text(clock.as_wall_clock(clock.as_instant(moment))),
+        clock.sequence_key(moment, F.lit(-7)) - clock.sequence_key(start, F.lit(0)),
     )
-    assert tuple(row.first()) == ("20210314023000", "20210314", 299, "20210314023459")
+    assert tuple(row.first()) == ("20210314023000", "20210314", 299, 299_500_000 * 2**64 - 7)
 
 
 def test_the_calendar_pattern_agrees_with_the_calendar(spark):
