@@ -46,12 +46,14 @@ class Feed:
         """All rows under the schema that the files carry, for checking it. Text formats carry none."""
         return self.folder.spark.read.parquet(self.folder.path) if self.file_format == "parquet" else self.read()
 
-    def stream(self, bytes_per_batch: int | None = None) -> DataFrame:
-        """The folder's files as a stream, oldest first."""
-        reader = self.folder.spark.readStream.schema(FEEDS[self.name]).option("recursiveFileLookup", True)
-        if bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-        return reader.load(self.folder.path, self.file_format, **FORMATS[self.file_format])
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The feed's files as a stream, oldest first. A file counts however old it is when it appears."""
+        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        reader = self.folder.spark.readStream.schema(FEEDS[self.name])
+        reader = reader.options(**{name: value for name, value in options.items() if value})
+        # Spark streams a lone file only if it is named by a pattern. The pattern suits a folder as well.
+        pattern = f"{self.folder.path[:-1]}[{self.folder.path[-1]}]"
+        return reader.load(pattern, self.file_format, **FORMATS[self.file_format])
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Structured Streaming jobs over live ticks, order notices and bar pages.
 
 Each job comes in two forms. ``start_*`` takes a streaming DataFrame from any source and returns the running
-queries. ``stream_*`` connects the same queries to a landed feed and returns what they stored.
+query. ``stream_*`` connects the same query to a landed feed and returns what it stored.
 
 Both take ``every``. With an interval such as ``"10 seconds"`` the job follows its feed until it is stopped.
-Without one it works through what has landed so far and ends.
+Without one it works through what has landed so far, ``files_per_batch`` files at a time, and ends.
+
+Rows of any lateness count, so no job has a watermark. What a job must remember is in the tables that it writes.
 """

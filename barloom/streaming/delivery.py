@@ -1,127 +1,35 @@
-"""Connecting a live job to a landed feed: following it as it grows, or replaying its history."""
+"""Connecting a live job to a landed feed."""
 
-import hashlib
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.functions.clock import interval_number
-from barloom.session import PARTITIONS_SETTING, configured, shuffle_partitions
-from barloom.sources.folders import Folder
 from barloom.sources.landed import Feed
-from barloom.sources.loads import current, published, publishing
 
-LEAST_BATCHES = 3
-MOST_BYTES_PER_BATCH = 256 << 30
-# Every state partition commits files in every batch, so the replay of a small feed gets fewer of them.
-BYTES_PER_STATE_PARTITION = 1 << 20
-# State is kept on the executors' heap only when the whole feed is known to be smaller than this.
-HEAP_STATE_BELOW_BYTES = 256 << 20
+FILES_PER_BATCH = 2_000
 
-_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-_WAVE = "wave="
 
+def landed_stream(spark: SparkSession, data_dir: str, feed: str, files_per_batch: int) -> DataFrame:
+    """The feed's files where they lie, oldest first. A restarted query reads only those it has not seen."""
+    return Feed.find(spark, data_dir, feed).stream(files_per_batch)
 
-@dataclass(frozen=True)
-class LiveJob:
-    """A live job and what it asks of its feed.
 
-    ``start`` takes the stream and ``every`` and returns the running queries. ``in_order`` says whether rows
-    must come in arrival order, and ``state_store`` whether the queries keep state in Spark rather than in a
-    table. ``replayed`` shapes the feed for a replay as a subscription would: rows and columns that it leaves
-    out are not copied, and the job reads such columns as null.
-    """
-
-    name: str
-    feed: str
-    start: Callable[..., Sequence[StreamingQuery]]
-    in_order: bool = True
-    state_store: bool = False
-    replayed: Callable[[DataFrame], DataFrame] | None = None
-
-    def run(self, spark: SparkSession, data_dir: str, output_dir: str, every: str | None = None) -> None:
-        """Follow the feed at the interval ``every``, or else work through what has landed and stop.
-
-        Files are streamed where they lie whenever that will do. Only a history that must be put in order, or
-        that has too few files to make batches of, is replayed from a copy.
-        """
-        source = Feed.find(spark, data_dir, self.feed)
-        if every:
-            self._consume(source.stream(MOST_BYTES_PER_BATCH), _DISK_STATE, every)
-        elif self.in_order or source.folder.file_count() <= LEAST_BATCHES:
-            self._replay(source, Folder(spark, output_dir) / "replay" / self.name)
-        else:
-            batch_bytes = min(source.folder.size() // LEAST_BATCHES, MOST_BYTES_PER_BATCH)
-            self._consume(source.stream(batch_bytes), _DISK_STATE)
-
-    def _consume(self, stream: DataFrame, settings: dict[str, str], every: str | None = None) -> None:
-        with configured(stream.sparkSession, settings):
-            queries = self.start(stream, every=every)
-        await_all(queries)
-
-    def _replay(self, source: Feed, root: Folder) -> None:
-        """Cut the feed into waves by arrival, and hand them to the job's inbox one by one.
-
-        For each wave the job starts from its saved progress and runs until it has caught up, so a replay
-        that stopped carries on with the waves that are left.
-        """
-        inbox = Feed(self.feed, root / "inbox")
-        staging = root / f"waves-{hashlib.sha256(source.folder.fingerprint().encode()).hexdigest()[:16]}"
-        if not any(published(staging)):
-            if inbox.folder.exists():
-                raise ValueError(f"{root.path} holds the replay of other input; choose a new output folder.")
-            rows = self.replayed(source.read()) if self.replayed else source.read()
-            batches = max(LEAST_BATCHES, source.folder.size() // MOST_BYTES_PER_BATCH + 1)
-            _write_waves(rows, _arrival(self.feed), batches, staging)
+def for_each_batch(
+    rows: DataFrame, output_dir: str, name: str, handle: Callable[[DataFrame], None], every: str | None
+) -> StreamingQuery:
+    """Hand over every batch, saving progress under ``checkpoints/<name>``.
 
-        inbox.folder.create()
-        settings = _state_settings(root.spark, root.size()) if self.state_store else {}
-        waiting = sorted(current(staging).entries(_WAVE), key=lambda wave: int(wave.name.removeprefix(_WAVE)))
-        for wave in waiting:
-            wave.move_to(inbox.folder / wave.name)
-            if wave != waiting[-1]:
-                # An empty batch only applies the watermark, which the next wave does anyway.
-                self._consume(inbox.stream(), {**settings, _EMPTY_BATCHES: "false"})
-        self._consume(inbox.stream(), {**settings, _EMPTY_BATCHES: "true"})
-
-
-def _state_settings(spark: SparkSession, feed_bytes: int) -> dict[str, str]:
-    partitions = min(shuffle_partitions(spark), feed_bytes // BYTES_PER_STATE_PARTITION + 1)
-    return {PARTITIONS_SETTING: str(partitions), **({} if feed_bytes < HEAP_STATE_BELOW_BYTES else _DISK_STATE)}
-
-
-def _arrival(feed: str) -> Column:
-    if feed == "ticks":
-        return interval_number(F.col("received_at"), 1)
-    return F.col({"executions": "event_id", "bar_pages": "page_id"}[feed])
-
-
-def _write_waves(rows: DataFrame, arrival: Column, batches: int, staging: Folder) -> None:
-    """Store the rows in ``batches`` folders of about equal size and rising arrival, without a shuffle."""
-    shares = [step / batches for step in range(1, batches)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 10 * batches)).first()[0] or [0]
-    wave = F.coalesce(*(F.when(F.col("wave") <= cut, number) for number, cut in enumerate(cuts)), F.lit(len(cuts)))
-    with publishing(staging) as load:
-        rows.withColumn("wave", arrival).withColumn("wave", wave).write.partitionBy("wave").parquet(load.path)
-        if not any(load.entries(_WAVE)):
-            # An empty feed still makes one batch, so that the job creates its tables.
-            rows.limit(0).write.parquet((load / f"{_WAVE}0").path)
+    A restart may repeat the last batch, so ``handle`` must be idempotent.
+    """
+    writer = rows.writeStream.foreachBatch(lambda batch, _: handle(batch))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").start()
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for a job's queries. If one fails, stop the others and raise its error."""
+def await_end(query: StreamingQuery) -> None:
+    """Wait until the query ends or fails. If the wait is interrupted, stop the query."""
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

@@ -1,29 +1,28 @@
 """Bars kept current from streams: built from live trades, or upserted as the broker's pages land."""
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.functions.clock import as_instant, as_wall_clock, time_text
-from barloom.functions.ticks import TRADE, Field
+from barloom.functions.clock import interval_number, interval_start, time_text
 from barloom.operators import bar_pages
 from barloom.operators.bar_pages import PAGE_ORIGIN
 from barloom.operators.ordering import last_per_key
 from barloom.operators.trades import bar_measures, trade_messages
-from barloom.session import cached, output_folder
+from barloom.session import cached, concurrently, output_folder
 from barloom.sources.journal import JournalledTable
+from barloom.sources.logs import Log, read_log
 from barloom.sources.quarantine import quarantine
-from barloom.sources.schemas import AMOUNTS
-from barloom.sources.tables import Layout
+from barloom.sources.schemas import AMOUNTS, FEEDS
+from barloom.sources.tables import Layout, no_rows
 from barloom.sources.warehouse import open_table
-from barloom.streaming.delivery import LiveJob
-from barloom.streaming.sinks import append_rows, for_each_batch, read_appended
-from barloom.streaming.tick_feed import once_each
+from barloom.streaming.delivery import FILES_PER_BATCH, await_end, for_each_batch, landed_stream
 
 MINUTE_TABLE, LATE_TABLE, DAY_TABLE = "live_minute_bars", "late_trades", "live_day_bars"
+TRADE_TABLE, OPEN_TABLE = "live_trades", "open_intervals"
+OPEN_LAYOUT = Layout({"conclusion_time": "string"}, key=("conclusion_time",))
 
 # Partitioned by year, so folding in recent bars rewrites recent history only.
 DAY_LAYOUT = Layout(
@@ -38,58 +37,71 @@ DAY_LAYOUT = Layout(
 )
 
 
+class MinuteBars:
+    """Files trades as they come, and builds an interval's bars once no trade can still arrive in time for it.
+
+    Lateness is judged from a trade's own two times, never from batch boundaries. In a feed that keeps arrival
+    order, each bar is stored once. A trade that was in time but is delivered after its bar was stored adds a
+    corrected version of that bar, so every trade ends up in a bar or among the late trades.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, minutes: int = 5, late_after_minutes: int = 10):
+        self._seconds, self._allowance = minutes * 60, F.expr(f"INTERVAL {late_after_minutes} MINUTES")
+        trades = self._trades(no_rows(spark, FEEDS["ticks"]))
+        self._in_time = Log(spark, output_dir, TRADE_TABLE, trades.schema, ["tick_id"], "ts")
+        self._late = Log(spark, output_dir, LATE_TABLE, trades.schema, ["tick_id"], "ts")
+        version = ["conclusion_time", "stock_code", "trades"]
+        self._bars = Log(spark, output_dir, MINUTE_TABLE, self._built(trades).schema, version, "conclusion_time")
+        self._open = open_table(spark, output_dir, OPEN_TABLE, OPEN_LAYOUT)
+
+    def take(self, ticks: DataFrame) -> None:
+        """File a batch, and store the bars of the intervals that its latest arrival closes."""
+        late = F.col("received_at") > F.col("ts") + self._allowance
+        with cached(self._trades(ticks).distinct()) as trades:
+            # One value per interval of the clock.
+            intervals = trades.where(~late).select(self._interval(F.col("ts"))).union(self._open.read()).distinct()
+            waiting = [row.conclusion_time for row in intervals.collect()]
+            first_open = ticks.agg(self._interval(F.max("received_at") - self._allowance)).first()[0] or ""
+            file_in_time = partial(self._in_time.append, trades.where(~late))
+            concurrently(ticks.sparkSession, file_in_time, partial(self._late.append_new, trades.where(late)))
+        self._close([start for start in waiting if start < first_open], waiting)
+
+    def finish(self) -> None:
+        """Store the bars that are still open, because the input has ended."""
+        waiting = [row.conclusion_time for row in self._open.read().collect()]
+        self._close(waiting, waiting)
+
+    def _close(self, due: list[str], waiting: list[str]) -> None:
+        if due:
+            trades = self._in_time.read({start[:10] for start in due}).where(self._interval(F.col("ts")).isin(due))
+            self._bars.append_new(self._built(trades))
+        still_open = F.lit(sorted(set(waiting) - set(due))).cast("array<string>")
+        self._open.replace(self._open.spark.tvf.explode(still_open).toDF("conclusion_time"))
+        self._open.expire_own_loads(keep=1)
+
+    def _trades(self, ticks: DataFrame) -> DataFrame:
+        return trade_messages(ticks, "received_at").drop("sell")
+
+    def _interval(self, moment: Column) -> Column:
+        start = interval_start(interval_number(moment, self._seconds), self._seconds)
+        return time_text(start).alias("conclusion_time")
+
+    def _built(self, trades: DataFrame) -> DataFrame:
+        grouped = trades.drop("received_at").distinct().groupBy("stock_code", self._interval(F.col("ts")))
+        return grouped.agg(*bar_measures(), F.count("*").alias("trades"))
+
+
 def start_minute_bars(
     ticks: DataFrame, output_dir: str, minutes: int = 5, late_after_minutes: int = 10, every: str | None = None
-) -> Sequence[StreamingQuery]:
-    """Append each bar once it is finished, and set aside trades that arrive too long after their time.
+) -> StreamingQuery:
+    """Append each bar once it is finished, and set aside trades that arrive too long after their time."""
+    bars = MinuteBars(ticks.sparkSession, output_dir, minutes, late_after_minutes)
+    return for_each_batch(ticks, output_dir, MINUTE_TABLE, bars.take, every)
 
-    Lateness is judged from a trade's own two times, so it does not depend on batch boundaries. The ticks
-    must come in arrival order, give or take a minute. Copies are removed by a first aggregate, which unlike
-    ``dropDuplicates`` on a stream thins them out before the shuffle.
-    """
-    trades = trade_messages(ticks, "received_at")
-    late = F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {late_after_minutes} MINUTES")
-    delay = f"{late_after_minutes + 1} minutes"
-    # Spark follows the slowest watermark of a query. This branch yields no rows, but it ties the watermark
-    # to the arrival clock, so one tick stamped in the future cannot close the bars that are still open.
-    arrival_clock = (
-        ticks.select(as_instant(F.col("received_at")).alias("event_time"))
-        .withWatermark("event_time", delay)
-        .where(F.col("event_time").isNull())
-    )
-    bars = (
-        trades.where(~late)
-        .withColumn("event_time", as_instant(F.col("ts")))
-        .withWatermark("event_time", delay)
-        .unionByName(arrival_clock, allowMissingColumns=True)
-        .groupBy("tick_id", "stock_code", "ts", "price", "quantity", F.window("event_time", f"{minutes} minutes"))
-        .count()
-        .groupBy("stock_code", "window")
-        .agg(*bar_measures(), F.count("tick_id").alias("trades"))
-        .where(F.col("trades") > 0)
-        .withColumn("window", time_text(as_wall_clock(F.col("window.start"))))
-        .withColumnRenamed("window", "conclusion_time")
-    )
-    set_aside = once_each(trades.where(late), "stock_code", "ts", "received_at", "price", "quantity")
-    return [append_rows(bars, output_dir, MINUTE_TABLE, every), append_rows(set_aside, output_dir, LATE_TABLE, every)]
-
-
-def end_of_feed(ticks: DataFrame, minutes_on: int) -> DataFrame:
-    """The message that closes a feed and so finishes its open bars.
-
-    It is shaped like a trade some minutes after the last tick, which moves the watermark. It has no tick
-    id, so it counts towards no bar.
-    """
-    moment = F.max(F.greatest("ts", "received_at")) + F.expr(f"INTERVAL {minutes_on} MINUTES")
-    fields = [F.struct(F.lit(int(fid)).alias("fid"), F.lit("1").alias("val")) for fid in (Field.PRICE, Field.QUANTITY)]
-    return ticks.agg(
-        F.lit(None).cast("long").alias("tick_id"),
-        F.lit("end of feed").alias("stock_code"),
-        F.lit(TRADE).alias("real_type"),
-        moment.alias("ts"),
-        moment.alias("received_at"),
-        F.array(*fields).alias("tick_fields"),
-    )
+
+def read_minute_bars(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The finished bars, each in the version with the most trades."""
+    return last_per_key(read_log(spark, output_dir, MINUTE_TABLE), ["stock_code", "conclusion_time"], ["trades"])
 
 
 def stream_minute_bars(
@@ -99,17 +111,14 @@ def stream_minute_bars(
     minutes: int = 5,
     late_after_minutes: int = 10,
     every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Build minute bars live from trades, publishing each bar once and finishing the last ones at the end."""
-    output_dir = output_folder(spark, output_dir)
-    start = partial(start_minute_bars, output_dir=output_dir, minutes=minutes, late_after_minutes=late_after_minutes)
-
-    def with_ending(ticks: DataFrame) -> DataFrame:
-        return ticks.unionByName(end_of_feed(ticks, minutes + late_after_minutes + 2))
-
-    job = LiveJob(MINUTE_TABLE, "ticks", start, state_store=True, replayed=with_ending)
-    job.run(spark, data_dir, output_dir, every)
-    return read_appended(spark, output_dir, MINUTE_TABLE)
+    output_dir, ticks = output_folder(spark, output_dir), landed_stream(spark, data_dir, "ticks", files_per_batch)
+    await_end(start_minute_bars(ticks, output_dir, minutes, late_after_minutes, every))
+    if not every:
+        MinuteBars(spark, output_dir, minutes, late_after_minutes).finish()
+    return read_minute_bars(spark, output_dir)
 
 
 def day_table(spark: SparkSession, output_dir: str) -> JournalledTable:
@@ -118,11 +127,7 @@ def day_table(spark: SparkSession, output_dir: str) -> JournalledTable:
     return JournalledTable(open_table(spark, output_dir, DAY_TABLE, DAY_LAYOUT), newest)
 
 
-def _day_pages(pages: DataFrame) -> DataFrame:
-    return bar_pages.pages_of(pages, "day")
-
-
-def start_bar_upsert(pages: DataFrame, output_dir: str, every: str | None = None) -> Sequence[StreamingQuery]:
+def start_bar_upsert(pages: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Upsert the bars of every batch of day pages, and quarantine those that cannot be stored."""
     table = day_table(pages.sparkSession, output_dir)
 
@@ -132,16 +137,20 @@ def start_bar_upsert(pages: DataFrame, output_dir: str, every: str | None = None
             bars = bar_pages.accepted(checked).withColumnRenamed("bar_time", "dt")
             table.upsert(bars.withColumn("year", F.substring("dt", 1, 4)).select(*DAY_LAYOUT.columns))
 
-    return [for_each_batch(_day_pages(pages).select(*PAGE_ORIGIN, "bars"), output_dir, DAY_TABLE, load, every)]
+    day_pages = bar_pages.pages_of(pages, "day").select(*PAGE_ORIGIN, "bars")
+    return for_each_batch(day_pages, output_dir, DAY_TABLE, load, every)
 
 
 def stream_bar_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep a stored day table current by upserting bar pages batch by batch as they land."""
     output_dir = output_folder(spark, output_dir)
-    start = partial(start_bar_upsert, output_dir=output_dir)
-    LiveJob(DAY_TABLE, "bar_pages", start, in_order=False, replayed=_day_pages).run(spark, data_dir, output_dir, every)
+    await_end(start_bar_upsert(landed_stream(spark, data_dir, "bar_pages", files_per_batch), output_dir, every))
     table = day_table(spark, output_dir)
     table.fold()
     return table.read().drop("year", "position")

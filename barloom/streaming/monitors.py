@@ -1,12 +1,9 @@
 """Live views of the whole market: drop alerts, the quote board and feed silences.
 
-Ticks of any lateness count here, so no watermark could ever retire state. Each job instead reduces a batch
-to a few rows per code and merges them into its stored table, which is all the state it has.
+Each job reduces a batch to a few rows per code and merges them into its stored table, which is all the state it
+has. Merging keeps a least or a greatest value, so neither order nor repetition of batches can change the table.
 """
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,12 +15,14 @@ from barloom.operators.joins import join_summary
 from barloom.operators.ordering import top_rows
 from barloom.operators.trades import CODE_DAY, trade_messages, with_trade_date
 from barloom.session import cached, checkpointed, output_folder
-from barloom.sources.journal import Resolve
+from barloom.sources.journal import JournalledTable, Resolve
 from barloom.sources.landed import read_feed
-from barloom.sources.tables import Layout
+from barloom.sources.tables import Layout, Table
 from barloom.sources.warehouse import open_table
-from barloom.streaming.delivery import LiveJob
-from barloom.streaming.sinks import for_each_batch, upsert
+from barloom.streaming.delivery import FILES_PER_BATCH, await_end, for_each_batch, landed_stream
+
+# How many batches a replaced version of a table stays readable for.
+KEPT_VERSIONS = 10
 
 ALERT_TABLE = "drop_alerts"
 ALERT_LAYOUT = Layout(
@@ -65,12 +64,10 @@ ACTIVITY_LAYOUT = Layout(
 )
 
 
-def _maintain(
-    rows: DataFrame, output_dir: str, name: str, layout: Layout, resolve: Resolve, every: str | None
-) -> Sequence[StreamingQuery]:
-    table = open_table(rows.sparkSession, output_dir, name, layout)
-    rows = rows.select(*layout.columns)
-    return [for_each_batch(rows, output_dir, name, partial(upsert, table, resolve=resolve), every)]
+def _upsert(table: Table, rows: DataFrame, resolve: Resolve) -> None:
+    """Rewrite the partitions that the rows touch, which suits those of which every batch changes a good part."""
+    table.merge(rows, lambda stored, fresh: resolve(stored.unionByName(fresh)))
+    table.expire_own_loads(KEPT_VERSIONS)
 
 
 def reference_closes(day_bars: DataFrame) -> DataFrame:
@@ -81,7 +78,7 @@ def reference_closes(day_bars: DataFrame) -> DataFrame:
 
 def start_drop_alerts(
     ticks: DataFrame, closes: DataFrame, output_dir: str, below_percent: int = 97, every: str | None = None
-) -> Sequence[StreamingQuery]:
+) -> StreamingQuery:
     """Keep, per code and day, the first trade to arrive below a percentage of its ``reference_close``.
 
     A batch is reduced to the first trade at each price before it meets the closes, so a busy code brings no
@@ -99,23 +96,27 @@ def start_drop_alerts(
         )
         triggers = join_summary(first_at_price, closes, ["stock_code"]).where(price * 100 < close * below_percent)
         with cached(first_per_day(triggers)) as alerts:
-            upsert(table, alerts, first_per_day)
+            _upsert(table, alerts, first_per_day)
 
-    return [for_each_batch(with_trade_date(trade_messages(ticks)), output_dir, ALERT_TABLE, load, every)]
+    return for_each_batch(with_trade_date(trade_messages(ticks)), output_dir, ALERT_TABLE, load, every)
 
 
 def stream_drop_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, below_percent: int = 97, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    below_percent: int = 97,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Alert once per code and day when a trade falls well below the code's last stored close."""
-    output_dir = output_folder(spark, output_dir)
+    output_dir, ticks = output_folder(spark, output_dir), landed_stream(spark, data_dir, "ticks", files_per_batch)
     closes = checkpointed(reference_closes(read_feed(spark, data_dir, "day_bars")))
-    start = partial(start_drop_alerts, closes=closes, output_dir=output_dir, below_percent=below_percent)
-    LiveJob(ALERT_TABLE, "ticks", start, in_order=False).run(spark, data_dir, output_dir, every)
+    await_end(start_drop_alerts(ticks, closes, output_dir, below_percent, every))
     return open_table(spark, output_dir, ALERT_TABLE, ALERT_LAYOUT).read()
 
 
-def start_quote_board(ticks: DataFrame, output_dir: str, every: str | None = None) -> Sequence[StreamingQuery]:
+def start_quote_board(ticks: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep each code's latest prices. A value is stored with its tick, so a late one cannot overwrite it."""
     quotes = (
         ticks.where(F.col("stock_code") != "")
@@ -133,7 +134,9 @@ def start_quote_board(ticks: DataFrame, output_dir: str, every: str | None = Non
     def latest(rows: DataFrame) -> DataFrame:
         return rows.groupBy("stock_code").agg(*(F.max(name).alias(name) for name in (*BOARD_FIELDS, "last_ts")))
 
-    return _maintain(quotes, output_dir, BOARD_TABLE, BOARD_LAYOUT, latest, every)
+    table = open_table(ticks.sparkSession, output_dir, BOARD_TABLE, BOARD_LAYOUT)
+    quotes = quotes.select(*BOARD_LAYOUT.columns)
+    return for_each_batch(quotes, output_dir, BOARD_TABLE, lambda batch: _upsert(table, batch, latest), every)
 
 
 def read_quote_board(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -142,18 +145,30 @@ def read_quote_board(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def stream_quote_board(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep a board of every code's latest price, best ask and best bid."""
-    output_dir = output_folder(spark, output_dir)
-    start = partial(start_quote_board, output_dir=output_dir)
-    LiveJob(BOARD_TABLE, "ticks", start, in_order=False).run(spark, data_dir, output_dir, every)
+    output_dir, ticks = output_folder(spark, output_dir), landed_stream(spark, data_dir, "ticks", files_per_batch)
+    await_end(start_quote_board(ticks, output_dir, every))
     return read_quote_board(spark, output_dir)
 
 
+def _widest(rows: DataFrame) -> DataFrame:
+    ends = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    return rows.groupBy(*ACTIVITY_LAYOUT.key).agg(*ends)
+
+
+def _activity_table(spark: SparkSession, output_dir: str) -> JournalledTable:
+    return JournalledTable(open_table(spark, output_dir, ACTIVITY_TABLE, ACTIVITY_LAYOUT), _widest)
+
+
 def start_feed_activity(
     ticks: DataFrame, output_dir: str, minutes: int = 30, every: str | None = None
-) -> Sequence[StreamingQuery]:
+) -> StreamingQuery:
     """Keep each code's first and last tick time per interval of ``minutes``.
 
     A longer silence cannot lie inside one interval, so these two times are all it takes to find it.
@@ -167,12 +182,9 @@ def start_feed_activity(
             "last_ts": moment,
         }
     )
-
-    def widest(rows: DataFrame) -> DataFrame:
-        ends = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
-        return rows.groupBy(*ACTIVITY_LAYOUT.key).agg(*ends)
-
-    return _maintain(moments, output_dir, ACTIVITY_TABLE, ACTIVITY_LAYOUT, widest, every)
+    table = _activity_table(ticks.sparkSession, output_dir)
+    moments = moments.select(*ACTIVITY_LAYOUT.columns)
+    return for_each_batch(moments, output_dir, ACTIVITY_TABLE, lambda batch: table.upsert(_widest(batch)), every)
 
 
 def read_feed_silences(spark: SparkSession, output_dir: str, minutes: int = 30) -> DataFrame:
@@ -180,7 +192,7 @@ def read_feed_silences(spark: SparkSession, output_dir: str, minutes: int = 30)
     in_order = Window.partitionBy("stock_code", "tick_date").orderBy("interval_no")
     start, end = F.col("silent_from"), F.col("silent_until")
     return (
-        open_table(spark, output_dir, ACTIVITY_TABLE, ACTIVITY_LAYOUT)
+        _activity_table(spark, output_dir)
         .read()
         .withColumns({"silent_from": F.lag("last_ts").over(in_order), "silent_until": F.col("first_ts")})
         .where(end - start > F.expr(f"INTERVAL {minutes} MINUTES"))
@@ -189,11 +201,14 @@ def read_feed_silences(spark: SparkSession, output_dir: str, minutes: int = 30)
 
 
 def stream_feed_silences(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, minutes: int = 30, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    minutes: int = 30,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Find stretches in which a code's feed fell silent: outages and halts worth fetching again."""
-    output_dir = output_folder(spark, output_dir)
-    start = partial(start_feed_activity, output_dir=output_dir, minutes=minutes)
-    job = LiveJob(ACTIVITY_TABLE, "ticks", start, in_order=False, replayed=lambda ticks: ticks.drop("tick_fields"))
-    job.run(spark, data_dir, output_dir, every)
+    output_dir, ticks = output_folder(spark, output_dir), landed_stream(spark, data_dir, "ticks", files_per_batch)
+    await_end(start_feed_activity(ticks, output_dir, minutes, every))
     return read_feed_silences(spark, output_dir, minutes)

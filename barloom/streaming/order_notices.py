@@ -1,98 +1,132 @@
 """Classifying live order notices against holdings that the notices themselves change.
 
-Each classified notice is journalled together with the state in which it left its position. That one write
-is both the job's output and its state, so the two cannot disagree after a stop.
+A batch stores its classes first and its positions last. If the job stops in between, the repeated batch starts
+from the same positions, finds the same classes and adds only those that are missing.
 """
 
-from collections.abc import Sequence
-from functools import partial
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DataType
 
 from barloom.functions.text import text
 from barloom.operators import holdings
 from barloom.operators.holdings import POSITION
 from barloom.operators.joins import join_summary, narrowed_to
-from barloom.session import output_folder
+from barloom.session import cached, output_folder
 from barloom.sources.journal import JournalledTable
+from barloom.sources.logs import Log, read_log
+from barloom.sources.quarantine import quarantine
 from barloom.sources.tables import Layout
 from barloom.sources.warehouse import open_table
-from barloom.streaming.delivery import LiveJob
-from barloom.streaming.sinks import for_each_batch
+from barloom.streaming.delivery import FILES_PER_BATCH, await_end, for_each_batch, landed_stream
 
-# Each position as its last notice left it. Notices that touch no position are tracked under the code ''.
+CLASS_TABLE = "execution_classes"
+_CLASS_SCHEMA = "event_id bigint, account_id bigint, stock_code string, event_class string, ts timestamp_ntz"
+
+# Each position as its last notice left it, in a partition chosen by a hash of the account.
 POSITION_TABLE = "positions"
+ACCOUNT_GROUPS = 64
 POSITION_LAYOUT = Layout(
-    {"event_id": "bigint", "account_id": "bigint", "stock_code": "string", "held": "boolean", "filling": "boolean"},
+    {
+        "account_group": "int",
+        "account_id": "bigint",
+        "stock_code": "string",
+        "event_id": "bigint",
+        "held": "boolean",
+        "filling": "boolean",
+    },
     key=tuple(POSITION),
+    partition_by=("account_group",),
 )
 
 
+def _account_group() -> Column:
+    return F.pmod(F.hash("account_id"), ACCOUNT_GROUPS)
+
+
 def _latest(versions: DataFrame) -> DataFrame:
     state = [F.max_by(name, "event_id").alias(name) for name in ("held", "filling")]
-    return versions.groupBy(*POSITION).agg(F.max("event_id").alias("event_id"), *state)
+    latest = versions.groupBy(*POSITION).agg(F.max("event_id").alias("event_id"), *state)
+    return latest.withColumn("account_group", _account_group())
 
 
 def position_table(spark: SparkSession, output_dir: str) -> JournalledTable:
     return JournalledTable(open_table(spark, output_dir, POSITION_TABLE, POSITION_LAYOUT), _latest)
 
 
+def positions_for(batch: DataFrame, positions: JournalledTable) -> DataFrame:
+    """The current positions of the batch's accounts, read from their partitions alone."""
+    groups = batch.agg(F.collect_set(_account_group())).first()[0]
+    versions = positions.versions().where(F.col("account_group").isin(groups))
+    return _latest(narrowed_to(versions, batch.select("account_id").distinct()))
+
+
 def read_execution_classes(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Every notice classified so far, with its code as it was sent."""
-    columns = "event_id bigint, account_id bigint, sent_code string, event_class string"
-    return position_table(spark, output_dir).history(columns).withColumnRenamed("sent_code", "stock_code")
+    """Every notice classified so far."""
+    return read_log(spark, output_dir, CLASS_TABLE).drop("ts")
 
 
-def classify_batch(batch: DataFrame, versions: DataFrame) -> DataFrame:
-    """Classify the notices that no version of their position has seen, and give each the state after it.
+def continue_positions(notices: DataFrame, positions: DataFrame) -> DataFrame:
+    """Classify notices that follow on from their positions, and give each the state after it.
 
     A stored holding re-enters as the notice that would open it, so the batch operator does all the work and
     a busy account is spread over tasks here as it is there.
     """
-    fixed_class, stateful = holdings.class_without_state(), F.col("event_class").isNull()
-    notices = batch.select(
-        "event_id",
-        "account_id",
-        F.col("stock_code").alias("sent_code"),
-        F.when(fixed_class.isNull(), F.col("stock_code")).otherwise("").alias("stock_code"),
-        text("side").alias("side"),
-        holdings.is_done().alias("done"),
-        fixed_class.alias("event_class"),
-    )
-    positions = _latest(narrowed_to(versions, batch.select("account_id").distinct()))
-    known = join_summary(notices.distinct(), positions.withColumnRenamed("event_id", "seen"), POSITION, "left")
-    fresh = known.where(F.col("seen").isNull() | (F.col("event_id") > F.col("seen"))).select(*notices.columns)
     openings = positions.where("held").select(
         "event_id", *POSITION, F.lit(holdings.BUY).alias("side"), (~F.col("filling")).alias("done")
     )
-    moving = fresh.where(stateful).drop("event_class").unionByName(openings, allowMissingColumns=True)
-    replayed = holdings.replay(moving, like=batch)
-    others = fresh.where(~stateful).withColumns({"held": F.lit(False), "filling": F.lit(False)})
-    return replayed.where(F.col("sent_code").isNotNull()).drop("opened_by").unionByName(others)
+    replayed = holdings.replay(notices.unionByName(openings, allowMissingColumns=True), like=notices)
+    return replayed.where(F.col("ts").isNotNull())
 
 
-def start_execution_classes(
-    executions: DataFrame, output_dir: str, every: str | None = None
-) -> Sequence[StreamingQuery]:
-    """Append each notice's class and keep the positions. A position's notices must come in event id order.
+def start_execution_classes(executions: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+    """Append each notice's class and keep the positions. Copies are told by ``event_id`` and add nothing.
 
-    A redelivered notice, or a batch that is repeated after a stop, is behind its position and adds nothing.
+    A notice that touches no position is classified whenever it comes. One that comes after a later notice of its
+    position has been classified is quarantined under ``execution_classes`` as ``out_of_order``.
     """
-    positions = position_table(executions.sparkSession, output_dir)
+    spark, schema = executions.sparkSession, DataType.fromDDL(_CLASS_SCHEMA)
+    classes = Log(spark, output_dir, CLASS_TABLE, schema, ["event_id"], "ts")
+    table = position_table(spark, output_dir)
+    moves, behind = F.col("event_class").isNull(), F.coalesce(F.col("event_id") <= F.col("seen"), F.lit(False))
 
-    def load(batch: DataFrame) -> None:
-        positions.upsert(classify_batch(batch, positions.versions()))
+    def set_aside(overtaken: DataFrame) -> None:
+        if not overtaken.isEmpty():
+            quarantine(overtaken.drop("seen").withColumn("reason", F.lit("out_of_order")), output_dir, CLASS_TABLE)
 
-    return [for_each_batch(executions, output_dir, POSITION_TABLE, load, every)]
+    def load(batch: DataFrame) -> None:
+        with ExitStack() as caches:
+            notices = caches.enter_context(cached(batch.distinct()))
+            positions = positions_for(notices, table)
+            last_seen = positions.select(*POSITION, F.col("event_id").alias("seen"))
+            moving = join_summary(notices.where(moves).drop("event_class"), last_seen, POSITION, "left")
+            set_aside(classes.missing(caches.enter_context(cached(moving)).where(behind)))
+            moved = caches.enter_context(cached(continue_positions(moving.where(~behind), positions)))
+            classes.append_new(moved.select(schema.names).union(notices.where(~moves).select(schema.names)))
+            table.upsert(_latest(moved))
+
+    parsed = executions.select(
+        "event_id",
+        *POSITION,
+        "ts",
+        text("side").alias("side"),
+        holdings.is_done().alias("done"),
+        holdings.class_without_state().alias("event_class"),
+    )
+    return for_each_batch(parsed, output_dir, CLASS_TABLE, load, every)
 
 
 def stream_execution_classes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Classify every order notice, such as a new buy or a sell-out, against the account's holdings."""
     output_dir = output_folder(spark, output_dir)
-    start = partial(start_execution_classes, output_dir=output_dir)
-    LiveJob(POSITION_TABLE, "executions", start).run(spark, data_dir, output_dir, every)
+    await_end(start_execution_classes(landed_stream(spark, data_dir, "executions", files_per_batch), output_dir, every))
     return read_execution_classes(spark, output_dir)

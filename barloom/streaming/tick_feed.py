@@ -1,27 +1,25 @@
-"""Live jobs that pass single ticks on: subscriptions, the price trigger and session signals."""
+"""Live jobs that pass single ticks on: subscriptions, the price trigger and session signals.
+
+A redelivered tick is told by its id among the rows stored for its hour, so batches may come in any order.
+"""
 
 import logging
-from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.functions.clock import as_instant
 from barloom.functions.text import integer, magnitude, nonblank, number
 from barloom.functions.ticks import SESSION_SIGNAL, Field, tick_field
 from barloom.session import output_folder
-from barloom.streaming.delivery import LiveJob
-from barloom.streaming.sinks import append_rows, read_appended
+from barloom.sources.logs import Log, read_log
+from barloom.streaming.delivery import FILES_PER_BATCH, await_end, for_each_batch, landed_stream
 
 SUBSCRIPTION_TABLE, INTENT_TABLE, SESSION_TABLE = "subscribed_ticks", "order_intents", "session_states"
 
 WATCHED_CODES = "096530;252670"
 # The broker's price type for an order at market.
 MARKET_PRICE = "03"
-# How far out of arrival order the feed may deliver ticks.
-ARRIVAL_DISORDER = "1 hour"
 
 # How subscribed fields are read. Any other field is delivered as text.
 _PARSERS = {
@@ -44,26 +42,6 @@ def subscribed(ticks: DataFrame, codes: str) -> DataFrame:
     return ticks.where(F.col("stock_code").isin(wanted)) if wanted else ticks
 
 
-def once_each(ticks: DataFrame, *columns: str | Column) -> DataFrame:
-    """``tick_id`` and the given columns, dropping redelivered ticks with bounded state.
-
-    The watermark follows the arrival clock, not the exchange time, so a tick may be hours late and still
-    count. A copy carries its first arrival time: it is either still remembered or behind the watermark.
-
-    A stream drops copies only after the shuffle, so a tick that is redelivered in a loop would flood one task.
-    A first, salted pass spreads its copies and lets through one per input partition.
-    """
-    return (
-        ticks.select("tick_id", *columns, as_instant(F.col("received_at")).alias("arrival"))
-        .withWatermark("arrival", ARRIVAL_DISORDER)
-        .withColumn("salt", F.spark_partition_id())
-        .dropDuplicates(["tick_id", "arrival", "salt"])
-        .drop("salt")
-        .dropDuplicates(["tick_id", "arrival"])
-        .drop("arrival")
-    )
-
-
 def _typed_field(fid: int) -> Column:
     name = Field(fid).name.lower() if fid in set(Field) else f"field_{fid}"
     return _PARSERS.get(fid, nonblank)(tick_field(fid)).alias(name)
@@ -73,14 +51,14 @@ def subscription(ticks: DataFrame, codes: str, fields: str) -> DataFrame:
     """The ';'-joined fields, typed, of the subscribed ticks that carry at least one of them."""
     fids = [int(fid) for fid in _items(fields)]
     carrying = subscribed(ticks, codes).where(F.arrays_overlap("tick_fields.fid", F.lit(fids)))
-    return once_each(carrying, "stock_code", "real_type", "ts", *map(_typed_field, fids))
+    return carrying.select("tick_id", "stock_code", "real_type", "ts", *map(_typed_field, fids))
 
 
 def buy_intents(ticks: DataFrame, codes: str, limit: int, quantity: int) -> DataFrame:
     """An intent to buy for each subscribed tick priced below the limit. No order is ever sent."""
     price = magnitude(tick_field(Field.PRICE))
     triggers = subscribed(ticks, codes).where(price < limit)
-    return once_each(triggers, "stock_code", "ts", price.alias("tick_price")).withColumns(
+    return triggers.select("tick_id", "stock_code", "ts", price.alias("tick_price")).withColumns(
         {
             "side": F.lit("buy"),
             "quantity": F.lit(quantity).cast("long"),
@@ -90,31 +68,36 @@ def buy_intents(ticks: DataFrame, codes: str, limit: int, quantity: int) -> Data
     )
 
 
-def _signals(ticks: DataFrame) -> DataFrame:
-    return ticks.where(F.col("real_type") == SESSION_SIGNAL)
-
-
 def session_states(ticks: DataFrame) -> DataFrame:
-    """Every session signal. Each batch's progress counts those without a state under ``session_signals``."""
+    """Every session signal, with or without a state."""
     fields = map(_typed_field, (Field.SESSION_STATE, Field.SIGNAL_TIME, Field.TIME_TO_OPEN))
-    signals = once_each(_signals(ticks), "stock_code", "ts", *fields)
-    return signals.observe("session_signals", F.count_if(F.col("session_state").isNull()).alias("without_state"))
+    return ticks.where(F.col("real_type") == SESSION_SIGNAL).select("tick_id", "stock_code", "ts", *fields)
+
+
+def _append_once(rows: DataFrame, output_dir: str, name: str, every: str | None) -> StreamingQuery:
+    log = Log(rows.sparkSession, output_dir, name, rows.schema, ["tick_id"], "ts")
+    return for_each_batch(rows, output_dir, name, log.append_new, every)
 
 
 def start_tick_subscription(
     ticks: DataFrame, output_dir: str, codes: str, fields: str, every: str | None = None
-) -> Sequence[StreamingQuery]:
-    return [append_rows(subscription(ticks, codes, fields), output_dir, SUBSCRIPTION_TABLE, every)]
+) -> StreamingQuery:
+    return _append_once(subscription(ticks, codes, fields), output_dir, SUBSCRIPTION_TABLE, every)
 
 
 def start_price_trigger(
     ticks: DataFrame, output_dir: str, codes: str, limit: int, quantity: int, every: str | None = None
-) -> Sequence[StreamingQuery]:
-    return [append_rows(buy_intents(ticks, codes, limit, quantity), output_dir, INTENT_TABLE, every)]
+) -> StreamingQuery:
+    return _append_once(buy_intents(ticks, codes, limit, quantity), output_dir, INTENT_TABLE, every)
+
+
+def start_session_state(ticks: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+    return _append_once(session_states(ticks), output_dir, SESSION_TABLE, every)
 
 
-def start_session_state(ticks: DataFrame, output_dir: str, every: str | None = None) -> Sequence[StreamingQuery]:
-    return [append_rows(session_states(ticks), output_dir, SESSION_TABLE, every)]
+def count_stateless_signals(spark: SparkSession, output_dir: str) -> int:
+    """How many of the stored session signals lack the state field."""
+    return read_log(spark, output_dir, SESSION_TABLE).where(F.col("session_state").isNull()).count()
 
 
 def stream_tick_subscription(
@@ -124,13 +107,12 @@ def stream_tick_subscription(
     codes: str = WATCHED_CODES,
     fields: str = "10;11;12",
     every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Deliver only the subscribed codes and fields of the feed, typed."""
-    output_dir = output_folder(spark, output_dir)
-    start = partial(start_tick_subscription, output_dir=output_dir, codes=codes, fields=fields)
-    job = LiveJob(SUBSCRIPTION_TABLE, "ticks", start, state_store=True, replayed=partial(subscribed, codes=codes))
-    job.run(spark, data_dir, output_dir, every)
-    return read_appended(spark, output_dir, SUBSCRIPTION_TABLE)
+    output_dir, ticks = output_folder(spark, output_dir), landed_stream(spark, data_dir, "ticks", files_per_batch)
+    await_end(start_tick_subscription(ticks, output_dir, codes, fields, every))
+    return read_log(spark, output_dir, SUBSCRIPTION_TABLE)
 
 
 def stream_price_trigger(
@@ -141,23 +123,24 @@ def stream_price_trigger(
     limit: int = 112_800,
     quantity: int = 20,
     every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Watch some codes and record a buy intent for every tick priced below the limit."""
-    output_dir = output_folder(spark, output_dir)
-    start = partial(start_price_trigger, output_dir=output_dir, codes=codes, limit=limit, quantity=quantity)
-    job = LiveJob(INTENT_TABLE, "ticks", start, state_store=True, replayed=partial(subscribed, codes=codes))
-    job.run(spark, data_dir, output_dir, every)
-    return read_appended(spark, output_dir, INTENT_TABLE)
+    output_dir, ticks = output_folder(spark, output_dir), landed_stream(spark, data_dir, "ticks", files_per_batch)
+    await_end(start_price_trigger(ticks, output_dir, codes, limit, quantity, every))
+    return read_log(spark, output_dir, INTENT_TABLE)
 
 
 def stream_session_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Follow the market's session signals for all codes and log each state."""
-    output_dir = output_folder(spark, output_dir)
-    start = partial(start_session_state, output_dir=output_dir)
-    LiveJob(SESSION_TABLE, "ticks", start, state_store=True, replayed=_signals).run(spark, data_dir, output_dir, every)
-    states = read_appended(spark, output_dir, SESSION_TABLE)
-    if stateless := states.where(F.col("session_state").isNull()).count():
+    output_dir, ticks = output_folder(spark, output_dir), landed_stream(spark, data_dir, "ticks", files_per_batch)
+    await_end(start_session_state(ticks, output_dir, every))
+    if stateless := count_stateless_signals(spark, output_dir):
         logging.getLogger(__name__).warning("%d session signals had no state field.", stateless)
-    return states
+    return read_log(spark, output_dir, SESSION_TABLE)

@@ -1,5 +1,6 @@
 """Live jobs fed batch by batch, with a restart from saved progress before every batch."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -13,25 +14,34 @@ from barloom.operators.holdings import BUY, SELL
 from barloom.sources import journal
 from barloom.sources.folders import Folder
 from barloom.sources.landed import Feed
+from barloom.sources.logs import read_log
 from barloom.sources.quarantine import read_quarantine
 from barloom.sources.warehouse import open_table
 from barloom.streaming import live_bars, monitors, order_notices, tick_feed
-from barloom.streaming.delivery import await_all
-from barloom.streaming.sinks import read_appended
-from tests.rows import bar, notice, page, tick, trade
-from tests.support import assert_rows, at
+from barloom.streaming.delivery import await_end
+from tests.rows import bar, day_bar, notice, page, tick, trade
+from tests.support import assert_matches_sql, assert_rows, at, plan_of
+from tests.test_sql_parity import STATED
+
+
+@pytest.fixture
+def land_file(feed_frame, tmp_path):
+    """Adds one file to a feed's folder."""
+
+    def add(feed: str, rows: list[dict]) -> None:
+        feed_frame(feed, rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{feed}.parquet")
+
+    return add
 
 
 @pytest.fixture
 def deliver(spark, feed_frame, tmp_path):
     """Lands one more batch and runs the job, freshly started, until it has caught up."""
 
-    def run(start, feed: str, rows: list[dict]):
+    def run(start, feed: str, rows: list[dict]) -> None:
         inbox = str(tmp_path / "inbox")
         feed_frame(feed, rows).write.mode("append").parquet(inbox)
-        queries = start(Feed(feed, Folder(spark, inbox)).stream())
-        await_all(queries)
-        return queries
+        await_end(start(Feed(feed, Folder(spark, inbox)).stream()))
 
     return run
 
@@ -41,10 +51,25 @@ def test_redelivered_ticks_never_trigger_twice_and_late_ones_still_do(spark, del
     morning = [trade(1, "09:00", -99), trade(2, "09:00", 100), trade(3, "09:00", 1, stock_code="C")]
     deliver(start, "ticks", morning * 2)
     deliver(start, "ticks", [*morning, trade(4, "15:00", 0)])
-    (query,) = deliver(start, "ticks", [*morning, trade(5, "08:00", 7, delay=7 * 3600)])
-    intents = read_appended(spark, out, tick_feed.INTENT_TABLE)
+    deliver(start, "ticks", [*morning, trade(5, "08:00", 7, delay=7 * 3600)])
+    intents = read_log(spark, out, tick_feed.INTENT_TABLE)
     assert_rows(intents.select("tick_id", "tick_price", "quantity"), [(1, 99, 3), (4, 0, 3), (5, 7, 3)])
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [
+        (partial(tick_feed.start_price_trigger, codes="A", limit=9, quantity=1), tick_feed.INTENT_TABLE),
+        (partial(tick_feed.start_tick_subscription, codes="A", fields="10"), tick_feed.SUBSCRIPTION_TABLE),
+        (tick_feed.start_session_state, tick_feed.SESSION_TABLE),
+    ],
+)
+def test_ticks_count_in_any_batch_order_even_after_one_stamped_years_ahead(spark, deliver, out, start, table):
+    signal = partial(tick, values={10: "5"}, real_type=SESSION_SIGNAL)
+    later = [signal(2, "11:00"), signal(3, "10:00", delay=1e9)]
+    for batch in (later, [signal(1, "09:00"), *later]):
+        deliver(partial(start, output_dir=out), "ticks", batch)
+    assert_rows(read_log(spark, out, table).select("tick_id"), [(1,), (2,), (3,)])
 
 
 def test_a_blank_code_list_subscribes_to_all_codes(spark, land):
@@ -55,17 +80,20 @@ def test_a_blank_code_list_subscribes_to_all_codes(spark, land):
 
 def test_signals_without_a_state_are_kept_and_counted(spark, deliver, out):
     signals = [tick(n, "09:00", {215: state}, real_type=SESSION_SIGNAL) for n, state in enumerate(["3", " ", None])]
-    (query,) = deliver(partial(tick_feed.start_session_state, output_dir=out), "ticks", signals * 2)
-    assert sum(batch.observedMetrics["session_signals"].without_state for batch in query.recentProgress) == 2
-    assert read_appended(spark, out, tick_feed.SESSION_TABLE).count() == 3
+    deliver(partial(tick_feed.start_session_state, output_dir=out), "ticks", signals * 2)
+    assert tick_feed.count_stateless_signals(spark, out) == 2
+    assert read_log(spark, out, tick_feed.SESSION_TABLE).count() == 3
+
+
+def minute_bars(bars):
+    return bars.select(bars.conclusion_time.substr(9, 4), "open_price", "close_price", "trades")
 
 
-def test_a_minute_bar_is_published_once_and_only_when_finished(spark, deliver, feed_frame, out):
+def test_a_minute_bar_is_published_once_and_only_when_finished(spark, deliver, out):
     start = partial(live_bars.start_minute_bars, output_dir=out)
 
     def published():
-        bars = read_appended(spark, out, live_bars.MINUTE_TABLE)
-        return bars.select(bars.conclusion_time.substr(9, 4), "open_price", "close_price", "trades")
+        return minute_bars(read_log(spark, out, live_bars.MINUTE_TABLE))
 
     from_the_future = trade(2, "14:00", 8, delay=-(4 * 3600 + 56 * 60))
     deliver(start, "ticks", [trade(1, "09:04", 5), from_the_future])
@@ -73,10 +101,17 @@ def test_a_minute_bar_is_published_once_and_only_when_finished(spark, deliver, f
     just_in_time, too_late = trade(3, "09:00", 4, delay=600), trade(4, "09:01", 1, delay=601)
     deliver(start, "ticks", [trade(1, "09:04", 5), just_in_time, too_late, trade(5, "09:30", 6)])
     assert_rows(published(), [("0900", 4, 5, 2)])
-    ending = live_bars.end_of_feed(feed_frame("ticks", [from_the_future]), minutes_on=17)
-    deliver(start, "ticks", [trade(1, "09:04", 5), too_late, ending.first().asDict(recursive=True)])
+    deliver(start, "ticks", [trade(1, "09:04", 5), too_late])
+    live_bars.MinuteBars(spark, out).finish()
     assert_rows(published(), [("0900", 4, 5, 2), ("0930", 6, 6, 1), ("1400", 8, 8, 1)])
-    assert_rows(read_appended(spark, out, live_bars.LATE_TABLE).select("tick_id"), [(4,)])
+    assert_rows(read_log(spark, out, live_bars.LATE_TABLE).select("tick_id"), [(4,)])
+
+
+def test_a_timely_trade_delivered_after_its_bar_closed_corrects_the_bar(spark, deliver, out):
+    start = partial(live_bars.start_minute_bars, output_dir=out)
+    deliver(start, "ticks", [trade(2, "09:01", 5), trade(3, "09:20", 6)])
+    deliver(start, "ticks", [trade(1, "09:00", 4), trade(4, "09:21", 7)])
+    assert_rows(minute_bars(live_bars.read_minute_bars(spark, out)), [("0900", 4, 5, 2)])
 
 
 def test_an_older_page_never_replaces_a_newer_bar(spark, deliver, out):
@@ -139,36 +174,76 @@ def test_holdings_outlive_batches_folds_and_redelivery(spark, deliver, out, monk
     assert_rows(classes.select("event_id", "event_class"), CLASSES)
 
 
-@pytest.mark.parametrize("table", [f"{order_notices.POSITION_TABLE}/journal", order_notices.POSITION_TABLE])
-def test_a_stop_right_after_a_write_loses_and_doubles_nothing(spark, land, out, monkeypatch, table):
+def test_an_overtaken_notice_is_classified_if_it_needs_no_state_and_else_quarantined(spark, deliver, out):
+    start = partial(order_notices.start_execution_classes, output_dir=out)
+    later = [notice(8, BUY, "0"), notice(9, BUY, "0", event_kind="1")]
+    earlier = [notice(1, BUY, "0", event_kind="1", stock_code="B"), notice(2, SELL, "0")]
+    earlier.append(notice(3, BUY, "1", stock_code="B"))
+    deliver(start, "executions", later)
+    deliver(start, "executions", earlier + later)
+    classes = order_notices.read_execution_classes(spark, out).select("event_id", "event_class")
+    assert_rows(classes, [(1, "balance"), (3, "new_partial"), (8, "new_full"), (9, "balance")])
+    set_aside = read_quarantine(spark, out, order_notices.CLASS_TABLE)
+    assert_rows(set_aside.select("event_id", "reason"), [(2, "out_of_order")])
+
+
+def test_a_batch_reads_only_the_partitions_of_its_accounts(spark, deliver, feed_frame, out):
+    opened = [notice(account, BUY, "0", account_id=account) for account in range(8)]
+    deliver(partial(order_notices.start_execution_classes, output_dir=out), "executions", opened)
+    table = order_notices.position_table(spark, out)
+    table.fold()
+    positions = order_notices.positions_for(feed_frame("executions", opened[:1]), table)
+    assert re.search(r"PartitionFilters: \[[^]]*account_group#\d+ = ", plan_of(positions))
+    assert_rows(positions.select("account_id", "held"), [(0, True)])
+
+
+@pytest.mark.parametrize(
+    ("table", "published"), [("positions/journal", False), ("positions/journal", True), ("positions", True)]
+)
+def test_a_stop_at_a_write_loses_and_doubles_nothing(spark, land_file, tmp_path, out, monkeypatch, table, published):
     monkeypatch.setattr(journal, "ENTRIES_PER_FOLD", 1)
-    data, mark = land(executions=NOTICES), Folder.mark
+    mark = Folder.mark
 
-    def mark_then_stop(folder: Folder, name: str) -> None:
-        mark(folder, name)
-        if folder.path.endswith(f"tables/{table}/load=000000002"):
+    def mark_or_stop(folder: Folder, name: str) -> None:
+        stopping = folder.path.endswith(f"tables/{table}/load=000000002")
+        if published or not stopping:
+            mark(folder, name)
+        if stopping:
             raise InterruptedError
 
-    monkeypatch.setattr(Folder, "mark", mark_then_stop)
+    monkeypatch.setattr(Folder, "mark", mark_or_stop)
+    land_file("executions", NOTICES[:6])
+    land_file("executions", NOTICES[6:])
+    job = partial(order_notices.stream_execution_classes, spark, str(tmp_path), out, files_per_batch=1)
     with pytest.raises(StreamingQueryException):
-        order_notices.stream_execution_classes(spark, data, out)
-    assert_rows(order_notices.stream_execution_classes(spark, data, out).select("event_id", "event_class"), CLASSES)
+        job()
+    assert_rows(job().select("event_id", "event_class"), CLASSES)
+    assert not Path(out, "quarantine").exists()
+
+
+def test_every_job_carries_on_after_each_of_five_files(spark, land_file, tmp_path):
+    data, code = str(tmp_path), tick_feed.WATCHED_CODES.partition(";")[0]
+    live_jobs = [job for job in STATED if job.__name__.startswith("stream_")]
 
+    def restart(job) -> None:
+        assert_matches_sql(job(spark, data, f"{data}/out"), STATED[job], data)
 
-def test_a_replay_takes_several_batches_and_running_it_again_adds_nothing(spark, land, out):
-    data = land(ticks=[trade(n, f"09:0{n}", 5) for n in range(9)])
-    for _ in range(2):
-        assert tick_feed.stream_price_trigger(spark, data, out, codes="A").count() == 9
-    assert len(list(Path(out, "checkpoints", tick_feed.INTENT_TABLE, "sources", "0").glob("[0-9]"))) == 3
-    with pytest.raises(ValueError, match="other input"):
-        tick_feed.stream_price_trigger(spark, land(), out, codes="A")
+    land_file("day_bars", [day_bar(code, "20210309")])
+    for step, clock in enumerate(["09:00", "09:01", "10:00", "09:20", "12:00"]):
+        signal = tick(10 + step, clock, {215: "3"}, real_type=SESSION_SIGNAL)
+        copy = trade(0, "09:00", 90, stock_code=code)
+        land_file("ticks", [trade(step, clock, 90 + step, stock_code=code), copy, signal])
+        land_file("executions", NOTICES[: 3 * step + 1])
+        land_file("bar_pages", [page(step * 3 % 5, code, [bar("20210310", str(step + 1))])])
+        with ThreadPoolExecutor(len(live_jobs)) as pool:
+            assert len(list(pool.map(restart, live_jobs))) == 9
 
 
 def test_a_job_with_an_interval_keeps_running(spark, feed_frame, tmp_path, out):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     ticks = Feed("ticks", Folder(spark, str(inbox))).stream()
-    (query,) = monitors.start_quote_board(ticks, out, every="100 milliseconds")
+    query = monitors.start_quote_board(ticks, out, every="100 milliseconds")
     try:
         for price in (5, 6):
             feed_frame("ticks", [trade(price, "09:00", price)]).write.mode("append").parquet(str(inbox))
@@ -178,14 +253,9 @@ def test_a_job_with_an_interval_keeps_running(spark, feed_frame, tmp_path, out):
         query.stop()
 
 
-@pytest.mark.parametrize("after_replay", [False, True])
-def test_a_job_follows_its_landed_feed_until_it_is_stopped(spark, feed_frame, tmp_path, out, after_replay):
-    def land_tick(tick_id: int) -> None:
-        feed_frame("ticks", [trade(tick_id, "09:00", 5)]).write.mode("append").parquet(f"{tmp_path}/ticks.parquet")
-
-    land_tick(1)
-    if after_replay:
-        tick_feed.stream_price_trigger(spark, str(tmp_path), out, "A")
+def test_a_job_that_caught_up_can_go_on_to_follow_its_feed_until_it_is_stopped(spark, land_file, tmp_path, out):
+    land_file("ticks", [trade(1, "09:00", 5)])
+    tick_feed.stream_price_trigger(spark, str(tmp_path), out, "A")
     with ThreadPoolExecutor() as pool:
         job = pool.submit(tick_feed.stream_price_trigger, spark, str(tmp_path), out, "A", every="100 milliseconds")
         while not (spark.streams.active or job.done()):
@@ -193,22 +263,8 @@ def test_a_job_follows_its_landed_feed_until_it_is_stopped(spark, feed_frame, tm
         (query,) = spark.streams.active
         try:
             for tick_id in (1, 2):
-                land_tick(tick_id)
+                land_file("ticks", [trade(tick_id, "09:00", 5)])
                 query.processAllAvailable()
-            assert after_replay or "rocksdbPutCount" in query.recentProgress[0].stateOperators[0].customMetrics
         finally:
             query.stop()
         assert_rows(job.result().select("tick_id"), [(1,), (2,)])
-    assert Path(out, "replay").exists() == after_replay
-
-
-def test_a_job_that_needs_no_order_streams_many_files_where_they_lie(spark, feed_frame, tmp_path, out):
-    def board_after(*prices: int) -> int:
-        for price in prices:
-            landed = feed_frame("ticks", [trade(price, f"09:0{price}", price)])
-            landed.write.mode("append").parquet(f"{tmp_path}/ticks.parquet")
-        return monitors.stream_quote_board(spark, str(tmp_path), out).first().price
-
-    assert board_after(3, 1, 2) == 3
-    assert board_after(4) == 4
-    assert not Path(out, "replay").exists()
