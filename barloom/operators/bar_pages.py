@@ -15,7 +15,7 @@ from barloom.functions.text import (
     trimmed,
     trims_to,
 )
-from barloom.operators.joins import join_summary
+from barloom.operators.joins import join_summary, narrowed_to
 from barloom.operators.ordering import last_per_key, running, top_rows
 from barloom.sources.schemas import AMOUNTS, BAR_FIELDS, MINUTE_AMOUNTS, MINUTE_SIZES, OHLCV, minute_kind
 
@@ -123,6 +123,12 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*PAGE_ORIGIN, "position", "reason", "raw.*")
 
 
+def bars_for(days: DataFrame, pages: DataFrame) -> DataFrame:
+    """The cleaned bars landed for each code and ``dt`` of ``days``, under that row's market and not the page's."""
+    bars = raw_bars(narrowed_to(pages, days.select("stock_code").distinct()).drop("market_type"))
+    return clean_bars(bars.withColumn("dt", trimmed("bar_time")).join(days, ["stock_code", "dt"]))
+
+
 def field_faults(pages: DataFrame) -> DataFrame:
     """One row per bar field that cannot be stored. Copies are removed last, when few rows are left."""
     reasons = {name: F.when(_amount(name).isNull(), "not_integer") for name in AMOUNTS}

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from barloom.functions.choices import among
 from barloom.functions.text import is_real_date, real_date
 from barloom.operators.joins import narrowed_to
 from barloom.operators.recency import recency
@@ -65,9 +66,7 @@ def with_returns(bars: DataFrame) -> DataFrame:
 
 def history_until(day_bars: DataFrame, base_dt: str, codes: Sequence[str] = ()) -> DataFrame:
     """Prices and volume up to a base date, with ``row_no`` from 0 at the newest. No codes mean all."""
-    bars = day_bars.where(F.col("dt") <= base_dt)
-    if codes:
-        bars = bars.where(F.col("stock_code").isin(*codes))
+    bars = day_bars.where((F.col("dt") <= base_dt) & among("stock_code", codes))
     row_no = (recency(["stock_code"], "dt") - 1).alias("row_no")
     return distinct_bars(bars, *PRICES, "volume").select(*DAY, row_no, *PRICES, "volume")
 
@@ -97,13 +96,13 @@ def values_as_of(
 
 
 def combined_bar(time: str) -> list[Column]:
-    """Open, high, low, close and volume of a group of shorter bars."""
+    """Open, high, low, close and volume of a group of shorter bars. A volume beyond 64 bits is null."""
     return [
         F.min_by("open_price", time).alias("open_price"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
         F.max_by("close_price", time).alias("close_price"),
-        F.sum("volume").alias("volume"),
+        F.when(F.count("volume") == F.count("*"), F.try_sum("volume")).alias("volume"),
     ]
 
 
@@ -161,18 +160,21 @@ def trading_days(day_bars: DataFrame) -> DataFrame:
     return day_bars.groupBy("dt").agg(F.when(F.count("*") > 0, real_date("dt")).alias("day")).dropna()
 
 
-def missing_runs(day_bars: DataFrame) -> DataFrame:
-    """Runs of trading days that a code lacks between two days it has."""
+def _calendar(day_bars: DataFrame) -> DataFrame:
     by_day = Window.orderBy("dt")
-    calendar = trading_days(day_bars).select(
+    return trading_days(day_bars).select(
         "dt",
         F.row_number().over(by_day).alias("day_no"),
         F.lag("dt").over(by_day).alias("day_before"),
         F.lead("dt").over(by_day).alias("day_after"),
     )
+
+
+def missing_runs(day_bars: DataFrame) -> DataFrame:
+    """Runs of trading days that a code lacks between two days it has."""
     return (
         distinct_bars(day_bars)
-        .join(F.broadcast(calendar), "dt")
+        .join(F.broadcast(_calendar(day_bars)), "dt")
         .select(
             "stock_code",
             previous("day_after").alias("first_missing"),
@@ -183,6 +185,21 @@ def missing_runs(day_bars: DataFrame) -> DataFrame:
     )
 
 
+def missing_days(day_bars: DataFrame) -> DataFrame:
+    """Each day of those runs, with the name and market that the code had just before it."""
+    calendar = F.broadcast(checkpointed(_calendar(day_bars).select("dt", "day_no")))
+    first, last = F.col("day_no") + 1, F.col("next_no") - 1
+    return (
+        distinct_bars(day_bars, "stock_name", "market_type")
+        .join(calendar, "dt")
+        .withColumn("next_no", F.lead("day_no").over(in_day_order()))
+        .where(first <= last)
+        .select("stock_code", "stock_name", "market_type", F.explode(F.sequence(first, last)).alias("day_no"))
+        .join(calendar, "day_no")
+        .drop("day_no")
+    )
+
+
 def back_adjust(
     day_bars: DataFrame, fresh_closes: DataFrame, least_overlap: int = 5, tolerance: float = 0.01
 ) -> DataFrame:

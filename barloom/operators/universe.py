@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.choices import among, within
 from barloom.functions.markets import WARRANT_MARKET
-from barloom.functions.text import is_blank, trimmed
+from barloom.functions.text import is_blank, is_real_date, text, trimmed
 from barloom.operators.bar_pages import LISTING, MORE_PAGES
 from barloom.operators.joins import join_summary
 from barloom.operators.ordering import number_rows, running
@@ -34,13 +35,16 @@ class Scope:
     """The part of the market lists that a run covers. Empty ``markets`` or ``codes`` mean all.
 
     ``start_ordinal`` resumes a run that was cut off: it skips the earlier entries of the first market only.
-    ``received_from`` is the first day, as yyyyMMdd, whose pages belong to the run.
+    ``received_from`` is the first day whose pages belong to the run. Bars are taken from ``base_dt`` back to
+    ``end_dt``, both included. All three are yyyyMMdd.
     """
 
     markets: Sequence[str] = ()
     codes: Sequence[str] = ()
     start_ordinal: int = 1
     received_from: str | None = None
+    base_dt: str | None = None
+    end_dt: str | None = None
 
     def __post_init__(self):
         if self.start_ordinal > 1 and not self.markets:
@@ -49,21 +53,26 @@ class Scope:
     def select(self, entries: DataFrame) -> DataFrame:
         """The non-empty list entries inside the scope."""
         entries = entries.where(F.col("stock_code") != "")
-        if self.markets:
-            entries = entries.where(F.col("market_type").isin(*self.markets))
-        if self.codes:
-            entries = entries.where(F.col("stock_code").isin(*self.codes))
+        entries = entries.where(among("market_type", self.markets) & among("stock_code", self.codes))
         if self.start_ordinal > 1:
             later_market = F.col("market_type") != self.markets[0]
             entries = entries.where(later_market | (F.col("ordinal") >= self.start_ordinal))
         return entries
 
-    def recent(self, pages: DataFrame) -> DataFrame:
-        """The pages that were received in time for the scope."""
-        if self.received_from is None:
-            return pages
-        first_day = F.lit(datetime.date.fromisoformat(self.received_from))
-        return pages.where(F.col("received_at") >= first_day.cast("timestamp_ntz"))
+    def covered(self, pages: DataFrame) -> DataFrame:
+        """The pages of the scope's codes that were received in time, without the bars dated outside it."""
+        pages = pages.where(among(trimmed("stock_code"), self.codes))
+        if self.received_from:
+            first_day = F.lit(datetime.date.fromisoformat(self.received_from))
+            pages = pages.where(F.col("received_at") >= first_day.cast("timestamp_ntz"))
+        if self.base_dt or self.end_dt:
+            pages = pages.withColumn("bars", F.filter("bars", self._wants))
+        return pages
+
+    def _wants(self, bar: Column) -> Column:
+        """A bar without a readable date stays, so that it is quarantined."""
+        dt = F.substring(text(bar["bar_time"]), 1, 8)
+        return within(dt, self.end_dt, self.base_dt) | ~is_real_date(dt)
 
 
 def _entry_count() -> Column:
@@ -126,7 +135,7 @@ def work_lists(
     entries = with_names(scope.select(numbered_entries(code_lists)), instruments).where(warrant_names.passes())
     memberships = []
     for name, targets in plans.items():
-        codes = None if targets is None else targets.select("stock_code").dropna()
+        codes = None if targets is None else targets.select("stock_code").where(F.col("stock_code") != "")
         if codes is None or codes.isEmpty():
             memberships.append(F.lit(name))
         else:

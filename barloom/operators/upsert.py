@@ -7,26 +7,19 @@ from pyspark.sql import functions as F
 
 from barloom.functions.text import real_date
 from barloom.operators.bar_pages import ARRIVAL
-from barloom.operators.history import DAY, PERIODS, combined_bar, one_per_day, priced_bars
+from barloom.operators.history import DAY, PERIODS, combined_bar, one_per_day, priced_bars, trading_days
 from barloom.operators.ordering import last_per_key
-from barloom.operators.recency import recency
-from barloom.sources.schemas import AMOUNTS
+from barloom.sources.schemas import AMOUNTS, OHLCV
 
 
-def upsert_bars(
-    stored: DataFrame, incoming: DataFrame, series: Sequence[str], time: str, number: str
-) -> DataFrame:
-    """Replace stored bars by the last incoming bar of the same series and time, then renumber per market.
+def upsert_bars(stored: DataFrame, incoming: DataFrame, key: Sequence[str], revise: bool = True) -> DataFrame:
+    """For each key, the bar that arrived last, whichever side it is on; without ``revise``, the stored one.
 
-    Incoming bars are reduced to their winners first. After that a series has at most two rows per time, so
-    one shuffle by series serves both the replacement and the numbering, and the history moves only once.
+    A bar from no page ranks below all others, and a tie goes to the stored bar. Copies are thinned out in each
+    task before the shuffle.
     """
-    key = [*series, time]
-    columns = [name for name in stored.columns if name != number]
-    winners = last_per_key(incoming, key, ARRIVAL).select(*columns, F.lit(True).alias("_fresh"))
-    both = winners.unionByName(stored.select(*columns, F.lit(False).alias("_fresh"))).repartition(*series)
-    merged = last_per_key(both, key, ["_fresh"])
-    return merged.withColumn(number, recency([*series, "market_type"], time)).select(*stored.columns)
+    both = stored.withColumn("_stored", F.lit(True)).unionByName(incoming.withColumn("_stored", F.lit(False)))
+    return last_per_key(both, key, [*ARRIVAL, "_stored"] if revise else ["_stored", *ARRIVAL]).drop("_stored")
 
 
 def change_log(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -48,35 +41,59 @@ def change_log(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def _differs(name: str) -> Column:
-    return F.col(name) != F.col("stored")[name]
+    return ~F.col(name).eqNullSafe(F.col("stored")[name])
+
+
+def _with_periods(days: DataFrame) -> DataFrame:
+    """Each row once for the week and once for the month of its ``day``."""
+    return days.withColumn("bar_kind", F.explode(F.lit(list(PERIODS)))).withColumn("period_start", _period_start())
+
+
+def _period_start() -> Column:
+    return F.expr("trunc(day, bar_kind)")
+
+
+def _days_per_period(day_bars: DataFrame) -> DataFrame:
+    """Each period's ``trading_days``. The weekdays just outside the stored history count too, since none has them."""
+    days = trading_days(day_bars).select("day")
+    first, last = F.min("day"), F.max("day")
+    # From Monday to Sunday, the days back to the previous weekday and on to the next.
+    back, on = F.lit([3, 1, 1, 1, 1, 1, 2]), F.lit([1, 1, 1, 1, 3, 2, 1])
+    outside = F.array(F.date_sub(first, back[F.weekday(first)]), F.date_add(last, on[F.weekday(last)]))
+    calendar = days.union(days.agg(outside.alias("days")).select(F.explode("days")))
+    return _with_periods(calendar).groupBy("bar_kind", "period_start").agg(F.count("*").alias("trading_days"))
 
 
 def compare_periods(day_bars: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The last incoming bar of each code and week or month, against the stored days of that period."""
-    key, start = ["stock_code", "bar_kind", "period_start"], F.expr("trunc(day, bar_kind)")
-    dated = incoming.withColumn("day", real_date("bar_time")).withColumn("period_start", start)
-    landed = last_per_key(dated, key, ARRIVAL)
+    """The last incoming bar of each code and week or month, against the stored days of that period.
+
+    A difference is put down to ``partly_stored`` if the code lacks a priced bar for one of the period's trading
+    days, or if the period reaches beyond the stored history. Only a whole period can show a real mismatch.
+    """
+    key = ["stock_code", "bar_kind", "period_start"]
+    dated = incoming.withColumn("day", real_date("bar_time")).withColumn("period_start", _period_start())
+    days = priced_bars(day_bars, "open_price", "high_price", "low_price", "volume").repartition("stock_code")
     stored = (
-        priced_bars(day_bars, "open_price", "high_price", "low_price", "volume")
-        .repartition("stock_code")
-        .select("*", real_date("dt").alias("day"), F.explode(F.lit(list(PERIODS))).alias("bar_kind"))
-        .withColumn("period_start", start)
+        _with_periods(days.withColumn("day", real_date("dt")))
         .groupBy(*key)
         .agg(F.struct(*combined_bar("day")).alias("stored"), F.count("*").alias("stored_days"))
+        .join(F.broadcast(_days_per_period(day_bars)), key[1:])
     )
-    outcome = (
-        F.when(F.col("stored").isNull(), "not_stored")
-        .when(_differs("open_price") | _differs("close_price"), "open_or_close_differs")
+    mismatch = (
+        F.when(_differs("open_price") | _differs("close_price"), "open_or_close_differs")
         .when(_differs("high_price") | _differs("low_price"), "range_differs")
         .when(_differs("volume"), "volume_differs")
-        .otherwise("same")
     )
-    return landed.join(stored, key, "left").select(
-        *key,
-        outcome.alias("outcome"),
-        F.coalesce("stored_days", F.lit(0)).alias("stored_days"),
-        F.col("close_price").alias("landed_close"),
-        F.col("stored.close_price").alias("stored_close"),
-        F.col("volume").alias("landed_volume"),
-        F.col("stored.volume").alias("stored_volume"),
+    outcome = (
+        F.when(F.col("stored").isNull(), "not_stored")
+        .when(mismatch.isNull(), "same")
+        .when(F.col("stored_days") < F.col("trading_days"), "partly_stored")
+        .otherwise(mismatch)
     )
+    figures = [
+        source.alias(f"{side}_{name.removesuffix('_price')}")
+        for name in OHLCV
+        for side, source in (("landed", F.col(name)), ("stored", F.col("stored")[name]))
+    ]
+    compared = last_per_key(dated, key, ARRIVAL).join(stored, key, "left").fillna({"stored_days": 0})
+    return compared.select(*key, outcome.alias("outcome"), "stored_days", *figures)

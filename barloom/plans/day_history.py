@@ -1,24 +1,29 @@
 """Looking up, checking and maintaining the mixed table of stored day bars."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions.choices import among, within
 from barloom.functions.markets import target_of
 from barloom.functions.text import nonzero_magnitude
-from barloom.operators import history
-from barloom.operators.bar_pages import latest_day_values
-from barloom.operators.recency import latest_bars, recency, renumber_market
-from barloom.session import output_folder
+from barloom.operators import bar_pages, history
+from barloom.operators.recency import latest_bars, renumber_market
+from barloom.plans.bar_store import BarStore, unpaged
+from barloom.session import checkpointed, concurrently, output_folder
 from barloom.sources.landed import Feed, read_feed, read_feeds
-from barloom.sources.schemas import OHLCV
+from barloom.sources.quarantine import quarantine
+from barloom.sources.schemas import AMOUNTS, OHLCV
 from barloom.sources.tables import Layout
 from barloom.sources.warehouse import DAY_BARS, open_table
 
-DAY_LAYOUT = DAY_BARS.layout
+DAY_LAYOUT = DAY_BARS.shown
 RENUMBERED_TABLE = "day_bars_renumbered"
-RENUMBERED_LAYOUT = Layout({**DAY_LAYOUT.columns, "changed": "boolean"}, DAY_LAYOUT.key, DAY_LAYOUT.partition_by)
+RENUMBERED_LAYOUT = Layout({**DAY_LAYOUT.columns, "changed": "boolean"}, DAY_LAYOUT.key, partition_by=("target",))
+REPAIRED_BARS = replace(DAY_BARS, table_name="day_bars_repaired")
 
 
 def ohlcv_history(
@@ -33,9 +38,11 @@ def ohlcv_value_as_of(
     data_dir: str,
     base_dts: Sequence[str] = ("20200424", "20200730", "20210101"),
     field_names: Sequence[str] = (*history.FIELD_COLUMNS, "amount"),
+    codes: Sequence[str] = (),
 ) -> DataFrame:
-    """Look up named fields of every instrument as of given dates. An unknown name gives nulls."""
-    instruments, day_bars = read_feeds(spark, data_dir, "instruments", "day_bars")
+    """Look up named fields of some or all instruments as of given dates. An unknown name gives nulls."""
+    feeds = read_feeds(spark, data_dir, "instruments", "day_bars")
+    instruments, day_bars = (feed.where(among("stock_code", codes)) for feed in feeds)
     return history.values_as_of(instruments.select("stock_code"), day_bars, base_dts, field_names)
 
 
@@ -73,28 +80,30 @@ def split_day_bars_by_market(
 ) -> DataFrame:
     """Copy the mixed table's history up to a date into the markets' own tables, renumbered.
 
-    Bars that a market's table already has are kept as they are, so running this again adds nothing.
+    Bars that a market's table already has are kept as they are, so running this again adds nothing. The result
+    is the tables' content up to that date, numbered back from it.
     """
-    chosen = F.col("market_type").isin(*markets)
-    bars = read_feed(spark, data_dir, "day_bars").where(chosen & (F.col("dt") <= until_dt))
-
-    def add_missing(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        both = stored.unionByName(incoming.join(stored, list(DAY_LAYOUT.key), "left_anti"))
-        return both.withColumn("day_num", recency(["market_type", "stock_code"], "dt"))
-
-    table = DAY_BARS.table(spark, output_folder(spark, output_dir))
-    table.merge(bars.distinct().withColumn("target", target_of("market_type")), add_missing, audit=True)
-    return table.read().where(chosen)
+    chosen = F.col("market_type").isin(*markets) & (F.col("dt") <= until_dt)
+    store = BarStore(spark, output_folder(spark, output_dir), DAY_BARS)
+    store.load(unpaged(read_feed(spark, data_dir, "day_bars").where(chosen)))
+    return store.read(chosen)
 
 
 def renumber_one_market(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, market: str = "0"
 ) -> DataFrame:
-    """Store a copy of the mixed table in which one market's recency numbers are fresh."""
-    bars = read_feed(spark, data_dir, "day_bars").distinct()
+    """Refresh one market's recency numbers in a stored copy of the mixed table, and flag those it changed.
+
+    The first run makes the copy. Later runs rewrite only their market's partition of it.
+    """
     table = open_table(spark, output_folder(spark, output_dir), RENUMBERED_TABLE, RENUMBERED_LAYOUT)
-    table.replace(renumber_market(bars, market).withColumn("target", target_of("market_type")))
-    return table.read().select(*history.DAY, "market_type", "day_num", "changed")
+    if table.exists():
+        bars = table.read().where(F.col("target") == target_of(F.lit(market)))
+    else:
+        bars = read_feed(spark, data_dir, "day_bars").distinct().withColumn("target", target_of("market_type"))
+    table.replace(renumber_market(bars, market))
+    changed = F.col("changed") & (F.col("market_type") == market)
+    return table.read().select(*history.DAY, "market_type", "day_num", changed.alias("changed"))
 
 
 def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +111,43 @@ def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.missing_runs(read_feed(spark, data_dir, "day_bars"))
 
 
+def backfill_day_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    base_dt: str | None = None,
+    end_dt: str | None = None,
+    codes: Sequence[str] = (),
+) -> DataFrame:
+    """Fill the holes in a stored copy of the day history from landed pages, and say how each hole fared.
+
+    A hole is ``filled``, has only ``rejected`` bars, or was ``not_landed``. Holes from ``base_dt`` back to
+    ``end_dt`` are tried. No stored bar is replaced, so the repairs of other runs stay.
+    """
+    output_dir, chosen = output_folder(spark, output_dir), among("stock_code", codes)
+    mixed, store = Feed.find(spark, data_dir, "day_bars"), BarStore(spark, output_dir, REPAIRED_BARS)
+    holes = checkpointed(history.missing_days(mixed.read()).where(chosen & within("dt", end_dt, base_dt)))
+    pages = bar_pages.pages_of(read_feed(spark, data_dir, "bar_pages"), "day").where(chosen)
+    candidates = checkpointed(bar_pages.bars_for(holes, pages))
+    concurrently(
+        spark,
+        partial(store.load, bar_pages.accepted(candidates), mixed, revise=False),
+        partial(quarantine, bar_pages.rejected(candidates), output_dir, REPAIRED_BARS.table_name),
+    )
+
+    filled = store.read(chosen, "page_id").where(F.col("page_id").isNotNull())
+    landed = candidates.select(*history.DAY, F.lit(True).alias("landed")).distinct()
+    outcome = F.when(F.col("page_id").isNotNull(), "filled").when(F.col("landed"), "rejected").otherwise("not_landed")
+    return (
+        holes.select(*history.DAY)
+        .join(filled, history.DAY, "left")
+        .join(landed, history.DAY, "left")
+        .select(*history.DAY, outcome.alias("outcome"), "page_id", "stock_name", "market_type", "day_num", *AMOUNTS)
+    )
+
+
 def back_adjust_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescale the stored history of codes whose freshly landed closes differ from it, as after a split."""
     pages, day_bars = read_feeds(spark, data_dir, "bar_pages", "day_bars")
-    fresh = latest_day_values(pages, {"fresh_close": nonzero_magnitude("close_price")})
+    fresh = bar_pages.latest_day_values(pages, {"fresh_close": nonzero_magnitude("close_price")})
     return history.back_adjust(day_bars, fresh)

@@ -1,7 +1,7 @@
 """The jobs over the stored day table in DuckDB SQL."""
 
 from barloom.functions.text_sql import integer, real_date, trimmed
-from barloom.plans.shared_sql import PRICED, RAW_BARS, TARGET
+from barloom.plans.shared_sql import ACCEPTED_BAR, PRICED, RAW_BARS, TARGET, TYPED_BARS
 
 _PRICES = "open_price, high_price, low_price, close_price"
 _NEWEST_FIRST = "row_number() OVER (PARTITION BY stock_code ORDER BY dt DESC)::INT"
@@ -70,6 +70,27 @@ SELECT stock_code, min(c.dt) AS first_missing, max(c.dt) AS last_missing, count(
 FROM neighbours n JOIN (SELECT DISTINCT dt FROM dated) c ON c.dt > n.dt AND c.dt < n.next_dt
 GROUP BY stock_code, n.dt"""
 
+BACKFILLED_DAYS = f"""WITH {TYPED_BARS},
+dated AS (SELECT DISTINCT * FROM day_bars WHERE {real_date("dt")} IS NOT NULL),
+holes AS (
+    SELECT stock_code, c.dt, stock_name, market_type
+    FROM (SELECT *, lead(dt) OVER (PARTITION BY stock_code ORDER BY dt) AS next_dt FROM dated) n
+    JOIN (SELECT DISTINCT dt FROM dated) c ON c.dt > n.dt AND c.dt < n.next_dt),
+candidates AS (
+    FROM (SELECT * EXCLUDE (market_type), moment AS dt FROM typed_bars WHERE bar_kind = 'day' AND stock_code <> '')
+    JOIN holes USING (stock_code, dt)),
+filled AS (
+    FROM candidates WHERE {ACCEPTED_BAR}
+    QUALIFY row_number() OVER (PARTITION BY stock_code, dt ORDER BY page_id DESC, bar_no DESC) = 1),
+numbers AS (
+    SELECT stock_code, dt, {_NEWEST_FIRST_IN_MARKET} AS day_num
+    FROM (SELECT stock_code, dt, market_type FROM day_bars UNION SELECT stock_code, dt, market_type FROM filled))
+SELECT stock_code, dt,
+       CASE WHEN page_id IS NOT NULL THEN 'filled' WHEN landed THEN 'rejected' ELSE 'not_landed' END AS outcome,
+       page_id, filled.stock_name, filled.market_type, day_num, volume, trading_value, {_PRICES}
+FROM holes LEFT JOIN filled USING (stock_code, dt) LEFT JOIN numbers USING (stock_code, dt)
+LEFT JOIN (SELECT DISTINCT stock_code, dt, true AS landed FROM candidates) USING (stock_code, dt)"""
+
 BACK_ADJUST_HISTORY = f"""WITH {RAW_BARS}, {PRICED},
 fresh AS (
     SELECT stock_code, dt, last(price ORDER BY page_id, bar_no) AS price

@@ -4,7 +4,8 @@ Every load is published in one step and is idempotent, so a harvest that stopped
 
 The bar harvests share their options. ``markets``, ``codes`` and ``start_ordinal`` choose from the market lists,
 ``cap`` is the number of bars kept of each request (0 for all), and ``received_from`` (yyyyMMdd) skips the
-pages of earlier days, so that a daily load does not read them again.
+pages of earlier days, so that a daily load does not read them again. ``base_dt`` and ``end_dt`` are the latest
+and the earliest date of the bars wanted; the cap counts from the base date.
 """
 
 from collections.abc import Sequence
@@ -14,12 +15,13 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.markets import target_of
+from barloom.functions.choices import among, within
+from barloom.functions.text import trimmed
 from barloom.operators import bar_pages
 from barloom.operators.ordering import last_per_key
 from barloom.operators.snapshots import clean_snapshots
 from barloom.operators.universe import Scope, WarrantNames, codes_to_harvest
-from barloom.operators.upsert import upsert_bars
+from barloom.plans.bar_store import BarStore
 from barloom.session import cached, concurrently, output_folder
 from barloom.sources.landed import Feed, read_feed, read_feeds
 from barloom.sources.progress import Progress
@@ -49,34 +51,24 @@ def load_bars(
     scope: Scope,
     cap: int,
     warrant_names: WarrantNames | None = None,
-    opening_stock: DataFrame | None = None,
+    history: Feed | None = None,
 ) -> DataFrame:
-    """Load one family of bars and return its stored rows.
+    """Load one family of bars and return its stored rows, numbered afresh.
 
     The first ``cap`` bars of each request for a listed code are cleaned; rejects go to the quarantine. The
-    rest replace stored bars of the same time, and each touched table is renumbered, checked and published.
-    ``opening_stock`` is history from elsewhere that the first load takes in along with the new bars.
+    rest replace stored bars that arrived before them, and each touched period is checked and published.
     """
     pages, code_lists, instruments = read_feeds(spark, data_dir, "bar_pages", "code_lists", "instruments")
     wanted = codes_to_harvest(code_lists, instruments, scope, warrant_names)
-    pages = bar_pages.pages_to_load(bar_pages.pages_of(scope.recent(pages), family.bar_kind), wanted, cap)
-    table = family.table(spark, output_dir)
-    upsert = partial(upsert_bars, series=["target", "stock_code"], time=family.time, number=family.number)
-
-    def store(bars: DataFrame) -> None:
-        incoming = bars.withColumns({family.time: F.col("bar_time"), "target": target_of("market_type")})
-        if opening_stock is None or table.exists():
-            table.merge(incoming, upsert, audit=True)
-        else:
-            table.replace(upsert(opening_stock, incoming), audit=True)
-
+    pages = bar_pages.pages_to_load(bar_pages.pages_of(scope.covered(pages), family.bar_kind), wanted, cap)
+    store = BarStore(spark, output_dir, family)
     with cached(bar_pages.clean_bars(bar_pages.raw_bars(pages), family.intraday)) as checked:
         concurrently(
             spark,
-            partial(store, bar_pages.accepted(checked)),
+            partial(store.load, bar_pages.accepted(checked).withColumnRenamed("bar_time", family.time), history),
             partial(quarantine, bar_pages.rejected(checked), output_dir, family.table_name),
         )
-    return table.read()
+    return store.read()
 
 
 def harvest_day_bars(
@@ -88,15 +80,15 @@ def harvest_day_bars(
     cap: int = 60,
     start_ordinal: int = 1,
     received_from: str | None = None,
+    base_dt: str | None = None,
+    end_dt: str | None = None,
 ) -> DataFrame:
     """Upsert the latest day bars of every listed code into the per-market day tables.
 
-    A new warehouse starts from the mixed ``day_bars`` table, if there is one, taken over as it is.
+    The mixed ``day_bars`` table, if there is one, supplies as they are all bars that the tables lack.
     """
-    mixed, history = Feed.find(spark, data_dir, "day_bars"), None
-    if mixed.folder.exists():
-        history = mixed.read().distinct().withColumn("target", target_of("market_type"))
-    scope = Scope(markets, codes, start_ordinal, received_from)
+    history = Feed.find(spark, data_dir, "day_bars")
+    scope = Scope(markets, codes, start_ordinal, received_from, base_dt, end_dt)
     return load_bars(spark, data_dir, output_folder(spark, output_dir), DAY_BARS, scope, cap, DAY_WARRANTS, history)
 
 
@@ -109,13 +101,16 @@ def harvest_minute_bars(
     cap: int = 78,
     start_ordinal: int = 1,
     received_from: str | None = None,
+    base_dt: str | None = None,
+    end_dt: str | None = None,
     sizes: Sequence[int] = MINUTE_SIZES,
 ) -> DataFrame:
     """Upsert the latest minute bars of every listed code into tables per bar size and market.
 
     The default cap is one session of five-minute bars.
     """
-    output_dir, scope = output_folder(spark, output_dir), Scope(markets, codes, start_ordinal, received_from)
+    output_dir = output_folder(spark, output_dir)
+    scope = Scope(markets, codes, start_ordinal, received_from, base_dt, end_dt)
 
     def load(minutes: int) -> DataFrame:
         stored = load_bars(spark, data_dir, output_dir, minute_family(minutes), scope, cap, MINUTE_WARRANTS)
@@ -133,9 +128,11 @@ def harvest_week_bars(
     cap: int = 0,
     start_ordinal: int = 1,
     received_from: str | None = None,
+    base_dt: str | None = None,
+    end_dt: str | None = None,
 ) -> DataFrame:
     """Upsert the week bars of every listed code, by default their whole history, into per-market tables."""
-    scope = Scope(markets, codes, start_ordinal, received_from)
+    scope = Scope(markets, codes, start_ordinal, received_from, base_dt, end_dt)
     return load_bars(spark, data_dir, output_folder(spark, output_dir), WEEK_BARS, scope, cap)
 
 
@@ -148,9 +145,11 @@ def harvest_month_bars(
     cap: int = 0,
     start_ordinal: int = 1,
     received_from: str | None = None,
+    base_dt: str | None = None,
+    end_dt: str | None = None,
 ) -> DataFrame:
     """Upsert the month bars of every listed code, by default their whole history, into per-market tables."""
-    scope = Scope(markets, codes, start_ordinal, received_from)
+    scope = Scope(markets, codes, start_ordinal, received_from, base_dt, end_dt)
     return load_bars(spark, data_dir, output_folder(spark, output_dir), MONTH_BARS, scope, cap)
 
 
@@ -159,6 +158,7 @@ def harvest_snapshots(
     data_dir: str,
     output_dir: str | None = None,
     markets: Sequence[str] = (),
+    codes: Sequence[str] = (),
     start_row_id: int | None = None,
     batches: int = 2,
     keep_signs: bool = False,
@@ -170,11 +170,8 @@ def harvest_snapshots(
     """
     output_dir = output_folder(spark, output_dir)
     table = open_table(spark, output_dir, SNAPSHOT_TABLE, SNAPSHOT_LAYOUT)
-    feed = read_feed(spark, data_dir, "snapshot_feed")
-    if markets:
-        feed = feed.where(F.col("market_type").isin(*markets))
-    if start_row_id is not None:
-        feed = feed.where(F.col("row_id") >= start_row_id)
+    chosen = among("market_type", markets) & among(trimmed("stock_code"), codes) & within("row_id", start_row_id)
+    feed = read_feed(spark, data_dir, "snapshot_feed").where(chosen)
     checked, failed = clean_snapshots(feed, keep_signs), F.col("failing_field").isNotNull()
 
     def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -190,7 +187,8 @@ def harvest_snapshots(
                 partial(quarantine, rejects, output_dir, SNAPSHOT_TABLE),
             )
 
-    progress = Progress(spark, output_dir, _fingerprints(spark, data_dir, ["snapshot_feed"]), [*markets], keep_signs)
+    landed = _fingerprints(spark, data_dir, ["snapshot_feed"])
+    progress = Progress(spark, output_dir, landed, [*markets], [*codes], keep_signs)
     for first, last in _id_ranges(feed, batches):
         progress.run_once(f"rows-{first}-{last}", partial(load, first, last))
     return table.read().drop("row_id")
@@ -212,7 +210,7 @@ _BAR_FEEDS = ("bar_pages", "code_lists", "instruments")
 
 # Each job, with the feeds whose change makes it worth running again.
 HARVESTS = {
-    "day": (harvest_day_bars, _BAR_FEEDS),
+    "day": (harvest_day_bars, (*_BAR_FEEDS, "day_bars")),
     "minute": (harvest_minute_bars, _BAR_FEEDS),
     "week": (harvest_week_bars, _BAR_FEEDS),
     "month": (harvest_month_bars, _BAR_FEEDS),

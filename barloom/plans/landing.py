@@ -1,9 +1,12 @@
 """Bringing bars in, and auditing what the broker's bar requests delivered."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from barloom.functions.choices import among
 from barloom.functions.text import text
 from barloom.operators import bar_pages, universe
 from barloom.operators.decoding import decode_status
@@ -97,9 +100,12 @@ def day_summary_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     return report
 
 
-def ohlcv_first_page(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each code's most recent first page of day bars, strictly typed. Failing bars are quarantined."""
-    checked = checkpointed(bar_pages.first_page_bars(read_feed(spark, data_dir, "bar_pages")))
+def ohlcv_first_page(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, codes: Sequence[str] = ()
+) -> DataFrame:
+    """Some or all codes' most recent first page of day bars, strictly typed. Failing bars are quarantined."""
+    pages = read_feed(spark, data_dir, "bar_pages").where(among(text("stock_code"), codes))
+    checked = checkpointed(bar_pages.first_page_bars(pages))
     quarantine(bar_pages.rejected(checked), output_folder(spark, output_dir), "first_page")
     bars = bar_pages.accepted(checked).withColumnsRenamed({"position": "row_no", "bar_time": "dt"})
     return bars.select("stock_code", "row_no", "page_id", "dt", *OHLCV)

@@ -90,12 +90,25 @@ rolled AS (
     SELECT stock_code, bar_kind, date_trunc(bar_kind, {real_date("dt")})::DATE AS period_start, count(*) AS day_count,
            [arg_min(open_price, dt), max(high_price), min(low_price), arg_max(close_price, dt)] AS prices,
            sum(volume)::BIGINT AS stored_volume
-    FROM (SELECT *, unnest(['week', 'month']) AS bar_kind FROM priced) GROUP BY ALL)
+    FROM (SELECT *, unnest(['week', 'month']) AS bar_kind FROM priced) GROUP BY ALL),
+days AS (SELECT DISTINCT {real_date("dt")} AS day FROM day_bars WHERE day IS NOT NULL),
+around AS (SELECT unnest([min(day) - 3, min(day) - 2, min(day) - 1, max(day) + 1, max(day) + 2, max(day) + 3]) AS near,
+                  unnest([-1, -1, -1, 1, 1, 1]) AS side FROM days),
+calendar AS (
+    SELECT bar_kind, date_trunc(bar_kind, day)::DATE AS period_start, count(*) AS trading_days
+    FROM (SELECT day, unnest(['week', 'month']) AS bar_kind
+          FROM (FROM days UNION ALL
+                SELECT if(side < 0, max(near), min(near)) FROM around WHERE isodow(near) <= 5 GROUP BY side))
+    GROUP BY ALL)
 SELECT stock_code, bar_kind, period_start,
        CASE WHEN prices IS NULL THEN 'not_stored'
+            WHEN prices = [open_price, high_price, low_price, close_price] AND volume = stored_volume THEN 'same'
+            WHEN day_count < trading_days THEN 'partly_stored'
             WHEN prices[1] <> open_price OR prices[4] <> close_price THEN 'open_or_close_differs'
             WHEN prices[2] <> high_price OR prices[3] <> low_price THEN 'range_differs'
-            WHEN volume <> stored_volume THEN 'volume_differs' ELSE 'same' END AS outcome,
-       coalesce(day_count, 0) AS stored_days, close_price AS landed_close, prices[4] AS stored_close,
-       volume AS landed_volume, stored_volume
-FROM landed LEFT JOIN rolled USING (stock_code, bar_kind, period_start)"""
+            ELSE 'volume_differs' END AS outcome,
+       coalesce(day_count, 0) AS stored_days, open_price AS landed_open, prices[1] AS stored_open,
+       high_price AS landed_high, prices[2] AS stored_high, low_price AS landed_low, prices[3] AS stored_low,
+       close_price AS landed_close, prices[4] AS stored_close, volume AS landed_volume, stored_volume
+FROM landed LEFT JOIN rolled USING (stock_code, bar_kind, period_start)
+LEFT JOIN calendar USING (bar_kind, period_start)"""

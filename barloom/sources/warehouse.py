@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 from barloom.sources.schemas import AMOUNTS, MINUTE_AMOUNTS, SNAPSHOT_FIELDS, minute_kind
 from barloom.sources.tables import Layout, Table
 
+# How many leading digits of a bar's time name its year, its month and its day.
+YEAR, MONTH, DAY = 4, 6, 8
+
 
 def open_table(spark: SparkSession, output_dir: str, name: str, layout: Layout) -> Table:
     return Table(spark, f"{output_dir}/tables/{name}", layout)
@@ -14,11 +17,12 @@ def open_table(spark: SparkSession, output_dir: str, name: str, layout: Layout)
 
 @dataclass(frozen=True)
 class BarFamily:
-    """One kind of bar and its tables. Each ``target`` is a partition: one market's own table."""
+    """One kind of bar and its tables. Each ``target`` is one market's own table, cut into calendar periods."""
 
     bar_kind: str
     table_name: str
     number: str
+    period_digits: int
     intraday: bool = False
 
     @property
@@ -26,23 +30,31 @@ class BarFamily:
         return "conclusion_time" if self.intraday else "dt"
 
     @property
-    def layout(self) -> Layout:
+    def shown(self) -> Layout:
+        """The bars as readers see them, with a recency number."""
         names = dict.fromkeys(("target", "stock_code", "stock_name", "market_type"), "string")
         amounts = dict.fromkeys(MINUTE_AMOUNTS if self.intraday else AMOUNTS, "bigint")
         columns = {**names, self.number: "int", self.time: "string", **amounts}
-        return Layout(columns, key=("target", "stock_code", self.time), partition_by=("target",))
+        return Layout(columns, key=("target", "stock_code", self.time))
+
+    @property
+    def layout(self) -> Layout:
+        """The bars as stored: with the place they arrived in, and without a number that every new bar would shift."""
+        columns = {name: kind for name, kind in self.shown.columns.items() if name != self.number}
+        origin = {"period": "string", "page_id": "bigint", "position": "int"}
+        return Layout({**columns, **origin}, self.shown.key, ("target", "period"), nullable=("page_id", "position"))
 
     def table(self, spark: SparkSession, output_dir: str) -> Table:
         return open_table(spark, output_dir, self.table_name, self.layout)
 
 
 def minute_family(minutes: int) -> BarFamily:
-    return BarFamily(minute_kind(minutes), f"stock_{minutes}min", "min_num", intraday=True)
+    return BarFamily(minute_kind(minutes), f"stock_{minutes}min", "min_num", DAY, intraday=True)
 
 
-DAY_BARS = BarFamily("day", "stock_day", "day_num")
-WEEK_BARS = BarFamily("week", "stock_week", "week_num")
-MONTH_BARS = BarFamily("month", "stock_month", "month_num")
+DAY_BARS = BarFamily("day", "stock_day", "day_num", MONTH)
+WEEK_BARS = BarFamily("week", "stock_week", "week_num", YEAR)
+MONTH_BARS = BarFamily("month", "stock_month", "month_num", YEAR)
 
 SNAPSHOT_TABLE = "stock_base_info"
 SNAPSHOT_LAYOUT = Layout(

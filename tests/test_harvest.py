@@ -1,15 +1,18 @@
 """The harvests: cleaning rules, scope, reruns and stops. The corrupted values are made up for the tests."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
 from barloom.plans import day_history, harvest, landing, listings
+from barloom.plans.bar_store import BarStore
 from barloom.sources.folders import Folder
 from barloom.sources.quarantine import read_quarantine
 from barloom.sources.reports import report_path
+from barloom.sources.retention import superseded_paths
 from barloom.sources.warehouse import SNAPSHOT_TABLE, open_table
-from tests.rows import bar, code_list, day_bar, page, snapshot
+from tests.rows import bar, code_list, day_bar, notice, page, snapshot
 from tests.support import assert_rows, at, report_lines
 
 
@@ -117,13 +120,93 @@ def test_loading_run_by_run_through_a_stop_equals_loading_at_once(spark, land, o
     stop_before_publishing("tables/stock_week/load=000000002")
     with pytest.raises(Stopped):
         harvest.harvest_week_bars(spark, land(code_lists=lists, bar_pages=tuesday), out)
-    assert_rows(harvest.WEEK_BARS.table(spark, out).read(), after_monday)
+    assert_rows(BarStore(spark, out, harvest.WEEK_BARS).read(), after_monday)
     assert_rows(
         harvest.harvest_week_bars(spark, land(code_lists=lists, bar_pages=tuesday), out),
         harvest.harvest_week_bars(spark, land(code_lists=lists, bar_pages=monday + tuesday)),
     )
 
 
+def test_loading_an_older_run_again_changes_nothing(spark, land, out):
+    monday, tuesday = (
+        land(code_lists=[code_list(1, "0", "A;")], bar_pages=[page(n, "A", [bar("20210301", str(n))], bar_kind="week")])
+        for n in (1, 2)
+    )
+    closes = [harvest.harvest_week_bars(spark, data, out).first().close_price for data in (monday, tuesday, monday)]
+    assert closes == [1, 2, 2]
+
+
+def test_splitting_before_or_after_a_harvest_gives_the_tables_of_a_fresh_harvest(spark, land, out):
+    stored = [day_bar("A", "20200730"), day_bar("A", "20200731"), day_bar("F", "20200730", market_type="8")]
+    data = land(code_lists=[code_list(1, "0", "A;")], day_bars=stored, bar_pages=[page(1, "A", [bar("20200730", "7")])])
+    fresh = harvest.harvest_day_bars(spark, data).collect()
+    assert sorted(row.close_price for row in fresh) == [7, 100, 100]
+    day_history.split_day_bars_by_market(spark, data, out)
+    assert_rows(harvest.harvest_day_bars(spark, data, out), fresh)
+    day_history.split_day_bars_by_market(spark, data, out)
+    assert_rows(BarStore(spark, out, harvest.DAY_BARS).read(), fresh)
+
+
+def test_a_new_day_rewrites_only_its_month_and_what_it_replaced_is_listed(spark, land, out):
+    stored = [day_bar("A", dt) for dt in ("", "20210129", "20210226", "20210309")]
+    data = land(code_lists=[code_list(1, "0", "A;")], day_bars=stored)
+    harvest.harvest_day_bars(spark, data, out)
+    shutil.copy(Path(land(bar_pages=[page(1, "A", [bar("20210310")])]), "bar_pages.parquet"), data)
+    numbered = harvest.harvest_day_bars(spark, data, out).select("day_num", "dt")
+    assert_rows(numbered, enumerate(["20210310", "20210309", "20210226", "20210129", ""], 1))
+    table = Path(out, "tables", "stock_day")
+    assert [path.name for path in table.glob("load=000000002/target=*/period=*")] == ["period=202103"]
+    assert list(superseded_paths(spark, out)) == [f"{table}/load=000000001/target=kospi/period=202103"]
+
+
+def test_the_cap_counts_from_the_base_date_and_the_end_date_stops_it(spark, land, out):
+    months = [bar(f"2021{month:02d}01") for month in range(9, 0, -1)]
+    data = land(code_lists=[code_list(1, "0", "A;")], bar_pages=[page(1, "A", [*months, bar("x")], bar_kind="month")])
+    assert_rows(harvest.harvest_month_bars(spark, data, base_dt="20210615", cap=1).select("dt"), [("20210601",)])
+    between = harvest.harvest_month_bars(spark, data, out, base_dt="20210601", end_dt="20210501")
+    assert_rows(between.select("dt"), [("20210601",), ("20210501",)])
+    assert_rows(read_quarantine(spark, out, "stock_month").select("bar_time"), [("x",)])
+
+
+def test_renumbering_two_markets_in_turn_keeps_both(spark, land, out):
+    data = land(day_bars=[day_bar(market, "20200730", market_type=market, day_num=9) for market in ("0", "10", "8")])
+    day_history.renumber_one_market(spark, data, out, "0")
+    second = day_history.renumber_one_market(spark, data, out, "10").select("market_type", "day_num", "changed")
+    assert_rows(second, [("0", 1, False), ("10", 1, True), ("8", 9, False)])
+    written = Path(out, "tables", day_history.RENUMBERED_TABLE, "load=000000002").glob("target=*")
+    assert [path.name for path in written] == ["target=kosdaq"]
+
+
+def test_backfills_of_other_dates_add_up_and_replace_no_stored_bar(spark, land, out):
+    days = [f"2021030{day}" for day in range(1, 7)]
+    stored = [*(day_bar("full", dt) for dt in days), day_bar("A", days[0], stock_name="old"), day_bar("A", days[5])]
+    landed = [bar(days[5], "1"), bar(days[4], "5"), bar(days[3], "junk"), bar(days[1], "2")]
+    data = land(day_bars=stored, bar_pages=[page(7, " A", landed, market_type="8")])
+    shown = ["dt", "outcome", "stock_name", "day_num", "close_price"]
+    newer = day_history.backfill_day_gaps(spark, data, out, end_dt=days[3]).select(*shown)
+    assert_rows(newer, [(days[4], "filled", "old", 2, 5), (days[3], "rejected", None, None, None)])
+    older = day_history.backfill_day_gaps(spark, data, out, base_dt=days[2], codes=["A"]).select(*shown)
+    assert_rows(older, [(days[2], "not_landed", None, None, None), (days[1], "filled", "old", 3, 2)])
+    repaired = BarStore(spark, out, day_history.REPAIRED_BARS).read().where("stock_code = 'A'")
+    assert_rows(repaired.select("day_num", "close_price"), [(1, 100), (2, 5), (3, 2), (4, 100)])
+    assert_rows(read_quarantine(spark, out, "day_bars_repaired").select("reason"), [("close_price: not_integer",)])
+
+
+def test_lookups_and_snapshots_can_be_asked_for_one_code(spark, land):
+    data = land(
+        instruments=[{"stock_code": code} for code in "AB"],
+        bar_pages=[page(n, f" {code}", [bar("20210310")]) for n, code in enumerate("AB")],
+        snapshot_feed=[snapshot(n, f"{code} ") for n, code in enumerate("AB")],
+    )
+    for job in (day_history.ohlcv_value_as_of, landing.ohlcv_first_page, harvest.harvest_snapshots):
+        assert {row.stock_code for row in job(spark, data, codes=["B"]).collect()} == {"B"}
+
+
+def test_notices_with_only_empty_codes_leave_the_traded_plan_complete(spark, land):
+    data = land(code_lists=[code_list(1, "0", "A;")], executions=[notice(1, None, "0", stock_code="")])
+    assert listings.harvest_work_list(spark, data).where("plan_name = 'traded'").count() == 1
+
+
 def test_snapshots_lose_signs_and_a_bad_row_leaves_the_earlier_one(spark, land, out):
     rows = [
         snapshot(1, "A", net_profit="-40", standard_price="-9"),

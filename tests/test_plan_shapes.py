@@ -74,3 +74,12 @@ def test_each_field_and_page_is_parsed_once(large, sample):
     # Price and quantity each have one test for plain text and one for padded text.
     assert plan_of(ticks.day_bars_from_ticks(large, sample)).count("RLIKE") == 4
     assert plan_of(disclosures.balance_sheet_totals(large, sample)).count("ArrowEvalPython") == 1
+
+
+def test_a_lookup_for_some_codes_pushes_them_into_both_scans(large, sample):
+    assert plan_of(day_history.ohlcv_value_as_of(large, sample, codes=["A"])).count("EqualTo(stock_code,A)") == 2
+
+
+@pytest.mark.parametrize("job", [ticks.day_bars_from_ticks, ticks.minute_bars_from_ticks])
+def test_bars_are_built_without_sorting_the_trades(large, sample, job):
+    assert "SortAggregate" not in plan_of(job(large, sample))

@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType
 
 from barloom.plans import day_history, executions, harvest, markets, ticks, warrants
 from barloom.sources.schemas import BAR_FIELDS, FEEDS
-from barloom.streaming import delivery, live_bars, order_notices, tick_feed
+from barloom.streaming import live_bars, order_notices, tick_feed
 
 ROWS = 12_000
 
@@ -46,6 +46,7 @@ JOBS = [
     ticks.tick_capture_audit,
     warrants.warrant_change_ranking,
     warrants.warrant_moneyness,
+    day_history.backfill_day_gaps,
     executions.execution_holdings,
     executions.execution_slippage,
     tick_feed.stream_price_trigger,
@@ -90,8 +91,8 @@ def miniature(spark):
     return session
 
 
-def rows_shuffled_per_task(spark, action) -> list[int]:
-    """Run the action, and read from the event log how many shuffled rows each of its tasks received."""
+def logged_events(spark, action, kind: str) -> list[dict]:
+    """Run the action, and read its events of that kind from the event log."""
     (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
 
     def settled() -> int:
@@ -105,8 +106,11 @@ def rows_shuffled_per_task(spark, action) -> list[int]:
     start = settled()
     action()
     end = settled()
-    ended = [line for line in log.read_bytes()[start:end].splitlines() if b'"SparkListenerTaskEnd"' in line[:40]]
-    metrics = [json.loads(line).get("Task Metrics") for line in ended]
+    return [json.loads(line) for line in log.read_bytes()[start:end].splitlines() if kind.encode() in line[:50]]
+
+
+def rows_shuffled_per_task(spark, action) -> list[int]:
+    metrics = [event.get("Task Metrics") for event in logged_events(spark, action, "SparkListenerTaskEnd")]
     return [task["Shuffle Read Metrics"]["Total Records Read"] for task in metrics if task]
 
 
@@ -118,7 +122,12 @@ def test_the_measure_notices_a_plain_window_over_the_hot_code(miniature, lopside
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_no_task_receives_the_hot_rows(miniature, lopsided, monkeypatch, job):
-    monkeypatch.setattr(delivery, "BYTES_PER_STATE_PARTITION", 1)
+def test_no_task_receives_the_hot_rows(miniature, lopsided, job):
     received = rows_shuffled_per_task(miniature, lambda: job(miniature, lopsided).toArrow())
     assert 0 < max(received) < ROWS / 5
+
+
+@pytest.mark.parametrize(("job", "feeds"), [(ticks.tick_running_totals, 1), (executions.execution_slippage, 2)])
+def test_slicing_a_hot_code_scans_each_feed_once(miniature, lopsided, job, feeds):
+    stages = logged_events(miniature, lambda: job(miniature, lopsided).toArrow(), "SparkListenerStageCompleted")
+    assert sum(rdd["Name"] == "FileScanRDD" for stage in stages for rdd in stage["Stage Info"]["RDD Info"]) == feeds
