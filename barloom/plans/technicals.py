@@ -1,8 +1,12 @@
 """Technical indicators of each code, from the stored day bars."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.functions.choices import among
 from barloom.operators import indicators
+from barloom.operators.backtest import dip_positions
 from barloom.sources.landed import read_feed
 
 
@@ -39,3 +43,16 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def exponential_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """12- and 26-bar exponential averages and the 14-bar relative strength index at every bar."""
     return indicators.exponential_averages(read_feed(spark, data_dir, "day_bars"))
+
+
+def price_trigger_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    codes: Sequence[str] = (),
+    below_percent: int = 97,
+    quantity: int = 20,
+    longest_hold: int = 10,
+) -> DataFrame:
+    """Replay buying after a price drop over each code's history, one position at a time and without costs."""
+    day_bars = read_feed(spark, data_dir, "day_bars").where(among("stock_code", codes))
+    return dip_positions(day_bars, below_percent, quantity, longest_hold)

@@ -6,6 +6,9 @@ import pytest
 
 from barloom.operators import history, indicators
 from barloom.operators.recency import latest_bars
+from barloom.plans import ticks
+from barloom.plans.landing import period_bar_audit
+from barloom.plans.technicals import price_trigger_backtest
 from tests import rows
 from tests.rows import day_bar, dt_of
 from tests.support import assert_rows
@@ -76,3 +79,58 @@ def test_huge_volumes_are_compared_exactly(bars):
         for day in range(21)
     ]
     assert_rows(indicators.volume_alerts(bars(stored)).where("surge").select("stock_code"), [("at",)])
+
+
+def test_each_outcome_of_the_period_audit(spark, land):
+    week, landed = [f"2021030{day}" for day in range(1, 6)], {"volume": "50"}
+    cases = {
+        "same": landed,
+        "volume_differs": {"volume": "51"},
+        "range_differs": {**landed, "high_price": "120"},
+        "open_or_close_differs": {**landed, "open_price": "99", "low_price": "99"},
+        "partly_stored": landed,
+        "not_stored": landed,
+    }
+    stored = [day_bar(code, dt) for code in list(cases)[:5] for dt in week][:-1] + [day_bar("unfinished", "20210308")]
+    pages = [rows.page(n, code, [rows.bar(week[0], **cases[code])], bar_kind="week") for n, code in enumerate(cases)]
+    pages.append(rows.page(9, "unfinished", [rows.bar("20210308", **landed)], bar_kind="week"))
+    audit = {row.stock_code: row for row in period_bar_audit(spark, land(day_bars=stored, bar_pages=pages)).collect()}
+    assert {code: row.outcome for code, row in audit.items()} == dict(zip(cases, cases), unfinished="partly_stored")
+    assert (audit["range_differs"].landed_high, audit["range_differs"].stored_high) == (120, 100)
+
+
+def stepped_positions(bars: list[dict], percent: int, longest_hold: int) -> list[tuple]:
+    positions, at = [], 1
+    while at < len(bars) - 1:
+        target = bars[at - 1]["close_price"]
+        signalled, at = bars[at]["close_price"] * 100 < target * percent, at + 1
+        if signalled:
+            entry, closes = bars[at], [bar["close_price"] >= target for bar in bars[at : at + longest_hold]]
+            at += closes.index(True) + 1 if any(closes) else longest_hold
+            end = "held", None, bars[-1]["close_price"]
+            if at < len(bars):
+                end = "recovered" if any(closes) else "timed_out", bars[at]["dt"], bars[at]["open_price"]
+            positions.append((entry["stock_code"], entry["dt"], entry["open_price"], target, *end))
+    return [(*position, 20 * (position[-1] - position[2])) for position in positions]
+
+
+@pytest.mark.parametrize(("percent", "longest_hold"), [(97, 10), (99, 1)])
+def test_the_backtest_equals_a_bar_by_bar_loop(spark, land, percent, longest_hold):
+    dice = random.Random(4)
+    series = [
+        [day_bar(f"C{n}", dt_of(day), dice.randint(94, 103), open_price=dice.randint(1, 200)) for day in range(n)]
+        for n in range(70)
+    ]
+    unusable = [day_bar("C9", "00000000", 900), day_bar("C9", dt_of(80), 0), day_bar("C9", dt_of(81), open_price=0)]
+    data = land(day_bars=[bar for bars in series for bar in bars] * 2 + unusable)
+    expected = [position for bars in series for position in stepped_positions(bars, percent, longest_hold)]
+    assert {position[4] for position in expected} == {"recovered", "timed_out", "held"}
+    assert_rows(price_trigger_backtest(spark, data, below_percent=percent, longest_hold=longest_hold), expected)
+
+
+def test_a_huge_trade_gives_null_totals_instead_of_failing_the_job(spark, land):
+    huge = 10**18 - 1
+    data = land(ticks=[rows.trade(1, "09:00", 5, 2), rows.trade(2, "09:01", huge, huge), rows.trade(3, "09:02", 5)])
+    assert_rows(ticks.day_bars_from_ticks(spark, data).select("volume", "value_won"), [(huge + 3, None)])
+    totals = ticks.tick_running_totals(spark, data).select("day_volume", "day_value")
+    assert_rows(totals, [(2, 10), (huge + 2, None), (huge + 3, None)])
