@@ -24,9 +24,10 @@ ship_with_tasks(__name__)
 # A tag's lower-case name ('/td' for an end tag, '' for a comment or script), its attributes, the text after it.
 Tag = tuple[str, str | None, str]
 
-# Elements that have no end tag, and the widest cell, as the HTML standard defines them.
+# Elements that have no end tag, as the HTML standard defines them.
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_MAX_COLSPAN = 1000
+# A few bytes of markup can span a billion slots. A table with more than this many gets a null grid, to be reported.
+MOST_SLOTS = 5_000_000
 
 _MARKUP = re.compile(
     r"""< (?: !--.*?(?:-->|\Z) | [!?][^>]*+>
@@ -82,6 +83,24 @@ def table_layout(fragment: Column) -> Column:
     return _for_each(fragment, layout, "struct<label string, table_count int, grid array<array<string>>>")
 
 
+def table_grids(page: Column) -> Column:
+    """Every table of a page as a grid, in page order. A table's grid leaves out the tables nested in it."""
+
+    def grids(source: str) -> list:
+        tables, unclosed = [], []
+        for tag in _tags(source):
+            if tag[0] == "table":
+                unclosed.append([])
+                tables.append(unclosed[-1])
+            elif tag[0] == "/table" and unclosed:
+                unclosed.pop()
+            elif unclosed:
+                unclosed[-1].append(tag)
+        return list(map(_grid, tables))
+
+    return _for_each(page, grids, "array<array<array<string>>>")
+
+
 def row_cells(page: Column, element_id: str) -> Column:
     """For each ``td`` of the first row with that id, its one piece of text. Null without such a row."""
 
@@ -171,22 +190,26 @@ def _rows(table: list[Tag]) -> list[list[tuple[Tag, list[str]]]]:
     return rows
 
 
-def _span(cell: Tag, attribute: str, limit: int) -> int:
+def _span(cell: Tag, attribute: str) -> int:
     value = _attribute(cell, attribute)
-    digits = value and re.match(r"\s*([0-9]{1,9})", value)
-    return min(max(int(digits[1]), 1), limit) if digits else 1
+    digits = value and re.match(r"\s*0*([0-9]{1,18})", value)
+    return max(int(digits[1]), 1) if digits else 1
 
 
-def _grid(table: list[Tag]) -> list[list[str | None]]:
+def _grid(table: list[Tag]) -> list[list[str | None]] | None:
     """Cell texts by row and column. A merged cell fills every slot it covers; other gaps are None."""
-    rows = _rows(table)
+    rows, filled = _rows(table), 0
     slots: list[dict[int, str]] = [{} for _ in rows]
     for row_no, cells in enumerate(rows):
         column = 0
         for cell, pieces in cells:
             while column in slots[row_no]:
                 column += 1
-            covered = dict.fromkeys(range(column, column + _span(cell, "colspan", _MAX_COLSPAN)), "".join(pieces))
-            for below in slots[row_no : row_no + _span(cell, "rowspan", len(rows))]:
+            width, spanned = _span(cell, "colspan"), slots[row_no : row_no + _span(cell, "rowspan")]
+            filled += width * len(spanned)
+            if filled > MOST_SLOTS:
+                return None
+            covered = dict.fromkeys(range(column, column + width), "".join(pieces))
+            for below in spanned:
                 below.update(covered)
     return [list(map(row.get, range(max(row, default=-1) + 1))) for row in slots]

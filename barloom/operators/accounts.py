@@ -1,5 +1,7 @@
 """Mapping the freely worded lines of balance sheets onto one chart of accounts."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ CHART = {
         "inventories": ("재고자산",),
         "non_current_assets": ("비유동자산", "고정자산"),
         "long_term_investments": ("장기금융상품", "관계기업투자", "투자부동산"),
+        "long_term_receivables": ("장기매출채권", "장기매출채권및기타채권"),
         "property_plant_equipment": ("유형자산",),
         "intangibles": ("무형자산", "영업권", "개발비", "R&D자산"),
         "deferred_tax_assets": ("이연법인세자산",),
@@ -27,6 +30,7 @@ CHART = {
         "payables": ("매입채무", "매입채무및기타채무", "외상매입금"),
         "short_term_debt": ("단기차입금", "유동성장기부채"),
         "non_current_liabilities": ("비유동부채", "고정부채"),
+        "long_term_payables": ("장기매입채무", "장기매입채무및기타채무"),
         "long_term_debt": ("장기차입금", "사채"),
         "provisions": ("충당부채", "퇴직급여충당부채"),
         "deferred_tax_liabilities": ("이연법인세부채",),
@@ -42,6 +46,18 @@ CHART = {
         "total_liabilities_and_equity": ("부채와자본총계", "부채및자본총계", "자본과부채총계"),
     },
 }
+CURRENT, NON_CURRENT = "current", "non_current"
+# Accounts that add up the lines below them, with the maturity of those lines.
+SUBTOTALS = {f"{term}_{side}": term for term in (CURRENT, NON_CURRENT) for side in ("assets", "liabilities")}
+# Accounts that exist in both maturities: the current one, and its non-current counterpart.
+LONG_TERM = {
+    "short_term_investments": "long_term_investments",
+    "receivables": "long_term_receivables",
+    "payables": "long_term_payables",
+    "short_term_debt": "long_term_debt",
+}
+# Words by which a label states its own maturity. The first that it holds decides.
+MATURITY_WORDS = {"비유동": NON_CURRENT, "유동": CURRENT, "단기": CURRENT, "장기": NON_CURRENT}
 # Rows that open a section of the sheet.
 SECTION_HEADINGS = {"자산": "assets", "부채": "liabilities", "자본": "equity"}
 
@@ -54,6 +70,14 @@ def plain_label(row_key: Column) -> Column:
     return F.regexp_replace(without_space(row_key), _DECORATION, "")
 
 
+def _look_up(table: Mapping[str, str], key: Column) -> Column:
+    return F.try_element_at(F.create_map(*(F.lit(part) for pair in table.items() for part in pair)), key)
+
+
+def _level(account: Column) -> Column:
+    return F.when(account.startswith("total_"), "total").when(account.isin(*SUBTOTALS), "subtotal").otherwise("detail")
+
+
 def _letter_pairs(label: Column) -> Column:
     padded = F.concat(F.lit("^"), label, F.lit("$"))
     starts = F.sequence(F.lit(1), F.length(label) + 1)
@@ -64,6 +88,7 @@ def _best_matches(labels: DataFrame, least_similarity: float) -> DataFrame:
     """For each distinct label and section, the most similar wording of that section (Dice on letter pairs).
 
     Labels meet the chart through the letter pairs they share. The chart is a constant, so it is broadcast.
+    Totals and subtotals need their exact wording: a line that merely resembles one is a part of it.
     """
     entries = [
         F.struct(F.lit(section).alias("home"), F.lit(account).alias("account"), F.lit(wording).alias("wording"))
@@ -84,6 +109,7 @@ def _best_matches(labels: DataFrame, least_similarity: float) -> DataFrame:
         .groupBy("label", "section", "home", "account", "wording")
         .agg((2 * F.count("*") / F.max(F.col("label_pairs") + F.col("wording_pairs"))).alias("similarity"))
         .where(F.col("similarity") >= least_similarity)
+        .where((F.col("label") == F.col("wording")) | (_level(F.col("account")) == "detail"))
         .groupBy("label", "section")
         .agg(F.max(F.struct("similarity", "account", "home")).alias("best"))
     )
@@ -95,16 +121,29 @@ def map_accounts(sheets: DataFrame, least_similarity: float = 0.65) -> DataFrame
     ``matched_by`` is ``wording`` for a label in the chart and ``similarity`` for one close to it. Any other
     line goes to the ``other_`` account of the ``section`` it stands in, or is ``unmapped`` outside one.
     Matching runs once per distinct label, however many sheets use it.
+
+    A line's ``maturity`` is the one its label states, or else that of the subtotal it stands under. Its ``level``
+    is ``total``, ``subtotal`` or ``detail``; summing the details counts nothing twice.
     """
-    headings = F.create_map(*(F.lit(part) for pair in SECTION_HEADINGS.items() for part in pair))
-    rows_so_far = Window.partitionBy("url").orderBy("row_no")
+    label, rows_so_far = F.col("label"), Window.partitionBy("url").orderBy("row_no")
+    # The maturity that each wording sets for the lines below it. Totals and headings set none.
+    sets = dict.fromkeys(SECTION_HEADINGS, "") | {
+        wording: SUBTOTALS.get(account, "")
+        for accounts in CHART.values()
+        for account, wordings in accounts.items()
+        for wording in wordings
+        if account in SUBTOTALS or account.startswith("total_")
+    }
+    stated = (F.when(label.contains(word), maturity) for word, maturity in MATURITY_WORDS.items())
     # Sheets are placed by address while they are still compact, so the window shuffles no cells.
     lines = (
         cells(sheets.repartition("url"), "stock_code", multiplier().alias("multiplier"))
         .withColumn("label", plain_label(F.col("row_key")))
-        .withColumn("heading", F.try_element_at(headings, "label"))
+        .withColumn("heading", _look_up(SECTION_HEADINGS, label))
         .withColumn("section", F.coalesce(F.last("heading", ignorenulls=True).over(rows_so_far), F.lit("")))
-        .where(F.col("heading").isNull() & (F.col("label") != "") & F.col("col_name").startswith(TERM_PREFIX))
+        .withColumn("maturity", F.last(_look_up(sets, label), ignorenulls=True).over(rows_so_far))
+        .withColumn("maturity", F.coalesce(*stated, F.nullif("maturity", F.lit(""))))
+        .where(F.col("heading").isNull() & (label != "") & F.col("col_name").startswith(TERM_PREFIX))
     )
     matches = _best_matches(lines.select("label", "section").distinct(), least_similarity)
     section = F.coalesce("best.home", F.nullif("section", F.lit("")))
@@ -114,6 +153,13 @@ def map_accounts(sheets: DataFrame, least_similarity: float = 0.65) -> DataFrame
         .when(section.isNotNull(), "section")
         .otherwise("unmapped")
     )
+    found, maturity = F.col("best.account"), F.col("maturity")
+    account = F.coalesce(
+        F.when(maturity == NON_CURRENT, _look_up(LONG_TERM, found)),
+        F.when(maturity == CURRENT, _look_up({long: short for short, long in LONG_TERM.items()}, found)),
+        found,
+        F.concat(F.concat_ws("_", F.lit("other"), maturity, F.lit("")), section),
+    )
     return join_summary(lines, matches, ["label", "section"], "left").select(
         "url",
         "stock_code",
@@ -122,7 +168,9 @@ def map_accounts(sheets: DataFrame, least_similarity: float = 0.65) -> DataFrame
         F.regexp_substr("col_name", F.lit("[0-9]+")).try_cast("int").alias("term_no"),
         "row_key",
         section.alias("section"),
-        F.coalesce("best.account", F.concat(F.lit("other_"), section)).alias("account"),
+        maturity,
+        account.alias("account"),
+        _level(found).alias("level"),
         matched_by.alias("matched_by"),
         "best.similarity",
         F.try_multiply(amount(F.col("cell")), F.col("multiplier")).alias("amount_won"),

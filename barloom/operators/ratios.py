@@ -1,10 +1,10 @@
 """The yearly ratio pages of companies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.markup import row_cells, table_layout
-from barloom.functions.text import number, trimmed
+from barloom.functions.markup import row_cells, table_grids
+from barloom.functions.text import length_of, number, trimmed
 from barloom.operators.filings import latest_fetch, of_kind
 from barloom.operators.statements import cells
 
@@ -18,17 +18,32 @@ def ratio_rows(pages: DataFrame, element_id: str) -> DataFrame:
     return latest_fetch(of_kind(pages, "ratio").select("url", "fetch_id", "stock_code", row.alias("cells")))
 
 
+def ratio_tables(pages: DataFrame) -> DataFrame:
+    """Each ratio page with its ``tables`` that have period headings, and the ``reason`` if it was not read in full."""
+
+    def has_periods(table: Column) -> Column:
+        return F.exists(F.get(table["grid"], 0), lambda heading: trimmed(heading).rlike(_PERIOD))
+
+    numbered = F.transform("grids", lambda grid, at: F.struct(at.alias("table_no"), grid.alias("grid")))
+    reason = F.when(F.exists("grids", F.isnull), "too_large").when(length_of("tables") == 0, "no_ratio_table")
+    return latest_fetch(
+        of_kind(pages, "ratio")
+        .withColumn("grids", table_grids(F.col("page_text")))
+        .withColumn("tables", F.filter(numbered, has_periods))
+        .select("url", "fetch_id", "stock_code", "tables", reason.alias("reason"))
+    )
+
+
 def ratio_values(pages: DataFrame) -> DataFrame:
-    """One row per ratio and financial year of each page's table. ``value`` is null unless the cell is a number."""
-    grid = table_layout(F.col("page_text"))["grid"].alias("grid")
-    tables = latest_fetch(of_kind(pages, "ratio").select("url", "fetch_id", "stock_code", grid))
+    """One row per ratio and financial year of the pages' ``tables``. ``value`` is null unless the cell is a number."""
     heading = trimmed("col_name")
     return (
-        cells(tables, "stock_code")
+        cells(pages.select("url", "stock_code", F.inline("tables")), "stock_code", "table_no")
         .where(heading.rlike(_PERIOD))
         .select(
             "url",
             "stock_code",
+            "table_no",
             "row_no",
             "col_no",
             trimmed("row_key").alias("ratio_name"),

@@ -40,6 +40,7 @@ def balance_sheets(pages: DataFrame) -> DataFrame:
         F.when(F.col("statement_marker").isNull(), "no_statement")
         .when(F.col("layout.label").isNull(), "no_unit")
         .when(~has_tables, "no_table")
+        .when(F.col("layout.grid").isNull(), "too_large")
         .otherwise("ok")
     )
     return latest_fetch(parsed).select(
@@ -85,8 +86,8 @@ def _filled_slots(row: Column) -> Column:
     return F.array_size(F.array_compact(_rest(row)))
 
 
-def totals(sheets: DataFrame) -> DataFrame:
-    """The current term's assets, liabilities and equity in won, and whether they balance."""
+def totals(sheets: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, the current term's assets, liabilities and equity in won, and whether they balance."""
     rows = F.col("rows")
 
     def is_term(name: Column, column: Column) -> Column:
@@ -108,12 +109,12 @@ def totals(sheets: DataFrame) -> DataFrame:
                 "row_keys": F.transform(rows, lambda row: without_space(F.get(row, 0))),
             }
         )
-        .select("url", "multiplier", *(total(row_key).alias(name) for name, row_key in TOTALS.items()))
+        .select(*columns, "multiplier", *(total(row_key).alias(name) for name, row_key in TOTALS.items()))
         .withColumn("balanced", assets == liabilities + equity)
     )
 
 
-def follow_filings(filings: DataFrame, links: DataFrame, sheets: DataFrame) -> DataFrame:
+def follow_filings(filings: DataFrame, links: DataFrame, sheets: DataFrame, *columns: str) -> DataFrame:
     """Follow each filing through its contents page to its balance sheet; ``status`` says where that ended.
 
     The two kinds of page are joined first. Filings that lack a contents page would otherwise all meet under
@@ -140,5 +141,6 @@ def follow_filings(filings: DataFrame, links: DataFrame, sheets: DataFrame) -> D
             F.when(ok, cell_count).alias("cell_count"),
             F.when(ok, file_name).alias("file_name"),
             F.when(ok, F.col("grid")).alias("grid"),
+            *columns,
         )
     )

@@ -1,4 +1,4 @@
-"""Jobs over fetched web pages: filing lists, balance sheets and yearly ratios."""
+"""Jobs over fetched web pages: filing lists, balance sheets, yearly ratios and company financials."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -6,18 +6,48 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators import filings, ratios, statements
+from barloom.functions.choices import among, within
+from barloom.functions.text import trimmed
+from barloom.operators import filings, financials, ratios, statements
 from barloom.operators.accounts import map_accounts
 from barloom.session import checkpointed, concurrently, output_folder
-from barloom.sources.landed import read_feed
+from barloom.sources.landed import read_feed, read_feeds
 from barloom.sources.quarantine import quarantine
 from barloom.sources.reports import csv_text, write_csv_report, write_documents
-from barloom.sources.tables import Layout
+from barloom.sources.tables import Layout, Table
 from barloom.sources.warehouse import open_table
 
 STATEMENT_TABLE = "statement_files"
 STATEMENT_LAYOUT = Layout(dict.fromkeys(("crp_cd", "file_name", "document"), "string"), key=("crp_cd", "file_name"))
 
+FINANCIALS_TABLE = "company_financials"
+_FIGURES = {**dict.fromkeys(statements.TOTALS, "bigint"), "debt_ratio": "double", "asset_growth": "double"}
+FINANCIALS_LAYOUT = Layout(
+    {
+        "crp_cd": "string",
+        "fiscal_year": "int",
+        "rcp_no": "string",
+        "rcp_dt": "string",
+        "consolidated": "boolean",
+        **_FIGURES,
+    },
+    key=tuple(financials.COMPANY_YEAR),
+    nullable=tuple(_FIGURES),
+)
+
+PANEL_TABLE = "fundamentals_panel"
+_KNOWN = {
+    "snapshot_id": "bigint",
+    **dict.fromkeys(("market_value", "per", "pbr"), "double"),
+    **{name: FINANCIALS_LAYOUT.columns[name] for name in ("fiscal_year", "rcp_no", "equity", "debt_ratio")},
+}
+PANEL_LAYOUT = Layout(
+    {"stock_code": "string", "dt": "string", "close_price": "bigint", **_KNOWN, "year": "string"},
+    key=("stock_code", "dt"),
+    partition_by=("year",),
+    nullable=tuple(_KNOWN),
+)
+
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir, "fetched_pages")
@@ -61,7 +91,7 @@ def statement_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_sheet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total assets, liabilities and equity of every balance sheet in won, and whether they balance."""
-    return statements.totals(statements.balance_sheets(_pages(spark, data_dir)))
+    return statements.totals(statements.balance_sheets(_pages(spark, data_dir)), "url")
 
 
 def statement_account_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +99,18 @@ def statement_account_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_accounts(checkpointed(statements.balance_sheets(_pages(spark, data_dir))))
 
 
+def _annual_reports(spark: SparkSession, data_dir: str, companies: Sequence[str], *columns: str) -> DataFrame:
+    """The final annual reports, each followed as far as its balance sheet."""
+    pages, found = _pages(spark, data_dir), filing_search(spark, data_dir, companies)
+    return statements.follow_filings(found, filings.section_links(pages), statements.balance_sheets(pages), *columns)
+
+
+def _replace_companies(table: Table, rows: DataFrame, companies: Sequence[str]) -> None:
+    """Store the rows, sorted by key, in place of those of the companies, or of all if none is named."""
+    others = table.read().where(~among("crp_cd", companies))
+    table.replace(others.unionByName(rows).orderBy(*table.layout.key))
+
+
 def filing_statement_export(
     spark: SparkSession,
     data_dir: str,
@@ -80,18 +122,16 @@ def filing_statement_export(
 
     A whole market's sheets would swamp a file system with tiny files, so they are packed into a table sorted by
     company and file name, where ``exported_statement`` finds one. With ``loose_files`` each is also written to
-    the ``statements`` report under ``crp_cd=<company>/file_name=<name>``. A run replaces the one before.
+    the ``statements`` report under ``crp_cd=<company>/file_name=<name>``. A run replaces the reports of the one
+    before, and in the table the sheets of the companies that it covers.
     """
-    output_dir, pages = output_folder(spark, output_dir), _pages(spark, data_dir)
-    found = filing_search(spark, data_dir, companies)
-    followed = checkpointed(
-        statements.follow_filings(found, filings.section_links(pages), statements.balance_sheets(pages))
-    )
+    output_dir, followed = output_folder(spark, output_dir), checkpointed(_annual_reports(spark, data_dir, companies))
     ok, address, failure = F.col("status") == "ok", STATEMENT_LAYOUT.key, ["crp_cd", "rcp_no", "status"]
     sheets = followed.where(ok).select(*address, csv_text(F.col("grid")).alias("document"))
+    table = open_table(spark, output_dir, STATEMENT_TABLE, STATEMENT_LAYOUT)
     concurrently(
         spark,
-        partial(open_table(spark, output_dir, STATEMENT_TABLE, STATEMENT_LAYOUT).replace, sheets.orderBy(*address)),
+        partial(_replace_companies, table, sheets, companies),
         partial(write_documents, sheets.where(F.lit(loose_files)), output_dir, "statements", address),
         partial(write_csv_report, followed.where(~ok), output_dir, "failed_filings", failure, order=failure),
     )
@@ -103,7 +143,7 @@ def exported_statement(spark: SparkSession, output_dir: str, company: str, file_
     sheets = open_table(spark, output_dir, STATEMENT_TABLE, STATEMENT_LAYOUT).read()
     sheet = sheets.where((F.col("crp_cd") == company) & (F.col("file_name") == file_name)).first()
     if sheet is None:
-        raise FileNotFoundError(f"The last export has no {file_name} for company {company}.")
+        raise FileNotFoundError(f"The export has no {file_name} for company {company}.")
     return sheet.document
 
 
@@ -118,9 +158,62 @@ def ratio_row_scrape(
     return cells.withColumn("cell_no", F.col("cell_no") + 1)
 
 
-def yearly_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ratio on every company's ratio page as a number, labelled by its name and financial year."""
-    return ratios.ratio_values(_pages(spark, data_dir))
+def yearly_ratios(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every ratio in every table of every company's ratio page, as a number with its name and financial year.
+
+    Pages without a table of periods, or with a table too large to lay out, are quarantined.
+    """
+    pages = checkpointed(ratios.ratio_tables(_pages(spark, data_dir)))
+    quarantine(pages.dropna(subset="reason").drop("tables"), output_folder(spark, output_dir), "ratio_tables")
+    return ratios.ratio_values(pages)
+
+
+def company_year_financials(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, companies: Sequence[str] = ()
+) -> DataFrame:
+    """Store each company's balance-sheet totals, debt ratio and asset growth per financial year.
+
+    A year's figures come from its last readable final annual report. The ``unused_reports`` report lists the others
+    with the reason. A run for some companies returns theirs and leaves the stored rows of the rest.
+    """
+    output_dir = output_folder(spark, output_dir)
+    reports = checkpointed(financials.dated_reports(_annual_reports(spark, data_dir, companies, "rpt_nm", "rcp_dt")))
+    filing = [*financials.COMPANY_YEAR, "rcp_no", "rcp_dt", "section_marker"]
+    figures = financials.yearly_figures(statements.totals(financials.latest_reports(reports), *filing))
+    table, unused = open_table(spark, output_dir, FINANCIALS_TABLE, FINANCIALS_LAYOUT), financials.left_out(reports)
+    concurrently(
+        spark,
+        partial(_replace_companies, table, figures, companies),
+        partial(write_csv_report, unused, output_dir, "unused_reports", unused.columns, order=["crp_cd", "rcp_no"]),
+    )
+    return table.read().where(among("crp_cd", companies))
+
+
+def daily_fundamentals_panel(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    codes: Sequence[str] = (),
+    base_dt: str | None = None,
+) -> DataFrame:
+    """Store each day's close with the valuation and the annual report that were known before that day.
+
+    Nothing from the day itself or later leaks in, so the panel suits research. A run for some codes, or up to a
+    base date, returns those rows and leaves the other stored ones.
+    """
+    output_dir, chosen = output_folder(spark, output_dir), among("stock_code", codes) & within("dt", highest=base_dt)
+    day_bars, snapshots = read_feeds(spark, data_dir, "day_bars", "snapshot_feed")
+    panel = financials.fundamentals_panel(
+        day_bars.where(chosen),
+        snapshots.where(among(trimmed("stock_code"), codes)),
+        company_year_financials(spark, data_dir, output_dir, codes),
+    )
+    table = open_table(spark, output_dir, PANEL_TABLE, PANEL_LAYOUT)
+    table.merge(
+        panel.withColumn("year", F.substring("dt", 1, 4)),
+        lambda stored, fresh: stored.where(~chosen).unionByName(fresh),
+    )
+    return table.read().where(chosen).drop("year")
 
 
 def filing_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:

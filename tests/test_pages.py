@@ -1,5 +1,6 @@
 """Filing, statement and ratio pages. All pages, the broken ones included, are made up for the tests."""
 
+import datetime
 import html
 import random
 from pathlib import Path
@@ -10,7 +11,8 @@ from barloom.operators.filings import MAIN_URL, VIEWER_URL
 from barloom.plans import disclosures
 from barloom.sources.quarantine import read_quarantine
 from barloom.sources.reports import report_path
-from tests.rows import fetched, history
+from barloom.sources.warehouse import open_table
+from tests.rows import fetched, history, snapshot
 from tests.support import assert_rows, report_lines
 
 UNIT = '<p align="RIGHT">(단위 : 천원)</p>'
@@ -179,7 +181,7 @@ def test_account_lines_map_by_wording_similarity_or_section(spark, land):
         "Ⅰ. 유 동 자 산 (주석 4)": ("current_assets", "wording"),
         "2) 비유동자산": ("non_current_assets", "wording"),
         "매출채권 및 기타유동채권": ("receivables", "similarity"),
-        "미술품": ("other_assets", "section"),
+        "미술품": ("other_non_current_assets", "section"),
         "부채": None,
         "현금": ("other_liabilities", "section"),
         "자본": None,
@@ -192,6 +194,36 @@ def test_account_lines_map_by_wording_similarity_or_section(spark, land):
     assert mapped == {key: outcome for key, outcome in expected.items() if outcome}
 
 
+def test_detail_lines_never_map_to_subtotals_and_keep_their_maturity(spark, land):
+    expected = [
+        ("자산", None, None),
+        ("유동자산", "current_assets", "subtotal"),
+        ("매출채권", "receivables", "detail"),
+        ("기타유동자산", "other_current_assets", "detail"),
+        ("비유동자산", "non_current_assets", "subtotal"),
+        ("장기매출채권", "long_term_receivables", "detail"),
+        ("매출채권", "long_term_receivables", "detail"),
+        ("기타비유동자산", "other_non_current_assets", "detail"),
+        ("자산총계", "total_assets", "total"),
+        ("부채", None, None),
+        ("매입채무", "payables", "detail"),
+        ("기타유동부채", "other_current_liabilities", "detail"),
+        ("기타비유동부채", "other_non_current_liabilities", "detail"),
+    ]
+    sheet = table(("과목", "제 1 기"), *((key, "1") for key, *_ in expected))
+    lines = disclosures.statement_account_mapping(spark, viewers(land, page=viewer(sheet)))
+    assert_rows(lines.select("row_key", "account", "level"), [line for line in expected if line[1]])
+
+
+def test_a_wide_span_is_honoured_and_an_absurd_one_is_reported(spark, land):
+    spans = {"wide": 1500, "absurd": 10**12}
+    sheet = "<table><tr></tr><tr><td>key</td><td colspan={}>1</td></tr></table>"
+    data = viewers(land, **{url: viewer(sheet.format(span)) for url, span in spans.items()})
+    assert_rows(disclosures.statement_cells(spark, data).groupBy("url").count(), [("wide", 1500)])
+    statuses = disclosures.statement_headings(spark, data).select("url", "status")
+    assert_rows(statuses, [("wide", "ok"), ("absurd", "too_large")])
+
+
 def test_the_export_records_every_failure_and_a_rerun_replaces_it(spark, land, out):
     sheet = table(("과목", "제 1 기"), ('현금 "등"', "1,200"))
     mains = {n: contents(("재무제표", call(n))) for n in "12345"} | {"6": contents(("재무제표", "")), "7": None}
@@ -216,6 +248,8 @@ def test_the_export_records_every_failure_and_a_rerun_replaces_it(spark, land, o
 
     assert disclosures.filing_statement_export(spark, data, out, companies=["other"]).isEmpty()
     assert not list(Path(report_path(spark, out, "statements")).glob("crp_cd=*"))
+    assert disclosures.exported_statement(spark, out, "007", exported["1"].file_name) == packed
+    disclosures.filing_statement_export(spark, land(), out, companies=["007"])
     with pytest.raises(FileNotFoundError):
         disclosures.exported_statement(spark, out, "007", exported["1"].file_name)
 
@@ -241,6 +275,75 @@ def test_yearly_ratios_are_numbers_under_their_year(spark, land):
     )
 
 
+def test_yearly_ratios_come_from_every_table_and_pages_without_one_are_listed(spark, land, out):
+    menu = table(("home", "news"))
+    first, second = table(("", "2019/12"), ("ROE", "1")), table(("", "2020/12"), ("PER", "2"))
+    pages = [fetched(1, "ratio", "full", menu + first + table(("layout", second))), fetched(2, "ratio", "menu", menu)]
+    ratios = disclosures.yearly_ratios(spark, land(fetched_pages=pages), out)
+    assert_rows(ratios.select("table_no", "ratio_name", "value"), [(1, "ROE", 1.0), (3, "PER", 2.0)])
+    assert_rows(read_quarantine(spark, out, "ratio_tables").select("url", "reason"), [("menu", "no_ratio_table")])
+
+
+# Filing number, company, date, end of the title, section, assets and equity. Liabilities are always 50.
+ANNUAL_REPORTS = [
+    ("1", "007", "20190330", "(2018.12)", "재무제표", "100", "50"),
+    ("2", "007", "20200101", "(2019.12)", "재무제표", "999", "50"),
+    ("3", "007", "20200102", "(2019.12)", "재무제표", "150", "100"),
+    ("4", "007", "20200103", "(2016.12)", "재무제표", "10", "(40)"),
+    ("5", "007", "20210330", "(2020.12)", "연결재무제표", "300", "250"),
+    ("6", "007", "20210330", "", "재무제표", "1", "1"),
+    ("7", "008", "20210330", "(2020.12)", "재무제표", "-", "25"),
+]
+
+
+def annual_report_pages() -> list[dict]:
+    listed, pages = [filing("8", "20210401", "사업보고서 (2020.12)")], []
+    for number, code, date, period, section, assets, equity in ANNUAL_REPORTS:
+        sheet = table(("과목", "제 1 기"), ("자산총계", assets), ("부채총계", "50"), ("자본총계", equity))
+        listed.append(filing(number, date, f"사업보고서 {period}", code=code))
+        pages.append(("main", MAIN_URL % number, contents((section, call(number)))))
+        pages.append(("viewer", viewer_url(number), viewer(sheet)))
+    return [fetched(n, *page) for n, page in enumerate([("search", "list", result(*listed)), *pages])] * 2
+
+
+def test_company_years_take_their_last_readable_report_and_runs_for_companies_add_up(spark, land, out):
+    data = land(fetched_pages=annual_report_pages())
+    other = [("008", 2020, "7", "20210330", False, None, 50_000, 25_000, 200.0, None)]
+    years = [
+        ("007", 2016, "4", "20200103", False, 10_000, 50_000, -40_000, None, None),
+        ("007", 2018, "1", "20190330", False, 100_000, 50_000, 50_000, 100.0, None),
+        ("007", 2019, "3", "20200102", False, 150_000, 50_000, 100_000, 50.0, 50.0),
+        ("007", 2020, "5", "20210330", True, 300_000, 50_000, 250_000, 20.0, None),
+    ]
+    assert_rows(disclosures.company_year_financials(spark, data, out, ["008"]), other)
+    assert_rows(disclosures.company_year_financials(spark, data, out, ["007"]), years)
+    stored = open_table(spark, out, disclosures.FINANCIALS_TABLE, disclosures.FINANCIALS_LAYOUT)
+    assert_rows(stored.read(), years + other)
+    unused = [line.split(",")[1::2] for line in report_lines(report_path(spark, out, "unused_reports"))[1:]]
+    assert unused == [["2", "superseded"], ["6", "no_fiscal_year"], ["8", "no_main"]]
+
+
+def test_the_panel_holds_only_what_was_known_before_each_day(spark, land, out):
+    def taken(row_id: int, day: int, **fields: str) -> dict:
+        return snapshot(row_id, " 007", received_at=datetime.datetime(2020, 1, day, 13), listed_stock="3", **fields)
+
+    snapshots = [taken(1, 1, earnings_per_share="1"), taken(2, 1, earnings_per_share="+5", bookvalue_per_share="20")]
+    snapshots.append(taken(3, 3, earnings_per_share="-5"))
+    bars = history("007", [10, 10, 10, 10, 0]) * 2 + history("other", [7])
+    data = land(fetched_pages=annual_report_pages(), day_bars=bars, snapshot_feed=snapshots)
+    older, newer = (2018, "1", 50_000, 100.0), (2019, "3", 100_000, 50.0)
+    expected = [
+        ("007", "20200101", 10, None, None, None, None, *older),
+        ("007", "20200102", 10, 2, 30_000.0, 2.0, 0.5, *older),
+        ("007", "20200103", 10, 2, 30_000.0, 2.0, 0.5, *newer),
+        ("007", "20200104", 10, 3, 30_000.0, None, None, *newer),
+        ("other", "20200101", 7, *[None] * 8),
+    ]
+    assert_rows(disclosures.daily_fundamentals_panel(spark, data, out), expected)
+    assert_rows(disclosures.daily_fundamentals_panel(spark, data, out, ["007"], "20200102"), expected[:2])
+    assert_rows(open_table(spark, out, disclosures.PANEL_TABLE, disclosures.PANEL_LAYOUT).read().drop("year"), expected)
+
+
 def test_price_reactions_start_from_the_last_bar_before_the_filing(spark, land):
     pages = [
         fetched(1, "search", "a", result(filing("old", "20200103"), filing("early", "20200101"))),
