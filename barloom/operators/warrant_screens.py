@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.text import integer, is_blank, magnitude, nonblank, number, real_date, text, trimmed
+from barloom.operators.joins import join_summary
 from barloom.operators.ordering import last_per_key, number_rows, running, top_rows
 from barloom.session import checkpointed
 from barloom.sources.schemas import RANKING_FIELDS, WARRANT_FIELDS
@@ -30,6 +31,7 @@ SORT_ORDERS = {
     7: ("days_left", False),
 }
 CHANGE_ORDERS = (1, 2, 3, 4)
+BY_VOLUME, BY_TRADING_VALUE = 5, 6
 
 # Fields whose sign only marks the direction of the last move.
 _DIRECTED_PRICES = ("price", "ask", "bid")
@@ -103,21 +105,58 @@ def _fault(field: str) -> Column:
     return F.when(integer(field).isNull(), f"{field}: not_integer").otherwise("").alias("reason")
 
 
-def screen_lines(matching: DataFrame, volume_above: int, order_by: str, columns: Sequence[str]) -> Screened:
-    """The traded rows as trimmed report columns, with ``line_no`` per poll by ``order_by``, highest first."""
-    fields = [(maturity_month() if name == "maturity_month" else text(name)).alias(name) for name in columns]
+def _check_sort_codes(*sort_codes: int) -> None:
+    if unknown := set(sort_codes) - set(SORT_ORDERS):
+        raise ValueError(f"Unknown sort codes: {sorted(unknown)}")
+
+
+def _traded_in_order(
+    matching: DataFrame, volume_above: int, weight: Column, descending: bool, tiebreak: str, *fields: Column
+) -> DataFrame:
+    """The traded rows with their ``place`` in the poll, and with a ``reason`` those whose volume is unreadable."""
     candidates = (
         matching.where(F.coalesce(integer("volume") > volume_above, F.lit(True)))
-        .select("row_id", "polled_at", _fault("volume"), integer(order_by).alias("weight"), *fields)
+        .select("row_id", "polled_at", _fault("volume"), (-weight if descending else weight).alias("weight"), *fields)
         .distinct()
     )
-    numbered = number_rows(candidates, ["polled_at", "reason"], [F.desc_nulls_last("weight"), "row_id"], "line_no")
+    return number_rows(candidates, ["polled_at", "reason"], [F.asc_nulls_last("weight"), tiebreak], "place")
+
+
+def screen_lines(matching: DataFrame, volume_above: int, sort_code: int, columns: Sequence[str]) -> Screened:
+    """The traded rows as trimmed report columns, with ``line_no`` per poll in that order, unreadable values last."""
+    _check_sort_codes(sort_code)
+    field, descending = SORT_ORDERS[sort_code]
+    fields = [(maturity_month() if name == "maturity_month" else text(name)).alias(name) for name in columns]
+    weight = _typed_field(field, WARRANT_FIELDS[field])
+    numbered = _traded_in_order(matching, volume_above, weight, descending, "row_id", *fields)
     return Screened(
-        numbered.where(F.col("reason") == "").select("row_id", "polled_at", "line_no", *columns),
+        numbered.where(F.col("reason") == "").select("row_id", "polled_at", F.col("place").alias("line_no"), *columns),
         numbered.where(F.col("reason") != "").select("row_id", "polled_at", "reason", *columns),
     )
 
 
+def screen_members(quotes: DataFrame, sort_code: int) -> Screened:
+    """The traded quotes with their ``place`` in each poll. Values that are no number come last; ties go by code."""
+    _check_sort_codes(sort_code)
+    field, descending = SORT_ORDERS[sort_code]
+    carried = F.col("stock_code"), F.col("volume")
+    numbered = _traded_in_order(quotes, 0, number(field), descending, "stock_code", *carried)
+    return Screened(
+        numbered.where(F.col("reason") == "").select(*QUOTE, "place"),
+        numbered.where(F.col("reason") != "").select("row_id", *QUOTE, "reason", "volume"),
+    )
+
+
+def movements(members: DataFrame, feed: DataFrame) -> DataFrame:
+    """Whether each code ``entered``, ``stayed`` in or ``left`` the members since the feed's poll before."""
+    polls = number_rows(feed.select("polled_at").distinct(), [], ["polled_at"], "poll_no")
+    following = polls.select((F.col("poll_no") - 1).alias("poll_no"), F.col("polled_at").alias("next_poll"))
+    carried = join_summary(members, polls.join(following, "poll_no"), ["polled_at"])
+    carried = carried.select("next_poll", "stock_code", "place").toDF(*QUOTE, "previous_place")
+    movement = F.when(F.isnull("previous_place"), "entered").when(F.isnull("place"), "left").otherwise("stayed")
+    return members.join(carried, QUOTE, "full").select(*QUOTE, movement.alias("movement"), "place", "previous_place")
+
+
 def ranking_lines(rankings: DataFrame) -> Screened:
     """The broker's ranking rows that have trading value, each joined into one ``line``."""
     candidates = checkpointed(
@@ -138,9 +177,7 @@ def ranking_lines(rankings: DataFrame) -> Screened:
 
 def _in_orders(quotes: DataFrame, sort_codes: Sequence[int], *columns: Column) -> DataFrame:
     """One row per quote and order in which it has a ``sort_value``. ``sort_key`` always ascends."""
-    unknown = set(sort_codes) - set(SORT_ORDERS)
-    if unknown:
-        raise ValueError(f"Unknown sort codes: {sorted(unknown)}")
+    _check_sort_codes(*sort_codes)
     values = F.map_from_arrays(F.lit(list(sort_codes)), F.array(*(SORT_ORDERS[code][0] for code in sort_codes)))
     descending = F.col("sort_code").isin([code for code in sort_codes if SORT_ORDERS[code][1]])
     return (

@@ -27,6 +27,8 @@ CALL, PUT = "콜", "풋"
 CALLS = (CALL, "DC", "조기종료콜")
 PUTS = (PUT, "DP", "조기종료풋")
 
+# The figures that the broker also sends.
+KEY_RATIOS = ("parity", "gearing", "breakeven")
 DAYS_PER_YEAR = 365
 
 
@@ -70,7 +72,7 @@ def issuer_liquidity(quotes: DataFrame) -> DataFrame:
     )
 
 
-def plain_warrants(quotes: DataFrame) -> DataFrame:
+def plain_warrants(quotes: DataFrame, *broker_figures: str) -> DataFrame:
     """Plain calls and puts with a usable strike and conversion ratio, typed for valuation."""
     return (
         quotes.where(text("right_type").isin(CALL, PUT))
@@ -83,6 +85,7 @@ def plain_warrants(quotes: DataFrame) -> DataFrame:
             number("conversion_ratio").alias("conversion_ratio"),
             nonzero_magnitude("price").alias("price"),
             real_date(trimmed("maturity")).alias("maturity"),
+            *(number(name).alias(f"broker_{name}") for name in broker_figures),
         )
         .where((F.col("strike") > 0) & (F.col("conversion_ratio") > 0))
     )
@@ -132,24 +135,34 @@ def moneyness(warrants: DataFrame) -> DataFrame:
     )
 
 
-def key_ratios(warrants: DataFrame) -> DataFrame:
+def key_ratios(warrants: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """The figures by which priced warrants are compared, worked out from the spot.
 
     ``parity`` is above 100 in the money. ``gearing`` is the underlying's worth per won of premium.
     ``breakeven`` is the spot at which exercise repays the price, and ``breakeven_rate`` its distance in percent.
+
+    ``disputed`` names the figures for which the broker's is missing or off by more than ``tolerance`` of ours. The
+    default leaves room for the underlying's move since its last close.
     """
     is_call, spot, strike = F.col("is_call"), F.col("spot"), F.col("strike")
     premium = F.col("price") / F.col("conversion_ratio")
     breakeven = strike + F.when(is_call, premium).otherwise(-premium)
-    return warrants.where(F.col("price").isNotNull()).select(
+    ratios = warrants.where(F.col("price").isNotNull()).select(
         *QUOTE,
         "spot",
         (100 * F.when(is_call, spot / strike).otherwise(strike / spot)).alias("parity"),
         (spot / premium).alias("gearing"),
         breakeven.alias("breakeven"),
         (100 * (breakeven - spot) / spot).alias("breakeven_rate"),
+        *(f"broker_{name}" for name in KEY_RATIOS),
     )
 
+    def dispute(name: str) -> Column:
+        agrees = F.abs(F.col(f"broker_{name}") - F.col(name)) <= tolerance * F.abs(name)
+        return F.when(~agrees.eqNullSafe(True), name)
+
+    return ratios.withColumn("disputed", F.concat_ws(",", *map(dispute, KEY_RATIOS)))
+
 
 def with_volatility(warrants: DataFrame) -> DataFrame:
     """The priced, unexpired warrants with their ``premium`` per unit and the ``volatility`` it implies."""

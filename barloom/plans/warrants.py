@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions.choices import within
 from barloom.functions.clock import time_text
 from barloom.functions.text import is_blank
 from barloom.operators import warrant_screens as screens
@@ -69,16 +70,22 @@ def warrant_screen_report(
     underlying: str = INDEX,
     issuers: Sequence[str] = (KOREA_INVESTMENT, MIRAE_DAEWOO),
     months: Sequence[str] = ("202104", "202105", "202106"),
+    right_type: str | None = None,
+    provider: str | None = None,
+    sort_code: int = screens.BY_TRADING_VALUE,
+    limit: int | None = None,
 ) -> DataFrame:
     """Screen every poll for traded warrants of some issuers and maturity months, and write the report.
 
-    Lines are ordered by trading value. Matching rows whose volume is unreadable are quarantined.
+    Sort codes 1 to 7 order by rise rate, rise, fall rate, fall, volume, trading value and days left. ``limit``
+    keeps only each poll's first lines. Matching rows whose volume is unreadable are quarantined.
     """
     output_dir, name = output_folder(spark, output_dir), "warrant_screen"
-    screen = Screen(underlying, issuers, maturity_months=months)
+    screen = Screen(underlying or None, issuers, right_type, provider, maturity_months=months)
     matching = read_feed(spark, data_dir, "warrant_feed").where(screen.passes())
     columns = _report_columns("maturity_month")
-    report, rejected = screens.screen_lines(matching, 0, "trading_value", columns)
+    report, rejected = screens.screen_lines(matching, 0, sort_code, columns)
+    report = report.where(within("line_no", highest=limit))
     concurrently(
         spark,
         partial(write_csv_report, _with_poll(report), output_dir, name, columns, order=["line_no"], sections=["poll"]),
@@ -94,12 +101,14 @@ def warrant_maturity_report(
     underlying: str = INDEX,
     maturity: str = "20201214",
     volume_above: int = 10_000,
+    limit: int | None = None,
 ) -> DataFrame:
     """Report the heavily traded warrants of one maturity date as labelled lines, ordered by volume."""
     output_dir, name = output_folder(spark, output_dir), "warrant_maturity"
     matching = read_feed(spark, data_dir, "warrant_feed").where(Screen(underlying, maturity=maturity).passes())
     columns = _report_columns("maturity")
-    report, rejected = screens.screen_lines(matching, volume_above, "volume", columns)
+    report, rejected = screens.screen_lines(matching, volume_above, screens.BY_VOLUME, columns)
+    report = report.where(within("line_no", highest=limit))
     line = F.format_string(", ".join(f"{column}:%s" for column in columns), *columns)
     lines = _with_poll(report).withColumn("line", line)
     concurrently(
@@ -139,21 +148,71 @@ def load_warrant_quotes(spark: SparkSession, data_dir: str, output_dir: str | No
     return table.read().drop("poll")
 
 
-def warrant_parameter_screens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the standard screens by issuer, underlying, right type and liquidity provider over every poll."""
-    return screens.run_screens(_quotes(spark, data_dir), STANDARD_SCREENS).select("screen_name", *QUOTE, "row_id")
+def warrant_parameter_screens(
+    spark: SparkSession,
+    data_dir: str,
+    underlying: str | None = None,
+    issuers: Sequence[str] = (),
+    right_type: str | None = None,
+    provider: str | None = None,
+) -> DataFrame:
+    """Screen every poll by issuer, underlying, right type and liquidity provider.
+
+    With any of the four tests set, that is the one screen, named ``chosen``. Otherwise the standard screens run.
+    """
+    chosen = Screen(underlying, tuple(issuers), right_type, provider)
+    wanted = STANDARD_SCREENS if chosen == Screen() else {"chosen": chosen}
+    return screens.run_screens(_quotes(spark, data_dir), wanted).select("screen_name", *QUOTE, "row_id")
+
+
+def warrant_screen_changes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    underlying: str | None = INDEX,
+    issuers: Sequence[str] = (),
+    right_type: str | None = None,
+    provider: str | None = None,
+    sort_code: int = screens.BY_TRADING_VALUE,
+    limit: int | None = None,
+) -> DataFrame:
+    """Follow a screen from poll to poll, and report which warrants entered, stayed or left and how they moved.
+
+    A screen's members are its traded quotes, or with ``limit`` the first of them. An empty underlying means all.
+    Passing quotes whose volume is unreadable are quarantined.
+    """
+    output_dir, name = output_folder(spark, output_dir), "warrant_screen_changes"
+    feed, screen = read_feed(spark, data_dir, "warrant_feed"), Screen(underlying or None, issuers, right_type, provider)
+    members, rejected = screens.screen_members(screens.latest_quotes(feed).where(screen.passes()), sort_code)
+    changes = checkpointed(screens.movements(members.where(within("place", highest=limit)), feed))
+    lines = _with_poll(changes).withColumn("gone", F.isnull("place"))
+    order = ["gone", "place", "previous_place"]
+    concurrently(
+        spark,
+        partial(write_csv_report, lines, output_dir, name, changes.columns[1:], order, sections=["poll"]),
+        partial(quarantine, rejected, output_dir, name),
+    )
+    return changes
 
 
-def warrant_top_by_order(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
-    """The first warrants of every poll under each of the seven screen orders."""
-    return screens.top_by_order(_quotes(spark, data_dir), places)
+def warrant_top_by_order(
+    spark: SparkSession, data_dir: str, places: int = 20, sort_codes: Sequence[int] = tuple(screens.SORT_ORDERS)
+) -> DataFrame:
+    """The first warrants of every poll under each screen order, by default all seven."""
+    return screens.top_by_order(_quotes(spark, data_dir), places, sort_codes)
 
 
 def warrant_change_ranking(
-    spark: SparkSession, data_dir: str, right_type: str | None = None, exclude_closed: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    right_type: str | None = None,
+    exclude_closed: bool = True,
+    sort_codes: Sequence[int] = screens.CHANGE_ORDERS,
+    limit: int | None = None,
 ) -> DataFrame:
-    """Rank all warrants of every poll by rise and fall, in rate and in amount."""
-    return screens.rank_by_change(_quotes(spark, data_dir), right_type=right_type, exclude_closed=exclude_closed)
+    """Rank the warrants of every poll by rise rate (1), rise (2), fall rate (3) and fall (4), all or to a limit."""
+    ranked = screens.rank_by_change(_quotes(spark, data_dir), sort_codes, right_type, exclude_closed)
+    return ranked.where(within("rank_no", highest=limit))
 
 
 def warrant_put_call_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,9 +225,9 @@ def warrant_issuer_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.issuer_liquidity(_quotes(spark, data_dir))
 
 
-def _plain_warrants_with_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+def _plain_warrants_with_spots(spark: SparkSession, data_dir: str, *broker_figures: str) -> DataFrame:
     series_feed, instruments, day_bars = read_feeds(spark, data_dir, "series_feed", "instruments", "day_bars")
-    warrants = checkpointed(values.plain_warrants(_quotes(spark, data_dir)))
+    warrants = checkpointed(values.plain_warrants(_quotes(spark, data_dir), *broker_figures))
     shares = values.share_spots(warrants, series_feed, instruments, day_bars)
     return values.with_spots(warrants, values.index_spots(series_feed).unionByName(shares))
 
@@ -180,7 +239,7 @@ def warrant_moneyness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warrant_key_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out each plain warrant's parity, gearing and break-even point, as a check on the broker's figures."""
-    return values.key_ratios(_plain_warrants_with_spots(spark, data_dir))
+    return values.key_ratios(_plain_warrants_with_spots(spark, data_dir, *values.KEY_RATIOS))
 
 
 def warrant_implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,8 +128,28 @@ FROM valued"""
 
 WARRANT_KEY_RATIOS = f"""WITH {_VALUED}
 SELECT polled_at, stock_code, spot, 100 * pow(spot / level, side) AS parity, spot * ratio / paid AS gearing,
-       level + side * paid / ratio AS breakeven, 100 * (breakeven / spot - 1) AS breakeven_rate
+       level + side * paid / ratio AS breakeven, 100 * (breakeven / spot - 1) AS breakeven_rate,
+       broker_parity, broker_gearing, broker_breakeven,
+       concat_ws(',', if(abs(broker_parity - parity) <= 0.05 * parity, NULL, 'parity'),
+                 if(abs(broker_gearing - gearing) <= 0.05 * gearing, NULL, 'gearing'),
+                 if(abs(broker_breakeven - breakeven) <= 0.05 * abs(breakeven), NULL, 'breakeven')) AS disputed
 FROM (SELECT polled_at, stock_code, spot, level, ratio, abs({integer("price")}) AS paid,
-             if(right_type = '콜', 1, -1) AS side
+             if(right_type = '콜', 1, -1) AS side, {number("parity")} AS broker_parity,
+             {number("gearing")} AS broker_gearing, {number("breakeven")} AS broker_breakeven
       FROM valued)
 WHERE paid > 0"""
+
+WARRANT_SCREEN_CHANGES = f"""WITH {QUOTES},
+polls AS (SELECT polled_at, lead(polled_at) OVER (ORDER BY polled_at) AS next_poll FROM warrant_feed GROUP BY 1),
+members AS (
+    SELECT polled_at, stock_code,
+           row_number() OVER (
+               PARTITION BY polled_at ORDER BY {number("trading_value")} DESC NULLS LAST, stock_code) AS place
+    FROM quotes WHERE underlying = 'KOSPI200' AND {integer("volume")} > 0),
+carried AS (
+    SELECT next_poll AS polled_at, stock_code, place AS previous_place
+    FROM members JOIN polls USING (polled_at) WHERE next_poll IS NOT NULL)
+SELECT polled_at, stock_code,
+       CASE WHEN previous_place IS NULL THEN 'entered' WHEN place IS NULL THEN 'left' ELSE 'stayed' END AS movement,
+       place, previous_place
+FROM members FULL JOIN carried USING (polled_at, stock_code)"""

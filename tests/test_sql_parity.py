@@ -65,6 +65,7 @@ STATED = {
     day_history.split_day_bars_by_market: day_history_sql.SPLIT_DAY_BARS_BY_MARKET,
     day_history.renumber_one_market: day_history_sql.RENUMBER_ONE_MARKET,
     day_history.missing_bar_gaps: day_history_sql.MISSING_BAR_GAPS,
+    day_history.backfill_day_gaps: day_history_sql.BACKFILLED_DAYS,
     day_history.back_adjust_history: day_history_sql.BACK_ADJUST_HISTORY,
     technicals.daily_change: technicals_sql.DAILY_CHANGE,
     technicals.high_low_250: technicals_sql.HIGH_LOW_250,
@@ -95,6 +96,7 @@ STATED = {
     warrants.warrant_rank_report: warrants_sql.WARRANT_RANK_REPORT,
     warrants.load_warrant_quotes: warrants_sql.TYPED_WARRANT_QUOTES,
     warrants.warrant_parameter_screens: warrants_sql.WARRANT_PARAMETER_SCREENS,
+    warrants.warrant_screen_changes: warrants_sql.WARRANT_SCREEN_CHANGES,
     warrants.warrant_top_by_order: warrants_sql.WARRANT_TOP_BY_ORDER,
     warrants.warrant_change_ranking: warrants_sql.WARRANT_CHANGE_RANKING,
     warrants.warrant_put_call_ratio: warrants_sql.WARRANT_PUT_CALL_RATIO,

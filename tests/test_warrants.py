@@ -111,3 +111,43 @@ def test_implied_volatility_undoes_the_pricing_formula(spark, land):
     solved = warrants.warrant_implied_volatility(spark, land(warrant_feed=feed + unusable, series_feed=SPOTS)).collect()
     assert {row.spot for row in solved} == {400}
     assert {row.stock_code: row.volatility for row in solved} == pytest.approx(expected, abs=1e-8)
+
+
+def test_key_ratios_stand_beside_the_figures_they_check(spark, land):
+    terms = {"price": "-500", "conversion_ratio": "100", "parity": "125.00"}
+    feed = [
+        warrant(1, "call", strike="320", gearing="80", breakeven="325", **terms),
+        warrant(2, "put", right_type=PUT, strike="500", gearing="40", breakeven="", **terms),
+    ]
+    assert_rows(
+        warrants.warrant_key_ratios(spark, land(warrant_feed=feed, series_feed=SPOTS)).drop("polled_at"),
+        [
+            ("call", 400.0, 125.0, 80.0, 325.0, -18.75, 125.0, 80.0, 325.0, ""),
+            ("put", 400.0, 125.0, 80.0, 495.0, 23.75, 125.0, 40.0, None, "gearing,breakeven"),
+        ],
+    )
+
+
+def test_screens_orders_and_limits_are_the_callers_choice(spark, land):
+    rates = {"A": "+1.5", "B": "-2.5", "C": "-0.5", "D": "-9"}
+    feed = [warrant(n, code, change_rate=rates[code], lp1="x" if code == "D" else "y") for n, code in enumerate(rates)]
+    data = land(warrant_feed=[*feed, warrant(9, "E", right_type=PUT, change_rate="-7", lp="y")])
+    report = warrants.warrant_screen_report(spark, data, right_type=CALL, provider="y", sort_code=3, limit=2)
+    assert_rows(report.select("line_no", "stock_code"), [(1, "B"), (2, "C")])
+    chosen = warrants.warrant_parameter_screens(spark, data, provider="x")
+    assert_rows(chosen.select("screen_name", "stock_code"), [("chosen", "D")])
+    ranking = warrants.warrant_change_ranking(spark, data, sort_codes=[3], limit=2)
+    assert_rows(ranking.select("sort_code", "rank_no", "stock_code"), [(3, 1, "D"), (3, 2, "E")])
+
+
+def test_screen_changes_follow_every_poll_even_one_without_members(spark, land, out):
+    polls = {"14:00": {"A": "9", "B": "5", "C": "1"}, "14:10": {"A": "1", "B": "7", "C": "6"}, "14:20": {"B": "junk"}}
+    quotes = [(clock, code, volume) for clock, volumes in polls.items() for code, volume in volumes.items()]
+    feed = [warrant(n, code, polled_at=at(clock), volume=volume) for n, (clock, code, volume) in enumerate(quotes)]
+    warrants.warrant_screen_changes(spark, land(warrant_feed=feed), out, sort_code=5, limit=2)
+    report = report_path(spark, out, "warrant_screen_changes")
+    header = "stock_code,movement,place,previous_place"
+    assert report_lines(f"{report}/{POLL}") == [header, "A,entered,1,", "B,entered,2,"]
+    assert report_lines(f"{report}/poll=20210310141000")[1:] == ["B,stayed,1,2", "C,entered,2,", "A,left,,1"]
+    assert report_lines(f"{report}/poll=20210310142000")[1:] == ["B,left,,1", "C,left,,2"]
+    assert_rows(read_quarantine(spark, out, "warrant_screen_changes").select("row_id", "volume"), [(6, "junk")])
