@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.functions.clock import interval_number
 from barloom.operators.history import priced_bars, with_returns
 from barloom.operators.trades import CODE_DAY
 
@@ -13,7 +14,9 @@ _BINS_PER_LOG = 1000
 # Normal distribution: standard deviations per median absolute value, and per interquartile range.
 _SIGMA_PER_MEDIAN = 1.4826
 _SIGMA_PER_QUARTILES = 0.7413
-# A day with fewer trades cannot vouch for its own price level.
+# Prices are judged against their own stretch of the day, so that a real move is no bad print.
+_SLOT_SECONDS = 300
+# A slot or a day with fewer trades cannot vouch for its own price level.
 _LEAST_TRADES = 5
 # Daily volatility of a code without history, and the least that any code is credited with.
 _DEFAULT_VOLATILITY = 0.03
@@ -47,22 +50,39 @@ def _history(day_bars: DataFrame) -> DataFrame:
     )
 
 
+def _with_slot(trades: DataFrame) -> DataFrame:
+    return trades.withColumn("slot", interval_number(F.col("ts"), _SLOT_SECONDS))
+
+
 def normal_behaviour(trades: DataFrame, day_bars: DataFrame) -> DataFrame:
-    """Per code and day, the usual log price and log size of a trade and how widely each varies.
+    """Per code and five-minute slot, the usual log prices and log size of a trade and how widely each varies.
 
-    Medians and quartiles are used throughout, so that the trades being looked for do not shift the norm.
+    Medians and quartiles are used throughout, so that the trades being looked for do not shift the norm. The
+    usual prices run between the medians of the slot and of the busy slots beside it, which covers a move within
+    it. A quiet slot also takes in the day's median, and a quiet day goes by the last close.
     """
+    in_order, level = Window.partitionBy(*CODE_DAY), F.when(F.col("trades") >= _LEAST_TRADES, F.col("median"))
+    before, after = (
+        F.last(level, ignorenulls=True).over(in_order.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+        for order in (F.asc("slot"), F.desc("slot"))
+    )
+    slots = _log_quantiles(_with_slot(trades), [*CODE_DAY, "slot"], "price", {"median": 0.5})
+    slots = slots.select(*CODE_DAY, "slot", level.alias("level"), before.alias("before"), after.alias("after"))
     prices = _log_quantiles(trades, CODE_DAY, "price", {"day_price": 0.5})
     sizes = _log_quantiles(trades, ["stock_code"], "quantity", {"small": 0.25, "usual_size": 0.5, "large": 0.75})
     thin_day = F.col("trades") < _LEAST_TRADES
     volatility = F.coalesce("volatility", F.lit(_DEFAULT_VOLATILITY))
     size_spread = (F.col("large") - F.col("small")) * _SIGMA_PER_QUARTILES
+    levels = F.coalesce("level", F.when(thin_day, F.col("last_close")), "day_price"), "before", "after"
     return (
         prices.join(sizes.drop("trades"), "stock_code")
         .join(_history(day_bars), "stock_code", "left")
+        .join(slots, CODE_DAY)
         .select(
             *CODE_DAY,
-            F.coalesce(F.when(thin_day, F.col("last_close")), "day_price").alias("usual_price"),
+            "slot",
+            F.least(*levels).alias("lowest_price"),
+            F.greatest(*levels).alias("highest_price"),
             F.greatest(volatility, F.lit(_LEAST_VOLATILITY)).alias("price_spread"),
             "usual_size",
             F.greatest(size_spread, F.lit(_LEAST_SIZE_SPREAD)).alias("size_spread"),
@@ -86,7 +106,9 @@ def score_trades(trades: DataFrame, norms: DataFrame, unusual_from: float = 4.0,
         .otherwise("normal")
     )
     return (
-        trades.join(norms, CODE_DAY)
+        _with_slot(trades)
+        .join(norms, [*CODE_DAY, "slot"])
+        .withColumn("usual_price", F.greatest("lowest_price", F.least("highest_price", F.log("price"))))
         .select(
             "tick_id",
             "stock_code",

@@ -187,6 +187,13 @@ def test_planted_bad_prints_and_blocks_score_highest(spark, land):
     assert flagged == {row["tick_id"]: verdict for verdict, rows in planted.items() for row in rows}
 
 
+def test_a_real_move_within_the_day_is_no_bad_print(spark, land):
+    minutes = [(f"{9 + minute // 60:02d}:{minute % 60:02d}", 1000 if minute < 92 else 1250) for minute in range(130)]
+    feed = [trade(n, clock, price) for n, (clock, price) in enumerate(minutes * 2)] + [trade(-1, "09:30", 1250)]
+    scored = models.unusual_trading_scores(spark, land(ticks=feed, day_bars=history("A", [1000, 1005] * 9)))
+    assert {row.tick_id: row.verdict for row in scored.collect() if row.verdict != "normal"} == {-1: "bad_print"}
+
+
 @pytest.fixture(scope="module")
 def busy_feed(land):
     """More codes and trades than the sketches can hold exactly."""
