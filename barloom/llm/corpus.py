@@ -6,6 +6,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.sources.folders import Folder
+
+_WORTH_SPREADING, _ROW_GROUP_BYTES = 1 << 20, 128 << 20
+
 # A word as white space delimits it, punctuation included.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # A word of lower-cased text without ASCII punctuation: digits, a to z and everything beyond ASCII.
@@ -14,7 +18,12 @@ _BARE_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A table's rows. A lone file of one row group would be one task's work, so it is dealt out to the cores."""
+    folder = Folder(spark, data_dir) / f"{name}.parquet"
+    rows = spark.read.parquet(folder.path)
+    if folder.is_file() and _WORTH_SPREADING <= folder.size() <= _ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def whole_text() -> Column:

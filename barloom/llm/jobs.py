@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the whole ``documents`` table of a data folder, with a row per document."""
+"""Each corpus operator applied to the whole tables of a data folder."""
 
 import os
 from collections.abc import Sequence
@@ -27,6 +27,9 @@ KEY_VARIABLE = "BARLOOM_PSEUDONYM_KEY"
 # Dealt out in turn to the sources in code point order.
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
+# Scripts, styles, comments and tags.
+_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
+
 
 def _held_out() -> Column:
     """The quarter of the ids whose labels are kept out of training, so that accuracy can be measured on them."""
@@ -78,6 +81,15 @@ def quality_posteriors(spark: SparkSession, data_dir: str, threshold: float = 0.
     return scored.select("doc_id", *verdict, "text_score", "host_prior", "path_prior")
 
 
+def page_quality_posteriors(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Score every web page by the classifier of the labelled documents, under its own host's and folder's priors."""
+    pages, docs, labels = (read_table(spark, data_dir, name) for name in ("pages", "documents", "labels"))
+    texts = pages.select(F.col("page_id").alias("doc_id"), "url", F.regexp_replace("html", _MARKUP, "\n").alias("text"))
+    host, path = site_quality.url_host(F.col("url")), site_quality.url_section(F.col("url"))
+    scored = site_quality.quality_scores(texts, labels.where(~_held_out()), host, path, labelled=docs)
+    return scored.withColumnRenamed("doc_id", "page_id").withColumn("kept", F.col("score") >= threshold)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int = 3, percent: int = 85) -> DataFrame:
     """Give every document the lowest id among its near duplicates, and theirs; that one is kept."""
     docs = read_table(spark, data_dir, "documents")
@@ -96,6 +108,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None
     return judged.select("doc_id", *measurements, base_failed, "kept", "failure_bits", failed_rules, "policy_version")
 
 
+def quality_rule_ablations(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Count what each quality rule rejects, and what the standard policy would regain without it.
+
+    With ``ledger_dir``, the output folder of an earlier ``quality_verdicts``, no text is read again.
+    """
+    if ledger_dir:
+        return rule_ledger.ablations(rule_ledger.read_ledger(spark, ledger_dir))
+    return rule_ledger.ablations(rule_ledger.build_ledger(read_table(spark, data_dir, "documents")))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str, window: int = 10) -> DataFrame:
     """Count every document's words that lie in a benchmark window, with a digest of the items concerned."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))

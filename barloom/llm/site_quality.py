@@ -35,26 +35,33 @@ def url_section(url: Column) -> Column:
     return F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), "^/([^/]*)/", 1)
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, host: Column, path: Column, most_texts: int = 50_000) -> DataFrame:
+def quality_scores(
+    docs: DataFrame,
+    labels: DataFrame,
+    host: Column,
+    path: Column,
+    labelled: DataFrame | None = None,
+    most_texts: int = 50_000,
+) -> DataFrame:
     """Per input row: ``doc_id``, ``host``, ``path``, ``text_score``, ``host_prior``, ``path_prior`` and ``score``.
 
     ``score`` is the chance that the document is good. The classifier is fitted on at most ``most_texts`` ids with
-    a ``quality`` label, and never sees a host or path; the priors come from all rows.
+    a ``quality`` label, and never sees a host or path; the priors come from all rows. The labels refer to
+    ``labelled`` if that is given, and else to ``docs``.
 
     Texts are measured whole, null as empty, and a text without words scores 0. Null hosts and paths are groups of
     their own. Repeated rows each count as a document of their site but once in training, and rows without an id
     are scored like any other. Without labels, every text with words scores 0.5. Other columns are ignored.
     """
-    site = F.struct(host.alias("host"), path.alias("path")).alias("site")
-    measured = checkpointed(docs.select("doc_id", site, _features(whole_text()).alias("features")))
-    sample = (
-        measured.where(F.col("features").isNotNull())
-        .join(F.broadcast(label_sample(labels, "quality", most_texts)), "doc_id")
-        .groupBy("doc_id", "quality")
-        .agg(F.max("features").alias("features"))
-        .toArrow()
-        .sort_by("doc_id")
-    )
+    site, features = F.struct(host.alias("host"), path.alias("path")).alias("site"), _features(whole_text())
+    measured = checkpointed(docs.select("doc_id", site, features.alias("features")))
+    chosen = F.broadcast(label_sample(labels, "quality", most_texts))
+    if labelled is None:
+        examples = measured.join(chosen, "doc_id")
+    else:
+        examples = labelled.select("doc_id", "text").join(chosen, "doc_id").withColumn("features", features)
+    examples = examples.groupBy("doc_id", "quality").agg(F.max("features").alias("features"))
+    sample = examples.dropna().toArrow().sort_by("doc_id")
     log_odds, sample_log_odds = _classifier(np.array(sample["features"].to_pylist()), sample["quality"].to_numpy())
     judged = measured.select("doc_id", "site", F.when(F.col("features").isNotNull(), log_odds).alias("log_odds"))
     return pool_by_site(judged, sample_log_odds)

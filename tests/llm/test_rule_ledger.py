@@ -34,7 +34,7 @@ def test_measurements_match_brute_force_on_random_odd_and_very_long_texts(spark,
     assert not any(row.kept and row.base_failed for row in verdicts)
 
 
-def test_each_kind_of_junk_fails_its_rule_and_a_stored_ledger_serves_any_policy(spark, frame, out):
+def test_each_kind_of_junk_fails_its_rule_and_a_stored_ledger_serves_any_policy(spark, frame, corpus, out):
     dice = random.Random(2)
     failing = {
         prose(dice, 100): [],
@@ -57,6 +57,8 @@ def test_each_kind_of_junk_fails_its_rule_and_a_stored_ledger_serves_any_policy(
     assert [row.failed_rules for row in judged(STANDARD)] == list(failing.values())
     assert [(row.doc_id, row.policy_version) for row in judged(STANDARD) if row.kept] == [(0, 2), (5, 2)]
     assert [row.doc_id for row in judged(MINIMAL) if row.kept] == [0, 2, 3, 4, 5, 6]
+    from_texts = jobs.quality_rule_ablations(spark, corpus(documents=numbered(failing)))
+    assert_rows(jobs.quality_rule_ablations(spark, corpus(), out), from_texts)
 
 
 def test_ablations_count_what_dropping_each_rule_would_regain(spark):

@@ -66,3 +66,10 @@ def test_held_out_accuracy_on_the_sample(spark, sample):
     judged = jobs.quality_posteriors(spark, sample).join(spark.read.parquet(f"{sample}/labels.parquet"), "doc_id")
     right = Counter(row.kept == bool(row.quality) for row in judged.where("held_out").collect())
     assert right[True] / right.total() > 0.95
+
+
+def test_pages_are_scored_under_their_own_hosts(spark, sample):
+    scored = jobs.page_quality_posteriors(spark, sample).collect()
+    pages = spark.read.parquet(f"{sample}/pages.parquet").collect()
+    assert all(row.host in page.url.lower() for row, page in zip(sorted(scored), sorted(pages), strict=True))
+    assert 0.6 < sum(row.kept for row in scored) / len(scored) < 0.97
