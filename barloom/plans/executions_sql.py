@@ -43,12 +43,11 @@ LEFT JOIN notices c ON c.event_id = CASE WHEN NOT held THEN e.event_id END"""
 
 HOLDING_RETURNS = f"""WITH {TRADES},
 last_trades AS (SELECT stock_code, last(price ORDER BY ts, tick_id) AS last_price FROM trades GROUP BY 1)
-SELECT opened_by, account_id, stock_code,
-       opened_by IN (SELECT event_id FROM executions WHERE {text("side")} = '+매수') AS bought,
-       closed_at IS NOT NULL AS realised, open_price,
+SELECT opened_by, account_id, stock_code, bought, closed_at IS NOT NULL AS realised, open_price,
        if(realised, close_price, last_price) AS exit_price,
        if(bought, 100 * (nullif(exit_price, 0) / nullif(open_price, 0) - 1), NULL) AS return_rate
-FROM ({EXECUTION_HOLDINGS}) LEFT JOIN last_trades USING (stock_code)"""
+FROM ({EXECUTION_HOLDINGS}) LEFT JOIN last_trades USING (stock_code)
+JOIN (SELECT DISTINCT event_id AS opened_by, {text("side")} = '+매수' AS bought FROM executions) USING (opened_by)"""
 
 RESOLVE_EXECUTION_CODES = f"""
 SELECT event_id, count(i.stock_code) AS candidates,
