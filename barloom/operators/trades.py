@@ -24,23 +24,32 @@ from barloom.sources.schemas import OHLCV
 CODE_DAY = ["stock_code", "trade_date"]
 
 
-def trade_messages(ticks: DataFrame, *columns: str) -> DataFrame:
-    """Trade ticks with a code and a non-zero ``price`` and ``quantity``. Copies remain; streams work too.
+def with_amounts(ticks: DataFrame, *columns: str) -> DataFrame:
+    """Every tick with the ``price`` and ``quantity`` that it carries, and whether it is a ``sell``.
 
-    The fields are parsed inside a one-row generator. That stops Spark from pushing the test below the
+    The fields are parsed inside a one-row generator. That stops Spark from pushing a test on them below the
     projection, where it would parse each of them a second time.
     """
     parsed = F.struct(magnitude("raw_price").alias("price"), integer("raw_quantity").alias("signed"))
     return (
-        ticks.where((F.col("real_type") == TRADE) & (F.col("stock_code") != ""))
-        .withColumns({"raw_price": tick_field(Field.PRICE), "raw_quantity": tick_field(Field.QUANTITY)})
-        .select("tick_id", "stock_code", "ts", *columns, F.inline(F.array(parsed)))
-        .where((F.col("price") != 0) & (F.col("signed") != 0))
+        ticks.withColumns({"raw_price": tick_field(Field.PRICE), "raw_quantity": tick_field(Field.QUANTITY)})
+        .select("tick_id", "stock_code", "real_type", "ts", *columns, F.inline(F.array(parsed)))
         .withColumns({"quantity": F.abs("signed"), "sell": F.col("signed") < 0})
         .drop("signed")
     )
 
 
+def only_trades(messages: DataFrame) -> DataFrame:
+    """The trade ticks with a code and a non-zero ``price`` and ``quantity``."""
+    filled = (F.col("stock_code") != "") & (F.col("price") != 0) & (F.col("quantity") != 0)
+    return messages.where((F.col("real_type") == TRADE) & filled).drop("real_type")
+
+
+def trade_messages(ticks: DataFrame) -> DataFrame:
+    """The trades among the ticks. Copies remain; streams work too."""
+    return only_trades(with_amounts(ticks))
+
+
 def distinct_trades(ticks: DataFrame) -> DataFrame:
     """Each trade once, with its ``trade_date``. Only parsed numbers are shuffled, not the field lists."""
     return with_trade_date(trade_messages(ticks).distinct())

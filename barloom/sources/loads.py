@@ -5,6 +5,7 @@ that stops halfway leaves an unmarked folder, which readers ignore, and nothing
 overwritten. Each output has one writer at a time.
 """
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,14 +16,21 @@ _MARKER = "_PUBLISHED"
 
 
 @contextmanager
-def publishing(root: Folder) -> Iterator[Folder]:
-    """Give a new folder to write to, and publish it if the block ends without an error."""
-    last = next((int(load.name.removeprefix(_PREFIX)) for load in root.entries(_PREFIX)), 0)
-    load = root / f"{_PREFIX}{last + 1:09d}"
+def publishing(root: Folder, ordered: bool = True) -> Iterator[Folder]:
+    """Give a new folder to write to, and publish it if the block ends without an error.
+
+    Loads that only add up need not be ``ordered``, which spares listing the earlier ones.
+    """
+    load = root / f"{_PREFIX}{_next_number(root) if ordered else uuid.uuid4().hex}"
     yield load
     load.mark(_MARKER)
 
 
+def _next_number(root: Folder) -> str:
+    last = next((int(load.name.removeprefix(_PREFIX)) for load in root.entries(_PREFIX)), 0)
+    return f"{last + 1:09d}"
+
+
 def published(root: Folder) -> Iterator[Folder]:
     """The published loads, newest first."""
     return (load for load in root.entries(_PREFIX) if (load / _MARKER).exists())

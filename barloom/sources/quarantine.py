@@ -12,7 +12,7 @@ def _folder(spark: SparkSession, output_dir: str, name: str) -> Folder:
 
 def quarantine(rows: DataFrame, output_dir: str, name: str) -> None:
     """Add rows to the quarantine of that name."""
-    with publishing(_folder(rows.sparkSession, output_dir, name)) as load:
+    with publishing(_folder(rows.sparkSession, output_dir, name), ordered=False) as load:
         rows.write.parquet(load.path)
 
 

@@ -2,9 +2,10 @@
 
 import json
 import operator
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,9 +122,10 @@ class Table:
     def exists(self) -> bool:
         return any(published(self.root))
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on the partition columns prune folders."""
-        return self._scan([f"{self.root.path}/{load}{part}" for part, load in self._holders().items()])
+    def read(self, parts: Container[str] | None = None) -> DataFrame:
+        """The current rows. Filters on the partition columns prune folders; naming ``parts`` spares listing them."""
+        holders = {part: load for part, load in self._holders().items() if parts is None or unquote(part) in parts}
+        return self._scan([f"{self.root.path}/{load}{part}" for part, load in holders.items()])
 
     def replace(self, rows: DataFrame, audit: bool = False) -> None:
         """Replace the partitions that ``rows`` has, all at once, and leave the others alone.
@@ -150,11 +152,11 @@ class Table:
         if not (partition_by and self.exists()):
             self.replace(combine(self.read(), incoming), audit)
             return
-        partition = F.concat_ws("/", *partition_by)
+        partition = F.concat(*(F.concat(F.lit(f"/{name}="), name) for name in partition_by))
         # One value per folder that the write is about to create.
-        touched = [row[0] for row in incoming.select(partition).distinct().collect()]
+        touched = {row[0] for row in incoming.select(partition).distinct().collect()}
         if touched:
-            self.replace(combine(self.read().where(partition.isin(touched)), incoming), audit)
+            self.replace(combine(self.read(touched), incoming), audit)
 
     def expire_own_loads(self, keep: int) -> None:
         """Remove superseded loads that this very object wrote, sparing its last ``keep`` for slow readers."""

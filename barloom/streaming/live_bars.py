@@ -10,7 +10,7 @@ from barloom.functions.clock import interval_number, interval_start, time_text
 from barloom.operators import bar_pages
 from barloom.operators.bar_pages import PAGE_ORIGIN
 from barloom.operators.ordering import last_per_key
-from barloom.operators.trades import bar_measures, trade_messages
+from barloom.operators.trades import bar_measures, only_trades, with_amounts
 from barloom.session import cached, concurrently, output_folder
 from barloom.sources.journal import JournalledTable
 from barloom.sources.logs import Log, read_log
@@ -37,6 +37,10 @@ DAY_LAYOUT = Layout(
 )
 
 
+def _messages(ticks: DataFrame) -> DataFrame:
+    return with_amounts(ticks, "received_at").drop("sell")
+
+
 class MinuteBars:
     """Files trades as they come, and builds an interval's bars once no trade can still arrive in time for it.
 
@@ -47,7 +51,7 @@ class MinuteBars:
 
     def __init__(self, spark: SparkSession, output_dir: str, minutes: int = 5, late_after_minutes: int = 10):
         self._seconds, self._allowance = minutes * 60, F.expr(f"INTERVAL {late_after_minutes} MINUTES")
-        trades = self._trades(no_rows(spark, FEEDS["ticks"]))
+        trades = only_trades(_messages(no_rows(spark, FEEDS["ticks"])))
         self._in_time = Log(spark, output_dir, TRADE_TABLE, trades.schema, ["tick_id"], "ts")
         self._late = Log(spark, output_dir, LATE_TABLE, trades.schema, ["tick_id"], "ts")
         version = ["conclusion_time", "stock_code", "trades"]
@@ -57,11 +61,12 @@ class MinuteBars:
     def take(self, ticks: DataFrame) -> None:
         """File a batch, and store the bars of the intervals that its latest arrival closes."""
         late = F.col("received_at") > F.col("ts") + self._allowance
-        with cached(self._trades(ticks).distinct()) as trades:
+        with cached(_messages(ticks).distinct()) as messages:
+            trades = only_trades(messages)
             # One value per interval of the clock.
             intervals = trades.where(~late).select(self._interval(F.col("ts"))).union(self._open.read()).distinct()
             waiting = [row.conclusion_time for row in intervals.collect()]
-            first_open = ticks.agg(self._interval(F.max("received_at") - self._allowance)).first()[0] or ""
+            first_open = messages.agg(self._interval(F.max("received_at") - self._allowance)).first()[0] or ""
             file_in_time = partial(self._in_time.append, trades.where(~late))
             concurrently(ticks.sparkSession, file_in_time, partial(self._late.append_new, trades.where(late)))
         self._close([start for start in waiting if start < first_open], waiting)
@@ -79,9 +84,6 @@ class MinuteBars:
         self._open.replace(self._open.spark.tvf.explode(still_open).toDF("conclusion_time"))
         self._open.expire_own_loads(keep=1)
 
-    def _trades(self, ticks: DataFrame) -> DataFrame:
-        return trade_messages(ticks, "received_at").drop("sell")
-
     def _interval(self, moment: Column) -> Column:
         start = interval_start(interval_number(moment, self._seconds), self._seconds)
         return time_text(start).alias("conclusion_time")
