@@ -101,6 +101,10 @@ class Similarity:
 
         return [distinct(start, end) for start, end in zip(offsets.tolist(), offsets[1:].tolist())]
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        sets = self.shingle_sets(texts)
+        return pa.ListArray.from_arrays(offsets_of([len(items) for items in sets]), np.concatenate(sets).view(np.int64))
+
     def sketches(self, texts: pa.Array) -> pa.Array:
         """Each text's ``SKETCH``: the size and 128-bit hash of its set, and its bucket in every band."""
         sets = self.shingle_sets(texts)

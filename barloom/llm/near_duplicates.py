@@ -1,8 +1,9 @@
 """Groups of near-duplicate documents: MinHash bands propose, a Bayesian test prunes, and full sets decide.
 
-Equal sets collapse to one representative first. Every bucket is then handled in the circle of its lowest document,
-the hub, so a family of near copies meets in a few circles rather than once per band. Circles are compared in
-tiles of bounded size. A tile skips pairs that are already connected and returns a forest, so no pairs are emitted.
+Equal sets collapse to one representative first. Buckets with the same lowest document then merge into a circle, so
+a family of near copies meets a few times rather than once per band. A crowded bucket, such as a shared template
+makes, is first thinned by exact bounds. Circles are compared in tiles of bounded size. A tile skips pairs that are
+already connected and returns a forest, so no pairs are emitted.
 """
 
 import numpy as np
@@ -45,13 +46,18 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), blo
     signature = over_texts(similarity.signatures, F.col("text"), "binary")
     candidates = checkpointed(candidates.select("doc_id", "text", "buckets", signature.alias("signature")))
 
-    links = checkpointed(_link(_tiles_within_blocks(members), candidates, similarity))
-    crowded = members.where("blocks > 1")
-    if not crowded.isEmpty():
-        links = links.union(_link(_tiles_across_blocks(crowded, links, block_load), candidates, similarity))
-    roots = connected_components(links.union(classed.select("doc_id", "first"))).toDF("doc_id", "root")
-    grouped = sketches.join(roots, "doc_id", "left")
-    return grouped.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+    if not members.where("crowded").isEmpty():
+        thinned = _thinned(members.where("crowded"), candidates, similarity, block_load)
+        members = members.where("NOT crowded").unionByName(thinned, allowMissingColumns=True)
+    members = checkpointed(_with_blocks(members, block_load))
+
+    links = _link(_tiles_within_blocks(members), candidates, similarity)
+    roots = connected_components(links.union(classed.select("doc_id", "first")))
+    groups = _relabelled(sketches.withColumn("label", F.col("doc_id")), roots)
+    if not (large := members.where("blocks > 1")).isEmpty():
+        tiles = _tiles_across_blocks(_relabelled(large, roots), block_load)
+        groups = _relabelled(groups, connected_components(_link(tiles, candidates, similarity)))
+    return groups.select("doc_id", "n_shingles", F.col("label").alias("component_id"))
 
 
 def drop_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -73,20 +79,80 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return annotated(texts, over_texts(similarity.sketches, F.col("text"), SKETCH))
 
 
+def _relabelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Move each row's ``label``, the lowest id that it is known to reach, on to that id's root."""
+    rooted = rows.join(roots.toDF("label", "root"), "label", "left")
+    return rooted.withColumn("label", F.coalesce("root", "label")).drop("root")
+
+
+def _load() -> Column:
+    return F.col("n_shingles") + _DOCUMENT_LOAD
+
+
 def _circles(representatives: DataFrame, block_load: int) -> DataFrame:
-    """One row per hub and member: the ``bands`` in which they share a bucket, and the circle's ``blocks``."""
-    load = (F.col("n_shingles") + _DOCUMENT_LOAD).alias("load")
-    postings = representatives.select("doc_id", load, F.posexplode("buckets").alias("band", "bucket"))
-    buckets = postings.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    shared = checkpointed(buckets.where("hub < last").drop("last"))
-    members = (
+    """One row per ``circle`` and member, with the ``bands`` that bring it there. Crowded buckets merge apart."""
+    postings = representatives.select("doc_id", "n_shingles", F.posexplode("buckets").alias("band", "bucket"))
+    crowded = F.sum(_load()) > block_load
+    buckets = postings.groupBy("bucket").agg(
+        F.xxhash64(F.min("doc_id"), crowded).alias("circle"), crowded.alias("crowded"), F.count("*").alias("members")
+    )
+    shared = checkpointed(buckets.where("members > 1").drop("members"))
+    return (
         Sieve.of(shared, F.col("bucket"))
         .passed(postings, F.col("bucket"))
         .join(shared, "bucket")
-        .groupBy("hub", "doc_id")
-        .agg(F.collect_set("band").alias("bands"), F.max("load").alias("load"))
+        .groupBy("circle", "crowded", "doc_id", "n_shingles")
+        .agg(F.collect_set("band").alias("bands"), F.lit(0).alias("n_rare"))
     )
-    return join_summary(members, members.groupBy("hub").agg(_blocks(F.sum("load"), block_load, "blocks")), ["hub"])
+
+
+def _thinned(crowd: DataFrame, candidates: DataFrame, similarity: Similarity, block_load: int) -> DataFrame:
+    """Smaller circles that still bring together every linked pair of the crowded ones.
+
+    Order the crowd's shingles by how many of its texts hold them. A linked pair's first shared shingle is in the
+    prefix of both. If it is rare, its few holders make a circle. If it is common, so is all that the pair shares,
+    and only the members whose common shingles could carry a link on their own stay in the old circle.
+    """
+    texts = candidates.join(crowd.select("doc_id"), "doc_id", "left_semi")
+    profiles = checkpointed(_rarity_profiles(texts, similarity, most_holders=block_load // _DOCUMENT_LOAD // 2))
+    size, percent = F.col("n_shingles"), similarity.percent
+    by_rare = profiles.withColumns({"circle": F.explode("circles"), "bands": F.lit(list(range(similarity.bands)))})
+
+    # The largest set that a text can be linked with through its common shingles.
+    reach = F.floor((size - F.col("n_rare")) * (100 + percent) / percent) - size
+    able = crowd.drop("n_rare").join(profiles.where(100 * reach >= percent * size), ["doc_id", "n_shingles"])
+    limits = able.groupBy("circle").agg(F.min(size).alias("smallest"), F.max(reach).alias("farthest"))
+    by_common = join_summary(able, limits, ["circle"]).where((reach >= F.col("smallest")) & (size <= F.col("farthest")))
+    columns = ["circle", "doc_id", "n_shingles", "n_rare", "bands"]
+    return by_rare.select(columns).union(by_common.select(columns))
+
+
+def _rarity_profiles(texts: DataFrame, similarity: Similarity, most_holders: int) -> DataFrame:
+    """For each text that shares enough with the others: ``n_rare``, and the ``circles`` of its rare prefix."""
+    sets = texts.select("doc_id", over_texts(similarity.shingle_lists, F.col("text"), "array<bigint>").alias("set"))
+    text = ["doc_id", F.hash("set").alias("version"), F.size("set").cast("long").alias("n_shingles")]
+    shingles = sets.select(*text, "set").withColumn("shingle", F.explode_outer("set")).drop("set")
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.xxhash64(F.min("doc_id")).alias("circle"))
+
+    rare, size = F.col("holders") <= most_holders, F.col("n_shingles")
+    by_rarity = F.sort_array(F.collect_list(F.when(rare, F.struct("holders", "shingle", "circle"))))
+    # Shingles that no other text holds come first in the prefix, and leave this much of it.
+    prefix = (F.count("*") - F.ceil(size * similarity.percent / 100) + 1).cast("int")
+    return (
+        join_summary(shingles, counts.where("holders > 1"), ["shingle"])
+        .groupBy("doc_id", "version", size)
+        .agg(prefix.alias("prefix"), by_rarity.alias("rare"), (size - F.count_if(~rare)).alias("n_rare"))
+        .where("prefix > 0")
+        .select("doc_id", size, "n_rare", F.array_distinct(F.slice("rare.circle", 1, F.col("prefix"))).alias("circles"))
+    )
+
+
+def _with_blocks(members: DataFrame, block_load: int) -> DataFrame:
+    """Add each circle's number of ``blocks`` and its ``pivot``, the member that has least of its own."""
+    pivot = F.min(F.struct("n_rare", "doc_id"))["doc_id"].alias("pivot")
+    circles = members.groupBy("circle").agg(_blocks(F.sum(_load()), block_load, "blocks"), pivot)
+    members = members.select("circle", "doc_id", "n_shingles", "bands", F.col("doc_id").alias("label"))
+    return join_summary(members, circles, ["circle"])
 
 
 def _blocks(load: Column, block_load: int, name: str) -> Column:
@@ -94,29 +160,27 @@ def _blocks(load: Column, block_load: int, name: str) -> Column:
 
 
 def _dealt(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("hub", "doc_id"), F.col(blocks))
+    return F.pmod(F.xxhash64("circle", "doc_id"), F.col(blocks))
 
 
 def _tiles_within_blocks(members: DataFrame) -> DataFrame:
-    """Each block against itself, with the hub in all of them. For a circle of one block, this is all there is."""
+    """Each block against itself, with the pivot in all of them. For a circle of one block, this is all there is."""
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    own = F.when(F.col("doc_id") == F.col("hub"), every_block).otherwise(F.array(_dealt("blocks")))
+    own = F.when(F.col("doc_id") == F.col("pivot"), every_block).otherwise(F.array(_dealt("blocks")))
     placed = members.withColumn("block", F.explode(own))
-    return placed.withColumns({"low": F.col("block"), "high": F.col("block"), "label": F.col("doc_id")})
+    return placed.withColumns({"low": F.col("block"), "high": F.col("block")})
 
 
-def _tiles_across_blocks(members: DataFrame, links: DataFrame, block_load: int) -> DataFrame:
+def _tiles_across_blocks(members: DataFrame, block_load: int) -> DataFrame:
     """The pairs of large circles that may still connect something.
 
     The largest part of a circle that is known to be connected, its core, needs no comparing with itself. Only the
     strays meet every block, so a flood of near copies costs work in proportion to its size times its strays.
     """
-    labels = links.groupBy(F.col("node").alias("doc_id")).agg(F.min("root").alias("label"))
-    labelled = members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     cores = (
-        labelled.groupBy("hub", "label")
-        .agg(F.sum("load").alias("load"))
-        .groupBy("hub")
+        members.groupBy("circle", "label")
+        .agg(F.sum(_load()).alias("load"))
+        .groupBy("circle")
         .agg(
             F.max(F.struct("load", "label"))["label"].alias("core"),
             _blocks(F.max("load"), block_load, "core_blocks"),
@@ -127,7 +191,7 @@ def _tiles_across_blocks(members: DataFrame, links: DataFrame, block_load: int)
     in_core, strays = F.col("label") == F.col("core"), F.col("stray_blocks")
     met = F.when(in_core, strays).otherwise(strays + F.col("core_blocks"))
     return (
-        join_summary(labelled, cores, ["hub"])
+        join_summary(members, cores, ["circle"])
         .withColumn("block", F.when(in_core, strays + _dealt("core_blocks")).otherwise(_dealt("stray_blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -140,8 +204,8 @@ def _link(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> Da
         before, after = tile["label"].to_numpy(), _merged_labels(tile, similarity)
         return pa.table({"node": before[before != after], "root": after[before != after]})
 
-    rows = tiles.select("hub", "low", "high", "block", "doc_id", "label", "bands").join(candidates, "doc_id")
-    return rows.groupBy("hub", "low", "high").applyInArrow(link_tile, "node bigint, root bigint")
+    rows = tiles.select("circle", "low", "high", "block", "doc_id", "label", "bands").join(candidates, "doc_id")
+    return rows.groupBy("circle", "low", "high").applyInArrow(link_tile, "node bigint, root bigint")
 
 
 def _merged_labels(tile: pa.Table, similarity: Similarity) -> np.ndarray:

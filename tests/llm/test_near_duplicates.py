@@ -71,19 +71,30 @@ def test_the_bayesian_test_prunes_distant_pairs_and_no_close_one():
     assert similarity.survivors(batched, 0, np.arange(1, 601)).tolist() == list(range(1, 301))
 
 
-def test_a_flood_of_near_copies_makes_small_tiles_and_no_square(frame, monkeypatch):
-    dice, sizes, link = random.Random(3), [], near_duplicates._link
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """The number of rows in every tile that gets compared."""
+    sizes, link = [], near_duplicates._link
 
     def measuring(tiles, *arguments):
-        sizes.extend(row["count"] for row in tiles.groupBy("hub", "low", "high").count().collect())
+        sizes.extend(row["count"] for row in tiles.groupBy("circle", "low", "high").count().collect())
         return link(tiles, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_link", measuring)
-    original = words(dice, 200)
-    flood = frame(numbered(" ".join(edited(dice, original, 1)) for _ in range(1500)))
-    assert_rows(duplicate_groups(flood, block_load=60_000).groupBy("component_id").count(), [(0, 1500)])
-    assert max(sizes) < 150
-    assert sum(sizes) < 10 * 1500
+    return sizes
+
+
+def test_floods_of_copies_of_near_misses_and_of_one_template_make_small_tiles_and_no_square(frame, tile_sizes):
+    dice = random.Random(3)
+    copied, missed, template = (words(dice, 200) for _ in range(3))
+    texts = [edited(dice, copied, 1) for _ in range(1000)] + [edited(dice, missed, 9) for _ in range(1000)]
+    fillings = [words(dice, 40) for _ in range(500)]
+    texts += [[*template, *filling, ending] for filling in fillings for ending in ("one", "other")]
+    groups = duplicate_groups(frame(numbered(map(" ".join, texts))), block_load=60_000)
+    expected = [0] * 1000 + list(range(1000, 2000)) + [doc_id // 2 * 2 for doc_id in range(2000, 3000)]
+    assert_rows(groups.select("doc_id", "component_id"), enumerate(expected))
+    assert max(tile_sizes) < 150
+    assert sum(tile_sizes) < 10 * len(texts)
 
 
 def test_odd_repeated_and_very_long_rows_with_clashing_columns(frame):
