@@ -21,6 +21,7 @@ from barloom.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 SKETCH = "n_shingles bigint, fingerprint binary, buckets array<bigint>"
+SIGNATURE = "buckets array<bigint>, signature binary"
 # A signature is compared in this many batches of this many one-byte hashes.
 BATCHES, BATCH_SIZE = 8, 32
 
@@ -108,21 +109,25 @@ class Similarity:
     def sketches(self, texts: pa.Array) -> pa.Array:
         """Each text's ``SKETCH``: the size and 128-bit hash of its set, and its bucket in every band."""
         sets = self.shingle_sets(texts)
+        sizes, fingerprints = pa.array(map(len, sets)), pa.array(map(xxhash.xxh3_128_digest, sets))
+        columns = [sizes, fingerprints, self._buckets(sets)]
+        return pa.StructArray.from_arrays(columns, ["n_shingles", "fingerprint", "buckets"])
+
+    def signatures(self, texts: pa.Array) -> pa.Array:
+        """Each text's ``SIGNATURE``: its buckets, and one byte from each of further, independent MinHashes.
+
+        Bytes that match by chance only make the test prune less.
+        """
+        sets = self.shingle_sets(texts)
+        lowest = _min_hashes(sets, BATCHES * BATCH_SIZE, seed=2)
+        hashes = pa.array([column.tobytes() for column in (lowest >> 1).astype(np.uint8).T])
+        return pa.StructArray.from_arrays([self._buckets(sets), hashes], ["buckets", "signature"])
+
+    def _buckets(self, sets: list[np.ndarray]) -> pa.Array:
         buckets = np.arange(self.bands, dtype=np.uint64)[:, None] << np.uint64(32)
         for row in _min_hashes(sets, self.band_rows * self.bands, seed=1).reshape(self.band_rows, self.bands, -1):
             buckets = _chained(buckets, row)
-        offsets = np.arange(len(sets) + 1) * self.bands
-        columns = {
-            "n_shingles": pa.array([len(items) for items in sets], pa.int64()),
-            "fingerprint": pa.array([xxhash.xxh3_128_digest(items) for items in sets], pa.binary()),
-            "buckets": pa.ListArray.from_arrays(offsets, buckets.T.ravel().view(np.int64)),
-        }
-        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
-
-    def signatures(self, texts: pa.Array) -> pa.Array:
-        """One byte from each of further MinHashes, independent of the bands. Chance matches only prune less."""
-        lowest = _min_hashes(self.shingle_sets(texts), BATCHES * BATCH_SIZE, seed=2)
-        return pa.array([column.tobytes() for column in (lowest >> 1).astype(np.uint8).T], pa.binary())
+        return pa.ListArray.from_arrays(np.arange(len(sets) + 1) * self.bands, buckets.T.ravel().view(np.int64))
 
     def survivors(self, signatures: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
         """Those of ``others`` whose signature stays close enough to that of ``one`` through every batch."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.corpus import annotated, whole_text
-from barloom.llm.minhash import BATCH_SIZE, BATCHES, SKETCH, Similarity
+from barloom.llm.minhash import BATCH_SIZE, BATCHES, SIGNATURE, SKETCH, Similarity
 from barloom.llm.ragged import over_texts
 from barloom.llm.sieve import Sieve, with_keys, without_keys
 from barloom.operators.components import connected_components
@@ -36,15 +36,14 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), blo
     ``block_load`` is about how many shingles make a block; a task holds two blocks. It never changes the result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    sketches = checkpointed(_sketched(texts, similarity).drop("text"))
+    sketches = checkpointed(annotated(texts, over_texts(similarity.sketches, F.col("text"), SKETCH)).drop("text"))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     firsts = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     classed = join_summary(linkable, firsts, ["fingerprint"])
 
     members = checkpointed(_circles(classed.where("doc_id = first"), block_load))
-    candidates = _sketched(with_keys(texts, F.col("doc_id"), members.select("doc_id")).distinct(), similarity)
-    signature = over_texts(similarity.signatures, F.col("text"), "binary")
-    candidates = checkpointed(candidates.select("doc_id", "text", "buckets", signature.alias("signature")))
+    involved = with_keys(texts, F.col("doc_id"), members.select("doc_id")).distinct()
+    candidates = checkpointed(annotated(involved, over_texts(similarity.signatures, F.col("text"), SIGNATURE)))
 
     if not members.where("crowded").isEmpty():
         thinned = _thinned(members.where("crowded"), candidates, similarity, block_load)
@@ -75,10 +74,6 @@ def drop_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return without_keys(docs, key, affected.select("doc_id")).union(chosen)
 
 
-def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    return annotated(texts, over_texts(similarity.sketches, F.col("text"), SKETCH))
-
-
 def _relabelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Move each row's ``label``, the lowest id that it is known to reach, on to that id's root."""
     rooted = rows.join(roots.toDF("label", "root"), "label", "left")

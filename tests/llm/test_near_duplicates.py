@@ -66,7 +66,7 @@ def test_the_bayesian_test_prunes_distant_pairs_and_no_close_one():
     dice, similarity = random.Random(2), Similarity(1, 80)
     original = [f"w{n}" for n in range(450)]
     variants = [edited(dice, original, edits) for edits in [0] + [50] * 300 + [150] * 300]
-    signatures = similarity.signatures(pa.array(map(" ".join, variants))).to_pylist()
+    signatures = similarity.signatures(pa.array(map(" ".join, variants))).field("signature").to_pylist()
     batched = np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, BATCHES, BATCH_SIZE)
     assert similarity.survivors(batched, 0, np.arange(1, 601)).tolist() == list(range(1, 301))
 
