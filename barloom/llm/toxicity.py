@@ -157,7 +157,8 @@ def _sentences(sample: DataFrame) -> DataFrame:
 
     texts = sample.select("doc_id", "toxic", F.transform(F.split(whole_text(), _SENTENCE_END), readings).alias("all"))
     texts = texts.withColumns({"family": let(F.flatten("all"), lowest_hash), "length": F.size(F.flatten("all"))})
-    return texts.select("doc_id", "family", "length", "toxic", F.posexplode("all").alias("sentence", "words"))
+    # For a plain explode Spark adds a test for empty lists, and pushes it to the scan, where it splits every text.
+    return texts.select("doc_id", "family", "length", "toxic", F.posexplode_outer("all").alias("sentence", "words"))
 
 
 def _word_counts(sentences: DataFrame) -> DataFrame:
