@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.corpus import annotated, label_sample, let, matches, whole_text
-from barloom.llm.ragged import offsets_of
+from barloom.llm.ragged import offsets_of, over_batches
 from barloom.llm.string_kernel import WordMachine, fit_machine
 from barloom.operators.joins import join_summary
 from barloom.session import cached, ship_with_tasks
@@ -46,6 +46,7 @@ _INSERTED = "�"
 _COST = 5.0
 # Log-odds per unit of margin.
 _SLOPE = 4.0
+_REMEMBERED_WORDS = 200_000
 
 
 def readings(text: Column) -> Column:
@@ -91,12 +92,27 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.judge(whole_text())["score"] < threshold)
 
 
+class _Margins:
+    """A machine's margins, remembered from batch to batch of a task for a bounded number of words."""
+
+    def __init__(self, machine: WordMachine):
+        self._machine, self._words, self._margins = machine, pa.array([], pa.string()), np.empty(0)
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        words = words.cast(pa.string())
+        new = words.filter(pc.invert(pc.is_in(words, self._words)))
+        known, margins = pa.concat_arrays([self._words, new]), np.append(self._margins, self._machine.margins(new))
+        self._words, self._margins = known[:_REMEMBERED_WORDS], margins[:_REMEMBERED_WORDS]
+        return margins[pc.index_in(words, known).to_numpy()]
+
+
 def _worst(words: Column, machine: WordMachine) -> Column:
     """The worst ``word`` of a list, and the ``first`` and ``second`` highest scores among its words."""
+    remembered = _Margins(machine)
 
     def find(lists: pa.Array) -> pa.Array:
         encoded = lists.flatten().dictionary_encode()
-        margins, indices = machine.margins(encoded.dictionary), encoded.indices.to_numpy()
+        margins, indices = remembered.of(encoded.dictionary), encoded.indices.to_numpy()
         worst, highest = [None] * len(lists), np.full((2, len(lists)), -np.inf)
         for row, (start, end) in enumerate(pairwise(offsets_of(pc.list_value_length(lists).to_numpy()))):
             if start < end:
@@ -107,7 +123,7 @@ def _worst(words: Column, machine: WordMachine) -> Column:
         columns = [encoded.dictionary.take(pa.array(worst, pa.int32())), *(1 + np.tanh(_SLOPE * highest / 2)) / 2]
         return pa.StructArray.from_arrays(columns, ["word", "first", "second"])
 
-    return F.arrow_udf(find, "word string, first double, second double")(words)
+    return over_batches(find, words, "word string, first double, second double")
 
 
 def train(
