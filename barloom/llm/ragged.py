@@ -25,7 +25,14 @@ def over_batches(work: Callable[[pa.Array], pa.Array], values: Column, returns:
     settings = SparkSession.active().conf
     if settings.get(_BATCH_SETTING, None) is None:
         settings.set(_BATCH_SETTING, _BATCH_BYTES)
-    return F.arrow_udf(work, returns)(values)
+
+    def tidily(batch: pa.Array) -> pa.Array:
+        result = work(batch)
+        # Workers outlive their tasks, and would each hold on to their largest working set.
+        pa.default_memory_pool().release_unused()
+        return result
+
+    return F.arrow_udf(tidily, returns)(values)
 
 
 def over_texts(work: Callable[[pa.Array], pa.Array], text: Column, returns: str, piece_bytes: int = 1 << 20) -> Column:
