@@ -42,7 +42,7 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), blo
     classed = join_summary(linkable, firsts, ["fingerprint"])
 
     members = checkpointed(_circles(classed.where("doc_id = first"), block_load))
-    involved = with_keys(texts, F.col("doc_id"), members.select("doc_id")).distinct()
+    involved = _texts_of(members, texts).distinct()
     candidates = checkpointed(annotated(involved, over_texts(similarity.signatures, F.col("text"), SIGNATURE)))
 
     if not members.where("crowded").isEmpty():
@@ -55,7 +55,7 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), blo
     groups = _relabelled(sketches.withColumn("label", F.col("doc_id")), roots)
     if not (large := members.where("blocks > 1")).isEmpty():
         tiles = _tiles_across_blocks(_relabelled(large, roots), block_load)
-        groups = _relabelled(groups, connected_components(_link(tiles, candidates, similarity)))
+        groups = _relabelled(groups, connected_components(_link(tiles, _texts_of(large, candidates), similarity)))
     return groups.select("doc_id", "n_shingles", F.col("label").alias("component_id"))
 
 
@@ -74,6 +74,10 @@ def drop_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return without_keys(docs, key, affected.select("doc_id")).union(chosen)
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return with_keys(texts, F.col("doc_id"), members.select("doc_id"))
+
+
 def _relabelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Move each row's ``label``, the lowest id that it is known to reach, on to that id's root."""
     rooted = rows.join(roots.toDF("label", "root"), "label", "left")
@@ -108,7 +112,7 @@ def _thinned(crowd: DataFrame, candidates: DataFrame, similarity: Similarity, bl
     prefix of both. If it is rare, its few holders make a circle. If it is common, so is all that the pair shares,
     and only the members whose common shingles could carry a link on their own stay in the old circle.
     """
-    texts = candidates.join(crowd.select("doc_id"), "doc_id", "left_semi")
+    texts = _texts_of(crowd, candidates)
     profiles = checkpointed(_rarity_profiles(texts, similarity, most_holders=block_load // _DOCUMENT_LOAD // 2))
     size, percent = F.col("n_shingles"), similarity.percent
     by_rare = profiles.withColumns({"circle": F.explode("circles"), "bands": F.lit(list(range(similarity.bands)))})
