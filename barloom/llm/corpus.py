@@ -10,11 +10,11 @@ from barloom.sources.folders import Folder
 
 _WORTH_SPREADING, _ROW_GROUP_BYTES = 1 << 20, 128 << 20
 
-# A word as white space delimits it, punctuation included.
+# A word as ASCII white space delimits it, punctuation included.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-# A word of lower-cased text without ASCII punctuation: digits, a to z and everything beyond ASCII.
-BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_BARE_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word without ASCII punctuation: digits, letters and everything beyond ASCII. The separators are spelled out,
+# because Java tests a list of characters with one lookup but goes through ranges one by one.
+BARE_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,7 +45,7 @@ def bare_words(text: Column) -> Column:
 
 
 def bare_word_count(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(_BARE_WORD_IN_ANY_CASE)).cast("long")
+    return F.regexp_count(text, F.lit(BARE_WORD)).cast("long")
 
 
 def worded_lines(text: Column) -> Column:
