@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.corpus import label_sample, let, spaced_words, whole_text, worded_lines
+from barloom.llm.corpus import annotated, label_sample, let, spaced_words, whole_text, worded_lines
 from barloom.operators.joins import join_summary
 from barloom.session import checkpointed
 
@@ -63,8 +63,8 @@ def quality_scores(
     examples = examples.groupBy("doc_id", "quality").agg(F.max("features").alias("features"))
     sample = examples.dropna().toArrow().sort_by("doc_id")
     log_odds, sample_log_odds = _classifier(np.array(sample["features"].to_pylist()), sample["quality"].to_numpy())
-    judged = measured.select("doc_id", "site", F.when(F.col("features").isNotNull(), log_odds).alias("log_odds"))
-    return pool_by_site(judged, sample_log_odds)
+    judged = annotated(measured, F.struct(F.when(F.col("features").isNotNull(), log_odds).alias("log_odds")))
+    return pool_by_site(judged.drop("features"), sample_log_odds)
 
 
 def _features(text: Column) -> Column:
