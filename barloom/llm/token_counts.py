@@ -1,8 +1,8 @@
-"""Exact token counts for a SentencePiece byte-pair model, by merging whole batches of pre-tokens in step.
+"""Exact token counts for a byte-pair model, by merging whole batches of pre-tokens in step.
 
-No piece spans a word start, so a text falls into pre-tokens that merge independently. The distinct pre-tokens of a
-batch are held as one ragged array of symbols. In each step every sequence merges its own lowest-ranked pair, and a
-sequence with no pair left retires with its count.
+A text falls into pre-tokens that merge independently. The distinct pre-tokens of a batch are held as one ragged
+array of symbols. In each step every sequence merges its own lowest-ranked pair, and a sequence with no pair left
+retires with its count.
 """
 
 import heapq
@@ -13,21 +13,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from barloom.llm.corpus import whole_text
-from barloom.llm.ragged import code_points, offsets_of, over_texts, spans, strings_of, sums, utf8_of
+from barloom.llm.ragged import code_points, offsets_of, over_texts, spans, sums
+from barloom.llm.vocabularies import BYTE_LEVEL_SPLIT, Splitter, read_vocabulary
 from barloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SPACE_MARK = "▁"
 # The rank of two symbols that make no piece.
 _NEVER = 1 << 30
 # A sequence takes a step per merge, so its cost grows with the square of its length. Longer ones use a heap.
 _LONGEST_IN_STEP = 512
 _SYMBOLS_PER_BLOCK = 1 << 16
-# Texts that a model counts differently if it normalises characters or spaces, or has no byte fallback.
+# Texts whose counts show how a model normalises characters and spaces, and what it does with unknown ones.
 _PROBES = ("", " ", "a", "  two  spaces ", "tab\tand\nline", "ﬁ Ａ é", "\U0010fffd\U0010fffc")
 
 
@@ -35,62 +34,66 @@ _PROBES = ("", " ", "a", "  two  spaces ", "tab\tand\nline", "ﬁ Ａ é", "\U0
 class MergeTable:
     """The symbol of each known character, and the rank and result of each pair of symbols that makes a piece."""
 
+    split: Splitter
+    whole: pa.Array
     unknown: int
     symbol_of: np.ndarray
+    last_symbol_of: np.ndarray
     pairs: np.ndarray
     ranks: np.ndarray
     results: np.ndarray
 
     @classmethod
-    def load(cls, model_file: str) -> "MergeTable":
-        """Read a ``.model`` file. Executors receive the table with their tasks and need no copy of the file.
+    def load(cls, model_file: str, split_pattern: str = BYTE_LEVEL_SPLIT) -> "MergeTable":
+        """Read a file as ``read_vocabulary`` does. Executors receive the table with their tasks and need no copy.
 
-        It must be a byte-pair model with byte fallback that leaves text as it is. The table is checked against the
-        model's own encoder on every piece and some odd texts, and any other kind of model is refused.
+        The model must work on bytes or fall back to them, and a ``.model`` file must leave text as it is. The table
+        is checked against the model's own encoder on every piece and some odd texts, and refused if a count differs.
         """
-        model = SentencePieceProcessor(model_file=model_file)
-        special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
-        numbers = [number for number in range(len(model)) if not any(test(number) for test in special)]
-        symbols = {model.id_to_piece(number).replace(_SPACE_MARK, " "): number for number in numbers}
-        unknown = len(model)
-        characters = {ord(piece): symbol for piece, symbol in symbols.items() if len(piece) == 1}
-        symbol_of = np.full(max(characters) + 2, unknown, np.int32)
-        symbol_of[list(characters)] = list(characters.values())
+        vocabulary = read_vocabulary(model_file, split_pattern)
+        symbols = {piece: symbol for symbol, piece in enumerate(vocabulary.pieces)}
+        unknown, characters = len(symbols), [piece for piece in symbols if len(piece) == 1]
+
+        def by_code_point(suffix: str) -> np.ndarray:
+            found = np.full(ord(max(characters)) + 2, unknown, np.int32)
+            found[list(map(ord, characters))] = [symbols.get(character + suffix, unknown) for character in characters]
+            return found
 
         merges = sorted(
-            (symbols[piece[:cut]] * (unknown + 1) + symbols[piece[cut:]], symbol)
-            for piece, symbol in symbols.items()
-            for cut in range(1, len(piece))
-            if piece[:cut] in symbols and piece[cut:] in symbols
+            (symbols[left] * (unknown + 1) + symbols[right], rank, symbols[left + right])
+            for (left, right), rank in vocabulary.ranks.items()
+        )
+        pairs, ranks, results = map(np.array, zip(*merges))
+        table = cls(
+            split=vocabulary.split,
+            whole=pa.array(list(vocabulary.whole), pa.large_string()),
+            unknown=unknown,
+            symbol_of=by_code_point(""),
+            last_symbol_of=by_code_point(vocabulary.word_end),
+            pairs=pairs,
+            ranks=np.unique(ranks, return_inverse=True)[1],
+            results=results,
         )
-        pairs, results = np.array(merges).T.copy()
-        ranks = np.unique([-model.get_score(number) for number in range(unknown)], return_inverse=True)[1]
-        table = cls(unknown, symbol_of, pairs, ranks[results], results)
 
         probes = [*_PROBES, *symbols]
-        if table.count(pa.array(probes)).to_pylist() != list(map(len, model.encode(probes, num_threads=1))):
-            raise ValueError(f"{model_file} is not a byte-pair model with byte fallback that leaves text unchanged.")
+        if table.count(pa.array(probes)).to_pylist() != [len(vocabulary.encode(probe)) for probe in probes]:
+            raise ValueError(f"The encoder of {model_file} does more than split text and merge pairs.")
         return table
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
-        texts = pc.replace_substring(texts.cast(pa.string()), _SPACE_MARK, " ")
-        utf8, offsets = utf8_of(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, "")))
-        space = np.frombuffer(utf8, np.uint8) == ord(" ")
-        is_cut = np.zeros(len(space) + 1, bool)
-        is_cut[1:-1] = space[1:] & ~space[:-1]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
-        encoded = strings_of(utf8, cuts).dictionary_encode()
+        pre_tokens, offsets = self.split(texts)
+        encoded = pre_tokens.dictionary_encode()
         counts = np.zeros(len(encoded.dictionary), np.int64)
         for block in spans(pc.binary_length(encoded.dictionary).to_numpy(), _SYMBOLS_PER_BLOCK):
             counts[block] = self._count_pre_tokens(encoded.dictionary[block])
-        return pa.array(sums(counts[encoded.indices.to_numpy()], np.searchsorted(cuts, offsets)))
+        counts[pc.is_in(encoded.dictionary, self.whole).to_numpy(zero_copy_only=False)] = 1
+        return pa.array(sums(counts[encoded.indices.to_numpy()], offsets))
 
     def _count_pre_tokens(self, pre_tokens: pa.Array) -> np.ndarray:
         codes, lengths = code_points(pre_tokens)
         symbols, offsets = self.symbol_of.take(codes, mode="clip").astype(np.int64), offsets_of(lengths)
+        symbols[offsets[1:] - 1] = self.last_symbol_of.take(codes[offsets[1:] - 1], mode="clip")
         # An unknown character never merges, and ends up as one token for each of its bytes.
         further_bytes = (codes > 0x7F).astype(np.int64) + (codes > 0x7FF) + (codes > 0xFFFF)
         counts = sums(further_bytes * (symbols == self.unknown), offsets)
@@ -156,8 +159,9 @@ class MergeTable:
 def with_token_counts(docs: DataFrame, table: MergeTable) -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole text, without begin, end or other special tokens.
 
-    A null or empty text has 0 of both, and the strings of special tokens are ordinary text. Each row is counted on
-    its own, repeated or not. Columns of those two names are replaced.
+    A null or empty text has 0 of both. The string of a special token is one token under a ``.json`` model and
+    ordinary text under the others. Each row is counted on its own, repeated or not. Columns of those two names are
+    replaced.
     """
     n_tokens = over_texts(table.count, whole_text(), "bigint", piece_bytes=8 << 20)
     return docs.withColumns({"n_bytes": F.octet_length(whole_text()).cast("long"), "n_tokens": n_tokens})

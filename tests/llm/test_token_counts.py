@@ -1,20 +1,29 @@
 """Token counts, against the model's own encoder."""
 
+import base64
 import os
 import random
+from collections.abc import Callable
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from barloom.llm import jobs, token_counts
 from barloom.llm.token_counts import MergeTable
+from barloom.llm.vocabularies import BYTE_LEVEL_SPLIT
 from tests.llm.texts import WORDLESS, document, numbered, prose
 from tests.support import assert_rows
 
 FRAGMENTS = [*" ▁\n\r\t\x00aet.;é中😀\U0010fffd", "  ", " " * 17, "the", "ing", "<s>", "</s>", "<unk>", "<0x41>", "2024"]
+BYTE_LEVEL_FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
+# A vocabulary and its merges that drop every other character.
+ONE_MERGE = ({"a": 0, "aa": 1}, [("a", "a")])
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +64,35 @@ def test_the_job_matches_the_encoder_on_the_sample(spark, sample, encode):
     docs = pq.read_table(f"{sample}/documents.parquet").to_pylist()
     counts = [(doc["doc_id"], len(doc["text"].encode()), len(encode(doc["text"]))) for doc in docs]
     assert_rows(jobs.document_token_counts(spark, sample), [(*row, row[2] > 4096) for row in counts])
+
+
+def library_encoder(model_file: Path) -> Callable[[str], list[int]]:
+    if model_file.suffix == ".json":
+        tokenizer = Tokenizer.from_file(str(model_file))
+        return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    fields = model_file.read_bytes().split()
+    ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
+    return tiktoken.Encoding("test", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
+@pytest.mark.parametrize("name", BYTE_LEVEL_FILES)
+def test_byte_level_vocabularies_match_their_libraries(spark, corpus, name):
+    model_file, dice = Path(os.environ["TOKENIZER_DIR"], name), random.Random(3)
+    fragments = [*FRAGMENTS, "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "e\u0301", "İ", "\x1c", "\xa0"]
+    texts = ["".join(dice.choices(fragments, k=dice.randrange(30))) for _ in range(2000)]
+    texts += [*WORDLESS, prose(dice, 20_000), "ab" * 2_000]
+    counted = jobs.document_token_counts(spark, corpus(documents=numbered(texts)), str(model_file))
+    encode = library_encoder(model_file)
+    assert_rows(counted.select("doc_id", "n_tokens"), enumerate(len(encode(text or "")) for text in texts))
+
+
+def test_models_that_merging_cannot_count_are_refused(tmp_path):
+    refusals = {"not a byte-pair": models.WordLevel({"a": 0}, "a"), "does more": models.BPE(*ONE_MERGE)}
+    for reason, model in refusals.items():
+        tokenizer = Tokenizer(model)
+        tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+        tokenizer.save(str(tmp_path / "model.json"))
+        with pytest.raises(ValueError, match=reason):
+            MergeTable.load(str(tmp_path / "model.json"))
+    with pytest.raises(ValueError, match="tiktoken"):
+        MergeTable.load("vocabulary.txt")
