@@ -5,6 +5,7 @@ card number with and without spaces, or a date in two orders, stay recognisably
 """
 
 import datetime
+import ipaddress
 import re
 import string
 from collections.abc import Callable, Iterable
@@ -16,6 +17,9 @@ from barloom.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _CLASSES = {char: chars for chars in (string.digits, string.ascii_lowercase) for char in chars}
+_HEX_CLASSES = {char: chars for chars in (string.digits, "abcdef") for char in chars}
+_MONTHS = "january february march april may june july august september october november december".split()
+_MONTH_NUMBERS = {name: number for number, month in enumerate(_MONTHS, 1) for name in (month, month[:3])}
 _DAYS = range(datetime.date(1900, 1, 1).toordinal(), datetime.date(2100, 1, 1).toordinal())
 # The values of an address's octet, by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
@@ -91,20 +95,49 @@ def _address(found: re.Match, cipher: Feistel) -> str | None:
     return _numbers(found, [_OCTETS[len(octet)] for octet in found.groups()], cipher, "ip")
 
 
+def _long_address(found: re.Match, cipher: Feistel) -> str | None:
+    """An IPv6 address keeps its first group and its zero groups, so that it can be shortened as before."""
+    try:
+        groups = ipaddress.IPv6Address(found[0]).exploded.split(":")[1:]
+    except ValueError:
+        return None
+    groups = [group.lstrip("0") for group in groups]
+    choices = [_HEX_CLASSES[char].lstrip("" if at else "0") for group in groups for at, char in enumerate(group)]
+    digits = iter(cipher.permute_items("".join(groups), choices, "ipv6"))
+    return re.sub("(:0*)([^:]*)", lambda group: group[1] + _dressed(digits, group[2]), found[0])
+
+
 def _social(found: re.Match, cipher: Feistel) -> str | None:
     return _numbers(found, list(_SOCIAL_PARTS), cipher, "ssn")
 
 
 def _date(found: re.Match, cipher: Feistel) -> str | None:
+    """Some notations, such as a one-digit day or a month's full name, have room for only some dates.
+
+    The permutation is then followed on to the first date that fits, which may not be the one other notations get.
+    """
     parts = found.groupdict()
+    numbers = {name: _MONTH_NUMBERS.get(part.lower()) or int(part) for name, part in parts.items()}
     try:
-        day = datetime.date(**{name: int(part) for name, part in parts.items()}).toordinal()
+        day = datetime.date(**numbers).toordinal()
     except ValueError:
         return None
     if day not in _DAYS:
         return None
-    other = datetime.date.fromordinal(cipher.permute_items([day], [_DAYS], "date")[0])
-    return _dressed("".join(str(getattr(other, name)).zfill(len(part)) for name, part in parts.items()), found[0])
+    while True:
+        (day,) = cipher.permute_items([day], [_DAYS], "date")
+        other = [_date_part(getattr(datetime.date.fromordinal(day), name), part) for name, part in parts.items()]
+        if list(map(len, other)) == list(map(len, parts.values())):
+            pseudonym = _dressed("".join(other), found[0])
+            if found.re.fullmatch(pseudonym):
+                return pseudonym
+
+
+def _date_part(number: int, like: str) -> str:
+    if like.isdigit():
+        return str(number).zfill(len(like))
+    month = _MONTHS[number - 1]
+    return month[:3] if len(like) == 3 else month
 
 
 class Format(NamedTuple):
@@ -121,6 +154,12 @@ def _alone(pattern: str, end: str = r"(?!\w|[.-]\d)") -> re.Pattern:
 
 
 _YEAR, _MONTH, _DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d)", r"(?P<day>\d\d)"
+_ANY_MONTH, _ANY_DAY = r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
+_MONTH_NAME = f"(?P<month>(?i:{'|'.join(_MONTH_NUMBERS)}))"
+# Between slashes the month comes first, unless the first number can only be a day.
+_LATE_DAY = r"(?P<day>1[3-9]|[23]\d)"
+# Only addresses that are routed globally, which also leaves alone slices such as 1::2.
+_IPV6 = r"(?<![\w:])[23][0-9a-fA-F]{3}(?::[0-9a-fA-F]{0,4}){1,6}:[0-9a-fA-F]{1,4}(?!\w|[:.][0-9a-fA-F])"
 _EMAIL = r"(?<![\w.%+-])(?P<name>[\w.%+-]{1,64})@(?P<domain>(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24})"
 
 # Where matches overlap, the earlier format wins.
@@ -129,10 +168,14 @@ FORMATS = (
     Format("iban", _alone(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"), _iban),
     Format("card", _alone(r"(?<!\+)(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))"), _card),
     Format("ip", _alone(r"(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})"), _address),
+    Format("ip", re.compile(_IPV6, re.ASCII), _long_address),
     Format("ssn", _alone(r"(\d{3})-(\d\d)-(\d{4})"), _social),
     Format("date", _alone(f"{_YEAR}[-/.]{_MONTH}[-/.]{_DAY}", end=r"(?:(?=T\d)|(?!\w|[.-]\d))"), _date),
-    Format("date", _alone(rf"{_DAY}\.{_MONTH}\.{_YEAR}"), _date),
-    Format("date", _alone(f"{_MONTH}/{_DAY}/{_YEAR}"), _date),
+    Format("date", _alone(rf"{_ANY_DAY}\.{_ANY_MONTH}\.{_YEAR}"), _date),
+    Format("date", _alone(f"{_ANY_MONTH}/{_ANY_DAY}/{_YEAR}"), _date),
+    Format("date", _alone(f"{_LATE_DAY}/{_ANY_MONTH}/{_YEAR}"), _date),
+    Format("date", _alone(f"{_ANY_DAY}[ -]{_MONTH_NAME}[ -]{_YEAR}"), _date),
+    Format("date", _alone(rf"{_MONTH_NAME}\.? {_ANY_DAY},? {_YEAR}"), _date),
     Format("phone", _alone(r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}"), _phone),
     Format("phone", _alone(r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\) ?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}"), _phone),
 )

@@ -1,6 +1,8 @@
 """Keyed pseudonyms. All personal data and keys here are made up for the tests."""
 
+import datetime
 import re
+from ipaddress import IPv6Address
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,13 +20,20 @@ VALUES = {
     "4111 1111 1111 1111": "card",
     "378282246310005": "card",
     "203.0.113.25": "ip",
+    "2001:db8:85a3::8A2E:370:7334": "ip",
     "219-09-9999": "ssn",
     "2020-02-29": "date",
     "31.12.1999": "date",
+    "31/12/1999": "date",
+    "3/4/1985": "date",
+    "7 September 1961": "date",
+    "March 3, 1985": "date",
+    "09-DEC-2004": "date",
     "+1 (414) 555-0134": "phone",
     "+49 30 1234 5678": "phone",
 }
 INVALID = ["4111111111111112", "DE00370400440532013000", "300.1.1.1", "1.2.3.4.5", "2021-02-29", "666-12-3456", "v2.0"]
+INVALID += ["31/13/1999", "February 30, 2001", "March 1985", "items[1::2]", "2001:db8::1::2", "2021:03:10"]
 
 
 def rewritten(frame, texts: list[str], key: str = "key", **options) -> list[str]:
@@ -60,6 +69,21 @@ def test_equal_values_stay_linked_across_documents_and_notations_but_not_keys(fr
     assert rewritten(frame, texts, "another key")[0] != card
 
 
+@pytest.mark.parametrize("notation", ["{0:%d/%m/%Y}", "{0.month}/{0.day}/{0.year}", "{0:%B} {0.day}, {0.year}"])
+def test_no_two_dates_of_a_notation_share_a_pseudonym(frame, notation):
+    dates = [notation.format(datetime.date(2000, 1, 1) + datetime.timedelta(days)) for days in range(366)]
+    pseudonyms = rewritten(frame, dates)
+    assert len(set(pseudonyms)) == len(dates)
+    assert sum(map(str.__eq__, pseudonyms, dates)) <= 1
+    assert rewritten(frame, pseudonyms, restore=True) == dates
+
+
+def test_a_long_address_stays_linked_with_its_shortened_form(frame):
+    address = IPv6Address("2001:db8::a0:1f")
+    short, full = map(IPv6Address, rewritten(frame, [address.compressed, address.exploded]))
+    assert short == full != address
+
+
 def test_invalid_values_and_unwanted_kinds_are_left_alone(frame):
     assert rewritten(frame, INVALID) == INVALID
     assert rewritten(frame, ["2020-02-29"], kinds=["card"]) == ["2020-02-29"]
