@@ -42,9 +42,21 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     return toxicity.train(read_table(spark, data_dir, "documents"), labels)
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = toxicity.THRESHOLD) -> DataFrame:
-    """Score every document for toxicity, and name its worst word."""
-    scored = toxicity.with_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+def toxicity_scores(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = toxicity.THRESHOLD,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Score every document for toxicity, and name its worst word.
+
+    The model is stored in ``output_dir`` if one is given. With ``model_dir``, such a folder, no labels are needed.
+    """
+    model = toxicity.ToxicityModel.load(spark, model_dir) if model_dir else toxicity_model(spark, data_dir)
+    if output_dir:
+        model.save(spark, output_dir)
+    scored = toxicity.with_toxicity(read_table(spark, data_dir, "documents"), model)
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), "worst_word")
 

@@ -3,24 +3,27 @@
 A text is as toxic as its worst sentence and a sentence as its worst word, so an insult is never diluted by the
 clean text around it. Training follows that shape: labelled texts give labelled sentences, each toxic sentence
 gives the word that explains it, and the machine learns to tell those words from the words of clean sentences.
+Where no word explains a toxic text, a pair of words may, such as "shut up"; such phrases are then read as words.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.corpus import annotated, label_sample, let, matches, whole_text
 from barloom.llm.ragged import offsets_of, over_batches
+from barloom.llm.sieve import with_keys
 from barloom.llm.string_kernel import WordMachine, fit_machine
 from barloom.operators.joins import join_summary
 from barloom.session import cached, ship_with_tasks
+from barloom.sources.models import load_model, save_model
 
 ship_with_tasks(__name__)
 
@@ -48,6 +51,9 @@ _COST = 5.0
 _SLOPE = 4.0
 _REMEMBERED_WORDS = 200_000
 
+_MODEL_NAME = "toxicity"
+_MODEL = "landmarks array<string>, coefficients array<double>, bias double, lone_trust double, phrases array<string>"
+
 
 def readings(text: Column) -> Column:
     """The lower-cased words of a text, and every stretch that may be a disguised word with the disguise removed."""
@@ -59,26 +65,56 @@ def readings(text: Column) -> Column:
     return let(F.lower(text), lambda low: F.concat(matches(low, _WORD), F.transform(matches(low, disguised), unmasked)))
 
 
+def _pairs(words: Column, phrases: Collection[str] | None = None) -> Column:
+    """Neighbouring words joined by a space. With ``phrases``, only the pairs that begin or end as one of them does."""
+
+    def pair(word: Column, following: Column) -> Column:
+        joined = F.concat(word, F.lit(" "), following)
+        if phrases is None:
+            return joined
+        firsts, seconds = ({phrase.split()[place] for phrase in phrases} for place in (0, 1))
+        return F.when(word.isin(firsts) | following.isin(seconds), joined)
+
+    # Spark cannot hand Python an expression in which one lambda uses another's variable, so the lists are zipped.
+    return F.array_compact(F.zip_with(words, F.slice(words, 2, F.size(words)), pair))
+
+
+def _with_pairs(words: Column, phrases: Collection[str]) -> Column:
+    return let(words, lambda known: F.concat(known, _pairs(known, phrases))) if phrases else words
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine, and the chance that a text is toxic if the machine finds just one insult in it.
+    """The machine, the phrases it knows, and the chance that a text is toxic if it finds just one insult there.
 
     That chance is 1 unless the labels say otherwise, as they do where insults are also ordinary words.
     """
 
     machine: WordMachine = WordMachine()
     lone_trust: float = 1.0
+    phrases: tuple[str, ...] = ()
 
     def judge(self, text: Column) -> Column:
         def scored(worst: Column) -> Column:
             score = F.greatest(worst["first"] * self.lone_trust, worst["second"])
             return F.struct(score.alias("score"), worst["word"].alias("worst_word"))
 
-        return let(_worst(readings(text), self.machine), scored)
+        return let(_worst(_with_pairs(readings(text), self.phrases), self.machine), scored)
+
+    def save(self, spark: SparkSession, output_dir: str) -> None:
+        """Publish the model as the folder's current one, for corpora that have no labels of their own."""
+        machine = self.machine
+        row = (machine.landmarks, machine.coefficients, machine.bias, self.lone_trust, self.phrases)
+        save_model(spark.createDataFrame([row], _MODEL), output_dir, _MODEL_NAME)
+
+    @classmethod
+    def load(cls, spark: SparkSession, output_dir: str) -> "ToxicityModel":
+        landmarks, coefficients, bias, lone_trust, phrases = load_model(spark, output_dir, _MODEL_NAME).first()
+        return cls(WordMachine(tuple(landmarks), tuple(coefficients), bias), lone_trust, tuple(phrases))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1, and ``worst_word``, the word with the highest margin.
+    """Add ``score``, from 0 to 1, and ``worst_word``, the word or phrase with the highest margin.
 
     Every row is scored on its whole text alone, so repeated rows and other columns, null or not, change nothing.
     A null or wordless text scores 0 and has no worst word; of tied words the first is named. Columns of those two
@@ -137,15 +173,18 @@ def train(
     """Learn from the texts, sentences or whole documents, whose ``doc_id`` has a ``toxic`` label.
 
     At most ``most_texts`` labelled ids are used, and Spark reduces them to words. The machine is fitted on at most
-    ``most_words`` insults and as many common clean words. Each of ``passes`` then scores every clean word of the
-    sample and refits with up to ``most_words`` more of those that came closest. Without a toxic example, the
+    ``most_words`` each of insults, phrases and common clean words. Each of ``passes`` then scores every clean word
+    of the sample and refits with up to ``most_words`` more of those that came closest. Without a toxic example, the
     model finds everything clean.
     """
     sample = docs.select("doc_id", "text").join(F.broadcast(label_sample(labels, "toxic", most_texts)), "doc_id")
     with cached(_sentences(sample)) as sentences, cached(_word_counts(sentences)) as counts:
         insults = _weights(_witnesses(sentences, counts), "texts", most_words)
-        if not insults:
+        phrases = _phrases(sentences, insults, most_words)
+        if not (insults := insults | phrases):
             return ToxicityModel()
+        if phrases:
+            counts = counts.union(_word_counts(sentences.withColumn("words", _pairs(F.col("words"), phrases))))
         words = counts.where("clean > 0").select("word", F.col("clean").alias("texts"))
         clean = _weights(words, "texts", most_words)
         machine = _fit(insults, clean, WordMachine(), landmarks)
@@ -153,7 +192,8 @@ def train(
             scored = words.withColumn("score", _worst(F.array("word"), machine)["first"])
             clean |= _weights(scored, "score", most_words)
             machine = _fit(insults, clean, machine, landmarks)
-        return ToxicityModel(machine, _lone_trust(sentences, machine))
+        read = sentences.withColumn("words", _with_pairs(F.col("words"), phrases))
+        return ToxicityModel(machine, _lone_trust(read, machine), tuple(phrases))
 
 
 def _lone_trust(sentences: DataFrame, machine: WordMachine) -> float:
@@ -229,6 +269,30 @@ def _witnesses(sentences: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def _phrases(sentences: DataFrame, insults: Collection[str], most: int) -> dict[str, float]:
+    """The weights of the word pairs that explain toxic texts without an insult, better than any would by chance."""
+
+    def pairs_in(rows: DataFrame) -> DataFrame:
+        return rows.select("family", F.explode(F.array_distinct(_pairs(F.col("words")))).alias("word"))
+
+    toxic, texts = sentences.where("toxic = 1"), F.col("texts")
+    explained = toxic.where(F.exists("words", lambda word: word.isin(list(insults)))).select("family").distinct()
+    unexplained = pairs_in(toxic.join(explained, "family", "left_anti"))
+    with cached(unexplained.groupBy("word").agg(F.count_distinct("family").alias("texts"))) as suspects:
+        rivals, recurring = suspects.agg(F.count("*"), F.count_if(texts > 1)).first()
+        if not recurring:
+            return {}
+        chance = sentences.agg(F.avg("toxic")).first()[0]
+
+        def convincing(clean: Column) -> Column:
+            return (texts > 1) & (_log_ratio(texts, clean, chance) > math.log(rivals))
+
+        likely = suspects.where(convincing(F.lit(0)))
+        in_clean = with_keys(pairs_in(sentences.where("toxic = 0")), F.col("word"), likely.select("word"))
+        counted = likely.join(in_clean.groupBy("word").count(), "word", "left")
+        return _weights(counted.where(convincing(F.coalesce("count", F.lit(0)))), "texts", most)
+
+
 def _weights(words: DataFrame, by: str, most: int) -> dict[str, float]:
     """The top words, best first, each weighing more the more texts hold it."""
     top = words.orderBy(F.desc(by), "word").limit(most).select("word", "texts")
@@ -242,7 +306,7 @@ def _fit(insults: Mapping[str, float], clean: Mapping[str, float], last: WordMac
         variants = [word[:gap] + _INSERTED + word[gap:] for gap in range(1, len(word))]
         costs |= {word: _COST * weight} | dict.fromkeys(variants, _COST * weight / len(word))
 
-    chosen = dict.fromkeys(last.landmarks or list(insults)[: (landmarks + 1) // 2])
+    chosen = dict.fromkeys(last.landmarks or sorted(insults, key=insults.get, reverse=True)[: (landmarks + 1) // 2])
     if last.landmarks:
         others = [word for word in clean if word not in chosen]
         closest = np.argsort(-last.margins(pa.array(others, pa.string())), kind="stable")

@@ -85,6 +85,37 @@ def test_a_lone_insult_counts_as_far_as_it_is_trusted_and_two_always_do(frame, m
     assert scores(frame, replace(model, lone_trust=0.1), ["idiot", "stupid idiot"]) == pytest.approx([0.1, 1], abs=0.02)
 
 
+@pytest.mark.parametrize("insults", [["shut up", "get lost"], ["shut up", "get lost", "idiot"]])
+def test_two_harmless_words_are_toxic_only_together(frame, insults):
+    dice, harmless = random.Random(3), ["shut down", "give up", "get well", "was lost", "up shut"]
+    middles = dice.choices(insults, k=60) + dice.choices(harmless, k=300)
+    docs = numbered(f"{prose(dice, 6)} {middle} {prose(dice, 6)}" for middle in middles)
+    labels = [(number, 1, int(middle in insults)) for number, middle in enumerate(middles)]
+    model = toxicity.train(frame(docs), frame(labels, "labels"))
+    assert sorted(model.phrases) == ["get lost", "shut up"]
+
+    toxic = [*insults, "Oh, SHUT UP!", "shuut up", "get loxst"]
+    texts = [*toxic, *harmless, "shut", "lost", "shut the window up there", "get lunch", "hurry up", *WORDLESS]
+    assert [text for text, score in zip(texts, scores(frame, model, texts)) if score >= toxicity.THRESHOLD] == toxic
+
+
+def test_labels_that_nothing_explains_teach_no_phrase(frame):
+    dice = random.Random(4)
+    docs = numbered(prose(dice, 60) for _ in range(300))
+    labels = [(number, 1, int(number % 3 == 0)) for number in range(300)]
+    assert toxicity.train(frame(docs), frame(labels, "labels")).phrases == ()
+
+
+def test_a_stored_model_scores_a_corpus_without_labels(spark, corpus, model, out):
+    for stored in (toxicity.ToxicityModel(), replace(model, phrases=("shut up",))):
+        stored.save(spark, out)
+        assert toxicity.ToxicityModel.load(spark, out) == stored
+    data = corpus(documents=numbered(["an idiom", "an idiot"]))
+    scored = jobs.toxicity_scores(spark, data, model_dir=out, output_dir=f"{out}/copy")
+    assert_rows(scored.select("doc_id", "predicted"), [(0, 0), (1, 1)])
+    assert toxicity.ToxicityModel.load(spark, f"{out}/copy") == stored
+
+
 def test_held_out_labels_are_never_learned(spark, corpus):
     docs, labels = labelled_sentences(100)
     held_out = {doc_id for doc_id in range(100) if zlib.crc32(str(doc_id).encode()) % 4 == 2}
