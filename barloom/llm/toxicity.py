@@ -277,7 +277,7 @@ def _phrases(sentences: DataFrame, insults: Collection[str], most: int) -> dict[
 
     toxic, texts = sentences.where("toxic = 1"), F.col("texts")
     explained = toxic.where(F.exists("words", lambda word: word.isin(list(insults)))).select("family").distinct()
-    unexplained = pairs_in(toxic.join(explained, "family", "left_anti"))
+    unexplained = pairs_in(join_summary(toxic, explained, ["family"], "left_anti"))
     with cached(unexplained.groupBy("word").agg(F.count_distinct("family").alias("texts"))) as suspects:
         rivals, recurring = suspects.agg(F.count("*"), F.count_if(texts > 1)).first()
         if not recurring:
