@@ -40,23 +40,20 @@ def _ranged_bars(day_bars: DataFrame) -> DataFrame:
 def trailing_extremes(day_bars: DataFrame, span: int = 250) -> DataFrame:
     """The high and low of each bar's last ``span`` bars, their latest dates and the close's distance.
 
-    Spark rescans a sliding frame for every row. Here the history is cut into blocks of ``span`` bars instead
-    (van Herk's method): any span is the tail of one block plus the head of the next, and both are running
-    maxima, so the cost per bar does not depend on the span.
+    Spark rescans a sliding frame for every row. Here each step joins the extremes of two stretches instead,
+    doubling the bars covered; the last two may overlap. All steps look back in day order, so a task sorts its
+    bars once and each step holds only one code's history.
     """
     marks = {
         "high": F.struct(F.col("high_price").alias("price"), "dt"),
         "low": F.struct((-F.col("low_price")).alias("price"), "dt"),
     }
-    block = Window.partitionBy("stock_code", "block").rowsBetween(Window.unboundedPreceding, 0)
-    bars = (
-        _ranged_bars(day_bars)
-        .withColumns({"bar_no": F.row_number().over(in_day_order()), **marks})
-        .withColumn("block", F.ceil(F.col("bar_no") / span))
-        .withColumns({f"{name}_head": F.max(name).over(block.orderBy("bar_no")) for name in marks})
-        .withColumns({f"{name}_tail": F.max(name).over(block.orderBy(F.desc("bar_no"))) for name in marks})
-        .withColumns({name: F.greatest(f"{name}_head", previous(f"{name}_tail", span - 1)) for name in marks})
-    )
+    bars = _ranged_bars(day_bars).withColumn("bar_no", F.row_number().over(in_day_order())).withColumns(marks)
+    covered = 1
+    while covered < span:
+        step = min(covered, span - covered)
+        bars = bars.withColumns({name: F.greatest(name, previous(name, step)) for name in marks})
+        covered += step
     high, low, close = F.col("high.price"), -F.col("low.price"), F.col("close_price")
     return bars.select(
         *DAY,

@@ -50,6 +50,16 @@ def test_trailing_extremes_equal_a_rescan_and_prefer_the_latest_date(bars, span)
     assert_rows(extremes.select("dt", "high_dt", "low_dt"), expected)
 
 
+@pytest.mark.parametrize("span", [3, 8, 9, 250])
+def test_an_extreme_counts_for_exactly_one_span(bars, span):
+    stored = rows.history("A", [9, 1, *[5] * span])
+    high_days, low_days = [0] * span + [span, span + 1], [0, *[1] * span, span + 1]
+    assert_rows(
+        indicators.trailing_extremes(bars(stored), span).select("dt", "bars_used", "high_dt", "low_dt"),
+        [(dt_of(day), min(day + 1, span), dt_of(high_days[day]), dt_of(low_days[day])) for day in range(span + 2)],
+    )
+
+
 def test_the_worst_drawdown_takes_the_latest_peak_and_the_earliest_trough(bars):
     stored = rows.history("A", [10, 8, 10, 5, 20, 10]) + rows.history("rises", [1, 2]) + rows.history("down", [4, 3])
     assert_rows(

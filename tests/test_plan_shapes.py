@@ -64,6 +64,11 @@ def test_top_lists_are_cut_before_their_shuffle(large, sample, job):
     assert re.search(r"row_number\(\), [12]0, Partial", plan_of(job(large, sample)))
 
 
+def test_trailing_extremes_sort_the_bars_once(large, sample):
+    # Every sort holds all of a task's bars, and the sorts of one stage hold them at the same time.
+    assert plan_of(technicals.high_low_250(large, sample)).count("Sort [") == 1
+
+
 def test_filters_and_column_choice_reach_the_scan(large, sample):
     plan = plan_of(technicals.max_drawdown(large, sample))
     assert "GreaterThan(close_price,0)" in plan
