@@ -6,34 +6,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barloom.functions.batches import over_batches
 from barloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
-
-
-def over_batches(work: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
-    """Apply ``work`` to Arrow batches of the values.
-
-    Batches live outside the heap, on both sides, and Spark's default size lets long texts take hundreds of
-    megabytes per task. Unless the session has chosen a size, this sets a smaller one.
-    """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
-
-    def tidily(batch: pa.Array) -> pa.Array:
-        result = work(batch)
-        # Workers outlive their tasks, and would each hold on to their largest working set.
-        pa.default_memory_pool().release_unused()
-        return result
-
-    return F.arrow_udf(tidily, returns)(values)
-
 
 def over_texts(work: Callable[[pa.Array], pa.Array], text: Column, returns: str, piece_bytes: int = 1 << 20) -> Column:
     """Apply ``work`` to the texts, about ``piece_bytes`` at a time so that its memory does not follow the batch."""

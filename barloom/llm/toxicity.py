@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barloom.functions.batches import over_batches
 from barloom.llm.corpus import annotated, label_sample, let, matches, whole_text
-from barloom.llm.ragged import offsets_of, over_batches
+from barloom.llm.ragged import offsets_of
 from barloom.llm.sieve import with_keys
 from barloom.llm.string_kernel import WordMachine, fit_machine
 from barloom.operators.joins import join_summary
