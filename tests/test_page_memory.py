@@ -52,3 +52,9 @@ def test_headings_are_read_a_few_pages_at_a_time(spark, long_pages, most_held):
     headings = disclosures.statement_headings(spark, long_pages).where("url LIKE 'long%'")
     assert_rows(headings, [(f"long{n}", "ok", "재무상태표", "(단위 : 천원)", 2) for n in range(LONG_PAGES)])
     assert most_held() < MOST_HELD
+
+
+def test_company_years_are_read_a_few_pages_at_a_time(spark, long_pages, most_held, out):
+    years = disclosures.company_year_financials(spark, long_pages, out).select("rcp_no", "equity")
+    assert_rows(years, [("1", 50_000), ("3", 100_000), ("4", -40_000), ("5", 250_000), ("7", 25_000)])
+    assert most_held() < MOST_HELD
