@@ -58,3 +58,9 @@ def test_company_years_are_read_a_few_pages_at_a_time(spark, long_pages, most_he
     years = disclosures.company_year_financials(spark, long_pages, out).select("rcp_no", "equity")
     assert_rows(years, [("1", 50_000), ("3", 100_000), ("4", -40_000), ("5", 250_000), ("7", 25_000)])
     assert most_held() < MOST_HELD
+
+
+def test_the_panel_reads_its_reports_a_few_pages_at_a_time(spark, long_pages, most_held, out):
+    panel = disclosures.daily_fundamentals_panel(spark, long_pages, out).select("dt", "equity")
+    assert_rows(panel, [("20200101", 50_000), ("20200102", 50_000), ("20200103", 100_000)])
+    assert most_held() < MOST_HELD
