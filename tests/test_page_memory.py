@@ -64,3 +64,9 @@ def test_the_panel_reads_its_reports_a_few_pages_at_a_time(spark, long_pages, mo
     panel = disclosures.daily_fundamentals_panel(spark, long_pages, out).select("dt", "equity")
     assert_rows(panel, [("20200101", 50_000), ("20200102", 50_000), ("20200103", 100_000)])
     assert most_held() < MOST_HELD
+
+
+def test_account_lines_are_read_a_few_pages_at_a_time_and_stay_with_their_page(spark, long_pages, most_held):
+    cash = disclosures.statement_account_mapping(spark, long_pages).where("account = 'cash'")
+    assert_rows(cash.select("url", "amount_won"), [(f"long{n}", n * 1000) for n in range(LONG_PAGES)])
+    assert most_held() < MOST_HELD
