@@ -11,17 +11,23 @@ from barloom.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+# The size last set here, which tells it from a size that the session has chosen.
+_OWN_SETTING = "spark.barloom.arrow.lastBytesPerBatch"
 
 
-def over_batches(work: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
+def over_batches(
+    work: Callable[[pa.Array], pa.Array], values: Column, returns: str, batch_bytes: int = _BATCH_BYTES
+) -> Column:
     """Apply ``work`` to Arrow batches of the values.
 
     Batches live outside the heap, on both sides, and Spark's default size lets long texts take hundreds of
-    megabytes per task. Unless the session has chosen a size, this sets a smaller one.
+    megabytes per task. Unless the session has chosen a size, this sets ``batch_bytes``. Spark keeps one size per
+    session, so an action runs with that of the column built last.
     """
     settings = SparkSession.active().conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    if settings.get(_BATCH_SETTING, None) in (None, settings.get(_OWN_SETTING, None)):
+        settings.set(_BATCH_SETTING, batch_bytes)
+        settings.set(_OWN_SETTING, settings.get(_BATCH_SETTING, None))
 
     def tidily(batch: pa.Array) -> pa.Array:
         result = work(batch)

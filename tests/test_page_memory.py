@@ -5,6 +5,8 @@ import tracemalloc
 import pytest
 from pyspark.sql import functions as F
 
+from barloom.functions.batches import over_batches
+from barloom.functions.markup import table_layout
 from barloom.plans import disclosures
 from tests.rows import fetched, history
 from tests.support import assert_rows
@@ -12,6 +14,7 @@ from tests.test_pages import annual_report_pages, table, viewer
 
 LONG_PAGES, PAGE_BYTES = 800, 30_000
 MOST_HELD = LONG_PAGES * PAGE_BYTES // 2
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @pytest.fixture
@@ -48,6 +51,13 @@ def most_held(monkeypatch, tmp_path):
     return lambda: max(map(int, log.read_text().split()))
 
 
+@pytest.fixture
+def settings(spark):
+    """The session's settings. A batch size chosen in them lasts for one test."""
+    yield spark.conf
+    spark.conf.unset(BATCH_SETTING)
+
+
 def test_headings_are_read_a_few_pages_at_a_time(spark, long_pages, most_held):
     headings = disclosures.statement_headings(spark, long_pages).where("url LIKE 'long%'")
     assert_rows(headings, [(f"long{n}", "ok", "재무상태표", "(단위 : 천원)", 2) for n in range(LONG_PAGES)])
@@ -70,3 +80,19 @@ def test_account_lines_are_read_a_few_pages_at_a_time_and_stay_with_their_page(s
     cash = disclosures.statement_account_mapping(spark, long_pages).where("account = 'cash'")
     assert_rows(cash.select("url", "amount_won"), [(f"long{n}", n * 1000) for n in range(LONG_PAGES)])
     assert most_held() < MOST_HELD
+
+
+def test_company_years_hold_under_two_megabytes_even_after_work_on_larger_batches(spark, long_pages, most_held, out):
+    over_batches(lambda batch: batch, F.lit("text"), "string")
+    years = disclosures.company_year_financials(spark, long_pages, out).select("rcp_no", "equity")
+    assert_rows(years, [("1", 50_000), ("3", 100_000), ("4", -40_000), ("5", 250_000), ("7", 25_000)])
+    assert most_held() < 2 << 20
+
+
+def test_the_batch_size_of_pages_yields_to_later_work_and_to_the_session(settings):
+    table_layout(F.lit("page"))
+    over_batches(lambda batch: batch, F.lit("text"), "string")
+    assert settings.get(BATCH_SETTING) == str(8 << 20)
+    settings.set(BATCH_SETTING, "64m")
+    table_layout(F.lit("page"))
+    assert settings.get(BATCH_SETTING) == "64m"
